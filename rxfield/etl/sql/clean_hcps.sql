@@ -1,4 +1,4 @@
 -- One row per prescriber, with a score and a specialty.
 SELECT hcp_id, coalesce(specialty, 'Unknown') AS specialty, region,
        trunc(coalesce(score, median(score) OVER ()))::BIGINT AS potential_score, assigned_rep_id
-FROM (SELECT *, nullif(potential_score, 'NaN'::DOUBLE) AS score FROM first_hcp_lines)
+FROM (SELECT *, if(isnan(potential_score), NULL, potential_score) AS score FROM first_hcp_lines)

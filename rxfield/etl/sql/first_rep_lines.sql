@@ -1,4 +1,4 @@
 -- The first line of each rep, with NaN as null.
-SELECT * REPLACE (nullif(quarterly_quota, 'NaN'::DOUBLE) AS quarterly_quota)
+SELECT * REPLACE (if(isnan(quarterly_quota), NULL, quarterly_quota) AS quarterly_quota)
 FROM reps_export
 QUALIFY row_number() OVER (PARTITION BY rep_id ORDER BY line_no) = 1

@@ -1,8 +1,8 @@
 -- The clean prescriptions with the last usable correction of each record applied.
 WITH restated AS (
     SELECT rx_id, hcp_id, product, day AS month,
-           trunc(coalesce(nullif(trx, 'NaN'::DOUBLE), 0))::BIGINT AS trx,
-           trunc(coalesce(nullif(nrx, 'NaN'::DOUBLE), 0))::BIGINT AS nrx
+           trunc(coalesce(if(isnan(trx), NULL, trx), 0))::BIGINT AS trx,
+           trunc(coalesce(if(isnan(nrx), NULL, nrx), 0))::BIGINT AS nrx
     FROM rx_corrections
     JOIN readable_dates ON text = month
     WHERE rx_id IS NOT NULL

@@ -3,6 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The two spellings of dates in the CRM's exports.
+_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+_US_DATE = r"\A(\d\d)/(\d\d)/(?!0000)(\d{4})\z"
+
 # Spellings of hand-typed dates in order of preference: a pattern whose first group is the date,
 # and the format of that group.
 _TIME_OF_DAY = r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
@@ -22,19 +26,14 @@ _SPELLINGS = (
 def export_date(column: str) -> Column:
     """A real date written exactly ``yyyy-MM-dd`` or ``MM/dd/yyyy``; null for any other text.
 
-    This runs on every fact row, so it avoids regular expressions and format parsers. The cast
-    checks the digits and the calendar; the conditions shut out what else it would accept: unpadded
-    numbers, outer spaces, a trailing ``T`` and the year 0000.
+    This runs on every fact row, so the calendar is checked by a cast, which is much cheaper than
+    Spark's format parser. The patterns shut out the looser spellings that a cast would accept.
     """
     text = f"`{column}`"
     return F.expr(f"""
         try_cast(CASE
-            WHEN octet_length({text}) <> 10 OR substr({text}, 10, 1) NOT BETWEEN '0' AND '9'
-                THEN NULL
-            WHEN substr({text}, 5, 1) = '-' AND substr({text}, 8, 1) = '-' AND {text} > '0001'
-                THEN {text}
-            WHEN substr({text}, 3, 1) = '/' AND {text} RLIKE r'^\\d\\d/\\d\\d/(?!0000)\\d{{4}}'
-                THEN concat_ws('-', right({text}, 4), left({text}, 2), substr({text}, 4, 2))
+            WHEN {text} RLIKE r'{_ISO_DATE}' THEN {text}
+            WHEN {text} RLIKE r'{_US_DATE}' THEN regexp_replace({text}, r'{_US_DATE}', '$3-$1-$2')
         END AS DATE)
     """)
 

@@ -1,7 +1,7 @@
 """One whole row per key, chosen by an explicit order.
 
 ``dropDuplicates`` keeps an arbitrary row. These operators are aggregations, so copies of a key
-collapse inside each task before the shuffle, and columns that a query does not use are never read.
+collapse inside each task before the shuffle: a hot key, or the null key, sends one row per task.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,7 +23,11 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 def _keep(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
 ) -> DataFrame:
-    # A bare column keeps the aggregation buffer fixed-width, which allows hash aggregation.
-    rank = order[0] if len(order) == 1 else F.struct(*order)
-    values = [pick(name, rank).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+    others = [name for name in rows.columns if name not in keys]
+    if len(order) == 1:
+        # Picked one by one, unused columns are never read and numbers are aggregated by hashing.
+        kept = rows.groupBy(*keys).agg(*(pick(name, order[0]).alias(name) for name in others))
+    else:
+        row = pick(F.struct(*others), F.struct(*order)).alias("_row")
+        kept = rows.groupBy(*keys).agg(row).select(*keys, "_row.*")
+    return kept.select(*rows.columns)
