@@ -53,6 +53,10 @@ class CleanTables:
         """One row per prescription record."""
         return self.read(RX)
 
+    def is_loaded(self) -> bool:
+        """Whether all four tables are stored, so that reading them involves no cleaning."""
+        return all(loaded_table(self.spark, self.folder, export).is_loaded() for export in EXPORTS)
+
     def read(self, export: Export) -> DataFrame:
         """The clean table of one export."""
         table = loaded_table(self.spark, self.folder, export)

@@ -1,14 +1,19 @@
-"""The management report, run on a folder of exports."""
+"""The management report, run on a folder of exports or of loaded tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxfield.etl.load import full_load
+from rxfield.etl.load import CleanTables, full_load
 from rxfield.reporting import report
 from rxfield.sources.scratch import new_folder
 
 
 def analysis_report(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Load the exports, publish the four analyses with their chart data, and summarise them."""
+    """Publish the four core analyses with their chart data, and summarise them.
+
+    Raw exports are loaded first, so that they are cleaned once and not once per analysis.
+    """
     target_dir = target_dir or new_folder(spark, "report")
-    tables = full_load(spark, data_dir, f"{target_dir}/tables")
+    tables = CleanTables(spark, data_dir)
+    if not tables.is_loaded():
+        tables = full_load(spark, data_dir, f"{target_dir}/tables")
     return report.summarise(report.publish_analyses(tables, target_dir))

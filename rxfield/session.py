@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs share their cleaning stages, and the default of 100 compiled classes evicts those.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

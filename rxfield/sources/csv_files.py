@@ -18,9 +18,9 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV files at ``path``. Dates are written ``yyyy-MM-dd`` and nulls as nothing."""
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path, lineSep="\n")
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a folder of CSV files, with dates as ``yyyy-MM-dd`` and nulls as empty fields."""
+    rows.write.mode(mode).options(**_DIALECT).csv(path, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
