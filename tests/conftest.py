@@ -52,3 +52,9 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Each of the three folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["typical", "odd"])
+def filled_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the two folders with rows in turn."""
+    return request.getfixturevalue(request.param)

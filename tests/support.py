@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -50,6 +50,10 @@ def defined_frame(name: str, data_dir: str) -> pd.DataFrame:
     return defined(name, data_dir).to_pandas()
 
 
+def defined_rows(name: str, data_dir: str) -> list[Row]:
+    return [Row(**record) for record in defined(name, data_dir).to_pylist()]
+
+
 def to_pandas(result: DataFrame) -> pd.DataFrame:
     return result.toArrow().to_pandas()
 
