@@ -1 +1,8 @@
 """Commercial analytics for a pharmaceutical field force, as Spark jobs."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run inside tasks travel with their code, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxfield.functions.dates import quarter_start
 from rxfield.measures import CHANNEL_CALLS, channel_call_counts, with_call_month
+from rxfield.operators.joins import null_safe_join
 from rxfield.plans.calendar import PLAN_YEAR
 
 # 2**14 registers give a standard error of 0.8% in 8 kB per group.
@@ -19,8 +20,9 @@ def rep_channel_mix(hcps: DataFrame, calls: DataFrame) -> DataFrame:
     per_hcp = calls.groupBy("rep_id", quarter, "hcp_id").agg(
         *channel_call_counts(), F.count("*").alias("calls")
     )
+    # A pooled account still has a row for each of its many callers, so this join must split skew.
     return (
-        per_hcp.join(hcps.select("hcp_id", "assigned_rep_id"), "hcp_id", "left")
+        null_safe_join(per_hcp, hcps.select("hcp_id", "assigned_rep_id"), ["hcp_id"], "left")
         .groupBy("rep_id", "quarter_start")
         .agg(
             *(F.sum(name).alias(name) for name in CHANNEL_CALLS),

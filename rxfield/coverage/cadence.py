@@ -3,11 +3,11 @@
 Every call passed in counts, whatever its date. To judge one year, filter ``calls`` first.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxfield.functions.numbers import percent
-from rxfield.measures import with_call_count, with_totals
+from rxfield.measures import with_call_count, with_total_trx, with_totals
 from rxfield.plans.call_plan import STANDARD_CALL_PLAN, CallPlan
 from rxfield.segmentation.deciles import potential_deciles
 
@@ -44,6 +44,24 @@ def call_shortfall(
     )
 
 
+def cadence_response(
+    hcps: DataFrame, calls: DataFrame, rx: DataFrame, plan: CallPlan = STANDARD_CALL_PLAN
+) -> DataFrame:
+    """Mean volume by potential decile and calls received: the evidence for or against the plan.
+
+    ``trx_per_extra_call`` is the step up from the decile's next lower call count. Where it levels
+    off, more calls no longer go with more volume. It shows an association, not a cause.
+    """
+    fewer_calls = Window.partitionBy("decile").orderBy("call_count")
+    steps = [F.col(name) - F.lag(name).over(fewer_calls) for name in ("mean_trx", "call_count")]
+    return (
+        with_total_trx(with_call_count(call_targets(hcps, plan), calls), rx)
+        .groupBy("decile", "ideal_calls", "call_count")
+        .agg(F.count("*").alias("hcp_count"), F.avg("total_trx").alias("mean_trx"))
+        .withColumn("trx_per_extra_call", F.try_divide(*steps))
+    )
+
+
 def rep_coverage(
     reps: DataFrame, hcps: DataFrame, calls: DataFrame, plan: CallPlan = STANDARD_CALL_PLAN
 ) -> DataFrame:

@@ -18,6 +18,12 @@ def hcp_call_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return cadence.call_shortfall(tables.hcps, tables.calls)
 
 
+def cadence_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean volume by potential decile and number of calls, to check the ideal cadence against."""
+    tables = CleanTables(spark, data_dir)
+    return cadence.cadence_response(tables.hcps, tables.calls, tables.rx)
+
+
 def rep_call_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of their panel each rep reaches, and how much of the cadence they deliver."""
     tables = CleanTables(spark, data_dir)

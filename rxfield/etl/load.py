@@ -65,15 +65,13 @@ class CleanTables:
         return CLEANERS[export.name](Deliveries(self.spark, self.folder).read(export.source))
 
 
-def full_load(
-    spark: SparkSession, export_dir: str, target_dir: str, multiline_csv: bool = True
-) -> CleanTables:
+def full_load(spark: SparkSession, export_dir: str, target_dir: str) -> CleanTables:
     """Clean the four exports and replace the tables reps, hcps, calls and rx in ``target_dir``.
 
     All exports are checked before anything is written, so a missing file or column leaves the
     earlier tables alone. After a stop, run it again.
     """
-    clean = clean_exports(Deliveries(spark, export_dir, multiline_csv).read_exports())
+    clean = clean_exports(Deliveries(spark, export_dir).read_exports())
     tables = [loaded_table(spark, target_dir, export) for export in EXPORTS]
     run_together(spark, [partial(table.replace, clean[table.name]) for table in tables])
     return CleanTables(spark, target_dir)

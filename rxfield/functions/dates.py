@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # The two spellings of dates in the CRM's exports.
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
-_US_DATE = r"\A(\d\d)/(\d\d)/(?!0000)(\d{4})\z"
+_US_DATE = r"\A\d\d/\d\d/(?!0000)\d{4}\z"
 
 # Spellings of hand-typed dates in order of preference: a pattern whose first group is the date,
 # and the format of that group.
@@ -29,12 +29,10 @@ def export_date(column: str) -> Column:
     This runs on every fact row, so the calendar is checked by a cast, which is much cheaper than
     Spark's format parser. The patterns shut out the looser spellings that a cast would accept.
     """
-    text = f"`{column}`"
+    year_first = f"concat_ws('-', right({column}, 4), left({column}, 2), substr({column}, 4, 2))"
     return F.expr(f"""
-        try_cast(CASE
-            WHEN {text} RLIKE r'{_ISO_DATE}' THEN {text}
-            WHEN {text} RLIKE r'{_US_DATE}' THEN regexp_replace({text}, r'{_US_DATE}', '$3-$1-$2')
-        END AS DATE)
+        try_cast(CASE WHEN {column} RLIKE r'{_ISO_DATE}' THEN {column}
+                      WHEN {column} RLIKE r'{_US_DATE}' THEN {year_first} END AS DATE)
     """)
 
 

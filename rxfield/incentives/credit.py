@@ -8,7 +8,8 @@ from rxfield.functions.dates import quarter_start
 from rxfield.functions.numbers import or_zero
 from rxfield.measures import volume_per_date, volume_per_month, with_call_month
 from rxfield.operators.dedup import keep_last
-from rxfield.operators.joins import as_of_join, salted_lookup, with_group_aggregates
+from rxfield.operators.joins import as_of_join, null_safe_join, salted_lookup, union_all
+from rxfield.sources.scratch import materialise
 
 
 def reconcile_credit(reps: DataFrame, hcps: DataFrame, rx: DataFrame) -> DataFrame:
@@ -42,22 +43,23 @@ def credit_by_calls(hcps: DataFrame, calls: DataFrame, rx: DataFrame) -> DataFra
 
     The volume of a month without calls goes to the territory owner, or to the null rep.
     """
-    callers = with_group_aggregates(
-        with_call_month(calls).groupBy("hcp_id", "month", "rep_id").count(),
-        ["hcp_id", "month"],
-        {"all_calls": F.sum("count")},
-        spread_by="rep_id",
+    keys = ["hcp_id", "month"]
+    callers = materialise(with_call_month(calls).groupBy(*keys, "rep_id").count())
+    all_calls = callers.groupBy(*keys).agg(F.sum("count").alias("all_calls"))
+    months = materialise(volume_per_month(rx).select(*keys, "trx").join(all_calls, keys, "left"))
+
+    # Every rep may have called a pooled account in one month, so this join must split skew.
+    shares = null_safe_join(callers, months.where("all_calls > 0"), keys).selectExpr(
+        "rep_id", "trx * (count / all_calls) AS called_trx"
     )
-    return (
-        volume_per_month(rx)
-        .join(callers, ["hcp_id", "month"], "left")
-        .join(hcps.select("hcp_id", "assigned_rep_id"), "hcp_id", "left")
-        .groupBy(F.coalesce("rep_id", "assigned_rep_id").alias("rep_id"))
-        .agg(
-            or_zero(F.expr("sum(trx * (count / all_calls))")).alias("called_trx"),
-            F.expr("sum(if(all_calls IS NULL, trx, 0)) AS uncalled_trx"),
-        )
+    remainders = (
+        months.where("all_calls IS NULL")
+        .groupBy("hcp_id")
+        .agg(F.sum("trx").alias("uncalled_trx"))
+        .join(hcps.selectExpr("hcp_id", "assigned_rep_id AS rep_id"), "hcp_id", "left")
     )
+    totals = [or_zero(F.sum(name)).alias(name) for name in ("called_trx", "uncalled_trx")]
+    return union_all([shares, remainders]).groupBy("rep_id").agg(*totals)
 
 
 def credit_by_dated_owner(hcps: DataFrame, changes: DataFrame, rx: DataFrame) -> DataFrame:

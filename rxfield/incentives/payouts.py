@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxfield.functions.dates import quarter_start
-from rxfield.functions.numbers import or_zero
+from rxfield.functions.numbers import or_zero, percent
 from rxfield.measures import trx_per_hcp, with_total_trx, with_totals
 from rxfield.operators.joins import union_all
-from rxfield.operators.ordering import with_position
+from rxfield.operators.ordering import with_ntile, with_position
 from rxfield.plans.pay_plan import (
     STANDARD_PAY_PLAN,
     STANDARD_QUOTA_PLAN,
@@ -111,6 +111,30 @@ def budget_by_region(attainments: DataFrame, plan: PayPlan = STANDARD_PAY_PLAN)
     )
 
 
+def quota_fairness(
+    attainments: DataFrame, plan: PayPlan = STANDARD_PAY_PLAN, bands: int = 5
+) -> DataFrame:
+    """Attainment and pay in equal bands of reps by quota size, from :func:`rep_attainment`.
+
+    Band 1 has the largest quotas. Under fair quotas, all bands do about equally well.
+    """
+    pct = F.col("attainment_pct")
+    by_quota = [F.desc("quarterly_quota"), "rep_id"]
+    return (
+        with_ntile(attainments.where("quarterly_quota > 0"), "quota_band", bands, by_quota)
+        .groupBy("quota_band")
+        .agg(
+            F.count("*").alias("rep_count"),
+            F.min("quarterly_quota").alias("lowest_quota"),
+            F.max("quarterly_quota").alias("highest_quota"),
+            percent(F.sum("actual_trx"), F.sum("quarterly_quota")).alias("band_attainment_pct"),
+            F.count_if(pct > plan.threshold_pct).alias("reps_paid"),
+            F.count_if(pct >= 100).alias("reps_at_quota"),
+            F.avg(plan.payout(pct)).alias("mean_payout_inr"),
+        )
+    )
+
+
 def true_up(
     reps: DataFrame,
     hcps: DataFrame,

@@ -48,6 +48,11 @@ def quota_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
     return payouts.propose_quotas(tables.reps, tables.hcps, tables.rx)
 
 
+def quota_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attainment and pay by quota size, to show whether the plan favours small territories."""
+    return payouts.quota_fairness(_attainments(spark, data_dir))
+
+
 def trx_credit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume against what reps are credited: how much goes to nobody, and why."""
     tables = CleanTables(spark, data_dir)

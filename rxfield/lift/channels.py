@@ -8,22 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxfield.functions.numbers import rounded_ratio
-from rxfield.lift.series import previous
+from rxfield.lift.series import change_in, monthly_changes
 from rxfield.measures import call_months, volume_per_date
 from rxfield.operators.joins import with_group_aggregates
 from rxfield.segmentation.deciles import potential_deciles
 from rxfield.sources.scratch import materialise
 
 
-def observe(called: DataFrame, volumes: DataFrame, *keys: str) -> DataFrame:
-    """Observations from distinct call months and from volumes per prescriber, ``keys`` and date."""
-    changes = volumes.withColumn("trx_change", F.col("trx") - previous("trx", *keys))
+def observe(called: DataFrame, changes: DataFrame) -> DataFrame:
+    """Observations from distinct call months and from rows with a ``trx_change``."""
     return changes.where("trx_change IS NOT NULL").join(called, ["hcp_id", "month"])
 
 
 def observations(calls: DataFrame, rx: DataFrame) -> DataFrame:
     """Observations of the change over all products, from the clean tables."""
-    return observe(call_months(calls), volume_per_date(rx))
+    return observe(call_months(calls), monthly_changes(rx))
 
 
 def channel_lift(calls: DataFrame, rx: DataFrame) -> DataFrame:
@@ -39,9 +38,10 @@ def channel_lift(calls: DataFrame, rx: DataFrame) -> DataFrame:
 
 def lift_by_decile(hcps: DataFrame, calls: DataFrame, rx: DataFrame) -> DataFrame:
     """Each channel's lift in each potential decile."""
+    # The changes are still partitioned by prescriber, so the deciles join them without a shuffle.
+    changes = monthly_changes(rx).join(potential_deciles(hcps), "hcp_id")
     return (
-        observations(calls, rx)
-        .join(potential_deciles(hcps), "hcp_id")
+        observe(call_months(calls), changes)
         .groupBy("decile", "channel")
         .agg(F.count("*").alias("observations"), F.avg("trx_change").alias("mean_change"))
     )
@@ -49,10 +49,11 @@ def lift_by_decile(hcps: DataFrame, calls: DataFrame, rx: DataFrame) -> DataFram
 
 def lift_by_product(calls: DataFrame, rx: DataFrame) -> DataFrame:
     """Each channel's lift on each product's total and new prescriptions."""
-    nrx_change = F.col("nrx") - previous("nrx", "product")
-    volumes = volume_per_date(rx, "product").withColumn("nrx_change", nrx_change)
+    changes = volume_per_date(rx, "product").withColumns(
+        {"trx_change": change_in("trx", "product"), "nrx_change": change_in("nrx", "product")}
+    )
     return (
-        observe(call_months(calls), volumes, "product")
+        observe(call_months(calls), changes)
         .groupBy("product", "channel")
         .agg(
             F.count("*").alias("observations"),

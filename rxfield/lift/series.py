@@ -1,15 +1,10 @@
 """Monthly series per prescriber."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxfield.functions.dates import month_start
-from rxfield.functions.numbers import or_zero
-from rxfield.measures import volume_per_date, with_call_month
-from rxfield.operators.joins import union_all
-from rxfield.plans.calendar import PLAN_YEAR
+from rxfield.measures import monthly_arrays, volume_per_date
+from rxfield.plans.calendar import PLAN_YEAR, months_of
 
 
 def previous(column: str, *keys: str) -> Column:
@@ -17,6 +12,11 @@ def previous(column: str, *keys: str) -> Column:
     return F.lag(column).over(Window.partitionBy("hcp_id", *keys).orderBy("month"))
 
 
+def change_in(column: str, *keys: str) -> Column:
+    """A column minus its :func:`previous` value; null on the first row."""
+    return F.col(column) - previous(column, *keys)
+
+
 def monthly_changes(rx: DataFrame) -> DataFrame:
     """Each prescriber's volume per booked date, beside the one before it."""
     return volume_per_date(rx).select(
@@ -25,7 +25,7 @@ def monthly_changes(rx: DataFrame) -> DataFrame:
         "trx",
         previous("month").alias("prev_month"),
         previous("trx").alias("prev_trx"),
-        (F.col("trx") - previous("trx")).alias("trx_change"),
+        change_in("trx").alias("trx_change"),
     )
 
 
@@ -33,26 +33,22 @@ def dense_panel(
     hcps: DataFrame, calls: DataFrame, rx: DataFrame, year: int = PLAN_YEAR
 ) -> DataFrame:
     """Twelve rows per prescriber with the year's volumes and calls; empty months hold zeros."""
-    months = F.lit([date(year, month, 1) for month in range(1, 13)])
-    # Appending the calendar to the facts needs one shuffle, where joining it to each needs three.
-    entries = union_all(
-        [
-            hcps.select("hcp_id", F.explode(months).alias("month"), F.lit(True).alias("is_listed")),
-            rx.select("hcp_id", month_start("month").alias("month"), "trx", "nrx"),
-            with_call_month(calls).select("hcp_id", "month", "call_date"),
-        ]
-    )
-    last_three = Window.partitionBy("hcp_id").orderBy("month").rowsBetween(-2, 0)
+    months = months_of(year)
+    volumes = monthly_arrays(rx, "month", months, trx="sum(trx)", nrx="sum(nrx)")
+    contacts = monthly_arrays(calls, "call_date", months, calls="count(*)")
+    last_three = " + ".join(f"coalesce(get(trx, i - {back}), 0)" for back in range(3))
     return (
-        entries.groupBy("hcp_id", "month")
-        .agg(
-            or_zero(F.sum("trx")).alias("trx"),
-            or_zero(F.sum("nrx")).alias("nrx"),
-            F.count("call_date").alias("call_count"),
-            F.sum("trx").isNotNull().alias("has_rx"),
-            F.bool_or("is_listed").alias("is_listed"),
+        hcps.select("hcp_id")
+        .join(volumes, "hcp_id", "left")
+        .join(contacts, "hcp_id", "left")
+        .select("*", F.posexplode(F.lit(months)).alias("i", "month"))
+        .selectExpr(
+            "hcp_id",
+            "month",
+            "coalesce(trx[i], 0) AS trx",
+            "coalesce(nrx[i], 0) AS nrx",
+            "coalesce(calls[i], 0) AS call_count",
+            "trx[i] IS NOT NULL AS has_rx",
+            f"{last_three} AS trx_3m",
         )
-        .where("is_listed")
-        .drop("is_listed")
-        .withColumn("trx_3m", F.sum("trx").over(last_three))
     )

@@ -4,13 +4,19 @@ Facts are always reduced with one of these before they meet a join or a window.
 a pooled account has, it then holds one row, or as many as the calendar has months.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxfield.functions.dates import month_start
 from rxfield.schemas import CHANNELS
 
-CHANNEL_CALLS = [f"{name}_calls" for name in CHANNELS.values()]
+# The columns that count the calls of each declared channel, with the aggregate for each.
+CHANNEL_CALLS = {
+    f"{name}_calls": f"count_if(channel = '{channel}')" for channel, name in CHANNELS.items()
+}
 
 
 def trx_per_hcp(rx: DataFrame) -> DataFrame:
@@ -63,7 +69,24 @@ def call_months(calls: DataFrame) -> DataFrame:
 
 def channel_call_counts() -> list[Column]:
     """Aggregates that count the calls of each declared channel, named as in ``CHANNEL_CALLS``."""
-    return [
-        F.count_if(F.col("channel") == channel).alias(name)
-        for channel, name in zip(CHANNELS, CHANNEL_CALLS, strict=True)
-    ]
+    return [F.expr(f"{count} AS {name}") for name, count in CHANNEL_CALLS.items()]
+
+
+def monthly_arrays(
+    facts: DataFrame, day: str, months: Sequence[date], **aggregates: str
+) -> DataFrame:
+    """Per prescriber, each SQL aggregate as an array with one entry for each of ``months``.
+
+    A whole series fits in one row, so it takes a single shuffle and needs no window or sort.
+    """
+
+    def array_of(aggregate: str) -> Column:
+        entries = [f"{aggregate} FILTER (WHERE _month = DATE '{month}')" for month in months]
+        return F.expr(f"array({', '.join(entries)})")
+
+    return (
+        facts.withColumn("_month", month_start(day))
+        .where(F.col("_month").between(min(months), max(months)))
+        .groupBy("hcp_id")
+        .agg(*(array_of(aggregate).alias(name) for name, aggregate in aggregates.items()))
+    )

@@ -9,7 +9,6 @@ candidates then takes only that small matrix.
 """
 
 from dataclasses import dataclass
-from datetime import date
 from itertools import combinations, product
 
 import numpy as np
@@ -17,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxfield.functions.numbers import or_zero
 from rxfield.measures import CHANNEL_CALLS, volume_per_month
 from rxfield.models.features import total_of, with_history
 from rxfield.operators.matrix_sums import sum_matrices
-from rxfield.plans.calendar import PLAN_YEAR
+from rxfield.plans.calendar import PLAN_YEAR, months_of
 from rxfield.schemas import CHANNELS
 from rxfield.sources.scratch import materialise
 
@@ -68,7 +68,7 @@ class MixModel:
 
 def year_history(hcps: DataFrame, calls: DataFrame, rx: DataFrame, year: int) -> DataFrame:
     """Each prescriber's months of a year, with their ``mean_trx`` and ``weight`` in the fit."""
-    history = with_history(hcps, calls, rx, date(year, 12, 1), MONTHS)
+    history = with_history(hcps, calls, rx, months_of(year), **CHANNEL_CALLS)
     mean = F.expr(f"greatest(try_divide({total_of('trx')}, size(array_compact(trx))), 0)")
     weight = F.col("mean_trx") / (F.col("mean_trx") + _HALF_WEIGHT_TRX)
     return materialise(history.withColumn("mean_trx", mean).withColumn("weight", weight))
@@ -105,32 +105,47 @@ def split_volume(
     volumes = materialise(volume_per_month(rx).select("hcp_id", "month", "trx"))
     history = year_history(hcps.select("hcp_id"), calls, volumes, year)
     curves = fit(history).curves
+    totals = _contributions(history, curves)
+    totals = totals.withColumn("all_trx", volumes.agg(or_zero(F.sum("trx"))).scalar())
+    components = F.array(
+        *(_component(curve.channel, F.col(curve.name), curve) for curve in curves),
+        _component("baseline", F.col("trx") - sum(F.col(curve.name) for curve in curves)),
+        _component("not_modelled", F.col("all_trx") - F.col("trx")),
+    )
+    return (
+        totals.select(F.inline(components), "all_trx")
+        .withColumn("trx_per_call", F.try_divide("contribution_trx", "call_count"))
+        .withColumn("trx_share", F.try_divide("contribution_trx", "all_trx"))
+        .drop("all_trx")
+    )
+
+
+def _contributions(history: DataFrame, curves: tuple[ResponseCurve, ...]) -> DataFrame:
+    """One row: all ``trx``, the ``CHANNEL_CALLS``, and under each curve's name the TRx it added."""
     exposures = {curve.name: curve.exposure() for curve in curves}
-    lifts = {curve.name: f"{curve.lift}D * {curve.name}" for curve in curves}
+    lifts = {curve.name: curve.lift * F.col(curve.name) for curve in curves}
     # Calls can explain no more than the whole of a month's volume, and only if it has rows.
-    scale = f"if(trx IS NULL, 0, mean_trx) / greatest({' + '.join(lifts.values())}, 1)"
-    totals = (
+    scale = F.when(F.isnotnull("trx"), F.col("mean_trx")) / F.greatest(sum(lifts.values()), F.lit(1))
+    return (
         history.withColumns(exposures)
         .select("mean_trx", F.inline(F.arrays_zip("trx", *exposures, *CHANNEL_CALLS)))
         .agg(
             *(F.sum(name).alias(name) for name in ("trx", *CHANNEL_CALLS)),
-            *(F.expr(f"round(sum({lift} * {scale}), 2) AS {name}") for name, lift in lifts.items()),
+            *(F.round(F.sum(lift * scale), 2).alias(name) for name, lift in lifts.items()),
         )
-        .withColumn("all_trx", volumes.agg(F.sum("trx")).scalar())
         .fillna(0)
     )
-    rows = [
-        f"'{c.channel}', {c.name}, {c.lift}D, {c.repeat_value}D, {c.carry_over}D, {c.name}_calls"
-        for c in curves
-    ]
-    rows.append(f"'baseline', trx - ({' + '.join(lifts)}), NULL, NULL, NULL, NULL")
-    rows.append("'not_modelled', double(all_trx - trx), NULL, NULL, NULL, NULL")
-    columns = "component, contribution_trx, first_call_lift, repeat_value, carry_over, call_count"
-    return (
-        totals.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})", "all_trx")
-        .withColumn("trx_per_call", F.try_divide("contribution_trx", "call_count"))
-        .withColumn("trx_share", F.try_divide("contribution_trx", "all_trx"))
-        .drop("all_trx")
+
+
+def _component(name: str, trx: Column, curve: ResponseCurve | None = None) -> Column:
+    """One row of the split. Without a curve, the columns that describe a channel are null."""
+    return F.struct(
+        F.lit(name).alias("component"),
+        trx.alias("contribution_trx"),
+        F.lit(curve and curve.lift).alias("first_call_lift"),
+        F.lit(curve and curve.repeat_value).alias("repeat_value"),
+        F.lit(curve and curve.carry_over).alias("carry_over"),
+        F.lit(curve and F.col(f"{curve.name}_calls")).alias("call_count"),
     )
 
 

@@ -7,10 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxfield.functions.dates import month_number
 from rxfield.functions.numbers import log_volume
-from rxfield.measures import CHANNEL_CALLS, channel_call_counts, with_totals
-from rxfield.operators.joins import union_all
+from rxfield.measures import CHANNEL_CALLS, channel_call_counts, monthly_arrays, with_totals
 from rxfield.schemas import CHANNELS
 
 LOG_CALLS = list(CHANNELS.values())
@@ -37,32 +35,16 @@ def with_activity(hcps: DataFrame, calls: DataFrame, rx: DataFrame) -> DataFrame
 
 
 def with_history(
-    hcps: DataFrame, calls: DataFrame, rx: DataFrame, last_month: date, months: int
+    hcps: DataFrame, calls: DataFrame, rx: DataFrame, months: Sequence[date], **call_counts: str
 ) -> DataFrame:
-    """Add the arrays ``trx`` and ``CHANNEL_CALLS``, by calendar month up to ``last_month``.
-
-    The oldest month comes first. ``trx`` is null in a month without rows.
-    """
-    slot = month_number("day") - month_number(F.lit(last_month)) + months
-    entries = union_all(
-        [
-            rx.selectExpr("hcp_id", "month AS day", "trx"),
-            calls.selectExpr("hcp_id", "call_date AS day", "channel"),
-        ]
-    )
-    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", F.struct("trx", *CHANNEL_CALLS))))
-    histories = (
-        entries.withColumn("slot", slot)
-        .where(F.col("slot").between(1, months))
-        .groupBy("hcp_id", "slot")
-        .agg(F.sum("trx").alias("trx"), *channel_call_counts())
-        .groupBy("hcp_id")
-        .agg(by_slot.alias("by_slot"))
-    )
-    values = {"trx": "by_slot[i].trx", **{n: f"coalesce(by_slot[i].{n}, 0)" for n in CHANNEL_CALLS}}
-    return hcps.join(histories, "hcp_id", "left").selectExpr(
-        *hcps.columns,
-        *(f"transform(sequence(1, {months}), i -> {value}) AS {n}" for n, value in values.items()),
+    """Add arrays over ``months``: ``trx``, null in a month without rows, and the ``call_counts``."""
+    no_calls = F.expr(f"array_repeat(0L, {len(months)})")
+    no_volume = F.expr(f"array_repeat(CAST(NULL AS BIGINT), {len(months)})")
+    return (
+        hcps.join(monthly_arrays(rx, "month", months, trx="sum(trx)"), "hcp_id", "left")
+        .join(monthly_arrays(calls, "call_date", months, **call_counts), "hcp_id", "left")
+        .withColumn("trx", F.coalesce("trx", no_volume))
+        .withColumns({name: F.coalesce(name, no_calls) for name in call_counts})
     )
 
 

@@ -10,8 +10,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxfield.measures import CHANNEL_CALLS
 from rxfield.models.features import typical_of, with_history, with_vector
+from rxfield.plans.calendar import months_up_to
 from rxfield.sources.scratch import materialise
 
 _LOOKBACK_MONTHS = 6
@@ -33,8 +33,9 @@ _FEATURES = (
 
 def volume_history(hcps: DataFrame, calls: DataFrame, rx: DataFrame, month: date) -> DataFrame:
     """What training and forecasting for ``month`` need. Its own volume serves only to compare."""
-    months = _TRAINING_MONTHS + _LOOKBACK_MONTHS + 1
-    return materialise(with_history(hcps.select("hcp_id"), calls, rx, month, months))
+    months = months_up_to(month, _TRAINING_MONTHS + _LOOKBACK_MONTHS + 1)
+    history = with_history(hcps.select("hcp_id"), calls, rx, months, all_calls="count(*)")
+    return materialise(history)
 
 
 def train(history: DataFrame) -> LinearRegressionModel | None:
@@ -69,12 +70,11 @@ def predict(model: LinearRegressionModel | None, history: DataFrame) -> DataFram
 def _examples(history: DataFrame, offsets: range | list[int]) -> DataFrame:
     """One row per prescriber and lookback window, the windows starting at the given offsets."""
     target = f"start + {_LOOKBACK_MONTHS}"
-    calls = " + ".join(f"{name}[{target} - 1]" for name in CHANNEL_CALLS)
     return history.withColumn("start", F.explode(F.lit(list(offsets)))).selectExpr(
         "hcp_id",
         f"coalesce(trx[{target}], 0) AS actual_trx",
         f"coalesce(trx[{target} - 1], 0) AS previous_trx",
         *(f"greatest(trx[{target} - {back}], 0) AS m{back}" for back in (1, 2, 3)),
         f"{typical_of(f'slice(trx, start + 1, {_LOOKBACK_MONTHS})')} AS typical",
-        f"{calls} > 0 AS was_called",
+        f"all_calls[{target} - 1] > 0 AS was_called",
     )

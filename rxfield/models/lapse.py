@@ -6,8 +6,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxfield.measures import CHANNEL_CALLS
 from rxfield.models.features import is_held_out, total_of, typical_of, with_history, with_vector
+from rxfield.plans.calendar import months_up_to
 from rxfield.sources.scratch import materialise
 
 # m1 is the volume of the last month before the quarter, m2 that of the month before m1, and so on.
@@ -29,14 +29,14 @@ def active_hcps(
 
     ``lapsed`` tells what they did in the given quarter, and means something only once that is over.
     """
-    history = with_history(hcps.select("hcp_id"), calls, rx, date(year, 3 * quarter, 1), months=12)
-    recent_calls = " + ".join(total_of(f"slice({name}, 7, 3)") for name in CHANNEL_CALLS)
+    months = months_up_to(date(year, 3 * quarter, 1), 12)
+    history = with_history(hcps.select("hcp_id"), calls, rx, months, all_calls="count(*)")
     active = history.where(f"{total_of('slice(trx, 7, 3)')} > 0").selectExpr(
         "hcp_id",
         f"{total_of('slice(trx, 10, 3)')} <= 0 AS lapsed",
         *(f"greatest(trx[9 - {back}], 0) AS m{back}" for back in (1, 2, 3)),
         f"{typical_of('slice(trx, 1, 6)')} AS usual",
-        f"{recent_calls} AS recent_calls",
+        f"{total_of('slice(all_calls, 7, 3)')} AS recent_calls",
     )
     return with_vector(materialise(active), _FEATURES).withColumn("is_test", is_held_out())
 

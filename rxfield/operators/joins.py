@@ -18,9 +18,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join on shared column names in which null matches null."""
+    """An inner, left, semi or anti join on shared column names in which null matches null.
+
+    Unless one side is broadcast, both are shuffled just for this join. That is the one plan shape
+    in which adaptive execution splits a hot key of ``left`` over many tasks.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
@@ -78,4 +82,4 @@ def as_of_join(rows: DataFrame, states: DataFrame, key: str, day: str, state: st
 
 def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    return rows.withColumn(_SALT, F.expr(f"pmod(xxhash64({spread_by}), {salts})"))

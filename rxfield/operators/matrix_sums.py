@@ -5,16 +5,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-import rxfield
-
-# Functions travel to the executors with their code, so the package need not be installed there.
-cloudpickle.register_pickle_by_value(rxfield)
-
-_ROWS_AT_ONCE = 1_000
+# Few enough rows that a statistic's intermediate arrays stay in the processor's cache.
+_ROWS_AT_ONCE = 128
 
 
 def sum_matrices(

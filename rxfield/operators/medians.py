@@ -18,12 +18,11 @@ def exact_median(rows: DataFrame, column: str) -> Column:
     middle, and values outside the bracket are moved onto its ends. That cannot change the median,
     and leaves less than a thousandth of the values distinct.
     """
-    values = rows.select(nan_to_null(column).alias("value")).where("value IS NOT NULL")
+    values = rows.selectExpr(f"{column} AS value").where("value IS NOT NULL AND NOT isnan(value)")
     margin = 3 / SKETCH_ACCURACY
-    sketch = F.percentile_approx("value", [0.5 - margin, 0.5 + margin], SKETCH_ACCURACY)
-    bracket = values.agg(sketch).scalar()
-    clamped = values.select(F.least(F.greatest("value", bracket[0]), bracket[1]).alias("value"))
-    return clamped.agg(F.median("value")).scalar()
+    sketch = f"percentile_approx(value, array({0.5 - margin}, {0.5 + margin}), {SKETCH_ACCURACY})"
+    bracketed = values.withColumn("bracket", values.selectExpr(sketch).scalar())
+    return bracketed.selectExpr("median(least(greatest(value, bracket[0]), bracket[1]))").scalar()
 
 
 def approximate_median(rows: DataFrame, column: str) -> Column:

@@ -1,3 +1,17 @@
-"""The plan year that dated reports and models use unless they are given another."""
+"""The calendar that dated reports and models use."""
 
+from datetime import date
+
+# The year that they cover unless they are given another.
 PLAN_YEAR = 2025
+
+
+def months_up_to(last: date, count: int) -> list[date]:
+    """The first days of ``count`` calendar months ending with that of ``last``, oldest first."""
+    end = last.year * 12 + last.month
+    return [date(number // 12, number % 12 + 1, 1) for number in range(end - count, end)]
+
+
+def months_of(year: int) -> list[date]:
+    """The first days of a year's months."""
+    return months_up_to(date(year, 12, 1), 12)

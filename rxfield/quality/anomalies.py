@@ -32,6 +32,8 @@ def spike_rows(rx: DataFrame, factor: float = 5, min_history: int = 6) -> DataFr
         .where((F.col("group_size") >= min_history) & (F.col("trx") > factor * F.col("median")))
         .withColumnRenamed("median", "usual_trx")
     )
-    return positive.join(spikes, ["hcp_id", "product", "trx"]).select(
+    # A median of positive whole numbers is at least 1, so smaller rows need not be shuffled.
+    candidates = positive.where(F.col("trx") > factor)
+    return candidates.join(spikes, ["hcp_id", "product", "trx"]).select(
         "rx_id", "hcp_id", "product", "month", "trx", "usual_trx"
     )

@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from rxfield.functions.dates import export_date
 from rxfield.functions.numbers import nan_to_null, or_zero, percent
-from rxfield.operators.joins import union_all
+from rxfield.operators.joins import union_all, with_group_aggregates
 from rxfield.schemas import CALLS, DOUBLE, EXPORTS, RX, Export
 
 # The id columns in which a pooled account or a shared login would distort rankings and pay.
 _POOLABLE_IDS = {"rx": ("hcp_id",), "calls": ("hcp_id", "rep_id")}
+# The text columns by which reports group.
+_LABELS = {
+    "reps": ("region",),
+    "hcps": ("specialty", "region"),
+    "calls": ("channel",),
+    "rx": ("product",),
+}
 
 
 def null_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -79,6 +86,27 @@ def date_format_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def spelling_variants(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Labels that differ from a commoner one only in case or outer spaces, with their row counts.
+
+    Reports compare text exactly, so each variant splits off a group until the source is repaired.
+    """
+    labels = union_all(
+        raw[table]
+        .withColumn("table_name", F.lit(table))
+        .unpivot("table_name", list(columns), "column_name", "spelling")
+        for table, columns in _LABELS.items()
+    )
+    counts = labels.groupBy(*labels.columns).agg(F.count("*").alias("row_count"))
+    with_usual = with_group_aggregates(
+        counts.where("spelling IS NOT NULL").withColumn("folded", F.lower(F.trim("spelling"))),
+        ["table_name", "column_name", "folded"],
+        {"usual_spelling": F.expr("min_by(spelling, (-row_count, spelling))")},
+        spread_by="spelling",
+    )
+    return with_usual.where("spelling <> usual_spelling").drop("folded")
+
+
 def dominant_ids(raw: Mapping[str, DataFrame], min_share: float = 0.015) -> DataFrame:
     """The prescribers and reps that stand on at least ``min_share`` of a fact table's rows.
 

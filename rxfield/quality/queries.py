@@ -24,6 +24,11 @@ def date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.date_format_profile(Deliveries(spark, data_dir).read_exports([CALLS, RX]))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odd spellings of regions, specialties, channels and products, each with the usual one."""
+    return profiles.spelling_variants(Deliveries(spark, data_dir).read_exports())
+
+
 def approx_dominant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled accounts and desk logins that hold a large share of the raw rows."""
     return profiles.dominant_ids(Deliveries(spark, data_dir).read_exports([CALLS, RX]))

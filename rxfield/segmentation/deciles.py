@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxfield.concurrency import run_together
 from rxfield.measures import with_total_trx
 from rxfield.operators.medians import SKETCH_ACCURACY
 from rxfield.operators.ordering import with_ntile
@@ -29,10 +30,22 @@ def potential_deciles(hcps: DataFrame) -> DataFrame:
 
 
 def with_segments(hcps: DataFrame, rx: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``total_trx``, ``potential_decile`` and ``actual_decile`` to prescribers."""
-    by_volume = with_decile(with_total_trx(hcps, rx), "actual_decile", "total_trx", within)
-    by_both = with_decile(by_volume, "potential_decile", "potential_score", within)
-    return by_both.select(*hcps.columns, "total_trx", "potential_decile", "actual_decile")
+    """Add ``total_trx``, ``potential_decile`` and ``actual_decile`` to prescribers.
+
+    The ranking by potential needs no prescriptions, so it runs while those are being summed.
+    """
+
+    def by_potential() -> DataFrame:
+        return with_decile(hcps, "potential_decile", "potential_score", within)
+
+    def by_volume() -> DataFrame:
+        totals = with_total_trx(hcps.select("hcp_id", *within), rx)
+        return with_decile(totals, "actual_decile", "total_trx", within).drop(*within)
+
+    potential, actual = run_together(hcps.sparkSession, [by_potential, by_volume])
+    return potential.join(actual, "hcp_id").select(
+        *hcps.columns, "total_trx", "potential_decile", "actual_decile"
+    )
 
 
 def segment_hcps(hcps: DataFrame, rx: DataFrame) -> DataFrame:

@@ -34,18 +34,16 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT).csv(path).columns
 
 
-def read_numbered_csv(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = True
-) -> DataFrame:
+def read_numbered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file or folder as ``schema``, with ``line_no`` counting rows in file order.
 
     Columns are found by their header names, and files follow each other by name. A value that
-    does not fit its declared type fails the read. Spark can split a large file over tasks only
-    with ``multiline`` off, which is safe if no field holds a line break.
+    does not fit its declared type fails the read. A large file is split over many tasks, unless a
+    field may hold a line break.
     """
     as_text = schema_of(**dict.fromkeys(read_header(spark, path), STRING))
-    reader = spark.read.schema(as_text).options(**_DIALECT)
-    lines = reader.csv(path, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.schema(as_text).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    lines = reader.csv(path, multiLine=_has_unclosed_quote(spark, path))
     rows = materialise(
         lines.select(
             *(_checked_value(field) for field in schema if field.name != LINE_NO),
@@ -61,6 +59,12 @@ def read_numbered_csv(
     return numbered.select(*schema.names)
 
 
+def _has_unclosed_quote(spark: SparkSession, path: str) -> bool:
+    """Whether any line of text ends inside quotes."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def _checked_value(field: StructField) -> Column:
     text = F.col(field.name)
     value = text.try_cast(DOUBLE) if field.dataType == DOUBLE else typed_value(text, field.dataType)

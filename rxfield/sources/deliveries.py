@@ -15,18 +15,10 @@ class DeliveryError(ValueError):
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Each delivery is ``<name>.parquet`` or ``<name>.csv``: one file, or a folder of files.
-
-    Turn ``multiline_csv`` off to read large CSV files in parallel if no field holds a line break.
-    """
+    """Each delivery is ``<name>.parquet`` or ``<name>.csv``: one file, or a folder of files."""
 
     spark: SparkSession
     folder: str
-    multiline_csv: bool = True
-
-    def has(self, name: str) -> bool:
-        """Whether the delivery is there, in either format."""
-        return any(files.exists(self.spark, self._path(name, kind)) for kind in ("parquet", "csv"))
 
     def read(self, name: str) -> DataFrame:
         """The raw rows of a delivery."""
@@ -38,7 +30,7 @@ class Deliveries:
         if files.exists(self.spark, csv):
             needed = [column for column in schema.names if column != LINE_NO]
             _require_columns(csv, needed, csv_files.read_header(self.spark, csv))
-            return csv_files.read_numbered_csv(self.spark, csv, schema, self.multiline_csv)
+            return csv_files.read_numbered_csv(self.spark, csv, schema)
         raise DeliveryError(f"{self.folder} holds neither {name}.parquet nor {name}.csv")
 
     def read_exports(self, exports: Sequence[Export] = EXPORTS) -> dict[str, DataFrame]:

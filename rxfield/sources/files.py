@@ -18,6 +18,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a folder that this application made removed when the application ends."""
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxfield.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,11 +20,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Compute a frame once and continue from the written copy.
 
     Unlike an RDD checkpoint, Parquet lets later steps skip columns and tells the planner the
-    true size of the data.
+    true size of the data. The copy lasts until the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ from rxfield.etl.cleaning import typed_calls, typed_rx
 from rxfield.functions.numbers import or_zero
 from rxfield.incentives.payouts import panel_totals
 from rxfield.lift.channels import observe
+from rxfield.lift.series import change_in
 from rxfield.measures import with_call_month
 from rxfield.operators.joins import union_all
 from rxfield.plans.call_plan import STANDARD_CALL_PLAN, CallPlan
@@ -172,10 +173,9 @@ class MonthlyChannelLift(_ExportJob):
         )
 
     def _observations(self, hcps: DataFrame, version: int) -> DataFrame:
-        return observe(
-            self._call_months.read(version).join(hcps, "hcp_id", "left_semi"),
-            self._volumes.read(version).join(hcps, "hcp_id", "left_semi"),
-        )
+        called = self._call_months.read(version).join(hcps, "hcp_id", "left_semi")
+        volumes = self._volumes.read(version).join(hcps, "hcp_id", "left_semi")
+        return observe(called, volumes.withColumn("trx_change", change_in("trx")))
 
 
 def _signed(added: DataFrame, removed: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxfield.measures import with_totals
 from rxfield.operators.joins import salted_lookup, union_all, with_group_aggregates
 from rxfield.operators.ordering import interval_lookup, with_position
 from rxfield.sources.scratch import materialise
+from rxfield.territories.balance import regional_panels
 
 
 def allocate_unowned(reps: DataFrame, hcps: DataFrame) -> DataFrame:
@@ -18,10 +18,7 @@ def allocate_unowned(reps: DataFrame, hcps: DataFrame) -> DataFrame:
     listed = reps.selectExpr("rep_id AS assigned_rep_id", "true AS is_owned")
     owners = salted_lookup(hcps, listed, ["assigned_rep_id"], spread_by="hcp_id")
     unowned = owners.where("is_owned IS NULL").selectExpr("hcp_id", "region", "0L AS panel_size")
-    sizes = hcps.groupBy(F.col("assigned_rep_id").alias("rep_id")).agg(
-        F.count("*").alias("panel_size")
-    )
-    panels = with_totals(reps.select("rep_id", "region").dropna(), sizes, "rep_id")
+    panels = regional_panels(reps, hcps)
     both = union_all([unowned, panels]).withColumn("is_rep", F.isnotnull("rep_id"))
     numbered = materialise(
         with_position(both, ["panel_size", "rep_id", "hcp_id"], ["region", "is_rep"], "panel_size")

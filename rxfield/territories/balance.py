@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxfield.functions.numbers import or_zero
+from rxfield.measures import with_totals
 from rxfield.operators.components import component_roots
 from rxfield.operators.joins import with_group_aggregates
 from rxfield.sources.scratch import materialise
 
 
+def regional_panels(reps: DataFrame, hcps: DataFrame) -> DataFrame:
+    """The ``panel_size`` of every rep who has a region, and so can be given its prescribers."""
+    owners = hcps.selectExpr("assigned_rep_id AS rep_id")
+    sizes = owners.groupBy("rep_id").agg(F.count("*").alias("panel_size"))
+    return with_totals(reps.select("rep_id", "region").dropna(), sizes, "rep_id")
+
+
 def territory_balance(reps: DataFrame, hcps: DataFrame) -> DataFrame:
     """Each rep's panel size and potential, the latter also relative to their region's mean."""
     parts = hcps.groupBy(

@@ -1,34 +1,57 @@
-"""Evening out territories by moving few prescribers, and those their rep knows least.
+"""Evening out potential and call workload by moving few prescribers, and those known least.
 
-A prescriber's load is the mean of their share of the region's potential and their share of its
-calls, scaled so that an even territory has a load of 1. Overloaded reps release prescribers into a
-regional pool, which is then dealt to the reps with the most room.
+A move is made only if it lowers the reps' squared distance from an even share of both measures by
+more than the relationship that it breaks is worth.
+
+That search is sequential, so a large region is first cut into cells of bounded size which each
+resemble the whole. Its reps are dealt by panel size into districts, its prescribers are hashed into
+layers if panels are long, and an outsized panel is scattered over all districts. Even cells then
+add up to an even region.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxfield.measures import with_totals
-from rxfield.operators.joins import salted_lookup, union_all, with_group_aggregates
-from rxfield.operators.ordering import interval_lookup, with_position
+from rxfield.operators.joins import salted_lookup
+from rxfield.operators.ordering import with_position
 from rxfield.schemas import MAX_SCORE, MIN_SCORE
 from rxfield.sources.scratch import materialise
+from rxfield.territories.balance import regional_panels
+
+_REPS_PER_DISTRICT = 128
+_MEAN_PANEL_PER_LAYER = 100
+# A panel is outsized beyond this many times its region's mean.
+_OUTSIZED = 4
+_CELL = ["region", "district", "layer"]
 
 
 def rebalance(
-    reps: DataFrame, hcps: DataFrame, calls: DataFrame, tolerance: float = 0.1
+    reps: DataFrame, hcps: DataFrame, calls: DataFrame, move_cost: float = 0.005
 ) -> DataFrame:
     """Every prescriber with their present and proposed rep.
 
-    ``region`` is the rep's. A rep at most ``tolerance`` above the even load keeps their whole
-    panel. Prescribers without a listed rep, or whose rep has no region, stay where they are.
+    A higher ``move_cost`` gives fewer moves and less even territories. ``region`` is the rep's.
+    Prescribers without a listed rep, or whose rep has no region, stay where they are.
     """
-    staff = reps.select("rep_id", "region").dropna()
-    accounts = materialise(_accounts(staff, hcps, calls))
-    loads = _loads(staff, accounts)
-    territories = materialise(_territories(staff, loads))
-    moves = _deal(_release(loads, territories, tolerance), territories)
-    return accounts.join(moves.select("hcp_id", "new_rep_id"), "hcp_id", "left").selectExpr(
+    if move_cost <= 0:
+        raise ValueError("the cost of a move must be positive")
+    staff = _with_districts(regional_panels(reps, hcps))
+    accounts = materialise(_with_cells(_accounts(hcps, calls), staff))
+    seats = staff.selectExpr(
+        "rep_id", "region", "district", "explode(sequence(0, layers - 1)) AS layer"
+    )
+    moves = (
+        accounts.where("region IS NOT NULL")
+        .groupBy(*_CELL)
+        .cogroup(seats.groupBy(*_CELL))
+        .applyInArrow(
+            lambda cell, team: _plan_moves(cell, team, move_cost), "hcp_id BIGINT, new_rep_id BIGINT"
+        )
+    )
+    return accounts.join(moves, "hcp_id", "left").selectExpr(
         "hcp_id",
         "region",
         "potential_score",
@@ -39,69 +62,93 @@ def rebalance(
     )
 
 
-def _accounts(staff: DataFrame, hcps: DataFrame, calls: DataFrame) -> DataFrame:
-    """Prescribers with their rep's region, all their calls, and those made by their own rep."""
-    callers = calls.groupBy("hcp_id", F.col("rep_id").alias("caller")).count()
-    accounts = (
-        hcps.join(callers, "hcp_id", "left")
-        .groupBy("hcp_id", "potential_score", F.col("assigned_rep_id").alias("rep_id"))
-        .agg(
-            F.expr("coalesce(sum(count), 0) AS call_count"),
-            F.expr("sum(if(caller = assigned_rep_id, count, 0)) AS own_calls"),
+def _accounts(hcps: DataFrame, calls: DataFrame) -> DataFrame:
+    """Prescribers with their rep, all their calls, and those made by that rep."""
+    per_caller = calls.groupBy("hcp_id", "rep_id").agg(F.count("*").alias("own_calls"))
+    per_hcp = per_caller.groupBy("hcp_id").agg(F.sum("own_calls").alias("call_count"))
+    accounts = hcps.selectExpr("hcp_id", "potential_score", "assigned_rep_id AS rep_id")
+    return with_totals(with_totals(accounts, per_hcp, "hcp_id"), per_caller, "hcp_id", "rep_id")
+
+
+def _with_districts(panels: DataFrame) -> DataFrame:
+    """Each rep's ``district``, their region's cell counts, and the panel share that stays there."""
+    return (
+        with_position(panels, ["panel_size", "rep_id"], ["region"], weight="panel_size")
+        .withColumn("districts", F.ceil(F.col("group_size") / _REPS_PER_DISTRICT))
+        .withColumn("mean_panel", F.col("group_weight") / F.col("group_size"))
+        .selectExpr(
+            "rep_id",
+            "region",
+            "districts",
+            "position % districts AS district",
+            f"greatest(ceil(mean_panel / {_MEAN_PANEL_PER_LAYER}), 1) AS layers",
+            f"try_divide({_OUTSIZED} * greatest(mean_panel, 1), panel_size) AS home_share",
         )
     )
-    return salted_lookup(accounts, staff, ["rep_id"], spread_by="hcp_id")
-
-
-def _loads(staff: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Each movable prescriber's load. One that fills a territory alone counts as just that."""
-    potential = f"least(greatest(potential_score, {MIN_SCORE}), {MAX_SCORE})"
-    regions = (
-        accounts.groupBy("region")
-        .agg(F.expr(f"sum({potential}) AS all_potential"), F.sum("call_count").alias("all_calls"))
-        .join(staff.groupBy("region").agg(F.count("*").alias("reps")), "region")
-    )
-    by_potential = f"least(reps * {potential} / all_potential, 1)"
-    by_calls = f"if(all_calls > 0, least(reps * call_count / all_calls, 1), {by_potential})"
-    # Decimals add up the same in any order, so every run makes the same moves.
-    load = f"CAST(({by_potential} + {by_calls}) / 2 AS DECIMAL(10, 9)) AS load"
-    movable = accounts.where("region IS NOT NULL")
-    return salted_lookup(movable, regions, ["region"], spread_by="hcp_id").selectExpr(
-        "hcp_id", "rep_id", "region", "own_calls", load
-    )
 
 
-def _territories(staff: DataFrame, loads: DataFrame) -> DataFrame:
-    """Each rep's ``excess`` of load over their region's mean; negative where there is room."""
-    panels = with_totals(staff, loads.groupBy("rep_id").agg(F.sum("load").alias("load")), "rep_id")
-    even = {"even_load": F.avg("load").cast("decimal(10, 9)")}
-    return with_group_aggregates(panels, ["region"], even, spread_by="rep_id").selectExpr(
-        "rep_id", "region", "load - even_load AS excess"
+def _with_cells(accounts: DataFrame, staff: DataFrame) -> DataFrame:
+    """Add each prescriber's cell; it is null unless their rep is on the staff."""
+    stays_home = "pmod(xxhash64(hcp_id, 'home'), 1e15) / 1e15 < home_share"
+    return salted_lookup(accounts, staff, ["rep_id"], spread_by="hcp_id").selectExpr(
+        *accounts.columns,
+        "region",
+        f"if({stays_home}, district, pmod(xxhash64(hcp_id, 'district'), districts)) AS district",
+        "pmod(xxhash64(hcp_id, 'layer'), layers) AS layer",
     )
 
 
-def _release(loads: DataFrame, territories: DataFrame, tolerance: float) -> DataFrame:
-    """The prescribers that overloaded reps give up: first those with few calls for their load."""
-    overloaded = territories.where(F.col("excess") > tolerance).select(
-        "rep_id", (F.col("excess") + tolerance / 2).alias("to_shed")
-    )
-    candidates = salted_lookup(loads, overloaded, ["rep_id"], spread_by="hcp_id").where(
-        "load > 0 AND load <= to_shed"
-    )
-    disturbance = (1 + F.col("own_calls")) / F.col("load")
-    queue = with_position(candidates, [disturbance, "hcp_id"], ["rep_id"], weight="load")
-    return queue.where("running_weight <= to_shed").select("hcp_id", "region", "load")
-
-
-def _deal(pool: DataFrame, territories: DataFrame) -> DataFrame:
-    """Lay pooled loads and free room end to end, largest first; a load goes where its middle is."""
-    room = territories.where("excess < 0").selectExpr("rep_id", "region", "-excess AS load")
-    both = union_all([pool, room]).withColumn("is_room", F.isnotnull("rep_id"))
-    laid = with_position(both, [F.desc("load"), "rep_id", "hcp_id"], ["region", "is_room"], "load")
-    middles = laid.where("NOT is_room").selectExpr(
-        "hcp_id", "region", "running_weight - load / 2 AS mark"
-    )
-    starts = laid.where("is_room").selectExpr(
-        "rep_id AS new_rep_id", "region", "running_weight - load AS mark"
-    )
-    return interval_lookup(middles, starts, at="mark", value="new_rep_id", within=["region"])
+def _plan_moves(cell: pa.Table, team: pa.Table, move_cost: float) -> pa.Table:
+    """The prescribers of one cell who should move, each with a rep of its team."""
+    cell, rep_ids = cell.sort_by("hcp_id"), np.sort(team["rep_id"].to_numpy())
+    potential = cell["potential_score"].fill_null(0).to_numpy().clip(MIN_SCORE, MAX_SCORE)
+    loads = _shares(np.column_stack([potential, cell["call_count"].to_numpy()]), len(rep_ids))
+    old_rep_ids = cell["rep_id"].to_numpy()
+    owners = np.where(np.isin(old_rep_ids, rep_ids), np.searchsorted(rep_ids, old_rep_ids), -1)
+    costs = move_cost * (1 + np.log1p(cell["own_calls"].to_numpy()))
+    new_rep_ids = rep_ids[_even_out(loads, owners, costs, len(rep_ids))]
+    plan = pa.table({"hcp_id": cell["hcp_id"], "new_rep_id": new_rep_ids})
+    return plan.filter(new_rep_ids != old_rep_ids)
+
+
+def _shares(amounts: np.ndarray, reps: int) -> np.ndarray:
+    """Each amount as a share of an even territory. One that fills a territory alone counts as 1."""
+    largest = -np.sort(-amounts, axis=0)[:reps]
+    from_here_on = amounts.sum(axis=0) - largest.cumsum(axis=0) + largest
+    reps_left = reps - np.arange(len(largest))[:, None]
+    even = (from_here_on / reps_left).min(axis=0, initial=np.inf, where=from_here_on > 0)
+    return np.minimum(amounts / even, 1)
+
+
+def _even_out(loads: np.ndarray, owners: np.ndarray, costs: np.ndarray, reps: int) -> np.ndarray:
+    """New owners, numbered from 0. A prescriber with owner -1 comes from another district."""
+    owners, costs = owners.copy(), costs.copy()
+    totals = np.array([loads[owners == rep].sum(axis=0) for rep in range(reps)])
+    # Moving someone a second time breaks no further relationship.
+    repeat_cost = costs.min(initial=np.inf) / 10
+
+    def hand_over(hcp: int, rep: int) -> None:
+        totals[rep] += loads[hcp]
+        owners[hcp], costs[hcp] = rep, repeat_cost
+
+    def give_one(rep: int) -> bool:
+        panel = np.flatnonzero(owners == rep)
+        gains = loads[panel] @ (totals[rep] - totals).T - (loads[panel] ** 2).sum(axis=1)[:, None]
+        returns = gains / costs[panel, None]
+        if returns.max(initial=0) <= 1:
+            return False
+        member, receiver = divmod(returns.argmax(), reps)
+        totals[rep] -= loads[panel[member]]
+        hand_over(panel[member], receiver)
+        return True
+
+    for hcp in np.flatnonzero(owners < 0):
+        hand_over(hcp, (totals @ loads[hcp]).argmin())
+    improved = True
+    while improved:
+        improved, is_spent = False, np.zeros(reps, dtype=bool)
+        while not is_spent.all():
+            busiest = np.where(is_spent, -1, totals.max(axis=1)).argmax()
+            gave = give_one(busiest)
+            improved, is_spent[busiest] = improved or gave, not gave
+    return owners
