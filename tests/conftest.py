@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 from rxfield.session import build_session
 from rxfield.sources.scratch import SHARED_FOLDER_SETTING
 from tests.odd_rows import odd_deliveries
-from tests.support import write_deliveries
+from tests.support import settings, write_deliveries
+
+# The tests are many short jobs, which gain nothing from the JVM's slow optimising compiler.
+QUICK_START_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -19,9 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": QUICK_START_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
-            # Small inputs would otherwise be merged into one task, hiding faults between tasks.
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         }
     )
@@ -30,6 +32,17 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Plan as for large data. Small inputs would be broadcast or merged into one task."""
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, large):
+        yield
+
+
 @pytest.fixture(scope="session")
 def typical() -> str:
     """Deliveries for about 2,000 prescribers, with everyday dirt."""
@@ -50,7 +63,9 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(params=["typical", "odd", "empty"])
 def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each of the three folders in turn."""
+    """Each of the three folders in turn, the odd one planned as if it were large."""
+    if request.param == "odd":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)
 
 

@@ -75,6 +75,10 @@ def assert_same_table(result: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         assert got == want or all(map(_is_close, got, want)), f"{got} should be {want}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
