@@ -77,6 +77,12 @@ def full_load(spark: SparkSession, export_dir: str, target_dir: str) -> CleanTab
     return CleanTables(spark, target_dir)
 
 
+def ensure_loaded(spark: SparkSession, export_dir: str, target_dir: str, export: Export) -> None:
+    """Clean and load one export, unless ``target_dir`` holds its table already."""
+    source = CleanTables(spark, export_dir)
+    loaded_table(spark, target_dir, export).load_once(partial(source.read, export))
+
+
 def load_summary(tables: CleanTables) -> DataFrame:
     """Per table: its rows, rows without an id, date range and control total."""
     return union_all(_summarise(tables.read(export), export) for export in EXPORTS)

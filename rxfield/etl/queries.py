@@ -85,7 +85,7 @@ def calls_incremental_load(
 ) -> DataFrame:
     """Add the feed's new calls to the call table, loading that first if it is not there yet."""
     target_dir = target_dir or new_folder(spark, "tables")
-    load.loaded_table(spark, target_dir, CALLS).load_once(lambda: CleanTables(spark, data_dir).calls)
+    load.ensure_loaded(spark, data_dir, target_dir, CALLS)
     return increments.add_new_calls(Deliveries(spark, data_dir).read("calls_feed"), target_dir)
 
 
@@ -94,7 +94,7 @@ def rx_corrections_upsert(
 ) -> DataFrame:
     """Apply corrections to the prescription table, loading that first if it is not there yet."""
     target_dir = target_dir or new_folder(spark, "tables")
-    load.loaded_table(spark, target_dir, RX).load_once(lambda: CleanTables(spark, data_dir).rx)
+    load.ensure_loaded(spark, data_dir, target_dir, RX)
     corrections = Deliveries(spark, data_dir).read("rx_corrections")
     return increments.apply_rx_corrections(corrections, target_dir)
 

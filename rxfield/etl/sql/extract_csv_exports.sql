@@ -26,7 +26,8 @@ WITH layouts(file_name, names) AS (
                    THEN regexp_full_match(value, '-?\d+(\.\d+)?')
                ELSE true
            END) AS accepted,
-           map_from_entries(list((name, if(suffix(name, '_id'), split(value, '.')[1], value)))) AS raw
+           map_from_entries(list((name, if(suffix(name, '_id'), split(value, '.')[1], value))))
+               AS raw
     FROM cells
     GROUP BY ALL
 )
@@ -36,5 +37,6 @@ SELECT line_no, file_name, accepted, v['rep_id']::BIGINT AS rep_id, v['rep_name'
        v['potential_score']::DOUBLE AS potential_score,
        v['assigned_rep_id']::BIGINT AS assigned_rep_id, v['call_id']::BIGINT AS call_id,
        v['call_date'] AS call_date, v['channel'] AS channel, v['rx_id']::BIGINT AS rx_id,
-       v['product'] AS product, v['month'] AS month, v['trx']::DOUBLE AS trx, v['nrx']::DOUBLE AS nrx
+       v['product'] AS product, v['month'] AS month,
+       v['trx']::DOUBLE AS trx, v['nrx']::DOUBLE AS nrx
 FROM (SELECT *, if(accepted, raw, NULL) AS v FROM judged)

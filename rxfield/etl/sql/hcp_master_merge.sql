@@ -5,5 +5,5 @@ FROM (
     UNION ALL BY NAME
     SELECT * FROM hcp_changes
 )
-QUALIFY NOT is_deleted
-    AND row_number() OVER (PARTITION BY hcp_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+QUALIFY NOT is_deleted AND row_number()
+    OVER (PARTITION BY hcp_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1

@@ -17,7 +17,8 @@ WITH spellings(preference, pattern, year_at, month_at, day_at) AS (
     FROM calls_manual
     JOIN spellings ON regexp_full_match(trim(call_date, ' '), pattern)
 )
-SELECT line_no, arg_min(day, preference)::VARCHAR AS iso_date, count(DISTINCT day) > 1 AS is_ambiguous
+SELECT line_no, arg_min(day, preference)::VARCHAR AS iso_date,
+       count(DISTINCT day) > 1 AS is_ambiguous
 FROM calls_manual
 LEFT JOIN (SELECT * FROM readings WHERE day >= DATE '0001-01-01') USING (line_no)
 GROUP BY line_no

@@ -1,5 +1,8 @@
 """Reading dates from text, and calendar arithmetic."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -71,3 +74,8 @@ def quarter_start(day: Column | str) -> Column:
 def month_number(day: Column | str) -> Column:
     """A count of calendar months, so that consecutive months differ by 1."""
     return F.year(day) * 12 + F.month(day)
+
+
+def is_within(day: str, months: Sequence[date]) -> Column:
+    """Whether a day lies in a run of calendar months, as a range that Parquet readers can use."""
+    return F.col(day).between(min(months), F.last_day(F.lit(max(months))))

@@ -4,7 +4,8 @@ WITH touched AS (
     FROM clean_rx AS x
     LEFT JOIN (
         SELECT * FROM clean_calls
-        QUALIFY row_number() OVER (PARTITION BY hcp_id, call_date ORDER BY call_id DESC NULLS LAST) = 1
+        QUALIFY row_number()
+            OVER (PARTITION BY hcp_id, call_date ORDER BY call_id DESC NULLS LAST) = 1
     ) AS c ON c.hcp_id = x.hcp_id AND call_date BETWEEN month - 90 AND month - 1
     QUALIFY row_number() OVER (PARTITION BY rx_id ORDER BY call_date DESC) = 1
 )

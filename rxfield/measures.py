@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxfield.functions.dates import month_start
+from rxfield.functions.dates import is_within, month_start
 from rxfield.schemas import CHANNELS
 
 # The columns that count the calls of each declared channel, with the aggregate for each.
@@ -85,8 +85,8 @@ def monthly_arrays(
         return F.expr(f"array({', '.join(entries)})")
 
     return (
-        facts.withColumn("_month", month_start(day))
-        .where(F.col("_month").between(min(months), max(months)))
+        facts.where(is_within(day, months))
+        .withColumn("_month", month_start(day))
         .groupBy("hcp_id")
         .agg(*(array_of(aggregate).alias(name) for name, aggregate in aggregates.items()))
     )

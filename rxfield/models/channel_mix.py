@@ -125,7 +125,8 @@ def _contributions(history: DataFrame, curves: tuple[ResponseCurve, ...]) -> Dat
     exposures = {curve.name: curve.exposure() for curve in curves}
     lifts = {curve.name: curve.lift * F.col(curve.name) for curve in curves}
     # Calls can explain no more than the whole of a month's volume, and only if it has rows.
-    scale = F.when(F.isnotnull("trx"), F.col("mean_trx")) / F.greatest(sum(lifts.values()), F.lit(1))
+    level = F.when(F.isnotnull("trx"), F.col("mean_trx"))
+    scale = level / F.greatest(sum(lifts.values()), F.lit(1))
     return (
         history.withColumns(exposures)
         .select("mean_trx", F.inline(F.arrays_zip("trx", *exposures, *CHANNEL_CALLS)))

@@ -37,7 +37,7 @@ def with_activity(hcps: DataFrame, calls: DataFrame, rx: DataFrame) -> DataFrame
 def with_history(
     hcps: DataFrame, calls: DataFrame, rx: DataFrame, months: Sequence[date], **call_counts: str
 ) -> DataFrame:
-    """Add arrays over ``months``: ``trx``, null in a month without rows, and the ``call_counts``."""
+    """Add arrays over ``months``: ``trx``, null in a month without rows, and ``call_counts``."""
     no_calls = F.expr(f"array_repeat(0L, {len(months)})")
     no_volume = F.expr(f"array_repeat(CAST(NULL AS BIGINT), {len(months)})")
     return (

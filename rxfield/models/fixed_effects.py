@@ -6,12 +6,13 @@ each prescriber's means. What remains are equations with one unknown per calenda
 size does not grow with the number of prescribers.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxfield.measures import CHANNEL_CALLS, channel_call_counts, volume_per_month, with_call_month
@@ -26,6 +27,16 @@ _UNDETERMINED_BELOW = 1e-9
 _SOLVER_TOLERANCE = 1e-11
 
 
+class _Moments(NamedTuple):
+    """Sums over the demeaned panel. The first three have one entry per calendar month."""
+
+    months: np.ndarray
+    row_counts: np.ndarray
+    sums: np.ndarray
+    flagged: np.ndarray
+    cross_products: np.ndarray
+
+
 def fit_channel_effects(calls: DataFrame, rx: DataFrame, max_direct_months: int = 512) -> DataFrame:
     """Per channel, the prescriber-months with a call and the TRx that a call adds to one.
 
@@ -33,28 +44,19 @@ def fit_channel_effects(calls: DataFrame, rx: DataFrame, max_direct_months: int
     give more than ``max_direct_months`` months, their equations are solved by iteration.
     """
     panel = materialise(_demeaned_panel(calls, rx))
-    months, counts, flagged, sums, products = _monthly_moments(panel)
-    if len(months):
-        patterns = (
-            panel.groupBy("hcp_id")
-            .agg(F.sort_array(F.collect_list("month")).alias("months"))
-            .groupBy("months")
-            .count()
-        )
-        if len(months) <= max_direct_months:
-            equations = _apply_month_equations(patterns, months, np.eye(len(months)))
-            month_effects = _pseudo_inverse(equations, counts) @ sums
-        else:
-            apply = partial(_apply_month_equations, materialise(patterns), months)
-            month_effects = _conjugate_gradients(apply, sums, counts, np.diag(products))
-        products -= sums.T @ month_effects
-    rows = zip(CHANNELS, flagged.tolist(), _coefficients(products, flagged), strict=True)
+    moments = _monthly_moments(panel)
+    if moments is None:
+        rows = [(channel, 0, None) for channel in CHANNELS]
+    else:
+        explained = moments.sums.T @ _month_effects(panel, moments, max_direct_months)
+        effects = _coefficients(moments.cross_products - explained, moments.flagged)
+        rows = zip(CHANNELS, moments.flagged.tolist(), effects, strict=True)
     schema = schema_of(channel=STRING, flagged_months=BIGINT, effect_trx=DOUBLE)
     return small_table(rx.sparkSession, rows, schema)
 
 
 def _demeaned_panel(calls: DataFrame, rx: DataFrame) -> DataFrame:
-    """Per prescriber and month: the call ``flags``, and flags and volume minus their means."""
+    """Per prescriber and month: the call flags, and flags and volume minus their means."""
     called = with_call_month(calls).groupBy("hcp_id", "month").agg(*channel_call_counts())
     flags = {name: F.expr(f"if({name} > 0, 1, 0)") for name in CHANNEL_CALLS}
     hcp = Window.partitionBy("hcp_id")
@@ -71,21 +73,40 @@ def _demeaned_panel(calls: DataFrame, rx: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_moments(panel: DataFrame) -> tuple[np.ndarray, ...]:
-    """The months, their row counts, the flag totals, sums per month, and the cross products."""
-    groups = (
-        ["1"],
-        [f"has_{name}" for name in CHANNEL_CALLS],
-        _VARIABLES,
-        [f"{a} * {b}" for a in _VARIABLES for b in _VARIABLES],
+def _monthly_moments(panel: DataFrame) -> _Moments | None:
+    """The sums that the fit needs; None for an empty panel."""
+
+    def sums(terms: Iterable[str]) -> Column:
+        return F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
+
+    by_month = panel.groupBy("month").agg(
+        F.count("*"),
+        sums(_VARIABLES),
+        sums(f"has_{name}" for name in CHANNEL_CALLS),
+        sums(f"{a} * {b}" for a in _VARIABLES for b in _VARIABLES),
+    )
+    rows = sorted(by_month.collect())
+    if not rows:
+        return None
+    months, row_counts, totals, flagged, products = map(np.array, zip(*rows, strict=True))
+    cross_products = products.sum(axis=0).reshape(len(_VARIABLES), -1)
+    return _Moments(months, row_counts, totals, flagged.sum(axis=0), cross_products)
+
+
+def _month_effects(panel: DataFrame, moments: _Moments, max_direct_months: int) -> np.ndarray:
+    """Per month and variable, the effect in a fit on prescribers and months alone."""
+    patterns = (
+        panel.groupBy("hcp_id")
+        .agg(F.sort_array(F.collect_list("month")).alias("months"))
+        .groupBy("months")
+        .count()
     )
-    terms = [term for group in groups for term in group]
-    rows = panel.groupBy("month").agg(*(F.expr(f"sum({term})") for term in terms)).collect()
-    table = np.array(sorted(rows), dtype=float).reshape(-1, 1 + len(terms))
-    cuts = np.cumsum([1, *map(len, groups[:-1])])
-    months, counts, flagged, sums, products = np.split(table, cuts, axis=1)
-    products = products.sum(axis=0).reshape(len(_VARIABLES), -1)
-    return months.ravel(), counts.ravel(), flagged.sum(axis=0).astype(int), sums, products
+    if len(moments.months) <= max_direct_months:
+        equations = _apply_month_equations(patterns, moments.months, np.eye(len(moments.months)))
+        return _pseudo_inverse(equations, moments.row_counts) @ moments.sums
+    apply = partial(_apply_month_equations, materialise(patterns), moments.months)
+    scales = np.diag(moments.cross_products)
+    return _conjugate_gradients(apply, moments.sums, moments.row_counts, scales)
 
 
 def _apply_month_equations(

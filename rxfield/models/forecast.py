@@ -49,7 +49,11 @@ def train(history: DataFrame) -> LinearRegressionModel | None:
         return None
     examples = with_vector(examples, _FEATURES)
     regression = LinearRegression(
-        labelCol="actual_trx", weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-6
+        labelCol="actual_trx",
+        weightCol="weight",
+        fitIntercept=False,
+        solver="normal",
+        regParam=1e-6,
     )
     model = regression.fit(examples.withColumn("weight", F.expr("1 / (1 + typical)")))
     for _ in range(_REWEIGHTINGS):

@@ -16,7 +16,7 @@ _FEATURES = (
     "if(m1 > 0, 0, 1)",
     "if(m2 > 0, 0, 1)",
     "if(m1 > 0 OR m2 > 0, 0, 1)",
-    *(f"if({month} > 0, least({month} / greatest(usual, 1), 1), 1)" for month in ("m1", "m2", "m3")),
+    *(f"if(m{back} > 0, least(m{back} / greatest(usual, 1), 1), 1)" for back in (1, 2, 3)),
     "1 / (1 + greatest(usual, m1, m2, m3))",
     "1 / (1 + recent_calls)",
 )
@@ -56,4 +56,4 @@ def predict(model: GeneralizedLinearRegressionModel | None, active: DataFrame) -
         scored = active.withColumn("prediction", rate.scalar())
     else:
         scored = model.transform(active)
-    return scored.select("hcp_id", "is_test", "lapsed", F.round("prediction", 8).alias("lapse_risk"))
+    return scored.selectExpr("hcp_id", "is_test", "lapsed", "round(prediction, 8) AS lapse_risk")

@@ -47,7 +47,10 @@ def hcp_behaviour_clusters(
 def potential_score_model(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Predicted potential scores, a better stand-in for missing ones than the median."""
+    """Predicted potential scores, a better stand-in for missing ones than the median.
+
+    This needs the raw prescriber export, as loaded tables no longer show which scores were missing.
+    """
     tables = CleanTables(spark, data_dir)
     unfilled = first_lines(Deliveries(spark, data_dir).read(HCPS.source), HCPS)
     described = potential.describe_hcps(unfilled, tables.calls, tables.rx)

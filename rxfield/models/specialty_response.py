@@ -1,7 +1,6 @@
 """How volume goes with calls in each specialty."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rxfield.models.features import LOG_CALLS, with_activity
 from rxfield.operators.least_squares import least_squares

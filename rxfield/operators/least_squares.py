@@ -1,8 +1,13 @@
-"""Many small linear regressions at once, from a single aggregation."""
+"""Many small linear regressions at once, from a single aggregation.
+
+Only means and covariances are shuffled. Each group's normal equations are then solved in its own
+row, by Gauss-Jordan elimination on the columns ``cell_<row>_<column>``. Variables are numbered from
+0, with the target last.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A feature is redundant if the earlier ones leave less than this share of its variance.
@@ -17,36 +22,13 @@ def least_squares(
     """Per group: ``row_count``, ``intercept``, a ``<feature>_coef`` each, and ``r_squared``.
 
     The fit is null where it is not unique, and ``r_squared`` also where the target is constant.
-    ``ridge`` is the penalty on squared coefficients. Only means and covariances are shuffled; each
-    group's normal equations are then solved by Gauss-Jordan elimination in column expressions.
+    ``ridge`` is the penalty on squared coefficients.
     """
-    names = [*features, target]
     last = len(features)
-    indexes = range(len(names))
-    moments = ["count(*) AS row_count"]
-    for i in indexes:
-        moments.append(f"avg({names[i]}) AS mean_{i}")
-        moments += [f"covar_pop({names[i]}, {names[j]}) AS cov_{i}_{j}" for j in indexes[i:]]
-    fits = rows.groupBy(*by).agg(*map(F.expr, moments))
-
-    def penalised(i: int, j: int) -> str:
-        penalty = f" + {ridge}D / row_count" if i == j != last else ""
-        return f"cov_{min(i, j)}_{max(i, j)}{penalty} AS cell_{i}_{j}"
-
-    def if_informative(variance: str, i: int) -> str:
-        noise = f"{_REDUNDANT_BELOW} * cov_{i}_{i} + {_CONSTANT_BELOW} * mean_{i} * mean_{i}"
-        return f"if({variance} > {noise}, {variance}, NULL)"
-
-    def eliminated(i: int, j: int, pivot: int) -> str:
-        scaled = f"cell_{pivot}_{j} / {if_informative(f'cell_{pivot}_{pivot}', pivot)}"
-        value = scaled if i == pivot else f"cell_{i}_{j} - cell_{i}_{pivot} * {scaled}"
-        return f"{value} AS cell_{i}_{j}"
-
-    kept = fits.columns
-    fits = fits.selectExpr(*kept, *(penalised(i, j) for i in indexes for j in indexes))
+    moments = rows.groupBy(*by).agg(*_moments([*features, target]))
+    fits = moments.selectExpr(*moments.columns, *_normal_equations(last, ridge))
     for pivot in range(last):
-        cells = [eliminated(i, j, pivot) for i in indexes for j in indexes[pivot + 1 :]]
-        fits = fits.selectExpr(*kept, *cells)
+        fits = fits.selectExpr(*moments.columns, *_eliminate(pivot, last))
 
     explained_mean = " + ".join(f"cell_{i}_{last} * mean_{i}" for i in range(last))
     return fits.selectExpr(
@@ -54,5 +36,40 @@ def least_squares(
         "row_count",
         f"mean_{last} - ({explained_mean}) AS intercept",
         *(f"cell_{i}_{last} AS {name}_coef" for i, name in enumerate(features)),
-        f"1 - cell_{last}_{last} / {if_informative(f'cov_{last}_{last}', last)} AS r_squared",
+        f"1 - cell_{last}_{last} / {_unless_noise(f'cov_{last}_{last}', last)} AS r_squared",
     )
+
+
+def _moments(variables: Sequence[str]) -> list[Column]:
+    moments = ["count(*) AS row_count"]
+    for i, name in enumerate(variables):
+        moments.append(f"avg({name}) AS mean_{i}")
+        for j, other in enumerate(variables[i:], start=i):
+            moments.append(f"covar_pop({name}, {other}) AS cov_{i}_{j}")
+    return [F.expr(moment) for moment in moments]
+
+
+def _normal_equations(last: int, ridge: float) -> list[str]:
+    """The full covariance matrix, with the penalty on the features' diagonal."""
+    cells = []
+    for i in range(last + 1):
+        for j in range(last + 1):
+            penalty = f" + {ridge}D / row_count" if i == j != last else ""
+            cells.append(f"cov_{min(i, j)}_{max(i, j)}{penalty} AS cell_{i}_{j}")
+    return cells
+
+
+def _eliminate(pivot: int, last: int) -> list[str]:
+    """The cells to the right of ``pivot`` after one step; all null if that feature is redundant."""
+    cells = []
+    for j in range(pivot + 1, last + 1):
+        scaled = f"cell_{pivot}_{j} / {_unless_noise(f'cell_{pivot}_{pivot}', pivot)}"
+        for i in range(last + 1):
+            value = scaled if i == pivot else f"cell_{i}_{j} - cell_{i}_{pivot} * {scaled}"
+            cells.append(f"{value} AS cell_{i}_{j}")
+    return cells
+
+
+def _unless_noise(variance: str, i: int) -> str:
+    noise = f"{_REDUNDANT_BELOW} * cov_{i}_{i} + {_CONSTANT_BELOW} * mean_{i} * mean_{i}"
+    return f"if({variance} > {noise}, {variance}, NULL)"

@@ -1,5 +1,7 @@
 """Prescription volume by product. Spellings count as they are, and so does a null product."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -80,7 +82,7 @@ def prescriber_cohorts(rx: DataFrame) -> DataFrame:
     )
 
 
-def approximate_percentiles(rx: DataFrame, percentiles: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def approximate_percentiles(rx: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Sketched percentiles of the prescribers' volumes, per product and month."""
     shares = [percentile / 100 for percentile in percentiles]
     estimates = F.percentile_approx("trx", shares, _PERCENTILE_ACCURACY)

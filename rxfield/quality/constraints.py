@@ -23,21 +23,20 @@ from rxfield.schemas import (
 
 def primary_key_violations(raw: Mapping[str, DataFrame]) -> DataFrame:
     """The ids of the raw exports that are null or stand on more than one line."""
-    ids = union_all(
-        raw[export.name].select(
-            F.lit(export.name).alias("table_name"), F.col(export.key).alias("record_id"), LINE_NO
-        )
-        for export in EXPORTS
-    )
-    return (
-        ids.groupBy("table_name", "record_id")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min(LINE_NO).alias("first_line_no"),
-            F.max(LINE_NO).alias("last_line_no"),
+
+    def violations(export: Export) -> DataFrame:
+        return (
+            raw[export.name]
+            .groupBy(F.lit(export.name).alias("table_name"), F.col(export.key).alias("record_id"))
+            .agg(
+                F.count("*").alias("row_count"),
+                F.min(LINE_NO).alias("first_line_no"),
+                F.max(LINE_NO).alias("last_line_no"),
+            )
+            .where("row_count > 1 OR record_id IS NULL")
         )
-        .where("row_count > 1 OR record_id IS NULL")
-    )
+
+    return union_all(map(violations, EXPORTS))
 
 
 def foreign_key_violations(clean: Mapping[str, DataFrame]) -> DataFrame:
@@ -46,26 +45,30 @@ def foreign_key_violations(clean: Mapping[str, DataFrame]) -> DataFrame:
     Pointers are counted per id before they meet the master lists, so a hot id is one row there.
     """
 
-    def pointers_of(table: str) -> DataFrame:
+    def pointer_counts(table: str) -> DataFrame:
         pointers = [
             F.struct(
                 F.lit(f"{table}.{column}").alias("reference_name"),
                 F.lit(parent.name).alias("parent"),
-                F.col(column).alias("id"),
             )
             for column, parent in FOREIGN_KEYS[table].items()
         ]
-        return clean[table].select(F.inline(F.array(*pointers)))
+        return (
+            clean[table]
+            .select(F.posexplode(F.array(*FOREIGN_KEYS[table])).alias("pointer", "id"))
+            .where("id IS NOT NULL")
+            .groupBy("pointer", "id")
+            .count()
+            .withColumn("pointer", F.get(F.array(*pointers), "pointer"))
+            .select("pointer.*", "id", "count")
+        )
 
     listed = union_all(
         clean[parent.name].select(F.lit(parent.name).alias("parent"), F.col(parent.key).alias("id"))
         for parent in (REPS, HCPS)
     )
     return (
-        union_all(map(pointers_of, FOREIGN_KEYS))
-        .where("id IS NOT NULL")
-        .groupBy("reference_name", "parent", "id")
-        .count()
+        union_all(map(pointer_counts, FOREIGN_KEYS))
         .join(listed, ["parent", "id"], "left_anti")
         .selectExpr("reference_name", "id AS missing_id", "count AS row_count")
     )

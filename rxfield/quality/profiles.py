@@ -136,6 +136,6 @@ def _dominant_in(
 
 def _fields(raw: Mapping[str, DataFrame], export: Export) -> DataFrame:
     """An export without its line numbers, and with NaN turned into null."""
-    return raw[export.name].select(
-        [nan_to_null(f.name).alias(f.name) if f.dataType == DOUBLE else f.name for f in export.fields]
-    )
+    numbers = [field.name for field in export.fields if field.dataType == DOUBLE]
+    fields = raw[export.name].select(*export.fields.names)
+    return fields.withColumns({name: nan_to_null(name) for name in numbers})

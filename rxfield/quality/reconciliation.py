@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rxfield.concurrency import run_together
 from rxfield.functions.dates import date_problem
-from rxfield.functions.numbers import nan_to_null, or_zero
+from rxfield.functions.numbers import nan_to_null
+from rxfield.operators.dedup import keep_first
 from rxfield.operators.joins import union_all, with_group_aggregates
 from rxfield.schemas import DOUBLE, EXPORTS, LINE_NO, Export
 from rxfield.sources.tables import write_table
@@ -64,29 +65,34 @@ def audit_sample(rows: DataFrame, export: Export, one_in: int = 20) -> DataFrame
 
 
 def _reconcile(rows: DataFrame, export: Export) -> DataFrame:
-    def is_missing(name: str) -> Column:
-        return F.isnull(nan_to_null(name) if export.fields[name].dataType == DOUBLE else name)
-
-    def total(column: str, where: str) -> Column:
-        return or_zero(F.sum(F.when(F.expr(where), F.col(column))))
-
-    gaps = sum(is_missing(name).cast("int") for name in _FILLED_COLUMNS[export.name])
-    ids = rows.groupBy(F.col(export.key).alias("id")).agg(
-        (F.count("*") - 1).alias("repeats"),
-        F.min_by(_date_problem(export).isNull(), LINE_NO).alias("loaded"),
-        F.min_by(gaps, LINE_NO).alias("gaps"),
+    """Count the raw lines and, by the rule that the load itself applies, the first lines."""
+    gaps = sum(_is_missing(export, name).cast("int") for name in _FILLED_COLUMNS[export.name])
+    # The gaps of a line that is dropped for its date are null.
+    lines = rows.select(
+        LINE_NO,
+        F.col(export.key).alias("id"),
+        F.when(_date_problem(export).isNull(), gaps).alias("gaps"),
+    )
+    raw_counts = lines.selectExpr("count(*) AS rows_in", "count(id) AS keyed_in")
+    kept_counts = keep_first(lines, ["id"], [LINE_NO]).selectExpr(
+        "count(*) AS kept", "count(id) AS keyed_kept", "count(gaps) AS loaded", "sum(gaps) AS gaps"
     )
-    return ids.agg(
-        F.lit(export.name).alias("table_name"),
-        (F.count("*") + or_zero(F.sum("repeats"))).alias("rows_in"),
-        total("repeats", where="id IS NOT NULL").alias("repeats_dropped"),
-        total("repeats", where="id IS NULL").alias("null_ids_dropped"),
-        F.count_if(~F.col("loaded")).alias("bad_dates_dropped"),
-        F.count_if("loaded").alias("rows_out"),
-        total("gaps", where="loaded").alias("cells_to_fill"),
+    counts = union_all([raw_counts, kept_counts])
+    return counts.selectExpr(*(f"sum({name}) AS {name}" for name in counts.columns)).selectExpr(
+        f"'{export.name}' AS table_name",
+        "rows_in",
+        "keyed_in - keyed_kept AS repeats_dropped",
+        "(rows_in - keyed_in) - (kept - keyed_kept) AS null_ids_dropped",
+        "kept - loaded AS bad_dates_dropped",
+        "loaded AS rows_out",
+        "coalesce(gaps, 0) AS cells_to_fill",
     )
 
 
+def _is_missing(export: Export, column: str) -> Column:
+    return F.isnull(nan_to_null(column) if export.fields[column].dataType == DOUBLE else column)
+
+
 def _date_problem(export: Export) -> Column:
     if not export.date_column:
         return F.lit(None).cast("string")

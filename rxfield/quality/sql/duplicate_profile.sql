@@ -1,18 +1,21 @@
 -- Exact copies, repeated ids and conflicting ids of each export.
 WITH contents AS (
     SELECT 'reps' AS table_name, rep_id AS id, count(*) AS lines,
-           count(DISTINCT (rep_name, region, if(isnan(quarterly_quota), NULL, quarterly_quota))) AS versions
+           count(DISTINCT (rep_name, region, if(isnan(quarterly_quota), NULL, quarterly_quota)))
+               AS versions
     FROM reps_export GROUP BY ALL
     UNION ALL
     SELECT 'hcps', hcp_id, count(*),
-           count(DISTINCT (specialty, region, if(isnan(potential_score), NULL, potential_score), assigned_rep_id))
+           count(DISTINCT (specialty, region, assigned_rep_id,
+                           if(isnan(potential_score), NULL, potential_score)))
     FROM hcps_export GROUP BY ALL
     UNION ALL
     SELECT 'calls', call_id, count(*), count(DISTINCT (rep_id, hcp_id, call_date, channel))
     FROM calls_export GROUP BY ALL
     UNION ALL
     SELECT 'rx', rx_id, count(*),
-           count(DISTINCT (hcp_id, product, month, if(isnan(trx), NULL, trx), if(isnan(nrx), NULL, nrx)))
+           count(DISTINCT (hcp_id, product, month,
+                           if(isnan(trx), NULL, trx), if(isnan(nrx), NULL, nrx)))
     FROM rx_export GROUP BY ALL
 )
 SELECT table_name, coalesce(sum(lines), 0)::BIGINT AS row_count,

@@ -6,7 +6,8 @@ QUALIFY row_position <= 5
 UNION ALL
 SELECT 'call_gap', decile, decile::VARCHAR, pct_under_served FROM call_plan_gap
 UNION ALL
-SELECT 'incentive', row_number() OVER (ORDER BY attainment_pct DESC NULLS LAST, rep_id)::INT AS place,
+SELECT 'incentive',
+       row_number() OVER (ORDER BY attainment_pct DESC NULLS LAST, rep_id)::INT AS place,
        rep_id::VARCHAR, payout_inr
 FROM incentive_compensation
 QUALIFY place <= 5

@@ -7,7 +7,9 @@ from rxfield.schemas import EXPORTS
 _STRFTIME = """
     CREATE OR REPLACE TEMPORARY FUNCTION strftime(layout STRING, day DATE) RETURNS STRING
     RETURN replace(replace(replace(layout,
-        '%Y', date_format(day, 'yyyy')), '%m', date_format(day, 'MM')), '%d', date_format(day, 'dd'))
+        '%Y', date_format(day, 'yyyy')),
+        '%m', date_format(day, 'MM')),
+        '%d', date_format(day, 'dd'))
 """
 
 

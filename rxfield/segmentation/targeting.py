@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxfield.functions.dates import is_within
 from rxfield.measures import with_total_trx, with_totals
 from rxfield.operators.ordering import with_position
-from rxfield.plans.calendar import PLAN_YEAR
+from rxfield.plans.calendar import PLAN_YEAR, months_of
 from rxfield.segmentation.deciles import DECILES, with_decile, with_segments
 
 
@@ -56,7 +57,7 @@ def scatter_grid(hcps: DataFrame, rx: DataFrame, bin_width: int = 50) -> DataFra
 def decile_migration(hcps: DataFrame, rx: DataFrame, year: int = PLAN_YEAR) -> DataFrame:
     """How prescribers moved between volume deciles from a year's first half to its second."""
     halves = (
-        rx.where(F.year("month") == year)
+        rx.where(is_within("month", months_of(year)))
         .groupBy("hcp_id")
         .agg(
             F.expr("sum(trx) FILTER (WHERE month(month) <= 6) AS first_half"),

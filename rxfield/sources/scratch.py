@@ -25,7 +25,8 @@ def materialise(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path, mode="errorifexists")
-    files.remove_at_exit(spark, path)
+    file_system, own_copy = files.locate(spark, path)
+    file_system.deleteOnExit(own_copy)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -153,7 +153,10 @@ class Table:
         reader = self.spark.read.schema(self.schema)
         if version:
             return reader.parquet(f"{self._versions}/{version}-snapshot")
-        return reader.parquet(self._path) if self.is_loaded() else reader.parquet().limit(0)
+        if self.is_loaded():
+            return reader.parquet(self._path)
+        # The limit tells the optimizer that there are no rows, so joins with them drop out.
+        return self.spark.createDataFrame([], self.schema).limit(0)
 
     def _read_changes(self, versions: Sequence[int]) -> DataFrame:
         schema = schema_of(self.schema, **{SIGN: INT, _VERSION: INT})

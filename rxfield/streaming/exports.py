@@ -98,9 +98,8 @@ class RepAttainment(_ExportJob):
         self.result = self._table(
             "attainment", schema_of(volume, attainment_pct=DOUBLE, latest_month=DATE), ["rep_id"]
         )
-        self.result.load_once(
-            lambda: _with_attainment(reps.selectExpr("*", "0 AS actual_trx", "NULL AS latest_month"))
-        )
+        unstarted = reps.selectExpr("*", "0 AS actual_trx", "NULL AS latest_month")
+        self.result.load_once(lambda: _with_attainment(unstarted))
 
     def process(self, batch: DataFrame, version: int) -> None:
         per_hcp = (

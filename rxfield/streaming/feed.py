@@ -27,7 +27,7 @@ class CleanCalls(StreamJob):
 
 
 class FeedQuality(StreamJob):
-    """Per day of receipt: deliveries, distinct messages, and the messages with each kind of flaw."""
+    """Per day of receipt: deliveries, distinct messages, and messages with each kind of flaw."""
 
     def __init__(self, spark: SparkSession, folder: str, late_after_days: int = 7):
         super().__init__(spark, folder)
@@ -38,9 +38,7 @@ class FeedQuality(StreamJob):
             "bad_date_messages": F.isnull("call_date"),
             "late_messages": F.coalesce(delay > late_after_days, F.lit(False)),
         }
-        message = schema_of(
-            msg_id=BIGINT, received_day=DATE, **dict.fromkeys(self._flaws, BOOLEAN)
-        )
+        message = schema_of(msg_id=BIGINT, received_day=DATE, **dict.fromkeys(self._flaws, BOOLEAN))
         self._messages = self._table(
             "state/messages", schema_of(message, deliveries=BIGINT), message.names
         )

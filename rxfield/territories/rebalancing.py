@@ -48,7 +48,8 @@ def rebalance(
         .groupBy(*_CELL)
         .cogroup(seats.groupBy(*_CELL))
         .applyInArrow(
-            lambda cell, team: _plan_moves(cell, team, move_cost), "hcp_id BIGINT, new_rep_id BIGINT"
+            lambda cell, team: _plan_moves(cell, team, move_cost),
+            schema="hcp_id BIGINT, new_rep_id BIGINT",
         )
     )
     return accounts.join(moves, "hcp_id", "left").selectExpr(

@@ -98,8 +98,8 @@ class TestLapse:
 
     def test_it_beats_the_base_rate(self, spark, typical):
         result = by_hcp(queries.lapse_risk_model(spark, typical))
-        test, base_rate = result[result.is_test], result[~result.is_test].lapsed.mean()
-        assert np.mean((test.lapse_risk - test.lapsed) ** 2) < np.mean((base_rate - test.lapsed) ** 2)
+        test, base = result[result.is_test], result[~result.is_test].lapsed.mean()
+        assert np.linalg.norm(test.lapse_risk - test.lapsed) < np.linalg.norm(base - test.lapsed)
         assert area_under_roc(test.lapse_risk, test.lapsed) > 0.7
 
     def test_the_saved_model_owes_nothing_to_held_out_outcomes(self, spark, typical, tmp_path):

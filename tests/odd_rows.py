@@ -50,7 +50,7 @@ ODD_DATES = [
     "",
     None,
 ]
-HAND_TYPED_FORMATS = ["%Y/%m/%d", "%Y%m%d", "%d/%m/%Y", " %d %b %Y", "%b %d, %Y ", "%Y-%m-%dT23:59:59"]
+SHEET_FORMATS = ["%Y/%m/%d", "%Y%m%d", "%d/%m/%Y", " %d %b %Y", "%b %d, %Y ", "%Y-%m-%dT23:59:59"]
 CSV_FIELDS = ["7", "9041.0", "-3", "", '""', '"12"'] * 6 + [
     "1.5",
     "1e3",
@@ -78,7 +78,7 @@ def odd_deliveries(seed: int) -> dict[str, list[tuple]]:
         "calls_export": make.numbered([make.call() for _ in range(2_500)]),
         "rx_export": make.numbered([make.prescription() for _ in range(5_000)]),
         "rx_corrections": make.numbered([make.prescription() for _ in range(600)]),
-        "calls_manual": make.numbered([make.call(HAND_TYPED_FORMATS) for _ in range(600)]),
+        "calls_manual": make.numbered([make.call(SHEET_FORMATS) for _ in range(600)]),
         "calls_feed": make.redelivered([(make.moment(), *make.call()) for _ in range(900)]),
         "hcp_changes": make.redelivered([make.change() for _ in range(600)]),
         "export_lines": make.numbered([make.csv_line() for _ in range(900)]),

@@ -24,8 +24,8 @@ def largest_task_share(rows: DataFrame) -> float:
 
 
 def test_salted_lookup(spark, skewed):
-    names = frame(spark, [(0, "hot"), (None, "null"), (5, "five"), (6, "unused")], "key LONG, n STRING")
-    name = F.expr("CASE WHEN key = 0 THEN 'hot' WHEN key = 5 THEN 'five' WHEN key IS NULL THEN 'null' END")
+    names = frame(spark, [(0, "a"), (None, "b"), (5, "c"), (6, "unused")], "key BIGINT, n STRING")
+    name = F.expr("CASE WHEN key = 0 THEN 'a' WHEN key IS NULL THEN 'b' WHEN key = 5 THEN 'c' END")
 
     found = salted_lookup(skewed, names, ["key"], spread_by="id")
 

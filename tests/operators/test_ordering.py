@@ -66,7 +66,8 @@ def test_interval_lookup_carries_values_across_slices(spark):
     )
 
     def label(team: str | None, mark: int) -> str | None:
-        return [None, *(name for group, start, name in starts if group == team and start <= mark)][-1]
+        begun = [name for group, start, name in starts if group == team and start <= mark]
+        return begun[-1] if begun else None
 
     assert_same_table(found, frame(spark, [(*p, label(*p)) for p in points], found.schema))
 

@@ -45,7 +45,9 @@ def test_group_medians(spark):
     groups = {size: [random.randrange(6) for _ in range(size)] for size in range(1, 40)}
     rows = frame(spark, [(g, x) for g, values in groups.items() for x in values], "g INT, x INT")
     assert set(values_with_group_median(rows, ["g"], "x").collect()) == {
-        (g, x, len(values), statistics.median(values)) for g, values in groups.items() for x in values
+        (g, x, len(values), statistics.median(values))
+        for g, values in groups.items()
+        for x in values
     }
 
 

@@ -28,14 +28,16 @@ def put(table: Table, values: dict, version: int | None = None) -> None:
 def test_every_version_reads_like_a_dictionary_given_the_same_edits(table):
     random, states = Random(6), [{}]
     for _ in range(7):
-        edits = {key: random.choice([None, 1, 2, 3]) for key in random.sample([None, 1, 2, 3, 4], 3)}
+        keys = random.sample([None, 1, 2, 3, 4], 3)
+        edits = {key: random.choice([None, 1, 2, 3]) for key in keys}
         put(table, edits)
         states.append({key: value for key, value in (states[-1] | edits).items() if value})
 
     for version, state in enumerate(states):
         rows = table.read(version).collect()
         assert (dict(rows), len(rows)) == (state, len(state))
-    assert all("/6-snapshot/" in path or "/7-changes/" in path for path in table.read().inputFiles())
+    folders_read = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert folders_read == {"6-snapshot", "7-changes"}
 
 
 def test_a_numbered_commit_counts_once_and_cannot_skip_ahead(table):

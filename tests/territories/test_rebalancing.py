@@ -9,11 +9,11 @@ from tests.support import assert_same_table, defined_rows, frame, settings, to_p
 
 
 def moves(spark, panel_sizes: list[int], calls: list[tuple[int, int]] = ()) -> dict[int, int]:
-    """The new rep of each moved prescriber, for equal prescribers and calls as (rep, prescriber)."""
+    """The new rep of each moved prescriber, given equal scores and calls as (rep, HCP)."""
     owners = [rep for rep, size in enumerate(panel_sizes) for _ in range(size)]
     plan = rebalance(
-        frame(spark, [(rep, "", "North", 0) for rep in range(len(panel_sizes))], REPS.clean_schema),
-        frame(spark, [(n, "", "North", 50, rep) for n, rep in enumerate(owners)], HCPS.clean_schema),
+        frame(spark, [(rep, "", "East", 0) for rep in range(len(panel_sizes))], REPS.clean_schema),
+        frame(spark, [(n, "", "East", 50, rep) for n, rep in enumerate(owners)], HCPS.clean_schema),
         frame(spark, [(0, *call, date(2025, 1, 1), "email") for call in calls], CALLS.clean_schema),
     )
     return {row.hcp_id: row.new_rep_id for row in plan.where("is_moved").collect()}

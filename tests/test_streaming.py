@@ -78,10 +78,8 @@ def test_a_late_prescription_corrects_the_following_change(spark, inbox):
         lift = queries.stream_monthly_channel_lift(spark, inbox.folder, inbox.target)
         return [row.total_change for row in lift.collect()]
 
-    inbox.receive(
-        calls_export=[(1, 1, 1, 5, "2025-03-20", "email")],
-        rx_export=[(1, 1, 5, "A", "2025-01-01", 10.0, 0.0), (2, 2, 5, "A", "2025-03-01", 30.0, 0.0)],
-    )
+    booked = [(1, 1, 5, "A", "2025-01-01", 10.0, 0.0), (2, 2, 5, "A", "2025-03-01", 30.0, 0.0)]
+    inbox.receive(calls_export=[(1, 1, 1, 5, "2025-03-20", "email")], rx_export=booked)
     assert total_changes() == [20]
     inbox.receive(rx_export=[(3, 3, 5, "A", "2025-02-01", 26.0, 0.0)])
     assert total_changes() == [4]
