@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,10 +57,3 @@ def typical_of(array: str) -> str:
     middle = "(get(v, (size(v) - 1) div 2) + get(v, size(v) div 2)) / 2"
     positive = f"sort_array(filter({array}, value -> value > 0))"
     return f"coalesce(transform(array({positive}), v -> {middle})[0], 0)"
-
-
-def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the MLlib vector ``features`` from SQL expressions."""
-    values = F.expr(f"CAST(array({', '.join(features)}) AS ARRAY<DOUBLE>)")
-    size = {"ml_attr": {"num_attrs": len(features)}}
-    return rows.select("*", array_to_vector(values).alias("features", metadata=size))

@@ -4,31 +4,35 @@ Monthly volumes are noisy and months go missing, so the model blends the last th
 prescriber's typical month. It is fitted for absolute error, which is what a quota misses by.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxfield.models.features import typical_of, with_history, with_vector
+from rxfield.models import linear
+from rxfield.models.features import typical_of, with_history
 from rxfield.plans.calendar import months_up_to
 from rxfield.sources.scratch import materialise
 
 _LOOKBACK_MONTHS = 6
 _TRAINING_MONTHS = 3
 _REWEIGHTINGS = 2
+# Keeps an example that was hit by chance from outweighing all others.
+_LEAST_RELATIVE_ERROR = 0.02
 
 # m1 is the volume of the month before the forecast one, m2 that of the month before m1, and so on.
 # Every feature is a volume, so the same blend serves a small practice and a pooled account.
-_FEATURES = (
-    "m1",
-    "if(m1 > 0, if(m2 > 0, m2, typical), 0)",
-    "if(m1 > 0, if(m3 > 0, m3, typical), 0)",
-    "if(m1 > 0, typical, 0)",
-    "if(m1 > 0, greatest(0.6 * typical - greatest(m1, m2), 0), 0)",
-    "if(m1 > 0 AND was_called, typical, 0)",
-    "if(m1 > 0, 0, m2)",
-)
+_FEATURES = """array(
+    m1,
+    if(m1 > 0, if(m2 > 0, m2, typical), 0),
+    if(m1 > 0, if(m3 > 0, m3, typical), 0),
+    if(m1 > 0, typical, 0),
+    if(m1 > 0, greatest(0.6D * typical - greatest(m1, m2), 0), 0),  -- fading out
+    if(m1 > 0 AND was_called, typical, 0),
+    if(m1 > 0, 0, m2)  -- a skipped month, or the end
+)"""
 
 
 def volume_history(hcps: DataFrame, calls: DataFrame, rx: DataFrame, month: date) -> DataFrame:
@@ -38,40 +42,38 @@ def volume_history(hcps: DataFrame, calls: DataFrame, rx: DataFrame, month: date
     return materialise(history)
 
 
-def train(history: DataFrame) -> LinearRegressionModel | None:
-    """Learn from the months before the last of ``history``; None if nobody was active in them.
+def train(history: DataFrame) -> linear.Model | None:
+    """Learn from the months before the last of ``history``; None if their volumes are all alike.
 
     Weighting each example by the inverse of its last error turns least squares into least
     absolute deviations.
     """
     examples = materialise(_examples(history, range(_TRAINING_MONTHS)).where("m1 > 0 OR m2 > 0"))
-    if examples.where("actual_trx <> 0").isEmpty():
+    if not linear.varies(examples, "actual_trx"):
         return None
-    examples = with_vector(examples, _FEATURES)
-    regression = LinearRegression(
-        labelCol="actual_trx",
-        weightCol="weight",
-        fitIntercept=False,
-        solver="normal",
-        regParam=1e-6,
+    regression = GeneralizedLinearRegression(
+        labelCol="actual_trx", weightCol="weight", fitIntercept=False, regParam=1e-6
     )
-    model = regression.fit(examples.withColumn("weight", F.expr("1 / (1 + typical)")))
-    for _ in range(_REWEIGHTINGS):
-        weight = F.expr("1 / (1 + 0.02 * typical + abs(actual_trx - prediction))")
-        reweighted = model.transform(examples).withColumn("weight", weight).drop("prediction")
-        model = regression.fit(reweighted)
+    error = F.col("typical")
+    for _ in range(1 + _REWEIGHTINGS):
+        model = linear.fit(examples.withColumn("weight", 1 / (1 + error)), _FEATURES, regression)
+        missed_by = F.abs(F.col("actual_trx") - linear.score(model, _FEATURES))
+        error = missed_by + _LEAST_RELATIVE_ERROR * F.col("typical")
     return model
 
 
-def predict(model: LinearRegressionModel | None, history: DataFrame) -> DataFrame:
+def predict(model: linear.Model | None, history: DataFrame) -> DataFrame:
     """Forecast the last month of ``history``. Without a model, the month before is repeated."""
-    latest = with_vector(_examples(history, [_TRAINING_MONTHS]), _FEATURES)
-    scored = model.transform(latest) if model else latest.withColumn("prediction", F.col("m1"))
-    forecast = F.round(F.greatest("prediction", F.lit(0.0)), 6)
-    return scored.select("hcp_id", "previous_trx", "actual_trx", forecast.alias("forecast_trx"))
+    forecast = linear.score(model, _FEATURES) if model else F.col("m1")
+    return _examples(history, [_TRAINING_MONTHS]).select(
+        "hcp_id",
+        "previous_trx",
+        "actual_trx",
+        F.greatest(forecast, F.lit(0.0)).alias("forecast_trx"),
+    )
 
 
-def _examples(history: DataFrame, offsets: range | list[int]) -> DataFrame:
+def _examples(history: DataFrame, offsets: Sequence[int]) -> DataFrame:
     """One row per prescriber and lookback window, the windows starting at the given offsets."""
     target = f"start + {_LOOKBACK_MONTHS}"
     return history.withColumn("start", F.explode(F.lit(list(offsets)))).selectExpr(

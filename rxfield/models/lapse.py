@@ -2,24 +2,27 @@
 
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxfield.models.features import is_held_out, total_of, typical_of, with_history, with_vector
+from rxfield.models import linear
+from rxfield.models.features import is_held_out, total_of, typical_of, with_history
 from rxfield.plans.calendar import months_up_to
 from rxfield.sources.scratch import materialise
 
 # m1 is the volume of the last month before the quarter, m2 that of the month before m1, and so on.
 # Prescribers tend to fade before they stop, so recent months are set against the earlier level.
-_FEATURES = (
-    "if(m1 > 0, 0, 1)",
-    "if(m2 > 0, 0, 1)",
-    "if(m1 > 0 OR m2 > 0, 0, 1)",
-    *(f"if(m{back} > 0, least(m{back} / greatest(usual, 1), 1), 1)" for back in (1, 2, 3)),
-    "1 / (1 + greatest(usual, m1, m2, m3))",
-    "1 / (1 + recent_calls)",
-)
+_FEATURES = """array(
+    if(m1 > 0, 0, 1),
+    if(m2 > 0, 0, 1),
+    if(m1 > 0 OR m2 > 0, 0, 1),
+    if(m1 > 0, least(m1 / greatest(usual, 1), 1), 1),
+    if(m2 > 0, least(m2 / greatest(usual, 1), 1), 1),
+    if(m3 > 0, least(m3 / greatest(usual, 1), 1), 1),
+    1 / (1 + greatest(usual, m1, m2, m3)),
+    1 / (1 + recent_calls)
+)"""
 
 
 def active_hcps(
@@ -29,6 +32,7 @@ def active_hcps(
 
     ``lapsed`` tells what they did in the given quarter, and means something only once that is over.
     """
+    # Of these twelve months, the last three are the given quarter and 7 to 9 the one before it.
     months = months_up_to(date(year, 3 * quarter, 1), 12)
     history = with_history(hcps.select("hcp_id"), calls, rx, months, all_calls="count(*)")
     active = history.where(f"{total_of('slice(trx, 7, 3)')} > 0").selectExpr(
@@ -38,22 +42,22 @@ def active_hcps(
         f"{typical_of('slice(trx, 1, 6)')} AS usual",
         f"{total_of('slice(all_calls, 7, 3)')} AS recent_calls",
     )
-    return with_vector(materialise(active), _FEATURES).withColumn("is_test", is_held_out())
+    return materialise(active).withColumn("is_test", is_held_out())
 
 
-def train(active: DataFrame) -> GeneralizedLinearRegressionModel | None:
+def train(active: DataFrame) -> linear.Model | None:
     """A logistic regression on those not held out; None unless they show both outcomes."""
     examples = active.where("NOT is_test").withColumn("label", F.col("lapsed").cast("double"))
-    if examples.select("lapsed").distinct().count() < 2:
+    if not linear.varies(examples, "label"):
         return None
-    return GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(examples)
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3)
+    return linear.fit(examples, _FEATURES, regression)
 
 
-def predict(model: GeneralizedLinearRegressionModel | None, active: DataFrame) -> DataFrame:
+def predict(model: linear.Model | None, active: DataFrame) -> DataFrame:
     """Each prescriber's ``lapse_risk``. Without a model, all get the training prescribers' rate."""
-    if model is None:
-        rate = active.agg(F.expr("coalesce(avg(int(lapsed)) FILTER (WHERE NOT is_test), 0.5)"))
-        scored = active.withColumn("prediction", rate.scalar())
+    if model:
+        risk = 1 / (1 + F.exp(-linear.score(model, _FEATURES)))
     else:
-        scored = model.transform(active)
-    return scored.selectExpr("hcp_id", "is_test", "lapsed", "round(prediction, 8) AS lapse_risk")
+        risk = active.where("NOT is_test").selectExpr("coalesce(avg(int(lapsed)), 0.5)").scalar()
+    return active.select("hcp_id", "is_test", "lapsed", risk.alias("lapse_risk"))

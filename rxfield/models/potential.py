@@ -1,31 +1,30 @@
 """Predicting a prescriber's potential score from their specialty, calls and prescriptions."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxfield.functions.numbers import nan_to_null
 from rxfield.measures import CHANNEL_CALLS
-from rxfield.models.features import is_held_out, with_activity, with_vector
+from rxfield.models import linear
+from rxfield.models.features import is_held_out, with_activity
 from rxfield.schemas import MAX_SCORE, MIN_SCORE
 from rxfield.sources.scratch import materialise
 
+# Specialties are free text, so they are hashed into a fixed number of indicators.
+_SPECIALTY_BUCKETS = 64
 _CALLS = " + ".join(CHANNEL_CALLS)
 _TRX_PER_ROW = "greatest(total_trx, 0) / greatest(positive_rows, 1)"
 # Volume per row tells practice size apart from the number of products and months. The ratios level
 # off at 1, so a pooled account cannot pull the fit its way.
-_FEATURES = (
-    "log_trx",
-    "if(total_trx > 0, 0, 1)",
-    f"log1p({_TRX_PER_ROW})",
-    f"1 - 30 / (30 + {_TRX_PER_ROW})",
-    f"1 - 2 / (2 + {_CALLS})",
-    f"1 - 10 / (10 + {_CALLS})",
-)
-# Specialties are free text, so they are hashed into a fixed number of indicators.
-_SPECIALTY_BUCKETS = 64
+_FEATURES = f"""array(
+    log_trx,
+    if(total_trx > 0, 0, 1),
+    log1p({_TRX_PER_ROW}),
+    1 - 30 / (30 + {_TRX_PER_ROW}),
+    1 - 2 / (2 + {_CALLS}),
+    1 - 10 / (10 + {_CALLS})
+) || transform(sequence(0, {_SPECIALTY_BUCKETS - 1}), n -> double(specialty_bucket = n))"""
 
 
 def describe_hcps(hcps: DataFrame, calls: DataFrame, rx: DataFrame) -> DataFrame:
@@ -33,33 +32,27 @@ def describe_hcps(hcps: DataFrame, calls: DataFrame, rx: DataFrame) -> DataFrame
     score = nan_to_null("potential_score").cast("bigint")
     split = F.when(score.isNull(), "missing").when(is_held_out(), "test").otherwise("train")
     labelled = hcps.select(
-        "hcp_id", "specialty", _within_range(score).alias("label"), split.alias("data_split")
+        "hcp_id",
+        F.pmod(F.xxhash64("specialty"), F.lit(_SPECIALTY_BUCKETS)).alias("specialty_bucket"),
+        _within_range(score).alias("label"),
+        split.alias("data_split"),
     )
-    return with_vector(materialise(with_activity(labelled, calls, rx)), _FEATURES)
+    return materialise(with_activity(labelled, calls, rx))
 
 
-def train(described: DataFrame) -> PipelineModel | None:
+def train(described: DataFrame) -> linear.Model | None:
     """A ridge regression on the 'train' split; None if that is empty."""
     examples = described.where("data_split = 'train'")
     if examples.isEmpty():
         return None
-    stages = [
-        FeatureHasher(inputCols=["specialty"], outputCol="hashed", numFeatures=_SPECIALTY_BUCKETS),
-        VectorAssembler(inputCols=["features", "hashed"], outputCol="inputs"),
-        LinearRegression(featuresCol="inputs", solver="normal", regParam=0.1),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    return linear.fit(examples, _FEATURES, GeneralizedLinearRegression(regParam=0.1))
 
 
-def predict(model: PipelineModel | None, described: DataFrame) -> DataFrame:
+def predict(model: linear.Model | None, described: DataFrame) -> DataFrame:
     """Every prescriber's ``predicted_score``, within the declared range; null without a model."""
-    if model is None:
-        scored = described.withColumn("prediction", F.lit(None).cast("double"))
-    else:
-        scored = model.transform(described)
-    predicted = F.round(_within_range(F.col("prediction")), 6)
-    return scored.select("hcp_id", "data_split", "total_trx", predicted.alias("predicted_score"))
+    score = _within_range(linear.score(model, _FEATURES)) if model else F.lit(None).cast("double")
+    return described.select("hcp_id", "data_split", "total_trx", score.alias("predicted_score"))
 
 
 def _within_range(score: Column) -> Column:
-    return F.when(score < MIN_SCORE, MIN_SCORE).when(score > MAX_SCORE, MAX_SCORE).otherwise(score)
+    return F.least(F.greatest(score, F.lit(MIN_SCORE)), F.lit(MAX_SCORE))

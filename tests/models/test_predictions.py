@@ -5,16 +5,22 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GeneralizedLinearRegressionModel, LinearRegressionModel
 from pyspark.sql import functions as F
 
 from rxfield.etl.cleaning import first_lines
 from rxfield.etl.load import CleanTables
 from rxfield.models import forecast, lapse, potential, queries
+from rxfield.models.linear import Model
 from rxfield.schemas import HCPS
 from rxfield.sources.deliveries import Deliveries
-from tests.support import assert_same_table, defined_frame, to_pandas
+from tests.support import (
+    assert_same_table,
+    defined_frame,
+    settings,
+    sorted_rows,
+    to_pandas,
+    write_deliveries,
+)
 
 
 def volume_in(data_dir: str, months: range | list[int]) -> pd.Series:
@@ -34,6 +40,32 @@ def area_under_roc(scores: pd.Series, positive: pd.Series) -> float:
     return (scores.rank()[positive].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
+@pytest.mark.parametrize("name", ["potential_score_model", "trx_forecast", "lapse_risk_model"])
+def test_predictions_repeat_to_the_last_digit(spark, typical, as_if_large, name):
+    job = getattr(queries, name)
+    expected = sorted_rows(job(spark, typical))
+    with settings(spark, {"spark.sql.shuffle.partitions": 3}):
+        assert sorted_rows(job(spark, typical)) == expected
+
+
+@pytest.mark.parametrize(
+    ("name", "score", "prediction"),
+    [
+        ("potential_score_model", 40.0, 40),
+        ("potential_score_model", None, None),
+        ("trx_forecast", None, 7),
+        ("lapse_risk_model", None, 0),
+    ],
+)
+def test_a_market_without_variation_is_predicted_as_it_is(spark, tmp_path, name, score, prediction):
+    folder = write_deliveries(
+        tmp_path,
+        hcps_export=[(1, 1, None, None, score, None)],
+        rx_export=[(m, m, 1, "Alpha", f"2025-{m:02}-01", 7.0, 1.0) for m in range(1, 13)],
+    )
+    assert getattr(queries, name)(spark, folder).first()[-1] == prediction
+
+
 class TestPotential:
     def test_every_prescriber_gets_a_score_in_range(self, spark, data_dir):
         scored = by_hcp(queries.potential_score_model(spark, data_dir))
@@ -60,7 +92,7 @@ class TestPotential:
             "potential_score", F.expr("if(hcp_id % 5 = 0, 3, potential_score)")
         )
         described = potential.describe_hcps(altered, tables.calls, tables.rx)
-        saved = PipelineModel.load(f"{tmp_path}/potential_model")
+        saved = Model.load(f"{tmp_path}/potential_model")
         retrained = potential.train(described)
         assert_same_table(*(potential.predict(model, described) for model in (saved, retrained)))
 
@@ -83,7 +115,7 @@ class TestForecast:
         calls = tables.calls.where(F.col("call_date") < december)
         rx = tables.rx.where(F.col("month") < december)
         history = forecast.volume_history(tables.hcps, calls, rx, december)
-        saved = LinearRegressionModel.load(f"{tmp_path}/forecast_model")
+        saved = Model.load(f"{tmp_path}/forecast_model")
         for model in (saved, forecast.train(history)):
             assert_same_table(forecast.predict(model, history).drop("actual_trx"), expected)
 
@@ -108,7 +140,7 @@ class TestLapse:
         calls = tables.calls.where("call_date < '2025-10-01'")
         rx = tables.rx.where("month < '2025-10-01' OR hcp_id % 5 <> 0")
         active = lapse.active_hcps(tables.hcps, calls, rx, 2025, quarter=4)
-        saved = GeneralizedLinearRegressionModel.load(f"{tmp_path}/lapse_model")
+        saved = Model.load(f"{tmp_path}/lapse_model")
         for model in (saved, lapse.train(active)):
             assert_same_table(lapse.predict(model, active).drop("lapsed"), expected)
 
