@@ -1,13 +1,15 @@
-"""The command line: list the queries, run one, or run SQL on the clean tables."""
+"""The command line: load the exports, list or run the queries, or run SQL on the clean tables."""
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from rxfield import catalog
-from rxfield.etl.load import CleanTables
+from rxfield.etl import increments
+from rxfield.etl.load import CleanTables, full_load, load_summary
 from rxfield.reporting.views import create_views
 from rxfield.session import build_session
 from rxfield.sources.csv_files import write_csv
@@ -17,6 +19,8 @@ from rxfield.sources.deliveries import DeliveryError
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, by default the one in ``sys.argv``."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("rxfield").setLevel(logging.INFO)
     try:
         options.command(options)
     except DeliveryError as error:
@@ -30,6 +34,15 @@ def _list_queries(_: argparse.Namespace) -> None:
             print(f"  {name:<30}{inspect.getdoc(query).splitlines()[0]}")
 
 
+def _load(options: argparse.Namespace) -> None:
+    tables = full_load(build_session(), options.export_dir, options.table_dir, options.cluster)
+    load_summary(tables).show()
+
+
+def _compact(options: argparse.Namespace) -> None:
+    increments.compact(build_session(), options.table_dir)
+
+
 def _run_query(options: argparse.Namespace) -> None:
     query = catalog.all_queries()[options.name]
     folders = [options.data_dir]
@@ -66,6 +79,16 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="list the queries").set_defaults(command=_list_queries)
 
+    load = commands.add_parser("load", help="clean the four exports and replace the four tables")
+    load.add_argument("export_dir")
+    load.add_argument("table_dir")
+    load.add_argument("--cluster", action="store_true", help="load slower to analyse faster")
+    load.set_defaults(command=_load)
+
+    compact = commands.add_parser("compact", help="merge increments into the loaded tables")
+    compact.add_argument("table_dir")
+    compact.set_defaults(command=_compact)
+
     run = commands.add_parser("run", parents=[result], help="run a query by name")
     run.add_argument("name", choices=catalog.all_queries(), metavar="NAME")
     run.add_argument("data_dir", help=data_help)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxfield.functions.dates import hand_typed_date, is_ambiguous_date
-from rxfield.operators.joins import union_all, with_group_aggregates
+from rxfield.operators.dedup import with_first_place
+from rxfield.operators.joins import union_all
 from rxfield.schemas import CALLS, LINE_NO
 
 
@@ -25,12 +26,7 @@ def combine_sources(**sources: DataFrame) -> DataFrame:
         )
         for rank, (name, raw) in enumerate(sources.items())
     )
-    rows = with_group_aggregates(
-        rows,
-        ["call_id"],
-        {"_first": F.min("_order")},
-        spread_by=LINE_NO,
-        having=F.count("call_id") > 1,
+    is_repeat = F.expr("call_id IS NOT NULL AND _order > _first AS is_repeat")
+    return with_first_place(rows, "call_id", "_order", "_first").select(
+        "source_name", *CALLS.raw_schema.names, is_repeat
     )
-    is_repeat = F.expr("coalesce(_order > _first, false) AS is_repeat")
-    return rows.select("source_name", *CALLS.raw_schema.names, is_repeat)

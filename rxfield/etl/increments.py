@@ -4,9 +4,8 @@ Each job compares the delivery with what is stored and writes only the differenc
 set. Repeating it, after a stop or by mistake, therefore changes nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from rxfield.etl.cleaning import typed_calls, typed_rx
 from rxfield.functions.dates import date_problem
@@ -18,6 +17,8 @@ from rxfield.sources.tables import SIGN, Table
 
 # Of several messages about one call, the earliest counts.
 FEED_ORDER = ("received_at", "msg_id")
+# The column in which increments note where a row came from. It is null on rows of the full load.
+_PROVENANCE = {CALLS: "source_name", RX: "origin"}
 
 
 def add_new_calls(feed: DataFrame, table_dir: str) -> DataFrame:
@@ -25,10 +26,11 @@ def add_new_calls(feed: DataFrame, table_dir: str) -> DataFrame:
 
     Returns the table, with ``source_name`` telling 'export' rows from 'feed' rows.
     """
-    table = _open(feed, table_dir, CALLS, source_name=STRING)
+    table = _open(feed.sparkSession, table_dir, CALLS)
     _quarantine_unusable(feed, CALLS, f"{table_dir}/quarantine/calls_feed")
     earliest = keep_first(typed_calls(feed.where("call_id IS NOT NULL")), ["call_id"], FEED_ORDER)
-    new = earliest.where("call_date IS NOT NULL").join(table.read(), "call_id", "left_anti")
+    known = table.read_for(feed, ["call_id"])
+    new = earliest.where("call_date IS NOT NULL").join(known, "call_id", "left_anti")
     table.commit(new.withColumns({"source_name": F.lit("feed"), SIGN: F.lit(1)}))
     return table.read().fillna({"source_name": "export"})
 
@@ -44,7 +46,7 @@ def apply_rx_corrections(corrections: DataFrame, table_dir: str) -> DataFrame:
 
     Returns the table, with ``origin`` 'kept', 'updated' or 'inserted' relative to the full load.
     """
-    table = _open(corrections, table_dir, RX, origin=STRING)
+    table = _open(corrections.sparkSession, table_dir, RX)
     _quarantine_unusable(corrections, RX, f"{table_dir}/quarantine/rx_corrections")
     origin = F.expr("if(old IS NULL OR old.origin = 'inserted', 'inserted', 'updated')")
     table.commit_pairs(
@@ -55,10 +57,19 @@ def apply_rx_corrections(corrections: DataFrame, table_dir: str) -> DataFrame:
     return table.read().fillna({"origin": "kept"})
 
 
-def _open(delivery: DataFrame, table_dir: str, export: Export, **provenance: DataType) -> Table:
-    """A loaded table with extra columns, which read as null on the rows of the full load."""
-    schema = schema_of(export.clean_schema, **provenance)
-    table = Table(delivery.sparkSession, table_dir, export.name, schema, [export.key])
+def compact(spark: SparkSession, table_dir: str) -> None:
+    """Merge the increments so far into their tables, which makes those cheaper to read."""
+    for export in _PROVENANCE:
+        _table(spark, table_dir, export).compact()
+
+
+def _table(spark: SparkSession, table_dir: str, export: Export) -> Table:
+    schema = schema_of(export.clean_schema, **{_PROVENANCE[export]: STRING})
+    return Table(spark, table_dir, export.name, schema, [export.key])
+
+
+def _open(spark: SparkSession, table_dir: str, export: Export) -> Table:
+    table = _table(spark, table_dir, export)
     if not table.is_loaded():
         raise ValueError(f"{table_dir} holds no table {export.name}; run the full load first")
     return table

@@ -65,13 +65,22 @@ class CleanTables:
         return CLEANERS[export.name](Deliveries(self.spark, self.folder).read(export.source))
 
 
-def full_load(spark: SparkSession, export_dir: str, target_dir: str) -> CleanTables:
+def full_load(
+    spark: SparkSession, export_dir: str, target_dir: str, cluster: bool = False
+) -> CleanTables:
     """Clean the four exports and replace the tables reps, hcps, calls and rx in ``target_dir``.
 
     All exports are checked before anything is written, so a missing file or column leaves the
     earlier tables alone. After a stop, run it again.
+
+    With ``cluster``, each prescriber's calls and prescriptions are stored together. That costs one
+    more shuffle now, and lets every later analysis sum them before its own shuffle.
     """
     clean = clean_exports(Deliveries(spark, export_dir).read_exports())
+    if cluster:
+        for name in (CALLS.name, RX.name):
+            # Unlike a repartition, a rebalance splits a pooled account over several files.
+            clean[name] = clean[name].hint("rebalance", "hcp_id").sortWithinPartitions("hcp_id")
     tables = [loaded_table(spark, target_dir, export) for export in EXPORTS]
     run_together(spark, [partial(table.replace, clean[table.name]) for table in tables])
     return CleanTables(spark, target_dir)

@@ -7,9 +7,16 @@ with aggregating by ``min_by``, this shuffles about a third fewer bytes.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxfield.operators.joins import salt_count, with_group_aggregates
+
+# Hot keys are looked for in this share of the rows. The choice affects speed only, never results.
+_SAMPLED_SHARE = 0.02
+# The rarest keys that Spark's frequent-items sketch can track.
+_LOWEST_SUPPORT = 1e-4
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row lowest in ``order``. Null keys are equal; rows that tie must be copies."""
@@ -21,3 +28,23 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row highest in ``order``. Null keys are equal; rows that tie must be copies."""
     return keep_first(rows, keys, [f"{column} DESC" for column in order])
+
+
+def with_first_place(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
+    """Keep every row, and add as ``name`` the lowest ``order`` among those with its integer key.
+
+    Without a limit, a window would send all rows of a key to one task. So only ordinary keys use
+    one, while hot keys and the null key take the slower way through a salted join.
+    """
+    is_hot = F.expr(f"coalesce({key} IN ({', '.join(_hot_keys(rows, key))}), true)")
+    first = F.min(order)
+    ordinary = rows.where(~is_hot).withColumn(name, first.over(Window.partitionBy(key)))
+    hot = with_group_aggregates(rows.where(is_hot), [key], {name: first}, spread_by=order)
+    return ordinary.unionByName(hot)
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list[str]:
+    """As SQL literals, a bounded and non-empty list that includes every key filling a task."""
+    support = max(1 / salt_count(rows), _LOWEST_SUPPORT)
+    frequent = rows.sample(_SAMPLED_SHARE, seed=0).stat.freqItems([key], support).first()[0]
+    return [f"{value}L" for value in sorted({0, *frequent} - {None})]

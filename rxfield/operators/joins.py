@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 _SALT = "_salt"
 _SALTS_PER_PARTITION = 4
+# With this many 64-bit words, a Bloom filter of five million keys passes 1% of all others.
+_BLOOM_WORDS = 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,6 +30,22 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def bloom_filter(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = _BLOOM_WORDS
+) -> DataFrame:
+    """Without shuffling ``rows``, keep all whose ``keys`` occur in ``wanted``, and few others.
+
+    Rows with equal keys pass or fail together, and the keys must have the same types on both sides.
+    The filter is broadcast as at most ``words`` rows. The more keys it holds, the more others pass.
+    """
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({fingerprint} >> 24, {words})"
+    bits = " | ".join(f"(1L << int(({fingerprint} >> {start}) & 63))" for start in (0, 6, 12, 18))
+    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND (_bits | {bits}) = _bits")
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def salted_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: str
 ) -> DataFrame:
@@ -42,25 +60,18 @@ def salted_lookup(
 
 
 def with_group_aggregates(
-    rows: DataFrame,
-    keys: Sequence[str],
-    aggregates: Mapping[str, Column],
-    *,
-    spread_by: str,
-    having: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], *, spread_by: str
 ) -> DataFrame:
     """Put aggregates of each group beside its rows, as a window would, without its single task.
 
-    The aggregates are joined back with salts, as in :func:`salted_lookup`. Groups that fail the
-    aggregate condition ``having`` get nulls and stay out of the join.
+    The aggregates are joined back with salts, as in :func:`salted_lookup`.
     """
     salted = _with_salt(rows, spread_by)
     groups = salted.groupBy(*keys).agg(
         F.collect_set(_SALT).alias(_SALT),
-        (F.lit(True) if having is None else having).alias("_wanted"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    per_salt = groups.where("_wanted").select(*keys, F.explode(_SALT).alias(_SALT), *aggregates)
+    per_salt = groups.withColumn(_SALT, F.explode(_SALT))
     return null_safe_join(salted, per_salt, [*keys, _SALT], "left").drop(_SALT)
 
 
@@ -80,6 +91,10 @@ def as_of_join(rows: DataFrame, states: DataFrame, key: str, day: str, state: st
     )
 
 
+def salt_count(rows: DataFrame) -> int:
+    """Into how many parts a hot key is cut: enough that hashing spreads them evenly over tasks."""
+    return _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(_SALT, F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
+    return rows.withColumn(_SALT, F.expr(f"pmod(xxhash64({spread_by}), {salt_count(rows)})"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from rxfield.concurrency import run_together
 from rxfield.functions.dates import date_problem
 from rxfield.functions.numbers import nan_to_null
-from rxfield.operators.dedup import keep_first
-from rxfield.operators.joins import union_all, with_group_aggregates
+from rxfield.operators.dedup import keep_first, with_first_place
+from rxfield.operators.joins import union_all
 from rxfield.schemas import DOUBLE, EXPORTS, LINE_NO, Export
 from rxfield.sources.tables import write_table
 
@@ -30,9 +30,7 @@ def reconcile_load(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 def rejected_rows(rows: DataFrame, export: Export) -> DataFrame:
     """The raw rows that cleaning leaves out, with the ``reason`` and the line that beat them."""
-    rows = with_group_aggregates(
-        rows, [export.key], {"_first": F.min(LINE_NO)}, spread_by=LINE_NO, having=F.count("*") > 1
-    )
+    rows = with_first_place(rows, export.key, LINE_NO, "_first")
     is_repeat = F.col(LINE_NO) > F.col("_first")
     repeat_reason = F.when(F.isnull(export.key), "null_id").otherwise("repeated_id")
     return rows.select(

@@ -8,6 +8,7 @@ from rxfield.measures import with_total_trx, with_totals
 from rxfield.operators.ordering import with_position
 from rxfield.plans.calendar import PLAN_YEAR, months_of
 from rxfield.segmentation.deciles import DECILES, with_decile, with_segments
+from rxfield.sources.scratch import materialise
 
 
 def growth_targets(hcps: DataFrame, rx: DataFrame) -> DataFrame:
@@ -34,13 +35,13 @@ def growth_targets(hcps: DataFrame, rx: DataFrame) -> DataFrame:
 
 def segment_matrix(hcps: DataFrame, rx: DataFrame) -> DataFrame:
     """Prescribers, volume and share of volume for each pair of deciles."""
-    segments = with_segments(hcps.select("hcp_id", "potential_score"), rx)
-    all_trx = segments.agg(F.sum("total_trx")).scalar()
-    return (
-        segments.groupBy("potential_decile", "actual_decile")
+    cells = materialise(
+        with_segments(hcps.select("hcp_id", "potential_score"), rx)
+        .groupBy("potential_decile", "actual_decile")
         .agg(F.count("*").alias("hcp_count"), F.sum("total_trx").alias("segment_trx"))
-        .withColumn("trx_share", F.try_divide("segment_trx", all_trx))
     )
+    all_trx = cells.agg(F.sum("segment_trx")).scalar()
+    return cells.withColumn("trx_share", F.try_divide("segment_trx", all_trx))
 
 
 def scatter_grid(hcps: DataFrame, rx: DataFrame, bin_width: int = 50) -> DataFrame:

@@ -22,33 +22,41 @@ class Deliveries:
 
     def read(self, name: str) -> DataFrame:
         """The raw rows of a delivery."""
-        parquet, csv = self._path(name, "parquet"), self._path(name, "csv")
-        schema = DELIVERIES[name]
-        if files.exists(self.spark, parquet):
-            _require_columns(parquet, schema.names, self.spark.read.parquet(parquet).columns)
-            return self.spark.read.schema(schema).parquet(parquet)
-        if files.exists(self.spark, csv):
-            needed = [column for column in schema.names if column != LINE_NO]
-            _require_columns(csv, needed, csv_files.read_header(self.spark, csv))
-            return csv_files.read_numbered_csv(self.spark, csv, schema)
-        raise DeliveryError(f"{self.folder} holds neither {name}.parquet nor {name}.csv")
+        return self._read(name, self._find(name))
 
     def read_exports(self, exports: Sequence[Export] = EXPORTS) -> dict[str, DataFrame]:
-        """Raw exports by table name, by default all four."""
-        return {export.name: self.read(export.source) for export in exports}
+        """Raw exports by table name, by default all four. All are checked before any is read."""
+        paths = {export: self._find(export.source) for export in exports}
+        return {export.name: self._read(export.source, path) for export, path in paths.items()}
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a delivery as a stream, including those that arrive later."""
-        reader = self.spark.readStream.schema(DELIVERIES[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if not files.exists(self.spark, self._path(name, "parquet")):
             raise DeliveryError(f"{self.folder} holds no {name}.parquet")
         # By default Spark skips files that are a week older than the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(DELIVERIES[name]).option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a pattern, the path may name a single file as well as a folder.
         return reader.parquet(self._path(f"{{{name}}}", "parquet"))
 
+    def _find(self, name: str) -> str:
+        """The path of a delivery that has all its columns."""
+        parquet, csv = self._path(name, "parquet"), self._path(name, "csv")
+        needed = DELIVERIES[name].names
+        if files.exists(self.spark, parquet):
+            _require_columns(parquet, needed, self.spark.read.parquet(parquet).columns)
+            return parquet
+        if files.exists(self.spark, csv):
+            _require_columns(csv, needed, [LINE_NO, *csv_files.read_header(self.spark, csv)])
+            return csv
+        raise DeliveryError(f"{self.folder} holds neither {name}.parquet nor {name}.csv")
+
+    def _read(self, name: str, path: str) -> DataFrame:
+        if path.endswith(".csv"):
+            return csv_files.read_numbered_csv(self.spark, path, DELIVERIES[name])
+        return self.spark.read.schema(DELIVERIES[name]).parquet(path)
+
     def _path(self, name: str, kind: str) -> str:
         return f"{self.folder}/{name}.{kind}"
 

@@ -11,6 +11,7 @@ change set beside the loaded rows::
 A folder counts once Spark has marked it with ``_SUCCESS``, so a stopped write is never seen.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxfield.operators.joins import null_safe_join
+from rxfield.operators.joins import bloom_filter, null_safe_join
 from rxfield.schemas import INT, schema_of
 from rxfield.sources import files
 
@@ -27,11 +28,14 @@ from rxfield.sources import files
 SIGN = "_sign"
 _VERSION = "_version"
 
+_log = logging.getLogger(__name__)
+
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the Parquet table ``name`` in ``folder`` and return it as read back."""
     path = f"{folder}/{name}"
     rows.write.mode("overwrite").parquet(path)
+    _log.info("wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -74,24 +78,17 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of a version, by default the latest."""
-        version = self.version() if version is None else version
-        start = self._latest("snapshot", up_to=version)
-        rows = self._read_snapshot(start)
-        if start == version:
-            return rows
-        changes = self._read_changes(range(start + 1, version + 1))
-        added = changes.where(F.col(SIGN) > 0).drop(SIGN)
-        removals = (
-            changes.where(F.col(SIGN) < 0)
-            .groupBy(*self.keys)
-            .agg(F.max(_VERSION).alias("_removed_in"))
-        )
-        candidates = rows.withColumn(_VERSION, F.lit(start)).unionByName(added)
-        return (
-            null_safe_join(candidates, removals, self.keys, "left")
-            .where(f"_removed_in IS NULL OR _removed_in <= {_VERSION}")
-            .select(*self.schema.names)
-        )
+        return self._merged(version, narrow=lambda rows: rows)
+
+    def read_for(
+        self, rows: DataFrame, keys: Sequence[str], version: int | None = None
+    ) -> DataFrame:
+        """The stored rows whose ``keys`` occur in ``rows``, and those of a few other keys.
+
+        Joining a delivery to these instead of to the whole table keeps the shuffle small.
+        """
+        wanted = rows.to(StructType([self.schema[key] for key in keys]))
+        return self._merged(version, narrow=lambda stored: bloom_filter(stored, wanted, keys))
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version added and removed, each with its ``SIGN``."""
@@ -100,7 +97,7 @@ class Table:
     def pair_with_stored(self, rows: DataFrame) -> DataFrame:
         """Rows with unique keys as the struct ``new``, beside the stored row ``old`` or null."""
         incoming = rows.select(*self.keys, F.struct(*rows.columns).alias("new"))
-        stored = null_safe_join(self.read(), rows, self.keys, "left_semi")
+        stored = self.read_for(rows, self.keys)
         stored = stored.select(*self.keys, F.struct(*self.schema.names).alias("old"))
         return null_safe_join(incoming, stored, self.keys, "left").select("new", "old")
 
@@ -124,9 +121,15 @@ class Table:
             stamped = changes.select(*self.schema.names, SIGN, F.lit(version).alias(_VERSION))
             write_table(stamped, self._versions, f"{version}-changes")
             if version % self.snapshot_every == 0:
-                write_table(self.read(version), self._versions, f"{version}-snapshot")
+                self.compact()
         return self.changes(version)
 
+    def compact(self) -> None:
+        """Write a snapshot of the latest version, so that reading it needs no merging."""
+        version = self.version()
+        if self._latest("snapshot") < version:
+            write_table(self.read(version), self._versions, f"{version}-snapshot")
+
     @property
     def _path(self) -> str:
         return f"{self.folder}/{self.name}"
@@ -135,6 +138,27 @@ class Table:
     def _versions(self) -> str:
         return f"{self._path}/_versions"
 
+    def _merged(self, version: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The latest snapshot with its later changes; ``narrow`` is applied ahead of any join."""
+        version = self.version() if version is None else version
+        start = self._latest("snapshot", up_to=version)
+        rows = self._read_snapshot(start)
+        if start == version:
+            return narrow(rows)
+        changes = self._read_changes(range(start + 1, version + 1))
+        added = changes.where(f"{SIGN} > 0").drop(SIGN)
+        removals = (
+            changes.where(f"{SIGN} < 0")
+            .groupBy(*self.keys)
+            .agg(F.max(_VERSION).alias("_removed_in"))
+        )
+        candidates = narrow(rows.withColumn(_VERSION, F.lit(start)).unionByName(added))
+        return (
+            null_safe_join(candidates, removals, self.keys, "left")
+            .where(f"_removed_in IS NULL OR _removed_in <= {_VERSION}")
+            .select(*self.schema.names)
+        )
+
     def _signed(self, side: str, sign: int) -> Column:
         fields = [f"{side}.{name}" for name in self.schema.names]
         return F.when(F.col(side).isNotNull(), F.struct(*fields, F.lit(sign).alias(SIGN)))

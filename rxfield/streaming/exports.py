@@ -1,8 +1,11 @@
 """Streaming jobs on call and prescription export files, which may arrive in any order."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rxfield.concurrency import run_together
 from rxfield.coverage.cadence import call_targets
 from rxfield.etl.cleaning import typed_calls, typed_rx
 from rxfield.functions.numbers import or_zero
@@ -63,10 +66,10 @@ class CallPlanProgress(_ExportJob):
     def process(self, batch: DataFrame, version: int) -> None:
         calls = self._call_changes(batch, version)
         changed_days = add_to_totals(self._call_days, calls, {"calls": F.lit(1)}, version)
-        stale = self.result.read().join(changed_days, "hcp_id", "left_semi")
+        stale = self.result.read_for(changed_days, ["hcp_id"])
         so_far = F.sum("calls").over(Window.partitionBy("hcp_id").orderBy("call_date"))
         fresh = (
-            stale.join(self._call_days.read(), "hcp_id", "left")
+            stale.join(self._call_days.read_for(changed_days, ["hcp_id"]), "hcp_id", "left")
             .withColumn("so_far", so_far)
             .groupBy("hcp_id", "ideal_calls")
             .agg(
@@ -102,17 +105,17 @@ class RepAttainment(_ExportJob):
         self.result.load_once(lambda: _with_attainment(unstarted))
 
     def process(self, batch: DataFrame, version: int) -> None:
-        per_hcp = (
-            self._rx_changes(batch, version)
-            .groupBy("hcp_id", "month")
-            .agg(F.sum(SIGN).alias("rx_rows"), F.sum(F.col(SIGN) * F.col("trx")).alias("trx"))
+        rx = self._rx_changes(batch, version)
+        per_hcp = rx.groupBy("hcp_id", "month").agg(
+            F.sum(SIGN).alias("rx_rows"), F.sum(F.col(SIGN) * F.col("trx")).alias("trx")
         )
-        per_rep = panel_totals(self._panels.read(), per_hcp, "month").withColumn(SIGN, F.lit(1))
+        panels = self._panels.read_for(rx, ["hcp_id"])
+        per_rep = panel_totals(panels, per_hcp, "month").withColumn(SIGN, F.lit(1))
         amounts = {"rx_rows": F.col("rx_rows"), "trx": F.col("trx")}
         changed_months = add_to_totals(self._rep_months, per_rep, amounts, version)
-        stale = self.result.read().join(changed_months, "rep_id", "left_semi")
+        stale = self.result.read_for(changed_months, ["rep_id"])
         fresh = (
-            stale.join(self._rep_months.read(), "rep_id", "left")
+            stale.join(self._rep_months.read_for(changed_months, ["rep_id"]), "rep_id", "left")
             .groupBy("rep_id", "quarterly_quota")
             .agg(or_zero(F.sum("trx")).alias("actual_trx"), F.max("month").alias("latest_month"))
         )
@@ -153,13 +156,11 @@ class MonthlyChannelLift(_ExportJob):
         )
 
     def process(self, batch: DataFrame, version: int) -> None:
-        calls = with_call_month(self._call_changes(batch.where("is_call"), version))
-        rx = self._rx_changes(batch.where("NOT is_call"), version)
-        changed = [
-            add_to_totals(self._call_months, calls, {"calls": F.lit(1)}, version),
-            add_to_totals(self._volumes, rx, {"rx_rows": F.lit(1), "trx": F.col("trx")}, version),
+        updates = [
+            partial(self._add_calls, batch.where("is_call"), version),
+            partial(self._add_prescriptions, batch.where("NOT is_call"), version),
         ]
-        touched = union_all(changed).select("hcp_id").distinct()
+        touched = union_all(run_together(self._spark, updates))
         add_to_totals(
             self.result,
             _signed(
@@ -171,9 +172,17 @@ class MonthlyChannelLift(_ExportJob):
             derived={"mean_change": F.try_divide("total_change", "observations")},
         )
 
+    def _add_calls(self, lines: DataFrame, version: int) -> DataFrame:
+        calls = with_call_month(self._call_changes(lines, version))
+        return add_to_totals(self._call_months, calls, {"calls": F.lit(1)}, version)
+
+    def _add_prescriptions(self, lines: DataFrame, version: int) -> DataFrame:
+        amounts = {"rx_rows": F.lit(1), "trx": F.col("trx")}
+        return add_to_totals(self._volumes, self._rx_changes(lines, version), amounts, version)
+
     def _observations(self, hcps: DataFrame, version: int) -> DataFrame:
-        called = self._call_months.read(version).join(hcps, "hcp_id", "left_semi")
-        volumes = self._volumes.read(version).join(hcps, "hcp_id", "left_semi")
+        called = self._call_months.read_for(hcps, ["hcp_id"], version)
+        volumes = self._volumes.read_for(hcps, ["hcp_id"], version)
         return observe(called, volumes.withColumn("trx_change", change_in("trx")))
 
 

@@ -93,7 +93,7 @@ class WeeklyCallActivity(StreamJob):
         hcp_weeks = add_to_totals(self._hcp_weeks, calls, {"calls": F.lit(1)}, version)
         add_to_totals(
             self.result,
-            hcp_weeks.join(self._regions.read(), "hcp_id", "left"),
+            hcp_weeks.join(self._regions.read_for(hcp_weeks, ["hcp_id"]), "hcp_id", "left"),
             {"call_count": F.col("calls"), "hcps_called": F.lit(1)},
             version,
         )

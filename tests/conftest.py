@@ -1,7 +1,8 @@
 """The session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache, partial
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import SparkSession
 from rxfield.session import build_session
 from rxfield.sources.scratch import SHARED_FOLDER_SETTING
 from tests.odd_rows import odd_deliveries
+from tests.runs import Run, run_side_by_side
 from tests.support import settings, write_deliveries
 
 # The tests are many short jobs, which gain nothing from the JVM's slow optimising compiler.
@@ -73,3 +75,12 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 def filled_dir(request: pytest.FixtureRequest) -> str:
     """Each of the two folders with rows in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def run_of(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[str, str], Run]:
+    """Look up a query's run on a folder. The first lookup runs all that the session will need."""
+    tests = [test for test in request.session.items if "run_of" in test.fixturenames]
+    names = sorted({test.callspec.params["name"] for test in tests})
+    runs_on = cache(partial(run_side_by_side, spark, names))
+    return lambda name, folder: runs_on(folder)[name].result()

@@ -4,9 +4,22 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxfield.operators.dedup import keep_first
-from rxfield.operators.joins import as_of_join, null_safe_join, salted_lookup, with_group_aggregates
-from tests.support import assert_same_table, executed_plan, frame, settings, sorted_rows
+from rxfield.operators.dedup import keep_first, with_first_place
+from rxfield.operators.joins import (
+    as_of_join,
+    bloom_filter,
+    null_safe_join,
+    salted_lookup,
+    with_group_aggregates,
+)
+from tests.support import (
+    assert_same_table,
+    exchanged_rows,
+    executed_plan,
+    frame,
+    settings,
+    sorted_rows,
+)
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -34,17 +47,21 @@ def test_salted_lookup(spark, skewed):
 
 
 def test_group_aggregates(skewed):
-    group = Window.partitionBy("key")
-    total = F.when(F.count("*").over(group) > 4, F.sum("id").over(group))
-
-    found = with_group_aggregates(
-        skewed, ["key"], {"total": F.sum("id")}, spread_by="id", having=F.count("*") > 4
-    )
+    found = with_group_aggregates(skewed, ["key"], {"total": F.sum("id")}, spread_by="id")
 
+    total = F.sum("id").over(Window.partitionBy("key"))
     assert_same_table(found, skewed.withColumn("total", total))
     assert largest_task_share(found) < 0.25
 
 
+def test_first_places(skewed):
+    found = with_first_place(skewed, "key", "id", "first")
+
+    first = F.min("id").over(Window.partitionBy("key"))
+    assert_same_table(found, skewed.withColumn("first", first))
+    assert largest_task_share(found) < 0.25
+
+
 def test_adaptive_execution_splits_a_hot_key_in_a_null_safe_join(spark, skewed):
     lookup = keep_first(spark.range(5_000).selectExpr("id AS key", "id AS line"), ["key"], ["line"])
     scaled_down = {
@@ -58,6 +75,18 @@ def test_adaptive_execution_splits_a_hot_key_in_a_null_safe_join(spark, skewed):
     assert "skew=true" in executed_plan(matches)
 
 
+@pytest.mark.parametrize(("words", "most_others"), [(1, 49_000), (200, 1_000), (2**20, 0)])
+def test_a_bloom_filter_of_any_size_keeps_every_wanted_row(spark, words, most_others):
+    rows = spark.range(-25_000, 25_000).selectExpr("id", "nullif(id, 0) AS a", "hex(id % 3) AS b")
+
+    filtered = bloom_filter(rows, rows.where("id % 50 = 0"), ["a", "b"], words)
+
+    kept = [row.id for row in filtered.collect()]
+    assert max(exchanged_rows(filtered, "Broadcast")) <= words
+    assert sorted(n for n in kept if n % 50 == 0) == list(range(-25_000, 25_000, 50))
+    assert len(kept) - 1_000 <= most_others
+
+
 def test_as_of_join_takes_the_latest_state_up_to_the_same_day(spark):
     rows = frame(spark, [(1, 1), (1, 2), (1, 4), (1, 9), (2, 9)], "key INT, day INT")
     states = frame(spark, [(1, 2, "a"), (1, 5, "b"), (3, 1, "c")], "key INT, day INT, state STRING")

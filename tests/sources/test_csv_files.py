@@ -1,15 +1,17 @@
 """Reading CSV exports in file order, and writing CSV for other systems."""
 
 import csv
+from random import Random
 
 import pytest
 from pyspark.errors import PySparkException
 
 from rxfield.etl.queries import clean_calls, export_calls_csv
 from rxfield.schemas import CALLS
+from rxfield.sources.csv_files import read_csv, write_csv
 from rxfield.sources.deliveries import Deliveries
 from tests.odd_rows import odd_deliveries
-from tests.support import defined_rows, settings, sorted_rows
+from tests.support import defined_rows, frame, settings, sorted_rows
 
 HEADER = "call_id,rep_id,hcp_id,call_date,channel"
 
@@ -75,3 +77,12 @@ def test_another_csv_reader_gets_the_exported_calls_back(spark, odd, tmp_path, a
         rows += lines
     calls = defined_rows("clean_calls", odd)
     assert sorted(rows) == sorted(["" if v is None else str(v) for v in call] for call in calls)
+
+
+def test_any_text_survives_a_round_trip(spark, tmp_path):
+    # Made-up text from the characters that CSV writers and readers treat specially.
+    random = Random(1)
+    texts = ["".join(random.choices('",\\\r\n\t #a\0\ufeff', k=n % 5 + 1)) for n in range(4_000)]
+    rows = frame(spark, enumerate([*texts, "x" * 100_000]), "id BIGINT, text STRING")
+    write_csv(rows, f"{tmp_path}/texts")
+    assert sorted_rows(read_csv(spark, f"{tmp_path}/texts", rows.schema)) == sorted_rows(rows)

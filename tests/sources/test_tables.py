@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rxfield.schemas import BIGINT, schema_of
 from rxfield.sources.scratch import SHARED_FOLDER_SETTING, materialise
 from rxfield.sources.tables import SIGN, Table
-from tests.support import frame, settings, sorted_rows
+from tests.support import exchanged_rows, executed_plan, frame, settings, sorted_rows
 
 SCHEMA = schema_of(key=BIGINT, value=BIGINT)
 
@@ -40,6 +40,25 @@ def test_every_version_reads_like_a_dictionary_given_the_same_edits(table):
     assert folders_read == {"6-snapshot", "7-changes"}
 
 
+def test_a_small_delivery_shuffles_only_its_own_part_of_the_table(spark, table, as_if_large):
+    table.replace(spark.range(100_000).selectExpr("id AS key", "id AS value"))
+    put(table, {7: None, 8: -8, None: 0})
+
+    stored = table.read_for(frame(spark, [(6,), (7,), (8,), (None,)], "key INT"), ["key"])
+
+    assert sorted_rows(stored) == [(None, 0), (6, 6), (8, -8)]
+    assert 0 < max(exchanged_rows(stored)) < 10
+
+
+def test_a_compacted_table_is_read_without_a_join(spark, table):
+    table.replace(frame(spark, [(1, 1), (2, 2)], SCHEMA))
+    put(table, {1: None, 3: 3})
+    table.compact()
+    table.compact()
+    assert sorted_rows(table.read()) == [(2, 2), (3, 3)]
+    assert "Join" not in executed_plan(table.read())
+
+
 def test_a_numbered_commit_counts_once_and_cannot_skip_ahead(table):
     put(table, {1: 1}, version=1)
     put(table, {1: 2}, version=1)

@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rxfield import catalog, cli
+from rxfield.etl.queries import rx_corrections_upsert
 from rxfield.reporting.report import CHART_COLUMNS
 from rxfield.schemas import EXPORTS
 from tests.support import assert_same_table, defined
@@ -34,7 +35,7 @@ def test_load_csv_exports_and_publish_the_report(spark, typical, odd, tmp_path):
     tables, report = f"{tmp_path}/tables", f"{tmp_path}/report"
     cli.main(["run", "analysis_report", odd, "--target", report])
 
-    cli.main(["run", "etl_full_load", str(tmp_path), "--target", tables])
+    cli.main(["load", str(tmp_path), tables, "--cluster"])
     cli.main(["run", "analysis_report", tables, "--target", report])
 
     for section, query in ANALYSES.items():
@@ -44,6 +45,18 @@ def test_load_csv_exports_and_publish_the_report(spark, typical, odd, tmp_path):
         assert_same_table(chart, expected.select(CHART_COLUMNS[section]))
 
 
+def test_corrections_are_shown_and_outlast_compaction(spark, odd, tmp_path, capsys):
+    cli.main(["run", "rx_corrections_upsert", odd, "--target", str(tmp_path), "--rows", "1"])
+    assert "origin" in capsys.readouterr().out
+
+    cli.main(["compact", str(tmp_path)])
+    cli.main(["run", "clean_rx", str(tmp_path), "--output", f"{tmp_path}/result"])
+
+    expected = defined("rx_corrections_upsert", odd)
+    assert_same_table(spark.read.parquet(f"{tmp_path}/result"), expected.drop_columns("origin"))
+    assert_same_table(rx_corrections_upsert(spark, odd, str(tmp_path)), expected)
+
+
 def test_sql_with_month_text_joins_the_clean_tables(spark, typical, tmp_path):
     statement = """
         SELECT count(DISTINCT calls.hcp_id, month, channel) FROM calls

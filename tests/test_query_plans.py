@@ -3,43 +3,35 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from rxfield import catalog
-from tests.support import executed_plan
-
-QUERIES = catalog.all_queries()
 
 
 @pytest.fixture
-def plan_of(spark, odd, as_if_large, monkeypatch):
-    """The plans of a query's result and of every table that it writes on the way."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record(writer: DataFrameWriter, *arguments, **options) -> None:
-        plans.append(executed_plan(writer._df))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return lambda name: "\n".join([executed_plan(QUERIES[name](spark, odd)), *plans])
+def plan(run_of, odd, as_if_large, name) -> str:
+    return run_of(name, odd).plan
 
 
 def steps_below(step: str, plan: str) -> list[str]:
     return re.findall(rf"{step}.*\n(?=(.*))", plan)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_every_step_is_distributed(plan_of, name):
-    plan = plan_of(name)
-
+@pytest.mark.parametrize("name", catalog.all_queries())
+def test_every_step_is_distributed(plan):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     for gathered in steps_below("Exchange SinglePartition", plan):
         assert "partial_" in gathered, "only partial aggregates may meet in one task"
     for broadcast in re.findall("BroadcastExchange.*\n.*", plan):
-        assert "_slice" in broadcast, "only one row per slice may be broadcast unchecked"
+        assert re.search("_slice|_bits", broadcast), "only fixed-size tables may be broadcast"
     assert plan.count("row_number(), 1, Partial") == plan.count("AS _copy")
 
 
+@pytest.mark.parametrize("name", ["clean_calls", "clean_rx"])
+def test_cleaning_takes_one_shuffle_with_copies_dropped_before_it(plan):
+    (shuffled,) = steps_below("Exchange", plan)
+    assert "WindowGroupLimit" in shuffled
+
+
 @pytest.mark.parametrize(
     ("name", "unused"),
     [
@@ -49,7 +41,7 @@ def test_every_step_is_distributed(plan_of, name):
         ("channel_lift", {"product", "nrx", "rep_id"}),
     ],
 )
-def test_unused_columns_are_not_read(plan_of, name, unused):
-    schemas = " ".join(re.findall("ReadSchema: (.*)", plan_of(name)))
+def test_unused_columns_are_not_read(plan, unused):
+    schemas = " ".join(re.findall("ReadSchema: (.*)", plan))
     read = set(re.findall(r"(\w+):", schemas))
     assert "hcp_id" in read and not read & unused

@@ -5,9 +5,7 @@ import pytest
 from rxfield import catalog
 from tests.support import assert_same_table, defined
 
-QUERIES = catalog.all_queries()
 
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if catalog.has_sql(name)])
-def test_query_agrees_with_its_definition(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir), defined(name, data_dir))
+@pytest.mark.parametrize("name", [name for name in catalog.all_queries() if catalog.has_sql(name)])
+def test_query_agrees_with_its_definition(run_of, data_dir, name):
+    assert_same_table(run_of(name, data_dir).result, defined(name, data_dir))
