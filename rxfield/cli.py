@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from rxfield import catalog
 from rxfield.etl import increments
 from rxfield.etl.load import CleanTables, full_load, load_summary
+from rxfield.plans.calendar import PLAN_YEAR
 from rxfield.reporting.views import create_views
 from rxfield.session import build_session
 from rxfield.sources.csv_files import write_csv
@@ -45,12 +46,14 @@ def _compact(options: argparse.Namespace) -> None:
 
 def _run_query(options: argparse.Namespace) -> None:
     query = catalog.all_queries()[options.name]
-    folders = [options.data_dir]
-    if options.target:
-        if "target_dir" not in inspect.signature(query).parameters:
-            raise SystemExit(f"rxfield: {options.name} keeps no tables; use --output instead")
-        folders.append(options.target)
-    _deliver(query(build_session(), *folders), options)
+    accepted = inspect.signature(query).parameters
+    if options.target and "target_dir" not in accepted:
+        raise SystemExit(f"rxfield: {options.name} keeps no tables; use --output instead")
+    if options.year and "year" not in accepted:
+        raise SystemExit(f"rxfield: {options.name} covers all dates and takes no --year")
+    choices = {"target_dir": options.target, "year": options.year}
+    given = {name: value for name, value in choices.items() if value}
+    _deliver(query(build_session(), options.data_dir, **given), options)
 
 
 def _run_sql(options: argparse.Namespace) -> None:
@@ -93,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=catalog.all_queries(), metavar="NAME")
     run.add_argument("data_dir", help=data_help)
     run.add_argument("--target", help="the folder in which the job keeps its tables or model")
+    run.add_argument("--year", type=int, help=f"the year of a dated report (default: {PLAN_YEAR})")
     run.set_defaults(command=_run_query)
 
     sql = commands.add_parser("sql", parents=[result], help="query reps, hcps, calls and rx")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rxfield.functions.dates import quarter_start
 from rxfield.measures import CHANNEL_CALLS, channel_call_counts, with_call_month
 from rxfield.operators.joins import null_safe_join
-from rxfield.plans.calendar import PLAN_YEAR
 
 # 2**14 registers give a standard error of 0.8% in 8 kB per group.
 _REACH_SKETCH_BITS = 14
@@ -33,9 +32,7 @@ def rep_channel_mix(hcps: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def call_recency(
-    hcps: DataFrame, calls: DataFrame, report_date: date = date(PLAN_YEAR, 12, 31)
-) -> DataFrame:
+def call_recency(hcps: DataFrame, calls: DataFrame, report_date: date) -> DataFrame:
     """Per prescriber, as of ``report_date``: the last call and the gaps between call days."""
     previous_day = F.lag("call_date").over(Window.partitionBy("hcp_id").orderBy("call_date"))
     rhythm = (

@@ -1,9 +1,12 @@
 """Call coverage reports, run on a folder of exports or of loaded tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxfield.coverage import activity, cadence
 from rxfield.etl.load import CleanTables
+from rxfield.plans.calendar import PLAN_YEAR
 
 
 def call_plan_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +39,10 @@ def rep_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.rep_channel_mix(tables.hcps, tables.calls)
 
 
-def hcp_call_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+def hcp_call_recency(spark: SparkSession, data_dir: str, year: int = PLAN_YEAR) -> DataFrame:
     """How long ago and how evenly each prescriber was called, at the end of the plan year."""
     tables = CleanTables(spark, data_dir)
-    return activity.call_recency(tables.hcps, tables.calls)
+    return activity.call_recency(tables.hcps, tables.calls, report_date=date(year, 12, 31))
 
 
 def approx_hcp_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,36 +59,38 @@ def potential_score_model(
     return potential.predict(model, described)
 
 
-def trx_forecast(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def trx_forecast(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, year: int = PLAN_YEAR
+) -> DataFrame:
     """Each prescriber's forecast for the plan year's last month, beside what really happened."""
     tables = CleanTables(spark, data_dir)
-    history = forecast.volume_history(tables.hcps, tables.calls, tables.rx, date(PLAN_YEAR, 12, 1))
+    history = forecast.volume_history(tables.hcps, tables.calls, tables.rx, date(year, 12, 1))
     model = forecast.train(history)
     _save(spark, model, target_dir, "forecast_model")
     return forecast.predict(model, history)
 
 
 def lapse_risk_model(
-    spark: SparkSession, data_dir: str, target_dir: str | None = None
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, year: int = PLAN_YEAR
 ) -> DataFrame:
     """Each active prescriber's risk of stopping in the plan year's last quarter."""
     tables = CleanTables(spark, data_dir)
-    active = lapse.active_hcps(tables.hcps, tables.calls, tables.rx, PLAN_YEAR, quarter=4)
+    active = lapse.active_hcps(tables.hcps, tables.calls, tables.rx, year, quarter=4)
     model = lapse.train(active)
     _save(spark, model, target_dir, "lapse_model")
     return lapse.predict(model, active)
 
 
-def channel_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_mix_model(spark: SparkSession, data_dir: str, year: int = PLAN_YEAR) -> DataFrame:
     """Volume split into a baseline and channel contributions, with carry-over and saturation."""
     tables = CleanTables(spark, data_dir)
-    return channel_mix.split_volume(tables.hcps, tables.calls, tables.rx)
+    return channel_mix.split_volume(tables.hcps, tables.calls, tables.rx, year)
 
 
-def next_best_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_best_channel(spark: SparkSession, data_dir: str, year: int = PLAN_YEAR) -> DataFrame:
     """For each prescriber, the channel whose next call should add the most prescriptions."""
     tables = CleanTables(spark, data_dir)
-    return recommend_channels(tables.hcps, tables.calls, tables.rx)
+    return recommend_channels(tables.hcps, tables.calls, tables.rx, year)
 
 
 def _save(spark: SparkSession, model: MLWritable | None, target_dir: str | None, name: str) -> None:

@@ -60,7 +60,8 @@ def summarise(results: Mapping[str, DataFrame], top: int = 5) -> DataFrame:
     lines = union_all(
         rows.withColumn("section_name", F.lit(name)) for name, rows in sections.items()
     )
-    return with_position(lines, [F.desc("merit"), "id", "name"], ["section_name"]).selectExpr(
+    numbered = with_position(lines, [F.desc("merit"), "id", "name"], ["section_name"])
+    return numbered.orderBy("section_name", "position").selectExpr(
         "section_name",
         "CAST(position AS INT) AS row_position",
         "coalesce(name, CAST(id AS STRING)) AS label",

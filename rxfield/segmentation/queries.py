@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rxfield.etl.load import CleanTables
+from rxfield.plans.calendar import PLAN_YEAR
 from rxfield.segmentation import deciles, targeting
 
 
@@ -42,10 +43,10 @@ def segmentation_chart_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return targeting.scatter_grid(tables.hcps, tables.rx)
 
 
-def decile_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+def decile_migration(spark: SparkSession, data_dir: str, year: int = PLAN_YEAR) -> DataFrame:
     """Moves between volume deciles from the first to the second half of the plan year."""
     tables = CleanTables(spark, data_dir)
-    return targeting.decile_migration(tables.hcps, tables.rx)
+    return targeting.decile_migration(tables.hcps, tables.rx, year)
 
 
 def trx_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

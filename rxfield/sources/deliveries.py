@@ -31,8 +31,11 @@ class Deliveries:
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a delivery as a stream, including those that arrive later."""
-        if not files.exists(self.spark, self._path(name, "parquet")):
+        path = self._path(name, "parquet")
+        if not files.exists(self.spark, path):
             raise DeliveryError(f"{self.folder} holds no {name}.parquet")
+        if any(file.endswith(".parquet") for file in files.names_in(self.spark, path)):
+            _require_columns(path, DELIVERIES[name].names, self.spark.read.parquet(path).columns)
         # By default Spark skips files that are a week older than the newest one it has seen.
         reader = self.spark.readStream.schema(DELIVERIES[name]).option("maxFileAge", "36500d")
         if files_per_batch:

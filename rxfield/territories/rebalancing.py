@@ -22,22 +22,23 @@ from rxfield.sources.scratch import materialise
 from rxfield.territories.balance import regional_panels
 
 _REPS_PER_DISTRICT = 128
-_MEAN_PANEL_PER_LAYER = 100
+_MEAN_PANEL_PER_LAYER = 1_000
 # A panel is outsized beyond this many times its region's mean.
 _OUTSIZED = 4
+# The least gap between two territories, as a share of an even one, that is worth a move. It grows
+# with the calls that the prescriber had from their rep.
+_LEAST_GAP = 0.025
 _CELL = ["region", "district", "layer"]
 
 
 def rebalance(
-    reps: DataFrame, hcps: DataFrame, calls: DataFrame, move_cost: float = 0.005
+    reps: DataFrame, hcps: DataFrame, calls: DataFrame, tolerance: float = 0.1
 ) -> DataFrame:
     """Every prescriber with their present and proposed rep.
 
-    A higher ``move_cost`` gives fewer moves and less even territories. ``region`` is the rep's.
-    Prescribers without a listed rep, or whose rep has no region, stay where they are.
+    A rep at most ``tolerance`` above an even share of both measures keeps their whole panel.
+    ``region`` is the rep's; prescribers without one stay where they are.
     """
-    if move_cost <= 0:
-        raise ValueError("the cost of a move must be positive")
     staff = _with_districts(regional_panels(reps, hcps))
     accounts = materialise(_with_cells(_accounts(hcps, calls), staff))
     seats = staff.selectExpr(
@@ -48,7 +49,7 @@ def rebalance(
         .groupBy(*_CELL)
         .cogroup(seats.groupBy(*_CELL))
         .applyInArrow(
-            lambda cell, team: _plan_moves(cell, team, move_cost),
+            lambda cell, team: _plan_moves(cell, team, tolerance),
             schema="hcp_id BIGINT, new_rep_id BIGINT",
         )
     )
@@ -99,15 +100,17 @@ def _with_cells(accounts: DataFrame, staff: DataFrame) -> DataFrame:
     )
 
 
-def _plan_moves(cell: pa.Table, team: pa.Table, move_cost: float) -> pa.Table:
+def _plan_moves(cell: pa.Table, team: pa.Table, tolerance: float) -> pa.Table:
     """The prescribers of one cell who should move, each with a rep of its team."""
+    if not cell.num_rows:
+        return pa.table({"hcp_id": cell["hcp_id"], "new_rep_id": cell["rep_id"]})
     cell, rep_ids = cell.sort_by("hcp_id"), np.sort(team["rep_id"].to_numpy())
     potential = cell["potential_score"].fill_null(0).to_numpy().clip(MIN_SCORE, MAX_SCORE)
     loads = _shares(np.column_stack([potential, cell["call_count"].to_numpy()]), len(rep_ids))
     old_rep_ids = cell["rep_id"].to_numpy()
     owners = np.where(np.isin(old_rep_ids, rep_ids), np.searchsorted(rep_ids, old_rep_ids), -1)
-    costs = move_cost * (1 + np.log1p(cell["own_calls"].to_numpy()))
-    new_rep_ids = rep_ids[_even_out(loads, owners, costs, len(rep_ids))]
+    costs = _LEAST_GAP * loads.sum(axis=1).mean() * (1 + np.log1p(cell["own_calls"].to_numpy()))
+    new_rep_ids = rep_ids[_even_out(loads, owners, costs, len(rep_ids), tolerance)]
     plan = pa.table({"hcp_id": cell["hcp_id"], "new_rep_id": new_rep_ids})
     return plan.filter(new_rep_ids != old_rep_ids)
 
@@ -121,12 +124,15 @@ def _shares(amounts: np.ndarray, reps: int) -> np.ndarray:
     return np.minimum(amounts / even, 1)
 
 
-def _even_out(loads: np.ndarray, owners: np.ndarray, costs: np.ndarray, reps: int) -> np.ndarray:
+def _even_out(
+    loads: np.ndarray, owners: np.ndarray, costs: np.ndarray, reps: int, tolerance: float
+) -> np.ndarray:
     """New owners, numbered from 0. A prescriber with owner -1 comes from another district."""
-    owners, costs = owners.copy(), costs.copy()
     totals = np.array([loads[owners == rep].sum(axis=0) for rep in range(reps)])
     # Moving someone a second time breaks no further relationship.
-    repeat_cost = costs.min(initial=np.inf) / 10
+    repeat_cost = costs.min() / 10
+    is_overloaded = totals.max(axis=1) > 1 + tolerance
+    owners, costs = owners.copy(), np.where(is_overloaded[owners], costs, np.inf)
 
     def hand_over(hcp: int, rep: int) -> None:
         totals[rep] += loads[hcp]

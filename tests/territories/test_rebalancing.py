@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from rxfield.schemas import CALLS, HCPS, REPS
 from rxfield.territories.queries import territory_rebalancing
 from rxfield.territories.rebalancing import rebalance
@@ -32,6 +34,27 @@ def test_prescribers_whom_their_rep_calls_stay(spark):
     assert moves(spark, [6, 0], calls) == {3: 1, 4: 1, 5: 1}
 
 
+@pytest.mark.parametrize("rep_count", [3, 60, 700], ids=["layers", "long panels", "districts"])
+def test_a_desk_with_a_third_of_a_large_region_is_shared_out(spark, rep_count):
+    reps = spark.range(rep_count).selectExpr("id AS rep_id", "'East' AS region")
+    hcps = spark.range(12_600).selectExpr(
+        "id AS hcp_id",
+        "1 + pmod(hash(id), 99) AS potential_score",
+        f"if(id < 4200, 0, id % {rep_count}) AS assigned_rep_id",
+    )
+    calls = hcps.selectExpr(
+        "hcp_id", "assigned_rep_id AS rep_id", "explode(sequence(0, pmod(hash(-hcp_id), 5)))"
+    )
+
+    plan = to_pandas(rebalance(reps, hcps, calls))
+
+    loads = plan.groupby("new_rep_id")[["potential_score", "call_count"]].sum()
+    assert len(loads) == rep_count
+    assert (loads.std() < 0.05 * loads.mean()).all()
+    assert (loads.max() < 1.2 * loads.mean()).all()
+    assert plan.is_moved.mean() < 0.36
+
+
 def test_everyone_is_listed_and_nobody_leaves_their_region(spark, data_dir):
     region_of = {rep.rep_id: rep.region for rep in defined_rows("clean_reps", data_dir)}
     owners = {hcp.hcp_id: hcp.assigned_rep_id for hcp in defined_rows("clean_hcps", data_dir)}

@@ -8,7 +8,7 @@ from rxfield import catalog, cli
 from rxfield.etl.queries import rx_corrections_upsert
 from rxfield.reporting.report import CHART_COLUMNS
 from rxfield.schemas import EXPORTS
-from tests.support import assert_same_table, defined
+from tests.support import assert_same_table, defined, defined_rows
 
 ANALYSES = {
     "segmentation": "hcp_segmentation",
@@ -69,8 +69,23 @@ def test_sql_with_month_text_joins_the_clean_tables(spark, typical, tmp_path):
     assert spark.read.csv(f"{tmp_path}/count", header=True).first()[0] == str(expected)
 
 
+def test_a_dated_report_for_another_year(spark, odd, tmp_path):
+    cli.main(["run", "dense_hcp_month_panel", odd, "--year", "2024", "--output", f"{tmp_path}/p"])
+
+    listed = {hcp.hcp_id for hcp in defined_rows("clean_hcps", odd)}
+    volumes = defined_rows("hcp_month_volumes", odd)
+    expected = [row for row in volumes if row.month.year == 2024 and row.hcp_id in listed]
+    booked = spark.read.parquet(f"{tmp_path}/p").where("has_rx")
+    assert expected and sorted(row[:4] for row in booked.collect()) == sorted(expected)
+
+
 @pytest.mark.parametrize(
-    ("extra", "message"), [([], "holds neither"), (["--target", "unused"], "keeps no tables")]
+    ("extra", "message"),
+    [
+        ([], "holds neither"),
+        (["--target", "unused"], "keeps no tables"),
+        (["--year", "2024"], "covers all dates"),
+    ],
 )
 def test_mistakes_end_with_a_plain_message(tmp_path, extra, message):
     with pytest.raises(SystemExit, match=message):

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from rxfield import catalog
 from rxfield.schemas import DELIVERIES
-from rxfield.sources.deliveries import Deliveries
+from rxfield.sources.deliveries import Deliveries, DeliveryError
 from rxfield.sources.tables import Table
 from rxfield.streaming import queries
 from rxfield.streaming.feed import FeedQuality
@@ -96,3 +96,14 @@ def test_a_running_job_picks_up_new_files(spark, inbox):
     finally:
         running.stop()
     assert_same_table(job.result.read(), defined("stream_feed_quality", inbox.folder))
+
+
+def test_a_job_starts_on_an_empty_folder_but_not_on_files_that_lack_a_column(spark, tmp_path):
+    feed = tmp_path / "calls_feed.parquet"
+    feed.mkdir()
+    assert queries.stream_clean_calls(spark, str(tmp_path)).isEmpty()
+
+    incomplete = arrow_table([], DELIVERIES["calls_feed"]).drop_columns("channel")
+    pq.write_table(incomplete, feed / "0.parquet")
+    with pytest.raises(DeliveryError, match="channel"):
+        queries.stream_clean_calls(spark, str(tmp_path))
