@@ -1,6 +1,6 @@
 """Calls made against the calls that the plan asks for.
 
-Every call passed in counts, whatever its date. To judge one year, filter ``calls`` first.
+Every call passed in counts, whatever its date. To assess one year, filter ``calls`` first.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -16,7 +16,7 @@ WITH layouts(file_name, names) AS (
     SELECT line_no, file_name, well_formed, names[i] AS name, fields[i] AS field,
            nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '') AS value
     FROM (SELECT *, generate_subscripts(names, 1) AS i FROM lines)
-), judged AS (
+), checked AS (
     SELECT line_no, file_name,
            bool_and(well_formed AND CASE
                WHEN value IS NULL THEN true
@@ -39,4 +39,4 @@ SELECT line_no, file_name, accepted, v['rep_id']::BIGINT AS rep_id, v['rep_name'
        v['call_date'] AS call_date, v['channel'] AS channel, v['rx_id']::BIGINT AS rx_id,
        v['product'] AS product, v['month'] AS month,
        v['trx']::DOUBLE AS trx, v['nrx']::DOUBLE AS nrx
-FROM (SELECT *, if(accepted, raw, NULL) AS v FROM judged)
+FROM (SELECT *, if(accepted, raw, NULL) AS v FROM checked)

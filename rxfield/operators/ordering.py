@@ -43,7 +43,11 @@ def with_position(
         summaries["group_weight"] = F.sum(F.sum(weight)).over(whole_group)
         running = F.col("_carried") + F.sum(weight).over(_piece_so_far())
         added += [running.alias("running_weight"), "group_weight"]
-    return _with_summaries(sliced, summaries, within).select(*rows.columns, *added)
+    pieces = _summarise_pieces(sliced, summaries)
+    if within or weight:
+        return _join_by_slice(sliced, pieces).select(*rows.columns, *added)
+    # Without groups there is at most one summary row per shuffle partition.
+    return sliced.join(F.broadcast(pieces), [_GROUP, _SLICE]).select(*rows.columns, *added)
 
 
 def with_ntile(
@@ -72,7 +76,7 @@ def interval_lookup(
     carried = F.last(last_of_piece, ignorenulls=True).over(_earlier_pieces())
     found = F.coalesce(F.last(value, ignorenulls=True).over(_piece_so_far()), "_carried")
     return (
-        _with_summaries(sliced, {"_carried": carried}, within)
+        _join_by_slice(sliced, _summarise_pieces(sliced, {"_carried": carried}))
         .withColumn("_found", found)
         .where(F.isnull(value))
         .select(*points.columns, F.col("_found").alias(value))
@@ -87,7 +91,8 @@ def state_intervals(events: DataFrame, key: str, time: str, state: str) -> DataF
     first and last of a piece can continue in a neighbour, so only those meet in one window.
     """
     piece = Window.partitionBy(_GROUP, _SLICE).orderBy(_PLACE)
-    stretches = _changes_of(_slice(events, [time], [key]), state, piece).select(
+    sliced = _task_per_slice(_slice(events, [time], [key]))
+    stretches = _changes_of(sliced, state, piece).select(
         key,
         F.col(time).alias("valid_from"),
         F.lead(time).over(piece).alias("valid_to"),
@@ -130,14 +135,19 @@ def _slice(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
     return materialise(ordered.withColumns(tags))
 
 
-def _with_summaries(
-    sliced: DataFrame, summaries: dict[str, Column], within: Sequence[str]
-) -> DataFrame:
-    pieces = sliced.groupBy(_GROUP, _SLICE).agg(
+def _summarise_pieces(sliced: DataFrame, summaries: dict[str, Column]) -> DataFrame:
+    return sliced.groupBy(_GROUP, _SLICE).agg(
         *(summary.alias(name) for name, summary in summaries.items())
     )
-    # Without groups there is at most one summary row per shuffle partition.
-    return sliced.join(pieces if within else F.broadcast(pieces), [_GROUP, _SLICE])
+
+
+def _join_by_slice(sliced: DataFrame, pieces: DataFrame) -> DataFrame:
+    return _task_per_slice(sliced).join(_task_per_slice(pieces), [_GROUP, _SLICE])
+
+
+def _task_per_slice(rows: DataFrame) -> DataFrame:
+    """Give each written slice its own task again; hashing would put several into some tasks."""
+    return rows.repartitionById(max(len(rows.inputFiles()), 1), _SLICE)
 
 
 def _earlier_pieces() -> WindowSpec:

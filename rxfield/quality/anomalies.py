@@ -24,7 +24,7 @@ def grain_conflicts(rx: DataFrame) -> DataFrame:
 def spike_rows(rx: DataFrame, factor: float = 5, min_history: int = 6) -> DataFrame:
     """Rows above ``factor`` times the median positive volume of their prescriber and product.
 
-    Pairs with fewer than ``min_history`` positive rows have no usual volume and are not judged.
+    Pairs with fewer than ``min_history`` positive rows have no usual volume and are not checked.
     """
     positive = rx.where("product IS NOT NULL AND trx > 0")
     spikes = (

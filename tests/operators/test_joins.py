@@ -17,6 +17,7 @@ from tests.support import (
     exchanged_rows,
     executed_plan,
     frame,
+    largest_task_share,
     settings,
     sorted_rows,
 )
@@ -31,11 +32,6 @@ def skewed(spark) -> DataFrame:
     return spark.range(0, 24_000, numPartitions=16).selectExpr("id", key)
 
 
-def largest_task_share(rows: DataFrame) -> float:
-    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
-    return tasks.value_counts(normalize=True).max()
-
-
 def test_salted_lookup(spark, skewed):
     names = frame(spark, [(0, "a"), (None, "b"), (5, "c"), (6, "unused")], "key BIGINT, n STRING")
     name = F.expr("CASE WHEN key = 0 THEN 'a' WHEN key IS NULL THEN 'b' WHEN key = 5 THEN 'c' END")

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rxfield.operators.ordering import interval_lookup, state_intervals, with_ntile, with_position
-from tests.support import assert_same_table, frame, settings
+from tests.support import assert_same_table, frame, largest_task_share, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -53,6 +53,12 @@ def test_one_huge_tie_is_spread_over_all_slices(spark):
     assert max(row["count"] for row in sizes) < 1.5 * 40_000 / 8
 
 
+@pytest.mark.parametrize("within", [[], ["team"]])
+def test_running_sums_keep_one_slice_per_task(spark, within):
+    rows = spark.range(40_000).withColumn("team", F.lit("hot"))
+    assert largest_task_share(with_position(rows, ["id"], within, weight="id")) < 1.5 / 8
+
+
 def test_interval_lookup_carries_values_across_slices(spark):
     starts = [("a", 10, "first"), ("a", 11, "second"), ("a", 390, "third"), (None, 0, "other")]
     points = [("a", n) for n in range(400)] + [("b", 50), (None, 0)]

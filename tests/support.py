@@ -76,6 +76,12 @@ def assert_same_table(result: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         assert got == want or all(map(_is_close, got, want)), f"{got} should be {want}"
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].to_pandas()
+    return tasks.value_counts(normalize=True).max()
+
+
 def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
