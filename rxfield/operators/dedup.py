@@ -44,7 +44,8 @@ def with_first_place(rows: DataFrame, key: str, order: str, name: str) -> DataFr
 
 
 def _hot_keys(rows: DataFrame, key: str) -> list[str]:
-    """As SQL literals, a bounded and non-empty list that includes every key filling a task."""
+    """As SQL literals, a bounded list that includes the keys frequent enough to fill a task."""
     support = max(1 / salt_count(rows), _LOWEST_SUPPORT)
     frequent = rows.sample(_SAMPLED_SHARE, seed=0).stat.freqItems([key], support).first()[0]
+    # SQL has no empty list, and treating the key 0 as hot does no harm.
     return [f"{value}L" for value in sorted({0, *frequent} - {None})]
