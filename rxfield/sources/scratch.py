@@ -2,12 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxfield.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_LOCAL_FOLDER_SETTING = "spark.rxfield.localScratch"
+
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -16,20 +23,41 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/rxfield-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path, kept until the enclosing :func:`temporary_steps` or the application ends."""
+    path = new_folder(spark, purpose)
+    file_system, own_folder = files.locate(spark, path)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
+    if removals := _removals.get():
+        removals.callback(file_system.delete, own_folder, True)
+    return f"{path}/data"
+
+
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute a frame once and continue from the written copy.
+    """Compute a frame once and continue from a written copy in a temporary folder.
 
     Unlike an RDD checkpoint, Parquet lets later steps skip columns and tells the planner the
-    true size of the data. The copy lasts until the application ends.
+    true size of the data.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    path = temporary_folder(spark, "step")
     rows.write.parquet(path, mode="errorifexists")
-    file_system, own_copy = files.locate(spark, path)
-    file_system.deleteOnExit(own_copy)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the temporary folders that a block makes as soon as it ends.
+
+    The block gets a function that materialises a result so that it outlasts the block.
+    """
+    keep = partial(copy_context().run, materialise)
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield keep
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -37,5 +65,6 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rxfield-"))
-    return context.getCheckpointDir()
+    if not spark.conf.get(_LOCAL_FOLDER_SETTING, None):
+        spark.conf.set(_LOCAL_FOLDER_SETTING, tempfile.mkdtemp(prefix="rxfield-"))
+    return spark.conf.get(_LOCAL_FOLDER_SETTING)
