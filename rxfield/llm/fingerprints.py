@@ -16,7 +16,7 @@ from rxfield.llm.columns import let, running_sums, whole_text
 
 # Both patterns cut a text into parts that spell all of it.
 _PARAGRAPH = r"[^\n]+[\r\n]*|[\r\n]+"
-_SENTENCE = r"[^.!?。]+[.!?。]*|[.!?。]+"
+_SENTENCE = r"[^.!?。]+[.!?。]*\s*|[.!?。]+\s*"
 _FIRST_HASH_INSIDE_SECTION = "4"
 
 
