@@ -5,9 +5,10 @@ The method is that of Christiani, Pagh and Sivertsen, "Scalable and robust set s
 token names, so similar sets tend to stay together. Small nodes are compared exhaustively, and
 independent trees are repeated until a pair at the threshold is found with the target recall.
 
-Branching cannot break up a large family of near copies. Sets therefore carry a ``label``, equal
-labels meaning that the sets are already known to be connected, and only pairs of different labels
-count as work.
+Branching cannot break up a large family of near copies, so two rules deal with those. Sets carry a
+``label``, equal labels meaning that the sets are already known to be connected, and only pairs of
+different labels count as work. And a node whose sets are much alike on average stops branching; it
+is pooled with its counterparts in the other trees and compared once, in blocks.
 """
 
 import math
@@ -31,6 +32,9 @@ from rxfield.sources.scratch import materialise
 SKETCH_TOKENS = 128
 # Sketches rule a pair out only if they agree this many standard deviations too seldom.
 _SKETCH_MARGIN = 5
+# A node is dense if its sets' mean similarity, judged by so many tokens, nears the threshold.
+_DENSITY_TOKENS, _DENSE_SHARE = 32, 2 / 3
+_MEMBER = ("set_id", "label", "size", "sketch")
 
 
 @dataclass(frozen=True)
@@ -66,33 +70,38 @@ class Forest:
         return 1 if survival == 1 else math.ceil(math.log(1 - self.recall, 1 - survival))
 
 
-def suspect_groups(members: DataFrame, forest: Forest) -> DataFrame:
+def suspect_groups(sets: DataFrame, forest: Forest) -> DataFrame:
     """Grow the trees from their first level, and list the sets that are worth an exact comparison.
 
-    ``members`` holds ``node``, ``set_id``, ``label``, ``size`` and ``sketch``. The result holds
-    ``group`` and ``set_id``. A group has at most about twice ``leaf_size`` sets, and one that
-    several trees find is listed once. Pairs never become rows.
+    ``sets`` holds ``set_id``, ``label``, ``size``, ``sketch`` and the first-level ``nodes``. The
+    result holds ``group`` and ``set_id``. A group has at most about twice ``leaf_size`` sets, and
+    one that several trees find is listed once. Pairs never become rows.
     """
-    leaves = []
+    members = sets.withColumn("parities", _parities()).withColumn("node", F.explode("nodes"))
+    members = members.select("node", "parities", *_MEMBER)
+    leaves, families = [], []
     for depth in range(1, forest.max_depth + 1):
-        large = Lookup(_large_nodes(members, forest.leaf_size), "node")
-        sized = large.onto(members, spread_by="set_id").where("NOT (n_others <=> 0)")
-        branches = F.expr(f"coalesce(n_others, 0) > {forest.leaf_size}")
-        if depth == forest.max_depth or large.is_empty or large.table.where(branches).isEmpty():
-            leaves.append(sized)
+        large = Lookup(_large_nodes(members, forest), "node")
+        judged = large.onto(members, spread_by="set_id")
+        branches = F.col("is_dense").eqNullSafe(False) & F.lit(depth < forest.max_depth)
+        is_last = large.is_empty or large.table.where(branches).isEmpty()
+        judged = judged if is_last else materialise(judged)
+        leaves.append(judged.where("family IS NULL").withColumn("tile", F.col("node")))
+        if not large.is_empty:
+            families.append(judged.where(F.isnotnull("family") & ~branches))
+        if is_last:
             break
-        sized = materialise(sized)
-        leaves.append(sized.where(~branches))
-        members = _children(sized.where(branches), forest.fan_out(depth + 1))
+        members = _children(judged.where(branches), forest.fan_out(depth + 1))
+    if families:
+        pooled = union_all(families).select("family", *_MEMBER).distinct()
+        leaves.append(_in_tiles(materialise(pooled), forest.leaf_size))
 
     def compare(rows: Batches) -> Iterator[pa.RecordBatch]:
         return integer_batches(_compare_tiles(rows, forest), "group", "set_id")
 
-    tiles = union_all(leaves).select(
-        F.explode(_tiles(forest.leaf_size)).alias("tile"), "set_id", "label", "size", "sketch"
-    )
     return (
-        tiles.repartition("tile")
+        union_all(part.select("tile", *_MEMBER) for part in leaves)
+        .repartition("tile")
         .sortWithinPartitions("tile", "set_id")
         .mapInArrow(compare, "group long, set_id long")
         .distinct()
@@ -109,20 +118,27 @@ def lowest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nd
     return lowest
 
 
-def _large_nodes(members: DataFrame, leaf_size: int) -> DataFrame:
-    """The nodes above the leaf size, with their commonest label and the number of other sets."""
+def _parities() -> Column:
+    """The lowest bits of a sketch's first tokens, as one number."""
+    token = "conv(hex(substring(sketch, place, 1)), 16, 10)"
+    append = f"(bits, place) -> 2 * bits + bigint({token}) % 2"
+    return F.expr(f"aggregate(sequence(1, {_DENSITY_TOKENS}), 0L, {append})")
+
+
+def _large_nodes(members: DataFrame, forest: Forest) -> DataFrame:
+    """The nodes above the leaf size: whether each ``is_dense``, and its lowest label as ``family``.
+
+    Read a token's lowest bit as +1 or -1. Its squared mean over a node is then the share of pairs
+    that agree on the token, so mean similarity takes sums over sets and no pairs.
+    """
+    bits = (f"(parities >> {place}) & 1" for place in range(_DENSITY_TOKENS))
+    agreement = " + ".join(f"pow(2 * sum({bit}) / count(*) - 1, 2)" for bit in bits)
+    is_dense = F.expr(agreement) / _DENSITY_TOKENS >= _DENSE_SHARE * forest.percent / 100
     return (
-        members.groupBy("node", "label")
-        .count()
-        .groupBy("node")
-        .agg(F.sum("count").alias("n_sets"), F.max(F.struct("count", "label")).alias("main"))
-        .where(F.col("n_sets") > leaf_size)
-        .selectExpr(
-            "node",
-            "main.label AS main_label",
-            "main.count AS n_main",
-            "n_sets - main.count AS n_others",
-        )
+        members.groupBy("node")
+        .agg(F.count("*").alias("n"), F.min("label").alias("family"), is_dense.alias("is_dense"))
+        .where(F.col("n") > forest.leaf_size)
+        .drop("n")
     )
 
 
@@ -132,28 +148,38 @@ def _children(members: DataFrame, fan_out: int) -> DataFrame:
         return F.xxhash64("node", F.lit(branch), F.substring("sketch", place + 1, 1))
 
     nodes = F.explode(F.array(*map(child, range(fan_out))))
-    return members.select(nodes.alias("node"), "set_id", "label", "size", "sketch")
+    return members.select(nodes.alias("node"), "parities", *_MEMBER)
 
 
-def _tiles(leaf_size: int) -> Column:
-    """The units of comparison that a set takes part in. A small node is a single one.
+def _in_tiles(members: DataFrame, leaf_size: int) -> DataFrame:
+    """Repeat the sets of each ``family`` for every ``tile`` in which they are compared.
 
-    A large node that branches no further is dealt into blocks: first those of the other labels,
-    then those of the main label. Every two blocks make a tile, unless both are of the main label.
+    A family is dealt into blocks: first the sets of other labels, then those of the commonest one.
+    Every two blocks make a tile, unless both are of the commonest label. A family of true near
+    copies has one label, and so no tiles at all.
     """
-    n_other_blocks = F.ceil(F.col("n_others") / leaf_size)
-    n_main_blocks = F.ceil(F.col("n_main") / leaf_size)
-    is_main = F.col("label") == F.col("main_label")
-    draw = F.xxhash64("set_id")
-    block = F.when(is_main, n_other_blocks + F.pmod(draw, n_main_blocks)).otherwise(
-        F.pmod(draw, n_other_blocks)
+    main = F.max(F.struct("count", "label"))
+    layouts = (
+        members.groupBy("family", "label")
+        .count()
+        .groupBy("family")
+        .agg(
+            main["label"].alias("main_label"),
+            F.ceil(main["count"] / leaf_size).alias("main_blocks"),
+            F.ceil((F.sum("count") - main["count"]) / leaf_size).alias("other_blocks"),
+        )
     )
-    n_partners = n_other_blocks + F.when(is_main, 0).otherwise(n_main_blocks)
-    tiles = F.transform(
-        F.array_remove(F.sequence(F.lit(0), n_partners - 1), block),
-        lambda partner: F.xxhash64("node", F.least(block, partner), F.greatest(block, partner)),
+    block = """if(label = main_label, other_blocks + pmod(xxhash64(set_id), main_blocks),
+        pmod(xxhash64(set_id), other_blocks))"""
+    partners = "sequence(0, other_blocks + if(label = main_label, 0, main_blocks) - 1)"
+    tile = "partner -> xxhash64(family, least(block, partner), greatest(block, partner))"
+    return (
+        Lookup(layouts, "family")
+        .onto(members, spread_by="set_id")
+        .where("other_blocks > 0")
+        .withColumn("block", F.expr(block))
+        .withColumn("tile", F.expr(f"explode(transform(array_remove({partners}, block), {tile}))"))
     )
-    return F.when(F.isnull("n_others"), F.array("node")).otherwise(tiles)
 
 
 def _compare_tiles(batches: Batches, forest: Forest) -> Iterator[tuple[int, int]]:

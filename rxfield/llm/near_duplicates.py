@@ -138,9 +138,7 @@ def _links(texts: DataFrame, sets: DataFrame, width: int, forest: Forest) -> Dat
         .join(anchored, "set_id", "left")
         .selectExpr("nodes", "set_id", "coalesce(partner, set_id) AS label", "size", "sketch")
     )
-    members = labelled.withColumn("node", F.explode("nodes")).drop("nodes")
-    suspects = suspect_groups(members, forest)
-    return anchored.union(_confirm(suspects, texts, sets, width, forest))
+    return anchored.union(_confirm(suspect_groups(labelled, forest), texts, sets, width, forest))
 
 
 def _anchor_groups(accompanied: DataFrame, forest: Forest) -> DataFrame:
