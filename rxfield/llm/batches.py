@@ -7,11 +7,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 Batches = Iterable[pa.RecordBatch]
 
 # Working arrays are some twenty times their text, so tasks take this much text at a time.
 SLICE_BYTES = 2**21
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -38,6 +40,15 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), owners.to_numpy(), len(texts))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send Python a few slices at a time, unless the session names its own limit.
+
+    Both sides buffer several batches outside the heap, and the default batch is 64 MB of text.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * SLICE_BYTES))
+
+
 def slices(
     batches: Batches, column: str = "text", max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxfield.llm import mixing, secret_scan, token_files
+from rxfield.llm.batches import limit_batch_bytes
 from rxfield.llm.columns import doc_id, in_fold
 from rxfield.llm.exact_duplicates import DuplicateStream
 from rxfield.llm.html_text import extract_main_text
@@ -96,7 +97,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One Parquet table of a data folder."""
+    """One Parquet table of a data folder, in a session that is set up for long texts."""
+    limit_batch_bytes(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

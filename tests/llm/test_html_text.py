@@ -45,7 +45,7 @@ def test_a_stretch_needs_a_surge_and_ends_at_a_dive():
     assert list(dense_stretches(lengths, window=3, surge=0.5)) == [(4, 12)]
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <article> <nav> </div> <a <!-- \" = x &#".split())))
+@given(st.lists(st.sampled_from('< > </ <p> </p> <article> <nav> </div> <a <!-- " = x &#'.split())))
 def test_no_markup_is_too_broken(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
