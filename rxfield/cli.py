@@ -8,12 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rxfield import catalog
-from rxfield.etl import increments
 from rxfield.etl.load import CleanTables, full_load, load_summary
 from rxfield.plans.calendar import PLAN_YEAR
 from rxfield.reporting.views import create_views
 from rxfield.session import build_session
-from rxfield.sources.csv_files import write_csv
+from rxfield.sources.csv_files import MalformedCsvError, write_csv
 from rxfield.sources.deliveries import DeliveryError
 
 
@@ -24,7 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("rxfield").setLevel(logging.INFO)
     try:
         options.command(options)
-    except DeliveryError as error:
+    except (DeliveryError, MalformedCsvError) as error:
         raise SystemExit(f"rxfield: {error}") from error
 
 
@@ -36,14 +35,11 @@ def _list_queries(_: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    tables = full_load(build_session(), options.export_dir, options.table_dir, options.cluster)
+    folders = options.export_dir, options.table_dir
+    tables = full_load(build_session(), *folders, options.cluster, options.lenient_dates)
     load_summary(tables).show()
 
 
-def _compact(options: argparse.Namespace) -> None:
-    increments.compact(build_session(), options.table_dir)
-
-
 def _run_query(options: argparse.Namespace) -> None:
     query = catalog.all_queries()[options.name]
     accepted = inspect.signature(query).parameters
@@ -86,12 +82,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("export_dir")
     load.add_argument("table_dir")
     load.add_argument("--cluster", action="store_true", help="load slower to analyse faster")
+    load.add_argument("--lenient-dates", action="store_true", help="also read dates like 1/5/2025")
     load.set_defaults(command=_load)
 
-    compact = commands.add_parser("compact", help="merge increments into the loaded tables")
-    compact.add_argument("table_dir")
-    compact.set_defaults(command=_compact)
-
     run = commands.add_parser("run", parents=[result], help="run a query by name")
     run.add_argument("name", choices=catalog.all_queries(), metavar="NAME")
     run.add_argument("data_dir", help=data_help)

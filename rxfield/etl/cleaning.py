@@ -5,8 +5,6 @@ date is dropped; no later copy takes its place. Missing values are filled, and n
 truncated toward zero. Text is never altered.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,11 +64,6 @@ def clean_rx(raw: DataFrame) -> DataFrame:
 CLEANERS = {"reps": clean_reps, "hcps": clean_hcps, "calls": clean_calls, "rx": clean_rx}
 
 
-def clean_exports(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Clean each raw export, given by its table name."""
-    return {name: CLEANERS[name](rows) for name, rows in raw.items()}
-
-
 def clean_calls_keeping_unkeyed(raw: DataFrame) -> DataFrame:
     """Clean calls, but tell those without an id apart by rep, prescriber, date and channel."""
     calls = typed_calls(raw)

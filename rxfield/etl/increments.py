@@ -1,38 +1,38 @@
 """Later deliveries of calls and prescriptions, applied to the loaded tables.
 
-Each job compares the delivery with what is stored and writes only the difference, in one change
-set. Repeating it, after a stop or by mistake, therefore changes nothing.
+Each job compares the delivery with what is stored and touches only the months that differ.
+Repeating it, after a stop or by mistake, therefore changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxfield.etl.cleaning import typed_calls, typed_rx
+from rxfield.etl.load import dated_table
 from rxfield.functions.dates import date_problem
 from rxfield.operators.dedup import keep_first, keep_last
 from rxfield.operators.joins import null_safe_join
-from rxfield.schemas import CALLS, LINE_NO, RX, STRING, Export, schema_of
+from rxfield.schemas import CALLS, LINE_NO, RX, Export
 from rxfield.sources import files
-from rxfield.sources.tables import SIGN, Table
+from rxfield.sources.scratch import materialise, temporary_steps
+from rxfield.sources.tables import PERIOD, PartitionedTable, period_of
 
 # Of several messages about one call, the earliest counts.
 FEED_ORDER = ("received_at", "msg_id")
-# The column in which increments note where a row came from. It is null on rows of the full load.
-_PROVENANCE = {CALLS: "source_name", RX: "origin"}
 
 
 def add_new_calls(feed: DataFrame, table_dir: str) -> DataFrame:
-    """Insert the calls of device messages that the loaded call table lacks; change no other row.
+    """Append the calls of device messages that the loaded call table lacks; change no other row.
 
     Returns the table, with ``source_name`` telling 'export' rows from 'feed' rows.
     """
     table = _open(feed.sparkSession, table_dir, CALLS)
     _quarantine_unusable(feed, CALLS, f"{table_dir}/quarantine/calls_feed")
     earliest = keep_first(typed_calls(feed.where("call_id IS NOT NULL")), ["call_id"], FEED_ORDER)
-    known = table.read_for(feed, ["call_id"])
+    known = _in_id_range(table.read(), feed, "call_id")
     new = earliest.where("call_date IS NOT NULL").join(known, "call_id", "left_anti")
-    table.commit(new.withColumns({"source_name": F.lit("feed"), SIGN: F.lit(1)}))
-    return table.read().fillna({"source_name": "export"})
+    table.append(new.withColumns({"source_name": F.lit("feed"), PERIOD: period_of("call_date")}))
+    return table.read().drop(PERIOD)
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
@@ -48,33 +48,34 @@ def apply_rx_corrections(corrections: DataFrame, table_dir: str) -> DataFrame:
     """
     table = _open(corrections.sparkSession, table_dir, RX)
     _quarantine_unusable(corrections, RX, f"{table_dir}/quarantine/rx_corrections")
+    stored = _in_id_range(table.read(), corrections, "rx_id")
     origin = F.expr("if(old IS NULL OR old.origin = 'inserted', 'inserted', 'updated')")
-    table.commit_pairs(
-        table.pair_with_stored(latest_corrections(corrections))
-        .withColumn("new", F.col("new").withField("origin", origin))
-        .where("new IS DISTINCT FROM old")
-    )
-    return table.read().fillna({"origin": "kept"})
-
-
-def compact(spark: SparkSession, table_dir: str) -> None:
-    """Merge the increments so far into their tables, which makes those cheaper to read."""
-    for export in _PROVENANCE:
-        _table(spark, table_dir, export).compact()
-
-
-def _table(spark: SparkSession, table_dir: str, export: Export) -> Table:
-    schema = schema_of(export.clean_schema, **{_PROVENANCE[export]: STRING})
-    return Table(spark, table_dir, export.name, schema, [export.key])
-
-
-def _open(spark: SparkSession, table_dir: str, export: Export) -> Table:
-    table = _table(spark, table_dir, export)
+    with temporary_steps():
+        changed = materialise(
+            latest_corrections(corrections)
+            .join(stored.select("rx_id", F.struct("*").alias("old")), "rx_id", "left")
+            .withColumns({"origin": origin, PERIOD: period_of("month")})
+            .where(~F.struct(*stored.columns).eqNullSafe(F.col("old")))
+        )
+        # A record that is restated for another month also leaves its old one.
+        months = changed.select(F.explode(F.array(PERIOD, f"old.{PERIOD}")).alias(PERIOD))
+        table.upsert(changed, "rx_id", changed, table.partitions_of(months))
+    return table.read().drop(PERIOD)
+
+
+def _open(spark: SparkSession, table_dir: str, export: Export) -> PartitionedTable:
+    table = dated_table(spark, table_dir, export)
     if not table.is_loaded():
         raise ValueError(f"{table_dir} holds no table {export.name}; run the full load first")
+    table.recover()
     return table
 
 
+def _in_id_range(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """Ids mostly rise with time, so Parquet's statistics skip most rows for a recent delivery."""
+    return stored.where(F.col(key).between(*delivery.agg(F.min(key), F.max(key)).first()))
+
+
 def _quarantine_unusable(delivery: DataFrame, export: Export, path: str) -> None:
     """Add rows without an id or a readable date to a quarantine, unless they are in it already."""
     spark = delivery.sparkSession

@@ -1,25 +1,32 @@
 """The full load, and access to the clean tables that it produces."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxfield.concurrency import run_together
-from rxfield.etl.cleaning import CLEANERS, clean_exports
+from rxfield.etl.cleaning import CLEANERS
+from rxfield.functions.dates import hand_typed_date
 from rxfield.operators.joins import union_all
-from rxfield.schemas import CALLS, EXPORTS, HCPS, REPS, RX, Export
-from rxfield.sources.deliveries import Deliveries
-from rxfield.sources.tables import Table
+from rxfield.schemas import CALLS, EXPORTS, HCPS, REPS, RX, STRING, Export, schema_of
+from rxfield.sources.deliveries import Deliveries, DeliveryError
+from rxfield.sources.scratch import materialise, temporary_steps
+from rxfield.sources.tables import PartitionedTable, is_written, period_of, write_table
 
 # The column of each table whose sum serves as a control total.
 _CONTROL_COLUMNS = {"reps": "quarterly_quota", "hcps": "potential_score", "rx": "trx"}
+# The column that says where a row of a dated table came from, and its value after a full load.
+_PROVENANCE = {CALLS: ("source_name", "export"), RX: ("origin", "kept")}
 
 
-def loaded_table(spark: SparkSession, folder: str, export: Export) -> Table:
-    """The clean table of an export in a folder of loaded tables."""
-    return Table(spark, folder, export.name, export.clean_schema, [export.key])
+def dated_table(spark: SparkSession, folder: str, export: Export) -> PartitionedTable:
+    """The calls or the prescriptions in a folder of loaded tables, partitioned by month."""
+    fields = schema_of(export.clean_schema, **{_PROVENANCE[export][0]: STRING})
+    return PartitionedTable(spark, f"{folder}/{export.name}", fields)
 
 
 @dataclass(frozen=True)
@@ -27,11 +34,13 @@ class CleanTables:
     """The four clean tables of a folder.
 
     Tables that were loaded there are read as they stand, later increments included. Otherwise the
-    folder's raw exports are cleaned as part of the query.
+    folder's raw exports are cleaned as part of the query. A report that needs only some ``months``
+    names them, so that other months of loaded tables are not read.
     """
 
     spark: SparkSession
     folder: str
+    months: Sequence[date] | None = None
 
     @cached_property
     def reps(self) -> DataFrame:
@@ -53,43 +62,87 @@ class CleanTables:
         """One row per prescription record."""
         return self.read(RX)
 
-    def is_loaded(self) -> bool:
-        """Whether all four tables are stored, so that reading them involves no cleaning."""
-        return all(loaded_table(self.spark, self.folder, export).is_loaded() for export in EXPORTS)
-
     def read(self, export: Export) -> DataFrame:
         """The clean table of one export."""
-        table = loaded_table(self.spark, self.folder, export)
-        if table.is_loaded():
-            return table.read()
+        if not self._is_loaded(export):
+            return self._cleaned(export)
+        if not export.date_column:
+            return self.spark.read.schema(export.clean_schema).parquet(self._path(export))
+        periods = self.months and [100 * month.year + month.month for month in self.months]
+        rows = dated_table(self.spark, self.folder, export).read(periods)
+        return rows.select(export.fields.names)
+
+    def stored(self) -> dict[str, DataFrame]:
+        """All four by name, with raw exports cleaned once now instead of at every use."""
+
+        def store(export: Export) -> tuple[str, DataFrame]:
+            rows = self.read(export)
+            return export.name, rows if self._is_loaded(export) else materialise(rows)
+
+        return dict(run_together(self.spark, [partial(store, export) for export in EXPORTS]))
+
+    def uncorrected_rx(self) -> DataFrame:
+        """The prescriptions as first exported, even if corrections were applied to the table."""
+        if dated_table(self.spark, self.folder, RX).read().where("origin <> 'kept'").isEmpty():
+            return self.rx
+        try:
+            return self._cleaned(RX)
+        except DeliveryError as error:
+            raise DeliveryError(f"{error}, and its table rx is already corrected") from error
+
+    def _cleaned(self, export: Export) -> DataFrame:
         return CLEANERS[export.name](Deliveries(self.spark, self.folder).read(export.source))
 
+    def _is_loaded(self, export: Export) -> bool:
+        return is_written(self.spark, self._path(export))
+
+    def _path(self, export: Export) -> str:
+        return f"{self.folder}/{export.name}"
+
 
 def full_load(
-    spark: SparkSession, export_dir: str, target_dir: str, cluster: bool = False
+    spark: SparkSession,
+    export_dir: str,
+    target_dir: str,
+    cluster: bool = False,
+    lenient_dates: bool = False,
 ) -> CleanTables:
     """Clean the four exports and replace the tables reps, hcps, calls and rx in ``target_dir``.
 
     All exports are checked before anything is written, so a missing file or column leaves the
-    earlier tables alone. After a stop, run it again.
+    earlier tables alone. Malformed CSV lines go to ``quarantine/``. After a stop, run it again.
 
-    With ``cluster``, each prescriber's calls and prescriptions are stored together. That costs one
-    more shuffle now, and lets every later analysis sum them before its own shuffle.
+    With ``cluster``, each prescriber's rows of a month are stored together, which lets later
+    analyses sum them before their own shuffle. With ``lenient_dates``, hand-typed spellings such as
+    1/5/2025 are read too.
     """
-    clean = clean_exports(Deliveries(spark, export_dir).read_exports())
-    if cluster:
-        for name in (CALLS.name, RX.name):
-            # Unlike a repartition, a rebalance splits a pooled account over several files.
-            clean[name] = clean[name].hint("rebalance", "hcp_id").sortWithinPartitions("hcp_id")
-    tables = [loaded_table(spark, target_dir, export) for export in EXPORTS]
-    run_together(spark, [partial(table.replace, clean[table.name]) for table in tables])
+
+    def load(export: Export, raw: DataFrame) -> None:
+        if lenient_dates and export.date_column:
+            day = hand_typed_date(export.date_column)
+            raw = raw.withColumn(export.date_column, day.cast("string"))
+        _replace(CLEANERS[export.name](raw), target_dir, export, cluster)
+
+    with temporary_steps():
+        exports = Deliveries(spark, export_dir, f"{target_dir}/quarantine").read_exports()
+        run_together(spark, [partial(load, export, exports[export.name]) for export in EXPORTS])
     return CleanTables(spark, target_dir)
 
 
 def ensure_loaded(spark: SparkSession, export_dir: str, target_dir: str, export: Export) -> None:
     """Clean and load one export, unless ``target_dir`` holds its table already."""
-    source = CleanTables(spark, export_dir)
-    loaded_table(spark, target_dir, export).load_once(partial(source.read, export))
+    if not is_written(spark, f"{target_dir}/{export.name}"):
+        _replace(CleanTables(spark, export_dir).read(export), target_dir, export)
+
+
+def _replace(clean: DataFrame, folder: str, export: Export, cluster: bool = False) -> None:
+    if export.date_column:
+        rows = clean.select("*", period_of(export.date_column))
+        column, value = _PROVENANCE[export]
+        table = dated_table(clean.sparkSession, folder, export)
+        table.replace(rows.withColumn(column, F.lit(value)), ["hcp_id"] if cluster else [])
+    else:
+        write_table(clean, folder, export.name)
 
 
 def load_summary(tables: CleanTables) -> DataFrame:

@@ -7,46 +7,54 @@ from rxfield.etl.cleaning import first_lines
 from rxfield.operators.dedup import keep_last
 from rxfield.operators.joins import union_all
 from rxfield.operators.ordering import state_intervals
-from rxfield.schemas import DELIVERIES, HCPS
-from rxfield.sources.tables import Table
+from rxfield.schemas import DELIVERIES, HCPS, TIMESTAMP, schema_of
+from rxfield.sources.tables import PartitionedTable
 
 # Edits apply in the order in which they took effect, then in the order in which they arrived.
 CHANGE_ORDER = ("changed_at", "change_id")
+# The list is partitioned by a hash of the id. Tables that are already written depend on the number.
+_BUCKETS = 16
 
 
 class HcpMaster:
-    """The written master list, with values as the CRM has them.
+    """The written master list ``hcp_master``, with values as the CRM has them.
 
-    Each row remembers the edit it came from, and a deleted prescriber stays as a hidden row. An
-    older edit that arrives late can thus neither undo a newer one nor revive a prescriber.
+    A second table, ``hcp_edits``, keeps each prescriber's latest edit, deletions included. An older
+    edit that arrives late can thus neither undo a newer one nor revive a prescriber.
     """
 
     def __init__(self, spark: SparkSession, table_dir: str):
-        self._table = Table(spark, table_dir, "hcp_master", DELIVERIES["hcp_changes"], ["hcp_id"])
+        listed, edit = schema_of(HCPS.fields, last_changed_at=TIMESTAMP), DELIVERIES["hcp_changes"]
+        self._list = PartitionedTable(spark, f"{table_dir}/hcp_master", listed, "bucket")
+        self._edits = PartitionedTable(spark, f"{table_dir}/hcp_edits", edit, "bucket")
 
     def load(self, raw_hcps: DataFrame) -> None:
         """Start again from a full export."""
-        unedited = {
-            "change_id": F.lit(None).cast("bigint"),
-            "changed_at": F.lit(None).cast("timestamp_ntz"),
-            "is_deleted": F.lit(False),
-        }
-        self._table.replace(first_lines(raw_hcps, HCPS).withColumns(unedited))
+        self._edits.clear()
+        unedited = first_lines(raw_hcps, HCPS).withColumn("last_changed_at", F.lit(None))
+        self._list.replace(_with_bucket(unedited))
 
     def is_loaded(self) -> bool:
         """Whether a full export has been loaded."""
-        return self._table.is_loaded()
+        return self._list.is_loaded()
 
     def merge(self, changes: DataFrame) -> None:
         """Apply any part of the change log, in any order and any number of times."""
-        pairs = self._table.pair_with_stored(keep_last(changes, ["hcp_id"], CHANGE_ORDER))
-        is_newer = "(new.changed_at, new.change_id) > (old.changed_at, old.change_id)"
-        self._table.commit_pairs(pairs.where(f"old.changed_at IS NULL OR {is_newer}"))
+        self._edits.recover()
+        self._list.recover()
+        buckets = self._list.partitions_of(_with_bucket(changes))
+        known = self._edits.read(buckets).unionByName(_with_bucket(changes))
+        self._edits.overwrite(buckets, keep_last(known, ["hcp_id"], CHANGE_ORDER))
+        latest = self._edits.read(buckets).withColumnRenamed("changed_at", "last_changed_at")
+        self._list.upsert(latest.where("NOT is_deleted"), "hcp_id", latest, buckets)
 
     def read(self) -> DataFrame:
         """The prescribers present now, with the time of their last edit."""
-        present = self._table.read().where("NOT is_deleted")
-        return present.select(*HCPS.fields.names, F.col("changed_at").alias("last_changed_at"))
+        return self._list.read().drop("bucket")
+
+
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.hash("hcp_id"), _BUCKETS))
 
 
 def territory_history(hcps: DataFrame, changes: DataFrame) -> DataFrame:

@@ -11,19 +11,35 @@ from pyspark.sql.types import DataType
 from rxfield.schemas import BIGINT, DOUBLE
 
 # The quantifiers are possessive, so matching never backtracks however long a field is.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'"{_QUOTED_TEXT}"|[^",]*+'
+_LENIENT_FIELD = rf'"{_QUOTED_TEXT}"|(?!")[^,]*+'
 _WHOLE_NUMBER = r"\A-?\d++(?:\.0++)?\z"
 _PLAIN_DECIMAL = r"\A-?\d++(?:\.\d++)?\z"
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if its quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+def split_fields(line: Column, stray_quotes: bool = False) -> Column:
+    """The fields of a line, still quoted; null if its quoting is broken.
+
+    With ``stray_quotes``, a quote inside an unquoted field, as in ``5" tube``, is ordinary text.
+    """
+    field = _LENIENT_FIELD if stray_quotes else _FIELD
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({field}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         F.array_join(fields, ",") == line, fields
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line reads as the start of a record whose last field goes on in the next line."""
+    return line.rlike(rf'\A(?:(?:{_LENIENT_FIELD}),)*+"{_QUOTED_TEXT}\z')
+
+
+def starts_inside_quotes(line: Column) -> Column:
+    """Whether a line reads as the end of a record whose first field began in an earlier line."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,(?:{_LENIENT_FIELD}))*+\r?\z')
+
+
 def unquote(field: Column) -> Column:
     """A field's text without CSV quoting; null if it is empty."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -39,7 +39,7 @@ def payout_true_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rep is owed or must return after prescription volumes are restated."""
     tables = CleanTables(spark, data_dir)
     restated = latest_corrections(Deliveries(spark, data_dir).read("rx_corrections"))
-    return payouts.true_up(tables.reps, tables.hcps, tables.rx, restated)
+    return payouts.true_up(tables.reps, tables.hcps, tables.uncorrected_rx(), restated)
 
 
 def quota_proposal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxfield.etl.load import CleanTables
 from rxfield.lift import attribution, channels, series
-from rxfield.plans.calendar import PLAN_YEAR
+from rxfield.plans.calendar import PLAN_YEAR, months_of
 
 
 def channel_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def monthly_trx_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_hcp_month_panel(spark: SparkSession, data_dir: str, year: int = PLAN_YEAR) -> DataFrame:
     """A gap-free table of volumes and calls by prescriber and month of the plan year."""
-    tables = CleanTables(spark, data_dir)
+    tables = CleanTables(spark, data_dir, months_of(year))
     return series.dense_panel(tables.hcps, tables.calls, tables.rx, year)
 
 

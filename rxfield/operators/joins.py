@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 _SALT = "_salt"
 _SALTS_PER_PARTITION = 4
-# With this many 64-bit words, a Bloom filter of five million keys passes 1% of all others.
-_BLOOM_WORDS = 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,22 +28,6 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def bloom_filter(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = _BLOOM_WORDS
-) -> DataFrame:
-    """Without shuffling ``rows``, keep all whose ``keys`` occur in ``wanted``, and few others.
-
-    Rows with equal keys pass or fail together, and the keys must have the same types on both sides.
-    The filter is broadcast as at most ``words`` rows. The more keys it holds, the more others pass.
-    """
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    word = f"pmod({fingerprint} >> 24, {words})"
-    bits = " | ".join(f"(1L << int(({fingerprint} >> {start}) & 63))" for start in (0, 6, 12, 18))
-    bloom = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    passes = F.expr(f"{word} = _word AND (_bits | {bits}) = _bits")
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
-
-
 def salted_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: str
 ) -> DataFrame:

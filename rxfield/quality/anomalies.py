@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxfield.functions.dates import month_start
+from rxfield.operators.joins import salted_lookup
 from rxfield.operators.medians import values_with_group_median
 
 
@@ -34,6 +35,7 @@ def spike_rows(rx: DataFrame, factor: float = 5, min_history: int = 6) -> DataFr
     )
     # A median of positive whole numbers is at least 1, so smaller rows need not be shuffled.
     candidates = positive.where(F.col("trx") > factor)
-    return candidates.join(spikes, ["hcp_id", "product", "trx"]).select(
+    judged = salted_lookup(candidates, spikes, ["hcp_id", "product", "trx"], spread_by="rx_id")
+    return judged.where("usual_trx IS NOT NULL").select(
         "rx_id", "hcp_id", "product", "month", "trx", "usual_trx"
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxfield.etl.load import CleanTables, full_load
+from rxfield.etl.load import CleanTables
 from rxfield.reporting import report
 from rxfield.sources.scratch import new_folder
 
@@ -10,10 +10,7 @@ from rxfield.sources.scratch import new_folder
 def analysis_report(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Publish the four core analyses with their chart data, and summarise them.
 
-    Raw exports are loaded first, so that they are cleaned once and not once per analysis.
+    Raw exports are cleaned once, and not once per analysis.
     """
     target_dir = target_dir or new_folder(spark, "report")
-    tables = CleanTables(spark, data_dir)
-    if not tables.is_loaded():
-        tables = full_load(spark, data_dir, f"{target_dir}/tables")
-    return report.summarise(report.publish_analyses(tables, target_dir))
+    return report.summarise(report.publish_analyses(CleanTables(spark, data_dir), target_dir))

@@ -27,11 +27,12 @@ CHART_COLUMNS = {
 
 def publish_analyses(tables: CleanTables, output_dir: str) -> dict[str, DataFrame]:
     """Replace ``results/<name>`` and ``charts/<name>`` for each analysis; return the results."""
+    clean = tables.stored()
     analyses = {
-        "segmentation": partial(segment_hcps, tables.hcps, tables.rx),
-        "call_gap": partial(call_plan_gap, tables.hcps, tables.calls),
-        "incentive": partial(incentive_compensation, tables.reps, tables.hcps, tables.rx),
-        "channel_lift": partial(channel_lift, tables.calls, tables.rx),
+        "segmentation": partial(segment_hcps, clean["hcps"], clean["rx"]),
+        "call_gap": partial(call_plan_gap, clean["hcps"], clean["calls"]),
+        "incentive": partial(incentive_compensation, clean["reps"], clean["hcps"], clean["rx"]),
+        "channel_lift": partial(channel_lift, clean["calls"], clean["rx"]),
     }
 
     def publish(name: str, analysis: Callable[[], DataFrame]) -> tuple[str, DataFrame]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rxfield.etl.load import CleanTables
-from rxfield.plans.calendar import PLAN_YEAR
+from rxfield.plans.calendar import PLAN_YEAR, months_of
 from rxfield.segmentation import deciles, targeting
 
 
@@ -45,7 +45,7 @@ def segmentation_chart_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decile_migration(spark: SparkSession, data_dir: str, year: int = PLAN_YEAR) -> DataFrame:
     """Moves between volume deciles from the first to the second half of the plan year."""
-    tables = CleanTables(spark, data_dir)
+    tables = CleanTables(spark, data_dir, months_of(year))
     return targeting.decile_migration(tables.hcps, tables.rx, year)
 
 

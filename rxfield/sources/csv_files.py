@@ -1,12 +1,12 @@
 """CSV files with headers, quoted as in RFC 4180."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from rxfield.functions.csv_text import typed_value
+from rxfield.functions import csv_text
 from rxfield.operators.ordering import with_position
-from rxfield.schemas import DOUBLE, LINE_NO, STRING, schema_of
+from rxfield.schemas import BIGINT, LINE_NO, STRING
 from rxfield.sources.scratch import materialise
 
 _DIALECT = {
@@ -20,6 +20,10 @@ _DIALECT = {
 }
 
 
+class MalformedCsvError(ValueError):
+    """A CSV file has a line that cannot be read, and there is no quarantine for it."""
+
+
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a folder of CSV files, with dates as ``yyyy-MM-dd`` and nulls as empty fields."""
     rows.write.mode(mode).options(**_DIALECT).csv(path, lineSep="\n")
@@ -36,44 +40,112 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT).csv(path).columns
 
 
-def read_numbered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file or folder as ``schema``, with ``line_no`` counting rows in file order.
+def read_numbered_csv(
+    spark: SparkSession, path: str, schema: StructType, quarantine: str | None = None
+) -> DataFrame:
+    """Read a CSV file or folder as ``schema``, with ``line_no`` counting lines in file order.
 
-    Columns are found by their header names, and files follow each other by name. A value that
-    does not fit its declared type fails the read. A large file is split over many tasks, unless a
-    field may hold a line break.
+    Columns are found by their header names, and files follow each other by name. Files are split
+    over many tasks even if fields hold line breaks. Empty lines and repeated headers are skipped.
+
+    A record with broken quoting, the wrong number of fields or a value that does not fit its type
+    is written to the table ``quarantine``, with the reason. Without one, it fails the read.
     """
-    as_text = schema_of(**dict.fromkeys(read_header(spark, path), STRING))
-    reader = spark.read.schema(as_text).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
-    lines = reader.csv(path, multiLine=_has_unclosed_quote(spark, path))
-    rows = materialise(
-        lines.select(
-            *(_checked_value(field) for field in schema if field.name != LINE_NO),
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_place"),
+    header = read_header(spark, path)
+    records = (
+        _records(_numbered_lines(spark, path, header))
+        .withColumn("_fields", _fields(F.col("line_text")))
+        .where((F.col("line_text") != "") & ~F.col("line_text").startswith(",".join(header)))
+    )
+    fields = [field for field in schema if field.name != LINE_NO]
+    texts = {f.name: csv_text.unquote(F.get("_fields", header.index(f.name))) for f in fields}
+    values = {field.name: _typed(texts[field.name], field) for field in fields}
+    reason = F.when(F.isnull("_fields"), "the quoting is broken")
+    reason = reason.when(F.size("_fields") != len(header), f"there must be {len(header)} fields")
+    for field in fields:
+        if field.dataType != STRING:
+            is_unfit = texts[field.name].isNotNull() & values[field.name].isNull()
+            kind = field.dataType.simpleString()
+            reason = reason.when(is_unfit, f"{field.name} must be a {kind}")
+
+    problem = F.when(F.isnotnull("reason"), F.struct("file", "line_text", "reason"))
+    parsed = records.withColumns({**values, "reason": reason})
+    parsed = materialise(parsed.select(*schema.names, problem.alias("problem")))
+    malformed = parsed.where("problem IS NOT NULL").select(LINE_NO, "problem.*")
+    if quarantine:
+        malformed.write.parquet(quarantine, mode="overwrite")
+    elif first := malformed.first():
+        raise MalformedCsvError(f"{first.file}: {first.reason}, found {first.line_text[:200]!r}")
+    return parsed.where("problem IS NULL").drop("problem")
+
+
+def _numbered_lines(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
+    """The ``file``, ``line_no`` and ``line_text`` of each line below a header."""
+    lines = materialise(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("value").alias("line_text"),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
         )
     )
-    blocks = rows.groupBy("_block").agg(F.count("*").alias("rows"), F.min("_place").alias("first"))
-    shifts = with_position(blocks, ["_block"], weight="rows").selectExpr(
-        "_block", "running_weight - rows - first + 1 AS _shift"
+    blocks = lines.groupBy("file", "block").agg(
+        F.expr("count(*) - int(block = 0) AS rows"), F.expr("min(place) + int(block = 0) AS first")
     )
-    numbered = rows.join(shifts, "_block").withColumn(LINE_NO, F.expr("_place + _shift"))
-    return numbered.select(*schema.names)
-
+    shifts = with_position(blocks, ["file", "block"], weight="rows").selectExpr(
+        "file", "block", "first", "running_weight - rows - first + 1 AS shift"
+    )
+    # Written down, the one row per block is known to be small, and the lines stay unshuffled.
+    placed = lines.join(materialise(shifts), ["file", "block"])
+    names = F.transform(_fields(_without_return("line_text")), csv_text.unquote)
+    differs = F.exists(F.zip_with(names, F.lit(header), lambda a, b: a != b), lambda flag: flag)
+    if other := placed.where(F.when(F.expr("place < first"), differs)).first():
+        raise MalformedCsvError(f"{other.file}: the header differs from {','.join(header)}")
+    return placed.where("place >= first").selectExpr("file", "place + shift line_no", "line_text")
 
-def _has_unclosed_quote(spark: SparkSession, path: str) -> bool:
-    """Whether any line of text ends inside quotes."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
+def _records(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that has a line break inside quotes.
 
-def _checked_value(field: StructField) -> Column:
-    text = F.col(field.name)
-    value = text.try_cast(DOUBLE) if field.dataType == DOUBLE else typed_value(text, field.dataType)
-    complaint = F.format_string(
-        f"%s: {field.name} must be a {field.dataType.simpleString()}, found '%s'",
-        "_metadata.file_path",
-        text,
+    Such a record's first and last lines, and no others of it, have an odd number of quotes. Only
+    the numbers of those few lines are sorted, and one that pairs with no neighbour stays alone.
+    """
+    text, in_file = F.col("line_text"), Window.partitionBy("file").orderBy(LINE_NO)
+    uneven = lines.where(text.contains('"') & (F.regexp_count(text, F.lit('"')) % 2 == 1)).select(
+        "file",
+        LINE_NO,
+        csv_text.ends_inside_quotes(text).alias("opens"),
+        csv_text.starts_inside_quotes(text).alias("closes"),
     )
-    checked = F.when(text.isNotNull(), F.coalesce(value, F.raise_error(complaint)))
-    return checked.cast(field.dataType).alias(field.name)
+    # A line that could both close a record and open one does only the first.
+    unpaired = F.max(F.when(~F.col("pairs"), F.col("number")).otherwise(0)).over(in_file)
+    parts = materialise(
+        uneven.withColumns(
+            {
+                "number": F.row_number().over(in_file),
+                "last": F.lead(LINE_NO).over(in_file),
+                "pairs": F.col("opens") & F.lead("closes", default=False).over(in_file),
+            }
+        )
+        .withColumn("is_first", (F.col("number") - unpaired) % 2 == 1)
+        .where("is_first")
+        .selectExpr("line_no AS record", "explode(sequence(line_no, last)) AS line_no")
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(LINE_NO, "line_text")))["line_text"]
+    joined = lines.join(parts, LINE_NO).groupBy("file", "record").agg(F.array_join(in_order, "\n"))
+    records = lines.join(parts, LINE_NO, "left_anti").unionByName(joined.toDF(*lines.columns))
+    return records.withColumn("line_text", _without_return("line_text"))
+
+
+def _without_return(line: str) -> Column:
+    return F.rtrim(line, F.lit("\r"))
+
+
+def _fields(line: Column) -> Column:
+    return csv_text.split_fields(line, stray_quotes=True)
+
+
+def _typed(text: Column, field: StructField) -> Column:
+    if field.dataType == BIGINT:
+        return csv_text.typed_value(text, BIGINT)
+    return text.try_cast(field.dataType)

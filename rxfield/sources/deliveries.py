@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxfield.concurrency import run_together
 from rxfield.schemas import DELIVERIES, EXPORTS, LINE_NO, Export
 from rxfield.sources import csv_files, files
 
@@ -15,10 +17,14 @@ class DeliveryError(ValueError):
 
 @dataclass(frozen=True)
 class Deliveries:
-    """Each delivery is ``<name>.parquet`` or ``<name>.csv``: one file, or a folder of files."""
+    """Each delivery is ``<name>.parquet`` or ``<name>.csv``: one file, or a folder of files.
+
+    Malformed CSV lines go to ``<name>_lines`` in the folder ``quarantine``, if one is given.
+    """
 
     spark: SparkSession
     folder: str
+    quarantine: str | None = None
 
     def read(self, name: str) -> DataFrame:
         """The raw rows of a delivery."""
@@ -27,7 +33,8 @@ class Deliveries:
     def read_exports(self, exports: Sequence[Export] = EXPORTS) -> dict[str, DataFrame]:
         """Raw exports by table name, by default all four. All are checked before any is read."""
         paths = {export: self._find(export.source) for export in exports}
-        return {export.name: self._read(export.source, path) for export, path in paths.items()}
+        reads = [partial(self._read, export.source, path) for export, path in paths.items()]
+        return {export.name: rows for export, rows in zip(paths, run_together(self.spark, reads))}
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a delivery as a stream, including those that arrive later."""
@@ -57,7 +64,8 @@ class Deliveries:
 
     def _read(self, name: str, path: str) -> DataFrame:
         if path.endswith(".csv"):
-            return csv_files.read_numbered_csv(self.spark, path, DELIVERIES[name])
+            quarantine = self.quarantine and f"{self.quarantine}/{name}_lines"
+            return csv_files.read_numbered_csv(self.spark, path, DELIVERIES[name], quarantine)
         return self.spark.read.schema(DELIVERIES[name]).parquet(path)
 
     def _path(self, name: str, kind: str) -> str:

@@ -34,13 +34,13 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     return f"{path}/data"
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute a frame once and continue from a written copy in a temporary folder.
 
     Unlike an RDD checkpoint, Parquet lets later steps skip columns and tells the planner the
-    true size of the data.
+    true size of the data. The copy is read in ``session``, by default the frame's own.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     path = temporary_folder(spark, "step")
     rows.write.parquet(path, mode="errorifexists")
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,18 +1,7 @@
-"""Written Parquet tables: replaced whole, or changed row by row.
-
-Parquet files cannot be edited, and rewriting a huge table for every delivery is slow and loses
-data if it stops halfway. A :class:`Table` therefore writes each delivery as a small numbered
-change set beside the loaded rows::
-
-    rx/part-*.parquet             the last full load
-    rx/_versions/7-changes/       rows added and removed by the seventh delivery
-    rx/_versions/16-snapshot/     all rows as of the sixteenth; older folders are no longer read
-
-A folder counts once Spark has marked it with ``_SUCCESS``, so a stopped write is never seen.
-"""
+"""Plain Parquet tables, which any client can read: replaced whole, or partition by partition."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,13 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxfield.operators.joins import bloom_filter, null_safe_join
-from rxfield.schemas import INT, schema_of
+from rxfield.operators.joins import null_safe_join, union_all
+from rxfield.schemas import BOOLEAN, INT, schema_of
 from rxfield.sources import files
 
-# In a change set: 1 on an added row, -1 on a removed one. An update is one of each.
-SIGN = "_sign"
-_VERSION = "_version"
+# The partition column of dated tables: the calendar month, as a number such as 202503.
+PERIOD = "period"
 
 _log = logging.getLogger(__name__)
 
@@ -39,150 +27,123 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write of the whole table has been completed."""
+    return files.exists(spark, f"{path}/_SUCCESS")
+
+
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A few computed rows, such as a model's coefficients, as a DataFrame."""
     columns = dict(zip(schema.names, zip(*rows, strict=True), strict=True))
     return spark.createDataFrame(pa.table(columns), schema)
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimizer knows to have no rows, so that joins with it drop out."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*nulls).limit(0)
+
+
+def period_of(day: Column | str) -> Column:
+    """The ``PERIOD`` of a date."""
+    return (F.year(day) * 100 + F.month(day)).alias(PERIOD)
+
+
 @dataclass(frozen=True)
-class Table:
-    """A table with one row per key, null being a key like any other. It takes one writer at a time.
+class PartitionedTable:
+    """A Parquet folder partitioned by an integer ``column``. It takes one writer at a time.
 
-    Version 0 is the last full load, or an empty table if there was none.
+    ``fields`` are the other columns. Rows given to any method carry all of them and ``column``.
     """
 
     spark: SparkSession
-    folder: str
-    name: str
-    schema: StructType
-    keys: Sequence[str]
-    snapshot_every: int = 16
+    path: str
+    fields: StructType
+    column: str = PERIOD
 
     def is_loaded(self) -> bool:
-        """Whether a full load has been completed."""
-        return self._is_complete(self._path)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, at version 0."""
-        write_table(rows.to(self.schema), self.folder, self.name)
+        """Whether the table has been written in full once."""
+        return is_written(self.spark, self.path)
 
-    def load_once(self, rows: Callable[[], DataFrame]) -> None:
-        """Fill the table with ``rows()``, unless an earlier run has loaded it."""
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of some partitions; none if the table is not there yet."""
         if not self.is_loaded():
-            self.replace(rows())
-
-    def version(self) -> int:
-        """The number of the latest complete change set."""
-        return self._latest("changes")
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the latest."""
-        return self._merged(version, narrow=lambda rows: rows)
-
-    def read_for(
-        self, rows: DataFrame, keys: Sequence[str], version: int | None = None
-    ) -> DataFrame:
-        """The stored rows whose ``keys`` occur in ``rows``, and those of a few other keys.
-
-        Joining a delivery to these instead of to the whole table keeps the shuffle small.
+            return empty_table(self.spark, self._schema)
+        rows = self.spark.read.schema(self._schema).parquet(self.path)
+        return rows if partitions is None else rows.where(F.col(self.column).isin(*partitions))
+
+    def replace(self, rows: DataFrame, cluster_by: Collection[str] = ()) -> None:
+        """Make ``rows`` the whole table; those equal in ``cluster_by`` are stored together."""
+        self._write(rows, "overwrite", cluster_by)
+        if not any("=" in name for name in files.names_in(self.spark, self.path)):
+            self._write_empty(0)
+        _log.info("wrote %s", self.path)
+
+    def clear(self) -> None:
+        """Make this a table without rows."""
+        self.replace(empty_table(self.spark, self._schema))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, leaving all stored files as they are."""
+        self._write(rows, "append")
+
+    def overwrite(self, partitions: Collection[int], rows: DataFrame) -> None:
+        """Make ``rows`` the contents of these partitions, some of which may end up empty.
+
+        The rows are staged beside the data first, since they usually derive from the very files
+        that they replace. A write that stops halfway is completed by :meth:`recover`.
         """
-        wanted = rows.to(StructType([self.schema[key] for key in keys]))
-        return self._merged(version, narrow=lambda stored: bloom_filter(stored, wanted, keys))
-
-    def changes(self, version: int) -> DataFrame:
-        """The rows that one version added and removed, each with its ``SIGN``."""
-        return self._read_changes([version]).drop(_VERSION)
-
-    def pair_with_stored(self, rows: DataFrame) -> DataFrame:
-        """Rows with unique keys as the struct ``new``, beside the stored row ``old`` or null."""
-        incoming = rows.select(*self.keys, F.struct(*rows.columns).alias("new"))
-        stored = self.read_for(rows, self.keys)
-        stored = stored.select(*self.keys, F.struct(*self.schema.names).alias("old"))
-        return null_safe_join(incoming, stored, self.keys, "left").select("new", "old")
-
-    def commit_pairs(self, pairs: DataFrame, version: int | None = None) -> DataFrame:
-        """Replace each ``old`` row with its ``new`` one; either may be null. See :meth:`commit`."""
-        sides = F.array(self._signed("new", 1), self._signed("old", -1))
-        changes = pairs.select(F.inline(sides)).where(F.col(SIGN).isNotNull())
-        return self.commit(changes, version)
-
-    def commit(self, changes: DataFrame, version: int | None = None) -> DataFrame:
-        """Write rows with a ``SIGN`` as the next change set, and return them as written.
-
-        Naming the ``version`` makes the call safe to repeat: if that change set is already
-        complete, it is returned and nothing is computed.
-        """
-        following = self.version() + 1
-        version = following if version is None else version
-        if version > following:
-            raise ValueError(f"{self._path} lacks version {following}, so cannot take {version}")
-        if version == following:
-            stamped = changes.select(*self.schema.names, SIGN, F.lit(version).alias(_VERSION))
-            write_table(stamped, self._versions, f"{version}-changes")
-            if version % self.snapshot_every == 0:
-                self.compact()
-        return self.changes(version)
-
-    def compact(self) -> None:
-        """Write a snapshot of the latest version, so that reading it needs no merging."""
-        version = self.version()
-        if self._latest("snapshot") < version:
-            write_table(self.read(version), self._versions, f"{version}-snapshot")
+        if not self.is_loaded():
+            self.replace(rows)
+        elif partitions:
+            marks = self.spark.tvf.explode(F.lit(list(partitions))).toDF(self.column)
+            staged = union_all([rows.to(self._schema).withColumn("_is_row", F.lit(True)), marks])
+            staged.hint("rebalance", self.column).write.parquet(self._stage, mode="overwrite")
+            self.recover()
+
+    def upsert(
+        self, rows: DataFrame, key: str, keys: DataFrame, partitions: Collection[int]
+    ) -> None:
+        """In these partitions, put ``rows`` in the place of all whose ``key`` is among ``keys``."""
+        kept = null_safe_join(self.read(partitions), keys.select(key), [key], "left_anti")
+        self.overwrite(partitions, kept.unionByName(rows.to(self._schema)))
+
+    def recover(self) -> None:
+        """Publish what is staged, if anything. A job calls this before it plans a write."""
+        if not is_written(self.spark, self._stage):
+            return
+        reader = self.spark.read.schema(schema_of(self._schema, _is_row=BOOLEAN))
+        staged = reader.parquet(self._stage)
+        sizes = dict(staged.groupBy(self.column).agg(F.count("_is_row")).collect())
+        if not sizes:
+            return
+        writer = staged.where("_is_row").drop("_is_row").write.partitionBy(self.column)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        for partition, size in sizes.items():
+            if not size:
+                self._write_empty(partition)
+        empty_table(self.spark, staged.schema).write.parquet(self._stage, mode="overwrite")
+        _log.info("rewrote %d partition(s) of %s", len(sizes), self.path)
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions in which the given rows lie."""
+        return sorted(value for (value,) in rows.select(self.column).dropna().distinct().collect())
 
     @property
-    def _path(self) -> str:
-        return f"{self.folder}/{self.name}"
+    def _schema(self) -> StructType:
+        return schema_of(self.fields, **{self.column: INT})
 
     @property
-    def _versions(self) -> str:
-        return f"{self._path}/_versions"
-
-    def _merged(self, version: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The latest snapshot with its later changes; ``narrow`` is applied ahead of any join."""
-        version = self.version() if version is None else version
-        start = self._latest("snapshot", up_to=version)
-        rows = self._read_snapshot(start)
-        if start == version:
-            return narrow(rows)
-        changes = self._read_changes(range(start + 1, version + 1))
-        added = changes.where(f"{SIGN} > 0").drop(SIGN)
-        removals = (
-            changes.where(f"{SIGN} < 0")
-            .groupBy(*self.keys)
-            .agg(F.max(_VERSION).alias("_removed_in"))
-        )
-        candidates = narrow(rows.withColumn(_VERSION, F.lit(start)).unionByName(added))
-        return (
-            null_safe_join(candidates, removals, self.keys, "left")
-            .where(f"_removed_in IS NULL OR _removed_in <= {_VERSION}")
-            .select(*self.schema.names)
-        )
-
-    def _signed(self, side: str, sign: int) -> Column:
-        fields = [f"{side}.{name}" for name in self.schema.names]
-        return F.when(F.col(side).isNotNull(), F.struct(*fields, F.lit(sign).alias(SIGN)))
-
-    def _is_complete(self, path: str) -> bool:
-        return files.exists(self.spark, f"{path}/_SUCCESS")
-
-    def _latest(self, kind: str, up_to: float = float("inf")) -> int:
-        names = [name.partition("-") for name in files.names_in(self.spark, self._versions)]
-        for number in sorted((int(text) for text, _, end in names if end == kind), reverse=True):
-            if number <= up_to and self._is_complete(f"{self._versions}/{number}-{kind}"):
-                return number
-        return 0
-
-    def _read_snapshot(self, version: int) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        if version:
-            return reader.parquet(f"{self._versions}/{version}-snapshot")
-        if self.is_loaded():
-            return reader.parquet(self._path)
-        # The limit tells the optimizer that there are no rows, so joins with them drop out.
-        return self.spark.createDataFrame([], self.schema).limit(0)
-
-    def _read_changes(self, versions: Sequence[int]) -> DataFrame:
-        schema = schema_of(self.schema, **{SIGN: INT, _VERSION: INT})
-        paths = [f"{self._versions}/{version}-changes" for version in versions]
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _stage(self) -> str:
+        return f"{self.path}/_staged/rows"
+
+    def _write(self, rows: DataFrame, mode: str, cluster_by: Collection[str] = ()) -> None:
+        # Unlike a repartition, a rebalance splits a large partition or key over several files.
+        layout = self.column, *cluster_by
+        arranged = rows.to(self._schema).hint("rebalance", *layout).sortWithinPartitions(*layout)
+        arranged.write.parquet(self.path, mode=mode, partitionBy=self.column)
+
+    def _write_empty(self, partition: int) -> None:
+        """A file without rows empties a partition, and still tells readers the schema."""
+        path = f"{self.path}/{self.column}={partition}"
+        empty_table(self.spark, self.fields).write.parquet(path, mode="overwrite")

@@ -1,7 +1,6 @@
-"""Tables that stay current as calls and prescriptions stream in.
+"""Plain Parquet tables that stay current as calls and prescriptions stream in.
 
-A row may arrive months late and still be the rightful first copy of its id, so no watermark could
-ever expire state, and a row that was counted may have to be taken back. State is therefore kept in
-written tables, not on the executors. Each micro-batch becomes a set of added and removed rows,
-and those signed rows update whatever depends on them.
+A row may arrive months late and still be the rightful first copy of its id, so no watermark is set.
+Spark's state store, on RocksDB, keeps the first copy of each id. A micro-batch rewrites only the
+months in which first copies changed, and then publishes the job's result table.
 """

@@ -1,9 +1,15 @@
-"""Streaming jobs on call and prescription export files, which may arrive in any order."""
+"""Streaming jobs on call and prescription export files, which may arrive in any order.
 
+Each job keeps its clean rows by month, and a much smaller summary of each month. A micro-batch
+reads and rewrites only the months that it changes, and the result is rolled up from the summaries.
+"""
+
+from abc import abstractmethod
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from rxfield.concurrency import run_together
 from rxfield.coverage.cadence import call_targets
@@ -12,183 +18,174 @@ from rxfield.functions.numbers import or_zero
 from rxfield.incentives.payouts import panel_totals
 from rxfield.lift.channels import observe
 from rxfield.lift.series import change_in
-from rxfield.measures import with_call_month
+from rxfield.measures import call_months
 from rxfield.operators.joins import union_all
 from rxfield.plans.call_plan import STANDARD_CALL_PLAN, CallPlan
 from rxfield.plans.pay_plan import attainment
-from rxfield.schemas import BIGINT, DATE, DOUBLE, INT, LINE_NO, STRING, schema_of
-from rxfield.sources.tables import SIGN
-from rxfield.streaming.job import StreamJob, add_to_totals, keep_earliest
+from rxfield.schemas import BIGINT, DATE, LINE_NO, STRING, schema_of
+from rxfield.sources.tables import PERIOD, period_of
+from rxfield.streaming.job import StreamJob, new_first_copies, store_first_copies
+
+_CALL = schema_of(call_id=BIGINT, hcp_id=BIGINT, call_date=DATE, channel=STRING)
+_RX = schema_of(rx_id=BIGINT, hcp_id=BIGINT, month=DATE, trx=BIGINT)
+
 
-_CALL_LINES = schema_of(
-    call_id=BIGINT, line_no=BIGINT, hcp_id=BIGINT, call_date=DATE, channel=STRING
-)
-_RX_LINES = schema_of(rx_id=BIGINT, line_no=BIGINT, hcp_id=BIGINT, month=DATE, trx=BIGINT)
+class _RollUpJob(StreamJob):
+    """A job whose result spans all months."""
 
+    @abstractmethod
+    def _update_summaries(self, updates: DataFrame) -> None:
+        """Store the new first copies, and summarise their months again."""
 
-class _ExportJob(StreamJob):
-    """A job that cleans export lines as they come, and works from the changes to the clean rows."""
+    @abstractmethod
+    def _roll_up(self) -> DataFrame:
+        """The result, from the summaries alone."""
 
-    def _call_changes(self, lines: DataFrame, version: int) -> DataFrame:
-        kept = self._table("state/first_call_lines", _CALL_LINES, ["call_id"])
-        changes = keep_earliest(kept, typed_calls(lines), [LINE_NO], version)
-        return changes.where("call_date IS NOT NULL")
+    def _apply(self, updates: DataFrame) -> None:
+        self._update_summaries(updates)
+        self._publish(self._roll_up())
 
-    def _rx_changes(self, lines: DataFrame, version: int) -> DataFrame:
-        kept = self._table("state/first_rx_lines", _RX_LINES, ["rx_id"])
-        return keep_earliest(kept, typed_rx(lines), [LINE_NO], version).where("month IS NOT NULL")
+    def _publish_unstarted(self, updates: StructType) -> None:
+        self._publish(self._roll_up())
 
 
-class CallPlanProgress(_ExportJob):
+class CallPlanProgress(_RollUpJob):
     """Each prescriber's calls so far, and the day on which they reached their ideal number.
 
     The ideals are fixed from ``hcps`` when the job first starts.
     """
 
+    result_name = "progress"
+
     def __init__(
         self, spark: SparkSession, folder: str, hcps: DataFrame, plan: CallPlan = STANDARD_CALL_PLAN
     ):
         super().__init__(spark, folder)
-        self._call_days = self._table(
-            "state/call_days",
-            schema_of(hcp_id=BIGINT, call_date=DATE, calls=BIGINT),
-            ["hcp_id", "call_date"],
-        )
-        self.result = self._table(
-            "progress",
-            schema_of(hcp_id=BIGINT, ideal_calls=INT, call_count=BIGINT, met_on=DATE),
-            ["hcp_id"],
+        self._targets = self._fixed_at_start(
+            "targets", lambda: call_targets(hcps, plan).select("hcp_id", "ideal_calls")
         )
-        self.result.load_once(
-            lambda: call_targets(hcps, plan).selectExpr("*", "0 AS call_count", "NULL AS met_on")
-        )
-
-    def process(self, batch: DataFrame, version: int) -> None:
-        calls = self._call_changes(batch, version)
-        changed_days = add_to_totals(self._call_days, calls, {"calls": F.lit(1)}, version)
-        stale = self.result.read_for(changed_days, ["hcp_id"])
-        so_far = F.sum("calls").over(Window.partitionBy("hcp_id").orderBy("call_date"))
-        fresh = (
-            stale.join(self._call_days.read_for(changed_days, ["hcp_id"]), "hcp_id", "left")
-            .withColumn("so_far", so_far)
-            .groupBy("hcp_id", "ideal_calls")
-            .agg(
-                or_zero(F.sum("calls")).alias("call_count"),
-                F.expr("min(call_date) FILTER (WHERE so_far >= ideal_calls) AS met_on"),
+        self._calls = self._table("calls", _CALL)
+        days = ArrayType(schema_of(call_date=DATE, count=BIGINT))
+        self._hcp_months = self._table("hcp_months", schema_of(hcp_id=BIGINT, days=days))
+
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        return new_first_copies(_call_lines(stream), ["call_id"], [LINE_NO], "call_date")
+
+    def _update_summaries(self, updates: DataFrame) -> None:
+        periods = store_first_copies(self._calls, updates, "call_id")
+        per_day = self._calls.read(periods).groupBy(PERIOD, "hcp_id", "call_date").count()
+        days = F.collect_list(F.struct("call_date", "count")).alias("days")
+        self._hcp_months.overwrite(periods, per_day.groupBy(PERIOD, "hcp_id").agg(days))
+
+    def _roll_up(self) -> DataFrame:
+        days = F.sort_array(F.flatten(F.collect_list("days"))).alias("days")
+        progress = """aggregate(
+            days,
+            struct(0L AS calls, date(NULL) AS met_on),
+            (so_far, day) -> struct(
+                so_far.calls + day.count AS calls,
+                nvl(so_far.met_on, if(so_far.calls + day.count >= ideal_calls, day.call_date, NULL))
+                    AS met_on
             )
+        )"""
+        per_hcp = self._hcp_months.read().groupBy("hcp_id").agg(days)
+        return (
+            self._targets.join(per_hcp, "hcp_id", "left")
+            .withColumn("end", F.expr(progress))
+            .select("hcp_id", "ideal_calls", or_zero("end.calls").alias("call_count"), "end.met_on")
         )
-        self.result.commit(_signed(added=fresh, removed=stale), version)
 
 
-class RepAttainment(_ExportJob):
+class RepAttainment(_RollUpJob):
     """Each rep's credited volume, quota attainment and latest booked month.
 
     Quotas and panels are fixed from ``reps`` and ``hcps`` when the job first starts.
     """
 
+    result_name = "attainment"
+
     def __init__(self, spark: SparkSession, folder: str, reps: DataFrame, hcps: DataFrame):
         super().__init__(spark, folder)
-        self._panels = self._table(
-            "state/panels", schema_of(hcp_id=BIGINT, assigned_rep_id=BIGINT), ["hcp_id"]
-        )
-        self._panels.load_once(lambda: hcps.where("assigned_rep_id IS NOT NULL"))
-        self._rep_months = self._table(
-            "state/rep_months",
-            schema_of(rep_id=BIGINT, month=DATE, rx_rows=BIGINT, trx=BIGINT),
-            ["rep_id", "month"],
-        )
-        volume = schema_of(rep_id=BIGINT, quarterly_quota=BIGINT, actual_trx=BIGINT)
-        self.result = self._table(
-            "attainment", schema_of(volume, attainment_pct=DOUBLE, latest_month=DATE), ["rep_id"]
-        )
-        unstarted = reps.selectExpr("*", "0 AS actual_trx", "NULL AS latest_month")
-        self.result.load_once(lambda: _with_attainment(unstarted))
-
-    def process(self, batch: DataFrame, version: int) -> None:
-        rx = self._rx_changes(batch, version)
-        per_hcp = rx.groupBy("hcp_id", "month").agg(
-            F.sum(SIGN).alias("rx_rows"), F.sum(F.col(SIGN) * F.col("trx")).alias("trx")
-        )
-        panels = self._panels.read_for(rx, ["hcp_id"])
-        per_rep = panel_totals(panels, per_hcp, "month").withColumn(SIGN, F.lit(1))
-        amounts = {"rx_rows": F.col("rx_rows"), "trx": F.col("trx")}
-        changed_months = add_to_totals(self._rep_months, per_rep, amounts, version)
-        stale = self.result.read_for(changed_months, ["rep_id"])
-        fresh = (
-            stale.join(self._rep_months.read_for(changed_months, ["rep_id"]), "rep_id", "left")
+        quotas, panels = ("rep_id", "quarterly_quota"), ("hcp_id", "assigned_rep_id")
+        self._quotas = self._fixed_at_start("quotas", lambda: reps.select(*quotas))
+        self._panels = self._fixed_at_start("panels", lambda: hcps.select(*panels).dropna())
+        self._rx = self._table("rx", _RX)
+        rep_month = schema_of(rep_id=BIGINT, month=DATE, trx=BIGINT)
+        self._rep_months = self._table("rep_months", rep_month)
+
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        return new_first_copies(_rx_lines(stream), ["rx_id"], [LINE_NO], "month")
+
+    def _update_summaries(self, updates: DataFrame) -> None:
+        periods = store_first_copies(self._rx, updates, "rx_id")
+        per_rep = panel_totals(self._panels, _volumes(self._rx.read(periods)), PERIOD, "month")
+        self._rep_months.overwrite(periods, per_rep)
+
+    def _roll_up(self) -> DataFrame:
+        return (
+            self._quotas.join(self._rep_months.read(), "rep_id", "left")
             .groupBy("rep_id", "quarterly_quota")
             .agg(or_zero(F.sum("trx")).alias("actual_trx"), F.max("month").alias("latest_month"))
+            .withColumn("attainment_pct", attainment("actual_trx").cast("double"))
+            .select("rep_id", "quarterly_quota", "actual_trx", "attainment_pct", "latest_month")
         )
-        self.result.commit(_signed(added=_with_attainment(fresh), removed=stale), version)
 
 
-class MonthlyChannelLift(_ExportJob):
+class MonthlyChannelLift(_RollUpJob):
     """Channel lift per month, from the two streams that :meth:`interleave` makes into one.
 
-    A late prescription alters its own month's change and the next one. So the observations of the
-    prescribers in a batch are taken back as they were before it, and added as they are after it.
+    A late prescription alters its own month's change and that of the next booked month.
     """
 
+    result_name = "monthly_lift"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._call_months = self._table(
-            "state/call_months",
-            schema_of(hcp_id=BIGINT, month=DATE, channel=STRING, calls=BIGINT),
-            ["hcp_id", "month", "channel"],
-        )
-        self._volumes = self._table(
-            "state/volumes",
-            schema_of(hcp_id=BIGINT, month=DATE, rx_rows=BIGINT, trx=BIGINT),
-            ["hcp_id", "month"],
-        )
-        group = schema_of(month=DATE, channel=STRING)
-        self.result = self._table(
-            "monthly_lift",
-            schema_of(group, observations=BIGINT, total_change=BIGINT, mean_change=DOUBLE),
-            group.names,
-        )
+        self._calls, self._rx = self._table("calls", _CALL), self._table("rx", _RX)
+        hcp_month = schema_of(hcp_id=BIGINT, month=DATE)
+        self._call_months = self._table("call_months", schema_of(hcp_month, channel=STRING))
+        self._volumes = self._table("volumes", schema_of(hcp_month, trx=BIGINT))
 
     @staticmethod
     def interleave(calls: DataFrame, rx: DataFrame) -> DataFrame:
         """Both streams as one, so that a single checkpoint records how far each has been read."""
-        return union_all(
-            [calls.withColumn("is_call", F.lit(True)), rx.withColumn("is_call", F.lit(False))]
+        streams = {True: _call_lines(calls), False: _rx_lines(rx)}
+        return union_all(rows.withColumn("is_call", F.lit(flag)) for flag, rows in streams.items())
+
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        day = F.coalesce("call_date", "month")
+        return new_first_copies(stream, ["is_call", "call_id", "rx_id"], [LINE_NO], day)
+
+    def _update_summaries(self, updates: DataFrame) -> None:
+        calls, rx = updates.where("is_call"), updates.where("NOT is_call")
+        run_together(self._spark, [partial(self._add_calls, calls), partial(self._add_rx, rx)])
+
+    def _add_calls(self, calls: DataFrame) -> None:
+        periods = store_first_copies(self._calls, calls, "call_id")
+        called = call_months(self._calls.read(periods)).withColumn(PERIOD, period_of("month"))
+        self._call_months.overwrite(periods, called)
+
+    def _add_rx(self, rx: DataFrame) -> None:
+        periods = store_first_copies(self._rx, rx, "rx_id")
+        self._volumes.overwrite(periods, _volumes(self._rx.read(periods)))
+
+    def _roll_up(self) -> DataFrame:
+        changes = self._volumes.read().drop(PERIOD).withColumn("trx_change", change_in("trx"))
+        return (
+            observe(self._call_months.read().drop(PERIOD), changes)
+            .groupBy("month", "channel")
+            .agg(F.count("*").alias("observations"), F.sum("trx_change").alias("total_change"))
+            .withColumn("mean_change", F.try_divide("total_change", "observations"))
         )
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        updates = [
-            partial(self._add_calls, batch.where("is_call"), version),
-            partial(self._add_prescriptions, batch.where("NOT is_call"), version),
-        ]
-        touched = union_all(run_together(self._spark, updates))
-        add_to_totals(
-            self.result,
-            _signed(
-                added=self._observations(touched, version),
-                removed=self._observations(touched, version - 1),
-            ),
-            {"observations": F.lit(1), "total_change": F.col("trx_change")},
-            version,
-            derived={"mean_change": F.try_divide("total_change", "observations")},
-        )
-
-    def _add_calls(self, lines: DataFrame, version: int) -> DataFrame:
-        calls = with_call_month(self._call_changes(lines, version))
-        return add_to_totals(self._call_months, calls, {"calls": F.lit(1)}, version)
-
-    def _add_prescriptions(self, lines: DataFrame, version: int) -> DataFrame:
-        amounts = {"rx_rows": F.lit(1), "trx": F.col("trx")}
-        return add_to_totals(self._volumes, self._rx_changes(lines, version), amounts, version)
 
-    def _observations(self, hcps: DataFrame, version: int) -> DataFrame:
-        called = self._call_months.read_for(hcps, ["hcp_id"], version)
-        volumes = self._volumes.read_for(hcps, ["hcp_id"], version)
-        return observe(called, volumes.withColumn("trx_change", change_in("trx")))
+def _call_lines(raw: DataFrame) -> DataFrame:
+    return typed_calls(raw).select(LINE_NO, *_CALL.names)
 
 
-def _signed(added: DataFrame, removed: DataFrame) -> DataFrame:
-    return union_all([added.withColumn(SIGN, F.lit(1)), removed.withColumn(SIGN, F.lit(-1))])
+def _rx_lines(raw: DataFrame) -> DataFrame:
+    return typed_rx(raw).select(LINE_NO, *_RX.names)
 
 
-def _with_attainment(reps: DataFrame) -> DataFrame:
-    return reps.withColumn("attainment_pct", attainment("actual_trx").cast("double"))
+def _volumes(rx: DataFrame) -> DataFrame:
+    return rx.groupBy(PERIOD, "hcp_id", "month").agg(F.sum("trx").alias("trx"))

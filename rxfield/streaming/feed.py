@@ -2,98 +2,110 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rxfield.etl.cleaning import typed_calls
 from rxfield.etl.increments import FEED_ORDER
 from rxfield.functions.dates import export_date
-from rxfield.schemas import BIGINT, BOOLEAN, CALLS, DATE, STRING, TIMESTAMP, schema_of
-from rxfield.sources.tables import SIGN
-from rxfield.streaming.job import StreamJob, add_to_totals, keep_earliest
-
-_MESSAGES = schema_of(CALLS.clean_schema, msg_id=BIGINT, received_at=TIMESTAMP)
+from rxfield.operators.joins import union_all
+from rxfield.schemas import BIGINT, CALLS, DATE, STRING, TIMESTAMP, schema_of
+from rxfield.sources.tables import PERIOD, empty_table
+from rxfield.streaming.job import StreamJob, new_first_copies, store_first_copies
 
 
 class CleanCalls(StreamJob):
     """The clean call table: the earliest message of each call, if its date can be read."""
 
+    result_name = "calls"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._messages = self._table("state/first_messages", _MESSAGES, ["call_id"])
-        self.result = self._table("calls", _MESSAGES, ["call_id"])
+        fields = schema_of(CALLS.clean_schema, msg_id=BIGINT, received_at=TIMESTAMP)
+        self._calls = self._table(self.result_name, fields)
+
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        return new_first_copies(typed_calls(stream), ["call_id"], FEED_ORDER, "call_date")
+
+    def _apply(self, updates: DataFrame) -> None:
+        store_first_copies(self._calls, updates, "call_id")
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        messages = keep_earliest(self._messages, typed_calls(batch), FEED_ORDER, version)
-        self.result.commit(messages.where("call_date IS NOT NULL"), version)
+    def _publish_unstarted(self, updates: StructType) -> None:
+        self._calls.clear()
 
 
 class FeedQuality(StreamJob):
-    """Per day of receipt: deliveries, distinct messages, and messages with each kind of flaw."""
+    """Per day of receipt: deliveries, distinct messages, and messages with each kind of flaw.
+
+    All counting happens in the state store. The result has one row per day, and is written whole.
+    """
+
+    result_name = "feed_quality"
+    output_mode = "complete"
 
     def __init__(self, spark: SparkSession, folder: str, late_after_days: int = 7):
         super().__init__(spark, folder)
-        delay = F.datediff("received_day", "call_date")
-        self._flaws = {
+        self._counted = {
+            "messages": F.lit(True),
             "null_id_messages": F.isnull("call_id"),
             "null_channel_messages": F.isnull("channel"),
             "bad_date_messages": F.isnull("call_date"),
-            "late_messages": F.coalesce(delay > late_after_days, F.lit(False)),
+            "late_messages": F.datediff("received_day", "call_date") > late_after_days,
         }
-        message = schema_of(msg_id=BIGINT, received_day=DATE, **dict.fromkeys(self._flaws, BOOLEAN))
-        self._messages = self._table(
-            "state/messages", schema_of(message, deliveries=BIGINT), message.names
+
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        dated = stream.withColumns(
+            {"received_day": F.to_date("received_at"), "call_date": export_date("call_date")}
         )
-        counts = dict.fromkeys(["deliveries", "messages", *self._flaws], BIGINT)
-        self.result = self._table(
-            "feed_quality", schema_of(received_day=DATE, **counts), ["received_day"]
+        flagged = dated.withColumns(self._counted).select("msg_id", "received_day", *self._counted)
+        deliveries = dated.select("received_day", F.lit(True).alias("deliveries"))
+        return (
+            union_all([deliveries, flagged.dropDuplicates(["msg_id"])])
+            .groupBy("received_day")
+            .agg(*(F.count_if(name).alias(name) for name in ("deliveries", *self._counted)))
         )
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        deliveries = batch.withColumns(
-            {
-                "received_day": F.to_date("received_at"),
-                "call_date": export_date("call_date"),
-                SIGN: F.lit(1),
-            }
-        ).withColumns(self._flaws)
-        messages = add_to_totals(self._messages, deliveries, {"deliveries": F.lit(1)}, version)
-        flaws = {name: F.col(name).cast("int") for name in self._flaws}
-        counts = {"deliveries": F.col("deliveries"), "messages": F.lit(1), **flaws}
-        add_to_totals(self.result, messages, counts, version)
+    def _apply(self, updates: DataFrame) -> None:
+        self._publish(updates)
+
+    def _publish_unstarted(self, updates: StructType) -> None:
+        self._publish(empty_table(self._spark, updates))
 
 
 class WeeklyCallActivity(StreamJob):
     """Calls and prescribers reached per week, region and channel.
 
-    The prescribers' regions are fixed from ``hcps`` when the job first starts.
+    A week lies in the period of its Monday. The prescribers' regions are fixed from ``hcps`` when
+    the job first starts.
     """
 
+    result_name = "weekly_activity"
+
     def __init__(self, spark: SparkSession, folder: str, hcps: DataFrame):
         super().__init__(spark, folder)
-        self._regions = self._table(
-            "state/regions", schema_of(hcp_id=BIGINT, region=STRING), ["hcp_id"]
-        )
-        self._regions.load_once(lambda: hcps)
-        self._messages = self._table("state/first_messages", _MESSAGES, ["call_id"])
-        self._hcp_weeks = self._table(
-            "state/hcp_weeks",
-            schema_of(hcp_id=BIGINT, week_start=DATE, channel=STRING, calls=BIGINT),
-            ["hcp_id", "week_start", "channel"],
-        )
+        self._regions = self._fixed_at_start("regions", lambda: hcps.select("hcp_id", "region"))
+        call = schema_of(call_id=BIGINT, hcp_id=BIGINT, week_start=DATE, channel=STRING)
+        self._calls = self._table("calls", call)
         week = schema_of(week_start=DATE, region=STRING, channel=STRING)
-        self.result = self._table(
-            "weekly_activity", schema_of(week, call_count=BIGINT, hcps_called=BIGINT), week.names
+        self._weeks = self._table(
+            self.result_name, schema_of(week, call_count=BIGINT, hcps_called=BIGINT)
         )
 
-    def process(self, batch: DataFrame, version: int) -> None:
-        calls = (
-            keep_earliest(self._messages, typed_calls(batch), FEED_ORDER, version)
-            .where("call_date IS NOT NULL")
-            .withColumn("week_start", F.trunc("call_date", "week"))
-        )
-        hcp_weeks = add_to_totals(self._hcp_weeks, calls, {"calls": F.lit(1)}, version)
-        add_to_totals(
-            self.result,
-            hcp_weeks.join(self._regions.read_for(hcp_weeks, ["hcp_id"]), "hcp_id", "left"),
-            {"call_count": F.col("calls"), "hcps_called": F.lit(1)},
-            version,
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        calls = typed_calls(stream).withColumn("week_start", F.trunc("call_date", "week"))
+        calls = calls.select(*self._calls.fields.names, *FEED_ORDER)
+        return new_first_copies(calls, ["call_id"], FEED_ORDER, "week_start")
+
+    def _apply(self, updates: DataFrame) -> None:
+        periods = store_first_copies(self._calls, updates, "call_id")
+        weeks = (
+            self._calls.read(periods)
+            .groupBy(PERIOD, "week_start", "channel", "hcp_id")
+            .count()
+            .join(self._regions, "hcp_id", "left")
+            .groupBy(PERIOD, "week_start", "region", "channel")
+            .agg(F.sum("count").alias("call_count"), F.count("*").alias("hcps_called"))
         )
+        self._weeks.overwrite(periods, weeks)
+
+    def _publish_unstarted(self, updates: StructType) -> None:
+        self._weeks.clear()

@@ -1,82 +1,127 @@
-"""What all streaming jobs share: running, resuming, and updating tables from signed rows."""
+"""What all streaming jobs share: running, resuming, and keeping the first copy of each id."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from rxfield.functions.numbers import or_zero
-from rxfield.operators.dedup import keep_first
-from rxfield.sources.tables import SIGN, Table
+from rxfield.sources.scratch import materialise, temporary_steps
+from rxfield.sources.tables import PERIOD, PartitionedTable, is_written, period_of, write_table
+
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
-    """A stream's checkpoint, state and result, all kept in one folder.
+    """A stream's checkpoint, working tables and result, all kept in one folder.
 
-    Micro-batch n writes version n + 1 of every table. A batch that is replayed after a stop finds
-    the versions it had completed and writes only the rest, so each row counts exactly once.
+    Every write of a micro-batch sets whole partitions or tables to what they should hold. A batch
+    that is replayed after a stop therefore counts nothing twice.
     """
 
-    result: Table
+    result_name: str
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
+    @property
+    def result_path(self) -> str:
+        """The Parquet table that the job keeps current."""
+        return f"{self._folder}/{self.result_name}"
+
+    def result(self) -> DataFrame:
+        """That table as it is now."""
+        return self._spark.read.parquet(self.result_path).drop(PERIOD)
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process new input ``every`` interval, such as '1 minute', or else only what is there."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
+        for setting, value in _STATE_STORE_DEFAULTS.items():
+            if self._spark.conf.get(setting, None) is None:
+                self._spark.conf.set(setting, value)
+        updates = self._updates(stream)
+        if not is_written(self._spark, self.result_path):
+            self._publish_unstarted(updates.schema)
         return (
-            stream.writeStream.foreachBatch(lambda batch, number: self.process(batch, number + 1))
+            updates.writeStream.outputMode(self.output_mode)
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self._folder}/checkpoint")
-            .trigger(**trigger)
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the result table."""
         self.start(stream).awaitTermination()
-        return self.result.read()
+        return self.result()
+
+    @abstractmethod
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        """The stateful part of the job."""
+
+    @abstractmethod
+    def _apply(self, updates: DataFrame) -> None:
+        """Bring the job's tables up to date with one micro-batch of updates."""
 
     @abstractmethod
-    def process(self, batch: DataFrame, version: int) -> None:
-        """Bring every table of the job to ``version``."""
+    def _publish_unstarted(self, updates: StructType) -> None:
+        """Write the result as it is before any input."""
 
-    def _table(self, name: str, schema: StructType, keys: Sequence[str]) -> Table:
-        return Table(self._spark, self._folder, name, schema, keys)
+    def _run_batch(self, updates: DataFrame, _: int) -> None:
+        with temporary_steps():
+            # A stream's own session runs without adaptive execution, so go on in the caller's.
+            self._apply(materialise(updates, self._spark))
 
+    def _publish(self, result: DataFrame) -> None:
+        """Compute the result first, so that readers miss the table only while it is copied."""
+        with temporary_steps():
+            write_table(materialise(result), self._folder, self.result_name)
 
-def keep_earliest(table: Table, rows: DataFrame, order: Sequence[str], version: int) -> DataFrame:
-    """Keep the row lowest in ``order`` for each key; return the rows that came and went."""
-    new, old = (F.struct(*(f"{side}.{name}" for name in order)) for side in ("new", "old"))
-    pairs = table.pair_with_stored(keep_first(rows.select(*table.schema.names), table.keys, order))
-    return table.commit_pairs(pairs.where(F.isnull("old") | (new < old)), version)
+    def _table(self, name: str, fields: StructType) -> PartitionedTable:
+        return PartitionedTable(self._spark, f"{self._folder}/{name}", fields)
 
+    def _fixed_at_start(self, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+        """A table that is written when the job first starts, and only read from then on."""
+        if is_written(self._spark, f"{self._folder}/{name}"):
+            return self._spark.read.parquet(f"{self._folder}/{name}")
+        return write_table(rows(), self._folder, name)
 
-def add_to_totals(
-    table: Table,
-    changes: DataFrame,
-    amounts: Mapping[str, Column],
-    version: int,
-    derived: Mapping[str, Column] | None = None,
+
+def new_first_copies(
+    stream: DataFrame, keys: Sequence[str], order: Sequence[str], day: Column | str
 ) -> DataFrame:
-    """Add the ``amounts`` of signed rows to the totals of their keys; return the totals' changes.
+    """Per micro-batch, the rows that have just become the lowest in ``order`` for their keys.
 
-    The first amount must be a count: a key whose count falls to 0 leaves the table. ``derived``
-    columns are computed from the new totals.
+    Each has the ``PERIOD`` of its ``day``, and as ``periods`` those of all copies so far: the only
+    places where the row that it displaces can be stored.
     """
-    deltas = (
-        changes.groupBy(*table.keys)
-        .agg(*(F.sum(F.col(SIGN) * amount).alias(name) for name, amount in amounts.items()))
-        .where(" OR ".join(f"{name} <> 0" for name in amounts))
-    )
-    totals = table.pair_with_stored(deltas).select(
-        "old",
-        *(f"new.{key}" for key in table.keys),
-        *((F.col(f"new.{name}") + or_zero(f"old.{name}")).alias(name) for name in amounts),
+    rest = [name for name in stream.columns if name not in (*keys, *order)]
+    batch_time = F.current_timestamp().alias("batch_time")
+    return (
+        stream.withColumn("copy", F.struct(*order, batch_time, *rest))
+        .groupBy(*keys)
+        .agg(F.min("copy").alias("first"), F.collect_set(period_of(day)).alias("periods"))
+        .where(F.col("first.batch_time") == F.current_timestamp())
+        .select(*keys, "first.*", "periods")
+        .withColumn(PERIOD, period_of(day))
     )
-    new = F.when(F.col(next(iter(amounts))) > 0, F.struct(*table.schema.names))
-    return table.commit_pairs(totals.withColumns(derived or {}).withColumn("new", new), version)
+
+
+def store_first_copies(table: PartitionedTable, copies: DataFrame, key: str) -> list[int]:
+    """Apply :func:`new_first_copies` to a table and return the periods rewritten.
+
+    A first copy without a readable date is not stored, but still displaces its predecessor.
+    """
+    table.recover()
+    periods = table.partitions_of(copies.select(F.explode("periods").alias(PERIOD)))
+    table.upsert(copies.dropna(subset=PERIOD), key, copies, periods)
+    return periods

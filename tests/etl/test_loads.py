@@ -1,5 +1,6 @@
 """What the loading jobs leave on disk, and that running them again does no harm."""
 
+import re
 from collections import Counter
 from datetime import datetime
 
@@ -8,10 +9,25 @@ import pytest
 from rxfield.etl import queries
 from rxfield.etl.load import CleanTables, full_load
 from rxfield.etl.master_data import HcpMaster
+from rxfield.incentives.queries import payout_true_up
+from rxfield.lift.queries import dense_hcp_month_panel
 from rxfield.quality.queries import rejected_rows
 from rxfield.schemas import DELIVERIES, EXPORTS, HCPS
 from rxfield.sources.deliveries import Deliveries, DeliveryError
-from tests.support import assert_same_table, defined, frame, sorted_rows, write_deliveries
+from tests.support import (
+    assert_same_table,
+    defined,
+    executed_plan,
+    frame,
+    sorted_rows,
+    write_deliveries,
+)
+
+INCREMENTED_TABLES = {
+    "calls_incremental_load": "calls",
+    "rx_corrections_upsert": "rx",
+    "hcp_master_merge": "hcp_master",
+}
 
 
 def test_a_full_load_replaces_earlier_tables_and_their_increments(spark, typical, odd, tmp_path):
@@ -23,7 +39,8 @@ def test_a_full_load_replaces_earlier_tables_and_their_increments(spark, typical
     for export in EXPORTS:
         expected = defined(f"clean_{export.name}", odd)
         assert_same_table(tables.read(export), expected)
-        assert_same_table(spark.read.parquet(f"{tmp_path}/{export.name}"), expected)
+        plain = spark.read.parquet(f"{tmp_path}/{export.name}")
+        assert_same_table(plain.drop("period", "source_name", "origin"), expected)
 
 
 def test_a_missing_export_or_column_stops_the_load_before_it_writes(spark, tmp_path):
@@ -53,6 +70,9 @@ def test_a_second_run_into_the_same_folder_changes_nothing(spark, odd, tmp_path,
     job = getattr(queries, name)
     job(spark, odd, str(tmp_path))
     assert_same_table(job(spark, odd, str(tmp_path)), defined(name, odd))
+    if table := INCREMENTED_TABLES.get(name):
+        plain = spark.read.parquet(f"{tmp_path}/{table}").drop("period", "bucket")
+        assert_same_table(plain, defined(name, odd))
 
 
 def test_analyses_see_the_corrections_of_a_loaded_table(spark, odd, tmp_path):
@@ -60,6 +80,37 @@ def test_analyses_see_the_corrections_of_a_loaded_table(spark, odd, tmp_path):
     assert_same_table(CleanTables(spark, str(tmp_path)).rx, corrected.drop("origin"))
 
 
+def test_a_true_up_starts_from_the_uncorrected_volumes(spark, tmp_path):
+    folder = write_deliveries(
+        tmp_path,
+        reps_export=[(1, 1, "Li", "North", 100.0)],
+        hcps_export=[(1, 5, "Oncology", "North", 50.0, 1)],
+        rx_export=[(1, 1, 5, "A", "2025-01-01", 90.0, 0.0)],
+        rx_corrections=[(1, 1, 5, "A", "2025-02-01", 110.0, 0.0)],
+    )
+    queries.rx_corrections_upsert(spark, folder, folder)
+
+    # Pay is 25,000 at 90% of quota and 60,000 at 110%.
+    assert sorted_rows(payout_true_up(spark, folder)) == [(1, 90, 110, 35_000)]
+    (tmp_path / "rx_export.parquet").unlink()
+    with pytest.raises(DeliveryError, match="already corrected"):
+        payout_true_up(spark, folder)
+
+
+def test_loose_dates_are_loaded_only_on_request_and_months_are_pruned(spark, tmp_path):
+    days = ["2024-12-31", "1/5/2025", "2025-01-15 10:00:00"]
+    calls = [(n, n, 1, 1, day, "email") for n, day in enumerate(days)]
+    exports, tables = write_deliveries(tmp_path, calls_export=calls), f"{tmp_path}/tables"
+
+    assert full_load(spark, exports, tables).calls.count() == 1
+    lenient = full_load(spark, exports, tables, lenient_dates=True).calls.select("call_date")
+
+    loaded = [str(day) for (day,) in sorted_rows(lenient)]
+    assert loaded == ["2024-12-31", "2025-01-05", "2025-01-15"]
+    plan = executed_plan(dense_hcp_month_panel(spark, tables, year=2025))
+    assert len(re.findall(r"PartitionFilters: \[period#\d+ IN", plan)) == 2
+
+
 def test_unusable_messages_are_quarantined_once(spark, tmp_path):
     noon = datetime(2025, 10, 1, 12)
     feed = [

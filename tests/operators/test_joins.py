@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 from rxfield.operators.dedup import keep_first, with_first_place
 from rxfield.operators.joins import (
     as_of_join,
-    bloom_filter,
     null_safe_join,
     salted_lookup,
     with_group_aggregates,
 )
+from rxfield.quality.anomalies import spike_rows
 from tests.support import (
     assert_same_table,
-    exchanged_rows,
     executed_plan,
     frame,
     largest_task_share,
@@ -71,16 +70,13 @@ def test_adaptive_execution_splits_a_hot_key_in_a_null_safe_join(spark, skewed):
     assert "skew=true" in executed_plan(matches)
 
 
-@pytest.mark.parametrize(("words", "most_others"), [(1, 49_000), (200, 1_000), (2**20, 0)])
-def test_a_bloom_filter_of_any_size_keeps_every_wanted_row(spark, words, most_others):
-    rows = spark.range(-25_000, 25_000).selectExpr("id", "nullif(id, 0) AS a", "hex(id % 3) AS b")
-
-    filtered = bloom_filter(rows, rows.where("id % 50 = 0"), ["a", "b"], words)
-
-    kept = [row.id for row in filtered.collect()]
-    assert max(exchanged_rows(filtered, "Broadcast")) <= words
-    assert sorted(n for n in kept if n % 50 == 0) == list(range(-25_000, 25_000, 50))
-    assert len(kept) - 1_000 <= most_others
+def test_spikes_of_a_pooled_account_are_found_by_many_tasks(spark):
+    rx = spark.range(24_000, numPartitions=16).selectExpr(
+        "id rx_id", "1L hcp_id", "'A' product", "NULL month", "if(id % 4 = 0, 99, 9) trx"
+    )
+    spikes = spike_rows(rx)
+    assert spikes.count() == 6_000
+    assert largest_task_share(spikes) < 0.3
 
 
 def test_as_of_join_takes_the_latest_state_up_to_the_same_day(spark):

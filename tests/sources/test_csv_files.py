@@ -4,11 +4,10 @@ import csv
 from random import Random
 
 import pytest
-from pyspark.errors import PySparkException
 
 from rxfield.etl.queries import clean_calls, export_calls_csv
 from rxfield.schemas import CALLS
-from rxfield.sources.csv_files import read_csv, write_csv
+from rxfield.sources.csv_files import MalformedCsvError, read_csv, write_csv
 from rxfield.sources.deliveries import Deliveries
 from tests.odd_rows import odd_deliveries
 from tests.support import defined_rows, frame, settings, sorted_rows
@@ -36,7 +35,7 @@ def test_a_field_may_hold_a_line_break(spark, tmp_path):
     (tmp_path / "calls_export.csv").write_text(f'{HEADER}\n1,2,3,,"two\nlines"\n4,5,6,,email\n')
     assert [(row[0], row[-1]) for row in read_calls(spark, tmp_path)] == [
         (1, "two\nlines"),
-        (2, "email"),
+        (3, "email"),
     ]
 
 
@@ -54,7 +53,34 @@ def test_lines_are_numbered_in_order_across_files_and_their_splits(spark, tmp_pa
 
 def test_a_value_of_the_wrong_type_names_its_file_and_column(spark, tmp_path):
     (tmp_path / "calls_export.csv").write_text(f"{HEADER}\n1.5,2,3,,email\n")
-    with pytest.raises(PySparkException, match="calls_export.csv: call_id must be a bigint"):
+    with pytest.raises(MalformedCsvError, match="calls_export.csv: call_id must be a bigint"):
+        read_calls(spark, tmp_path)
+
+
+def test_a_file_with_odd_quotes_is_split_and_malformed_lines_are_set_aside(spark, tmp_path):
+    # Made-up lines, some of them corrupted on purpose.
+    malformed = {"2,B,N": "there must be 5 fields", '3,1,1,,"open': "the quoting is broken"}
+    note = "a long note\n" * 400 + '7,7,7,,""quoted""\n'
+    lines = [HEADER, '1,1,1,,5" tube', *malformed, f'4,1,1,,"{note}"', '5,1,1,,9"', "", HEADER]
+    lines += [f"{n},1,1,,email" for n in range(6, 1_000)]
+    (tmp_path / "calls_export.csv").write_text("\n".join(lines))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
+        calls = Deliveries(spark, str(tmp_path), f"{tmp_path}/aside").read("calls_export")
+
+    channels = [row[-1] for row in sorted_rows(calls)]
+    assert channels == ['5" tube', note.replace('""', '"'), '9"', *["email"] * 994]
+    assert len(calls.inputFiles()) > 5
+    aside = spark.read.parquet(f"{tmp_path}/aside/calls_export_lines")
+    assert dict(aside.select("line_text", "reason").collect()) == malformed
+
+
+def test_files_of_one_export_must_share_their_header(spark, tmp_path):
+    folder = tmp_path / "calls_export.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"{HEADER}\n1,2,3,,email")
+    (folder / "b.csv").write_text("call_id,hcp_id,rep_id,call_date,channel\n1,3,2,,email")
+    with pytest.raises(MalformedCsvError, match="the header differs"):
         read_calls(spark, tmp_path)
 
 

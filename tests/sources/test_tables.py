@@ -1,83 +1,68 @@
-"""Change sets, snapshots and stopped writes; and where intermediate results go."""
+"""Partial rewrites of plain Parquet tables, stopped writes, and intermediate results."""
 
-from random import Random
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rxfield.schemas import BIGINT, schema_of
-from rxfield.sources.scratch import SHARED_FOLDER_SETTING, materialise
-from rxfield.sources.tables import SIGN, Table
-from tests.support import exchanged_rows, executed_plan, frame, settings, sorted_rows
+from rxfield.sources import files
+from rxfield.sources.scratch import SHARED_FOLDER_SETTING, materialise, temporary_steps
+from rxfield.sources.tables import PartitionedTable
+from tests.support import frame, settings, sorted_rows
 
-SCHEMA = schema_of(key=BIGINT, value=BIGINT)
+ROW = "key BIGINT, value BIGINT, period INT"
+LOADED = [(None, 0, 1), (1, 10, 1), (2, 20, 2), (3, 30, 3)]
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path), "things", SCHEMA, ["key"], snapshot_every=3)
+def table(spark, tmp_path) -> PartitionedTable:
+    table = PartitionedTable(spark, f"{tmp_path}/things", schema_of(key=BIGINT, value=BIGINT))
+    table.replace(frame(spark, LOADED, ROW))
+    return table
 
 
-def put(table: Table, values: dict, version: int | None = None) -> None:
-    """Set the value of each key; None removes the key."""
-    pairs = table.pair_with_stored(frame(table.spark, values.items(), SCHEMA))
-    table.commit_pairs(pairs.withColumn("new", F.expr("if(new.value IS NULL, NULL, new)")), version)
+def plain_rows(table: PartitionedTable) -> list[tuple]:
+    return sorted_rows(table.spark.read.parquet(table.path))
 
 
-def test_every_version_reads_like_a_dictionary_given_the_same_edits(table):
-    random, states = Random(6), [{}]
-    for _ in range(7):
-        keys = random.sample([None, 1, 2, 3, 4], 3)
-        edits = {key: random.choice([None, 1, 2, 3]) for key in keys}
-        put(table, edits)
-        states.append({key: value for key, value in (states[-1] | edits).items() if value})
+def test_an_upsert_moves_rows_empties_partitions_and_leaves_the_others_alone(spark, table):
+    untouched = list(Path(table.path).glob("period=3/*"))
+    changes = frame(spark, [(None, 5, 1), (2, 21, 4)], ROW)
 
-    for version, state in enumerate(states):
-        rows = table.read(version).collect()
-        assert (dict(rows), len(rows)) == (state, len(state))
-    folders_read = {path.split("/")[-2] for path in table.read().inputFiles()}
-    assert folders_read == {"6-snapshot", "7-changes"}
+    table.upsert(changes, "key", changes, [1, 2, 4])
 
+    assert plain_rows(table) == [(None, 5, 1), (1, 10, 1), (2, 21, 4), (3, 30, 3)]
+    assert list(Path(table.path).glob("period=3/*")) == untouched
+    assert spark.read.parquet(f"{table.path}/_staged/rows").isEmpty()
 
-def test_a_small_delivery_shuffles_only_its_own_part_of_the_table(spark, table, as_if_large):
-    table.replace(spark.range(100_000).selectExpr("id AS key", "id AS value"))
-    put(table, {7: None, 8: -8, None: 0})
 
-    stored = table.read_for(frame(spark, [(6,), (7,), (8,), (None,)], "key INT"), ["key"])
-
-    assert sorted_rows(stored) == [(None, 0), (6, 6), (8, -8)]
-    assert 0 < max(exchanged_rows(stored)) < 10
-
-
-def test_a_compacted_table_is_read_without_a_join(spark, table):
-    table.replace(frame(spark, [(1, 1), (2, 2)], SCHEMA))
-    put(table, {1: None, 3: 3})
-    table.compact()
-    table.compact()
-    assert sorted_rows(table.read()) == [(2, 2), (3, 3)]
-    assert "Join" not in executed_plan(table.read())
-
-
-def test_a_numbered_commit_counts_once_and_cannot_skip_ahead(table):
-    put(table, {1: 1}, version=1)
-    put(table, {1: 2}, version=1)
-    assert sorted_rows(table.read()) == [(1, 1)]
-    with pytest.raises(ValueError, match="lacks version 2"):
-        put(table, {1: 3}, version=3)
-
-
-def test_a_failed_commit_is_not_seen_and_can_be_repeated(spark, table):
-    table.replace(frame(spark, [(1, 1)], SCHEMA))
-    failing = spark.range(2, 99).selectExpr(
-        "id AS key", "if(id < 98, id, raise_error('stopped')) AS value", f"1 AS {SIGN}"
-    )
+def test_a_write_that_stops_while_staging_changes_nothing(table):
+    failing = table.read([1]).withColumn("value", F.raise_error("stopped").cast("bigint"))
     with pytest.raises(PySparkException, match="stopped"):
-        table.commit(failing)
-    assert (table.version(), sorted_rows(table.read())) == (0, [(1, 1)])
-
-    put(table, {2: 2})
-    assert (table.version(), sorted_rows(table.read())) == (1, [(1, 1), (2, 2)])
+        table.overwrite([1], failing)
+    table.recover()
+    assert plain_rows(table) == LOADED
+
+
+def test_a_write_that_stops_after_dropping_a_partition_is_completed(table, monkeypatch):
+    partition = f"{table.path}/period=2"
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedTable, "recover", lambda _: shutil.rmtree(partition))
+        table.overwrite([2], table.read([2]).withColumn("value", F.lit(22)))
+    table.recover()
+    assert plain_rows(table) == [*LOADED[:2], (2, 22, 2), LOADED[3]]
+
+
+def test_a_block_removes_its_own_steps_and_nothing_else(spark):
+    earlier = materialise(spark.range(3))
+    with temporary_steps() as keep:
+        step = materialise(earlier)
+        result = keep(step)
+    assert not files.exists(spark, step.inputFiles()[0])
+    assert earlier.count() == result.count() == 3
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

@@ -1,7 +1,6 @@
 """Helpers shared by the tests: building deliveries, and comparing results with SQL."""
 
 import math
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -86,14 +85,6 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def exchanged_rows(rows: DataFrame, kind: str = "") -> list[float]:
-    """The rows of each exchange of a collected frame, or of each "Shuffle" or "Broadcast"."""
-    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(
-        rows._jdf.queryExecution(), "formatted"
-    )
-    return [float(count) for count in re.findall(rf"{kind}QueryStage.*rowCount=([\d.E+]+)", plan)]
-
-
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -45,11 +45,10 @@ def test_load_csv_exports_and_publish_the_report(spark, typical, odd, tmp_path):
         assert_same_table(chart, expected.select(CHART_COLUMNS[section]))
 
 
-def test_corrections_are_shown_and_outlast_compaction(spark, odd, tmp_path, capsys):
+def test_corrections_are_shown_and_reach_later_queries(spark, odd, tmp_path, capsys):
     cli.main(["run", "rx_corrections_upsert", odd, "--target", str(tmp_path), "--rows", "1"])
     assert "origin" in capsys.readouterr().out
 
-    cli.main(["compact", str(tmp_path)])
     cli.main(["run", "clean_rx", str(tmp_path), "--output", f"{tmp_path}/result"])
 
     expected = defined("rx_corrections_upsert", odd)

@@ -22,7 +22,7 @@ def test_every_step_is_distributed(plan):
     for gathered in steps_below("Exchange SinglePartition", plan):
         assert "partial_" in gathered, "only partial aggregates may meet in one task"
     for broadcast in re.findall("BroadcastExchange.*\n.*", plan):
-        assert re.search("_slice|_bits", broadcast), "only fixed-size tables may be broadcast"
+        assert "_slice" in broadcast, "only fixed-size tables may be broadcast"
     assert plan.count("row_number(), 1, Partial") == plan.count("AS _copy")
 
 

@@ -6,17 +6,26 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from rxfield import catalog
 from rxfield.schemas import DELIVERIES
 from rxfield.sources.deliveries import Deliveries, DeliveryError
-from rxfield.sources.tables import Table
+from rxfield.sources.tables import PERIOD
 from rxfield.streaming import queries
 from rxfield.streaming.feed import FeedQuality
 from tests.odd_rows import odd_deliveries
 from tests.support import arrow_table, assert_same_table, defined, sorted_rows
 
 STREAMED = ("calls_feed", "calls_export", "rx_export")
+RESULT_TABLES = {
+    "stream_clean_calls": "clean_calls/calls",
+    "stream_feed_quality": "feed_quality/feed_quality",
+    "stream_weekly_call_activity": "weekly_call_activity/weekly_activity",
+    "stream_call_plan_progress": "call_plan_progress/progress",
+    "stream_rep_attainment": "rep_attainment/attainment",
+    "stream_monthly_channel_lift": "monthly_channel_lift/monthly_lift",
+}
 
 
 class Inbox:
@@ -41,27 +50,51 @@ def inbox(tmp_path) -> Inbox:
 
 
 @pytest.mark.parametrize("name", catalog.queries_of("streaming"))
-def test_a_job_resumes_after_stopping_between_its_state_and_its_result(
-    spark, inbox, monkeypatch, name
-):
-    job, rows, commit = getattr(queries, name), odd_deliveries(seed=2), Table.commit
+def test_the_table_is_current_after_each_delivery_and_a_stop(spark, inbox, monkeypatch, name):
+    job, rows = getattr(queries, name), odd_deliveries(seed=2)
+    table, write = f"{inbox.target}/{RESULT_TABLES[name]}", DataFrameWriter.parquet
 
-    def commit_only_state(table: Table, *arguments):
-        if not table.name.startswith("state/"):
+    def write_all_but_the_result(writer: DataFrameWriter, path: str, **options) -> None:
+        if path == table:
             raise OSError("stopped")
-        return commit(table, *arguments)
+        write(writer, path, **options)
+
+    def assert_current() -> None:
+        expected = defined(name, inbox.folder)
+        assert_same_table(job(spark, inbox.folder, inbox.target), expected)
+        assert_same_table(spark.read.parquet(table).drop(PERIOD), expected)
 
     inbox.receive(reps_export=rows["reps_export"], hcps_export=rows["hcps_export"])
     inbox.receive(**{stream: rows[stream][0::3] for stream in STREAMED})
-    assert_same_table(job(spark, inbox.folder, inbox.target), defined(name, inbox.folder))
+    assert_current()
 
     inbox.receive(**{stream: rows[stream][1::3] for stream in STREAMED})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-        patch.setattr(Table, "commit", commit_only_state)
+        patch.setattr(DataFrameWriter, "parquet", write_all_but_the_result)
         job(spark, inbox.folder, inbox.target)
 
     inbox.receive(**{stream: rows[stream][2::3] for stream in STREAMED})
-    assert_same_table(job(spark, inbox.folder, inbox.target), defined(name, inbox.folder))
+    assert_current()
+
+
+def test_a_batch_does_not_read_the_stored_rows_of_other_months(spark, inbox):
+    inbox.receive(
+        reps_export=[(1, 1, "Li", "North", 100.0)],
+        hcps_export=[(1, 5, "Oncology", "North", 50.0, 1)],
+        rx_export=[
+            (1, None, 5, "A", "2025-01-01", 10.0, 0.0),
+            (2, 2, 5, "A", "2025-02-01", 20.0, 0.0),
+        ],
+    )
+    queries.stream_rep_attainment(spark, inbox.folder, inbox.target)
+    # Corrupted on purpose, so that any scan of January fails.
+    (january,) = Path(inbox.target).glob("rep_attainment/rx/period=202501/*.parquet")
+    january.write_bytes(b"unreadable")
+
+    late = [(3, 3, 5, "A", "2025-02-01", 7.0, 0.0), (4, None, 5, "A", "2025-02-01", 99.0, 0.0)]
+    inbox.receive(rx_export=late)
+
+    assert queries.stream_rep_attainment(spark, inbox.folder, inbox.target).first().actual_trx == 37
 
 
 def test_a_late_first_message_takes_a_counted_call_back(spark, inbox):
@@ -95,7 +128,7 @@ def test_a_running_job_picks_up_new_files(spark, inbox):
             running.processAllAvailable()
     finally:
         running.stop()
-    assert_same_table(job.result.read(), defined("stream_feed_quality", inbox.folder))
+    assert_same_table(job.result(), defined("stream_feed_quality", inbox.folder))
 
 
 def test_a_job_starts_on_an_empty_folder_but_not_on_files_that_lack_a_column(spark, tmp_path):
