@@ -1,34 +1,32 @@
 """Evening out potential and call workload by moving few prescribers, and those known least.
 
-A move is made only if it lowers the reps' squared distance from an even share of both measures by
-more than the relationship that it breaks is worth.
-
-That search is sequential, so a large region is first cut into cells of bounded size which each
-resemble the whole. Its reps are dealt by panel size into districts, its prescribers are hashed into
-layers if panels are long, and an outsized panel is scattered over all districts. Even cells then
-add up to an even region.
+Every round works on whole regions, whatever their size. A rep above an even share offers just the
+surplus, starting with the prescribers who relieve most for the relationship that they cost. The
+offers and the other reps' shortfalls are each laid end to end and matched by place. A match becomes
+a move if it brings the two territories closer by more than that relationship is worth.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxfield.measures import with_totals
-from rxfield.operators.joins import salted_lookup
-from rxfield.operators.ordering import with_position
+from rxfield.operators.joins import salted_lookup, union_all, with_group_aggregates
+from rxfield.operators.ordering import interval_lookup, with_position
 from rxfield.schemas import MAX_SCORE, MIN_SCORE
-from rxfield.sources.scratch import materialise
-from rxfield.territories.balance import regional_panels
-
-_REPS_PER_DISTRICT = 128
-_MEAN_PANEL_PER_LAYER = 1_000
-# A panel is outsized beyond this many times its region's mean.
-_OUTSIZED = 4
-# The least gap between two territories, as a share of an even one, that is worth a move. It grows
-# with the calls that the prescriber had from their rep.
-_LEAST_GAP = 0.025
-_CELL = ["region", "district", "layer"]
+from rxfield.sources.scratch import materialise, temporary_steps
+
+_MEASURES = {
+    "potential": f"least(greatest(potential_score, {MIN_SCORE}), {MAX_SCORE})",
+    "workload": "call_count",
+}
+# Loads are whole numbers, this many to an even territory, so that no sum depends on its order.
+_EVEN = 10**9
+# The least gap between two territories, as a share of an even one, that is worth a move.
+_LEAST_GAP = 0.02
+# A region has settled once a round removes less than this share of its squared imbalance.
+_LEAST_PROGRESS = 0.1
+# What a move costs grows with the rep's own calls; a second move breaks no further relationship.
+_COST = "if(rep_id = old_rep_id, 1 + log1p(own_calls), 0.1D)"
 
 
 def rebalance(
@@ -39,28 +37,33 @@ def rebalance(
     A rep at most ``tolerance`` above an even share of both measures keeps their whole panel.
     ``region`` is the rep's; prescribers without one stay where they are.
     """
-    staff = _with_districts(regional_panels(reps, hcps))
-    accounts = materialise(_with_cells(_accounts(hcps, calls), staff))
-    seats = staff.selectExpr(
-        "rep_id", "region", "district", "explode(sequence(0, layers - 1)) AS layer"
-    )
-    moves = (
-        accounts.where("region IS NOT NULL")
-        .groupBy(*_CELL)
-        .cogroup(seats.groupBy(*_CELL))
-        .applyInArrow(
-            lambda cell, team: _plan_moves(cell, team, tolerance),
-            schema="hcp_id BIGINT, new_rep_id BIGINT",
-        )
-    )
-    return accounts.join(moves, "hcp_id", "left").selectExpr(
+    with temporary_steps() as keep:
+        staff = materialise(reps.select("rep_id", "region").dropna())
+        listed = _accounts(hcps, calls)
+        everyone = keep(salted_lookup(listed, staff, ["rep_id"], spread_by="hcp_id"))
+        accounts = materialise(_with_loads(everyone.dropna(subset="region"), staff))
+        is_overloaded = F.expr("greatest(excess.potential, excess.workload)") > tolerance * _EVEN
+        teams = _with_excess(staff, accounts).withColumn("is_overloaded", is_overloaded)
+        while True:
+            teams = materialise(teams)
+            offers = materialise(_offers(accounts, teams))
+            if offers.isEmpty():
+                break
+            moved = accounts.join(_moves(offers, teams), "hcp_id", "left")
+            moved = moved.withColumn("rep_id", F.coalesce("taker", "rep_id"))
+            accounts = materialise(moved.drop("taker"))
+            earlier = teams.selectExpr("rep_id", "region", "is_overloaded", "imbalance AS earlier")
+            teams = _with_excess(earlier, accounts)
+            teams = teams.where(f"imbalance < {1 - _LEAST_PROGRESS}D * earlier")
+        moves = keep(accounts.where("rep_id <> old_rep_id").selectExpr("hcp_id", "rep_id AS taker"))
+    return everyone.join(moves, "hcp_id", "left").selectExpr(
         "hcp_id",
         "region",
         "potential_score",
         "call_count",
         "rep_id AS old_rep_id",
-        "coalesce(new_rep_id, rep_id) AS new_rep_id",
-        "new_rep_id IS NOT NULL AS is_moved",
+        "coalesce(taker, rep_id) AS new_rep_id",
+        "taker IS NOT NULL AS is_moved",
     )
 
 
@@ -72,90 +75,89 @@ def _accounts(hcps: DataFrame, calls: DataFrame) -> DataFrame:
     return with_totals(with_totals(accounts, per_hcp, "hcp_id"), per_caller, "hcp_id", "rep_id")
 
 
-def _with_districts(panels: DataFrame) -> DataFrame:
-    """Each rep's ``district``, their region's cell counts, and the panel share that stays there."""
-    return (
-        with_position(panels, ["panel_size", "rep_id"], ["region"], weight="panel_size")
-        .withColumn("districts", F.ceil(F.col("group_size") / _REPS_PER_DISTRICT))
-        .withColumn("mean_panel", F.col("group_weight") / F.col("group_size"))
-        .selectExpr(
-            "rep_id",
-            "region",
-            "districts",
-            "position % districts AS district",
-            f"greatest(ceil(mean_panel / {_MEAN_PANEL_PER_LAYER}), 1) AS layers",
-            f"try_divide({_OUTSIZED} * greatest(mean_panel, 1), panel_size) AS home_share",
-        )
+def _with_loads(accounts: DataFrame, staff: DataFrame) -> DataFrame:
+    """Each prescriber's measures as parts of an even territory.
+
+    One who exceeds a mean territory alone counts as a whole one, and the others share the rest.
+    """
+    amounts = accounts.withColumns({name: F.expr(sql) for name, sql in _MEASURES.items()})
+    totals = amounts.groupBy("region").agg(*(F.sum(m).alias(f"all_{m}") for m in _MEASURES))
+    regions = staff.groupBy("region").agg(F.count("*").alias("reps")).join(totals, "region")
+    even = "try_divide(sum({m}) FILTER (WHERE NOT {outsized}), max(reps) - count_if({outsized}))"
+    evens = {
+        f"even_{m}": F.expr(even.format(m=m, outsized=f"{m} * reps > all_{m}")) for m in _MEASURES
+    }
+    in_regions = salted_lookup(amounts, regions, ["region"], spread_by="hcp_id")
+    share = "if({m} = 0, 0, least(try_divide({m}, even_{m}), 1))"
+    return with_group_aggregates(in_regions, ["region"], evens, spread_by="hcp_id").selectExpr(
+        "hcp_id",
+        "rep_id",
+        "rep_id AS old_rep_id",
+        "own_calls",
+        *(f"bigint({_EVEN} * {share.format(m=m)}) AS {m}" for m in _MEASURES),
     )
 
 
-def _with_cells(accounts: DataFrame, staff: DataFrame) -> DataFrame:
-    """Add each prescriber's cell; it is null unless their rep is on the staff."""
-    stays_home = "pmod(xxhash64(hcp_id, 'home'), 1e15) / 1e15 < home_share"
-    return salted_lookup(accounts, staff, ["rep_id"], spread_by="hcp_id").selectExpr(
-        *accounts.columns,
+def _with_excess(staff: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add each rep's ``excess`` over an even territory, and the region's squared ``imbalance``."""
+    loads = accounts.groupBy("rep_id").agg(*(F.sum(name).alias(name) for name in _MEASURES))
+    excess = F.struct(*((F.col(name) - _EVEN).alias(name) for name in _MEASURES))
+    teams = with_totals(staff, loads, "rep_id").withColumn("excess", excess).drop(*_MEASURES)
+    imbalance = F.sum(F.expr(_dot("excess.", "excess.")).cast("decimal(38, 0)"))
+    return with_group_aggregates(teams, ["region"], {"imbalance": imbalance}, spread_by="rep_id")
+
+
+def _offers(accounts: DataFrame, teams: DataFrame) -> DataFrame:
+    """The prescribers who make up each rep's surplus, in the measure in which it is larger."""
+    donors = teams.selectExpr(
+        "rep_id",
         "region",
-        f"if({stays_home}, district, pmod(xxhash64(hcp_id, 'district'), districts)) AS district",
-        "pmod(xxhash64(hcp_id, 'layer'), layers) AS layer",
+        "is_overloaded",
+        "excess",
+        "excess.workload > excess.potential AS by_workload",
+        "greatest(excess.potential, excess.workload) AS surplus",
+    ).where(F.col("surplus") > _LEAST_GAP * _EVEN)
+    relief = f"{_dot('', 'excess.')} - {_dot('', '')} / 2"
+    candidates = (
+        salted_lookup(accounts, donors, ["rep_id"], spread_by="hcp_id")
+        .selectExpr("*", "if(by_workload, workload, potential) AS amount", f"{_COST} AS cost")
+        .withColumn("merit", F.expr(f"({relief}) / cost"))
+        .where("(is_overloaded OR rep_id <> old_rep_id) AND amount > 0 AND merit > 0")
+    )
+    ranked = with_position(candidates, [F.desc("merit"), "hcp_id"], ["rep_id"], weight="amount")
+    return ranked.where("running_weight - amount / 2 < surplus").select(
+        "hcp_id", "region", "by_workload", "amount", "cost", "excess", *_MEASURES
+    )
+
+
+def _moves(offers: DataFrame, teams: DataFrame) -> DataFrame:
+    """The offered prescribers who should move, each with the ``taker``.
+
+    Both sides are ordered by how purely they are about the one measure, so that a rep who lacks
+    only potential gets prescribers with few calls, and the other way round.
+    """
+    own = "if(by_workload, excess.workload, excess.potential)"
+    other = "if(by_workload, excess.potential, excess.workload)"
+    shortfalls = (
+        teams.withColumn("by_workload", F.explode(F.lit([False, True])))
+        .selectExpr("*", f"-{own} AS amount", "struct(rep_id, excess) AS taker")
+        .where("amount > 0")
+        .withColumn("purity", F.expr(f"(amount + {other}) / (amount + abs({other}))"))
+        .select("region", "by_workload", "amount", "purity", "rep_id", "taker")
+    )
+    offered = offers.withColumn("purity", F.expr("amount / (potential + workload)"))
+    sides = union_all([offered, shortfalls]).withColumn("is_offer", F.isnull("taker"))
+    market, order = ["region", "by_workload"], [F.desc("purity"), "hcp_id", "rep_id"]
+    placed = with_position(sides, order, [*market, "is_offer"], weight="amount").withColumn(
+        "place", F.expr("(running_weight - if(is_offer, amount / 2, amount)) / group_weight")
     )
+    points = placed.where("is_offer").select(*offers.columns, "place")
+    matched = interval_lookup(points, placed.where("NOT is_offer"), "place", "taker", market)
+    gain = f"{_dot('', 'excess.')} - {_dot('', 'taker.excess.')} - {_dot('', '')}"
+    worthwhile = matched.where(f"{gain} > {_LEAST_GAP * _EVEN}D * (potential + workload) * cost")
+    return worthwhile.selectExpr("hcp_id", "taker.rep_id AS taker")
 
 
-def _plan_moves(cell: pa.Table, team: pa.Table, tolerance: float) -> pa.Table:
-    """The prescribers of one cell who should move, each with a rep of its team."""
-    if not cell.num_rows:
-        return pa.table({"hcp_id": cell["hcp_id"], "new_rep_id": cell["rep_id"]})
-    cell, rep_ids = cell.sort_by("hcp_id"), np.sort(team["rep_id"].to_numpy())
-    potential = cell["potential_score"].fill_null(0).to_numpy().clip(MIN_SCORE, MAX_SCORE)
-    loads = _shares(np.column_stack([potential, cell["call_count"].to_numpy()]), len(rep_ids))
-    old_rep_ids = cell["rep_id"].to_numpy()
-    owners = np.where(np.isin(old_rep_ids, rep_ids), np.searchsorted(rep_ids, old_rep_ids), -1)
-    costs = _LEAST_GAP * loads.sum(axis=1).mean() * (1 + np.log1p(cell["own_calls"].to_numpy()))
-    new_rep_ids = rep_ids[_even_out(loads, owners, costs, len(rep_ids), tolerance)]
-    plan = pa.table({"hcp_id": cell["hcp_id"], "new_rep_id": new_rep_ids})
-    return plan.filter(new_rep_ids != old_rep_ids)
-
-
-def _shares(amounts: np.ndarray, reps: int) -> np.ndarray:
-    """Each amount as a share of an even territory. One that fills a territory alone counts as 1."""
-    largest = -np.sort(-amounts, axis=0)[:reps]
-    from_here_on = amounts.sum(axis=0) - largest.cumsum(axis=0) + largest
-    reps_left = reps - np.arange(len(largest))[:, None]
-    even = (from_here_on / reps_left).min(axis=0, initial=np.inf, where=from_here_on > 0)
-    return np.minimum(amounts / even, 1)
-
-
-def _even_out(
-    loads: np.ndarray, owners: np.ndarray, costs: np.ndarray, reps: int, tolerance: float
-) -> np.ndarray:
-    """New owners, numbered from 0. A prescriber with owner -1 comes from another district."""
-    totals = np.array([loads[owners == rep].sum(axis=0) for rep in range(reps)])
-    # Moving someone a second time breaks no further relationship.
-    repeat_cost = costs.min() / 10
-    is_overloaded = totals.max(axis=1) > 1 + tolerance
-    owners, costs = owners.copy(), np.where(is_overloaded[owners], costs, np.inf)
-
-    def hand_over(hcp: int, rep: int) -> None:
-        totals[rep] += loads[hcp]
-        owners[hcp], costs[hcp] = rep, repeat_cost
-
-    def give_one(rep: int) -> bool:
-        panel = np.flatnonzero(owners == rep)
-        gains = loads[panel] @ (totals[rep] - totals).T - (loads[panel] ** 2).sum(axis=1)[:, None]
-        returns = gains / costs[panel, None]
-        if returns.max(initial=0) <= 1:
-            return False
-        member, receiver = divmod(returns.argmax(), reps)
-        totals[rep] -= loads[panel[member]]
-        hand_over(panel[member], receiver)
-        return True
-
-    for hcp in np.flatnonzero(owners < 0):
-        hand_over(hcp, (totals @ loads[hcp]).argmin())
-    improved = True
-    while improved:
-        improved, is_spent = False, np.zeros(reps, dtype=bool)
-        while not is_spent.all():
-            busiest = np.where(is_spent, -1, totals.max(axis=1)).argmax()
-            gave = give_one(busiest)
-            improved, is_spent[busiest] = improved or gave, not gave
-    return owners
+def _dot(left: str, right: str) -> str:
+    """SQL for the inner product of two sets of measures, each given by its columns' prefix."""
+    return f"({' + '.join(f'double({left}{name}) * {right}{name}' for name in _MEASURES)})"

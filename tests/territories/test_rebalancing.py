@@ -10,31 +10,59 @@ from rxfield.territories.rebalancing import rebalance
 from tests.support import assert_same_table, defined_rows, frame, settings, to_pandas
 
 
-def moves(spark, panel_sizes: list[int], calls: list[tuple[int, int]] = ()) -> dict[int, int]:
-    """The new rep of each moved prescriber, given equal scores and calls as (rep, HCP)."""
-    owners = [rep for rep, size in enumerate(panel_sizes) for _ in range(size)]
-    plan = rebalance(
-        frame(spark, [(rep, "", "East", 0) for rep in range(len(panel_sizes))], REPS.clean_schema),
-        frame(spark, [(n, "", "East", 50, rep) for n, rep in enumerate(owners)], HCPS.clean_schema),
-        frame(spark, [(0, *call, date(2025, 1, 1), "email") for call in calls], CALLS.clean_schema),
-    )
-    return {row.hcp_id: row.new_rep_id for row in plan.where("is_moved").collect()}
+def desk_market(reps: int) -> tuple[list[int], list[tuple[int, int]]]:
+    """Every rep calls 20 prescribers of their own, and the first also owns 600 uncalled ones."""
+    calls = [(n // 20, n + 600 * (n >= 20)) for n in range(20 * reps)]
+    return [620, *[20] * (reps - 1)], calls
+
+
+# Per region: the panel sizes, and calls as (rep, HCP). All scores are equal.
+MARKETS = {
+    "even": ([20, 21, 19], []),
+    "even and long": ([3_000] * 8, []),
+    "uneven": ([24, 10, 6, 0], []),
+    "half called": ([6, 0], [(0, 0), (0, 1), (0, 2), (1, 3), (1, 4), (1, 5)]),
+    **{f"desk among {reps}": desk_market(reps) for reps in (128, 129, 640)},
+}
+
+
+@pytest.fixture(scope="module")
+def moves(spark) -> dict[str, dict[int, int]]:
+    """Per region, the new rep of each moved prescriber, both numbered from 0."""
+    reps, hcps, calls, ids_each = [], [], [], 100_000
+    for number, (region, (panel_sizes, visits)) in enumerate(MARKETS.items()):
+        base = number * ids_each
+        owners = [base + rep for rep, size in enumerate(panel_sizes) for _ in range(size)]
+        reps += [(base + rep, "", region, 0) for rep in range(len(panel_sizes))]
+        hcps += [(base + n, "", region, 50, rep) for n, rep in enumerate(owners)]
+        calls += [(0, base + rep, base + hcp, date(2025, 1, 1), "email") for rep, hcp in visits]
+    tables = zip((reps, hcps, calls), (REPS, HCPS, CALLS), strict=True)
+    plan = rebalance(*(frame(spark, rows, export.clean_schema) for rows, export in tables))
+    found = {region: {} for region in MARKETS}
+    for row in plan.where("is_moved").collect():
+        found[row.region][row.hcp_id % ids_each] = row.new_rep_id % ids_each
+    return found
+
+
+def test_even_territories_are_left_alone(moves):
+    assert moves["even"] == moves["even and long"] == {}
 
 
-def test_even_territories_are_left_alone(spark):
-    assert moves(spark, [20, 21, 19]) == {}
+def test_only_the_surplus_moves(moves):
+    assert sorted(moves["uneven"].values()) == [2] * 4 + [3] * 10
 
 
-def test_only_the_surplus_moves(spark):
-    assert sorted(moves(spark, [24, 10, 6, 0]).values()) == [2] * 4 + [3] * 10
+def test_prescribers_whom_their_rep_calls_stay(moves):
+    assert moves["half called"] == {3: 1, 4: 1, 5: 1}
 
 
-def test_prescribers_whom_their_rep_calls_stay(spark):
-    calls = [(0, 0), (0, 1), (0, 2), (1, 3), (1, 4), (1, 5)]
-    assert moves(spark, [6, 0], calls) == {3: 1, 4: 1, 5: 1}
+@pytest.mark.parametrize("reps", [128, 129, 640])
+def test_a_desk_gives_up_only_uncalled_prescribers_in_a_region_of_any_size(moves, reps):
+    moved = set(moves[f"desk among {reps}"])
+    assert len(moved) >= 590 and moved <= set(range(20, 620))
 
 
-@pytest.mark.parametrize("rep_count", [3, 60, 700], ids=["layers", "long panels", "districts"])
+@pytest.mark.parametrize("rep_count", [3, 60, 700])
 def test_a_desk_with_a_third_of_a_large_region_is_shared_out(spark, rep_count):
     reps = spark.range(rep_count).selectExpr("id AS rep_id", "'East' AS region")
     hcps = spark.range(12_600).selectExpr(
