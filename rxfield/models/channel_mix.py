@@ -8,12 +8,12 @@ One pass over the prescribers yields the cross products of all candidate curves.
 candidates then takes only that small matrix.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxfield.functions.numbers import or_zero
@@ -26,7 +26,10 @@ from rxfield.sources.scratch import materialise
 
 MONTHS = 12
 # The candidate curves: every pair of a repeat value and a carry-over.
-_SHAPES = tuple(product((0.0, 0.2, 0.4, 0.6, 0.8), (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8)))
+_GRID_EDGE = 0.9
+_REPEAT_VALUES = (0.0, 0.2, 0.4, 0.6, 0.8, _GRID_EDGE)
+_CARRY_OVERS = (0.0, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, _GRID_EDGE)
+_SHAPES = tuple(product(_REPEAT_VALUES, _CARRY_OVERS))
 # A prescriber with this mean monthly volume counts half, as small volumes are mostly noise.
 _HALF_WEIGHT_TRX = 10
 
@@ -50,6 +53,11 @@ class ResponseCurve:
         """The channel as it appears in column names."""
         return CHANNELS[self.channel]
 
+    @property
+    def is_at_grid_edge(self) -> bool:
+        """Whether the true curve may saturate or fade more slowly than any candidate."""
+        return self.lift > 0 and _GRID_EDGE in (self.repeat_value, self.carry_over)
+
     def exposure(self) -> Column:
         """Per month of a history, the calls still at work, counted in first calls."""
         fresh = f"(1 - pow({self.repeat_value}D, calls)) / (1 - {self.repeat_value}D)"
@@ -65,6 +73,16 @@ class MixModel:
     curves: tuple[ResponseCurve, ...]
     month_effects: tuple[float, ...]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as a table of one row, replacing an earlier one."""
+        spark.createDataFrame(pa.Table.from_pylist([asdict(self)])).write.parquet(path, "overwrite")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "MixModel":
+        """Read what :meth:`save` wrote."""
+        curves, month_effects = spark.read.parquet(path).first()
+        return cls(tuple(ResponseCurve(**curve.asDict()) for curve in curves), tuple(month_effects))
+
 
 def year_history(hcps: DataFrame, calls: DataFrame, rx: DataFrame, year: int) -> DataFrame:
     """Each prescriber's months of a year, with their ``mean_trx`` and ``weight`` in the fit."""
@@ -95,16 +113,23 @@ def fit(history: DataFrame) -> MixModel:
 
 
 def split_volume(
-    hcps: DataFrame, calls: DataFrame, rx: DataFrame, year: int = PLAN_YEAR
+    hcps: DataFrame,
+    calls: DataFrame,
+    rx: DataFrame,
+    year: int = PLAN_YEAR,
+    save_to: str | None = None,
 ) -> DataFrame:
     """Split all volume into each channel's contribution, the 'baseline', and 'not_modelled'.
 
     The last is the volume of unlisted prescribers and of other years. Channel rows also carry the
-    fitted curve, the year's calls and the TRx gained per call.
+    fitted curve, the year's calls and the TRx gained per call. ``save_to`` keeps the model.
     """
     volumes = materialise(volume_per_month(rx).select("hcp_id", "month", "trx"))
     history = year_history(hcps.select("hcp_id"), calls, volumes, year)
-    curves = fit(history).curves
+    model = fit(history)
+    if save_to:
+        model.save(history.sparkSession, save_to)
+    curves = model.curves
     totals = _contributions(history, curves)
     totals = totals.withColumn("all_trx", volumes.agg(or_zero(F.sum("trx"))).scalar())
     components = F.array(
@@ -146,6 +171,7 @@ def _component(name: str, trx: Column, curve: ResponseCurve | None = None) -> Co
         F.lit(curve and curve.lift).alias("first_call_lift"),
         F.lit(curve and curve.repeat_value).alias("repeat_value"),
         F.lit(curve and curve.carry_over).alias("carry_over"),
+        F.lit(curve and curve.is_at_grid_edge).alias("is_at_grid_edge"),
         F.lit(curve and F.col(f"{curve.name}_calls")).alias("call_count"),
     )
 

@@ -3,7 +3,7 @@
 This is least squares with a dummy for every prescriber and every month, solved exactly without
 building them (the Frisch-Waugh-Lovell theorem). Spark removes the prescriber levels by subtracting
 each prescriber's means. What remains are equations with one unknown per calendar month, whose
-size does not grow with the number of prescribers.
+size does not grow with the number of prescribers. Conjugate gradients solve them.
 """
 
 from collections.abc import Callable, Iterable
@@ -37,18 +37,17 @@ class _Moments(NamedTuple):
     cross_products: np.ndarray
 
 
-def fit_channel_effects(calls: DataFrame, rx: DataFrame, max_direct_months: int = 512) -> DataFrame:
+def fit_channel_effects(calls: DataFrame, rx: DataFrame) -> DataFrame:
     """Per channel, the prescriber-months with a call and the TRx that a call adds to one.
 
-    The effect is null where the data cannot tell it from the other terms. Should mistyped years
-    give more than ``max_direct_months`` months, their equations are solved by iteration.
+    The effect is null where the data cannot tell it from the other terms.
     """
     panel = materialise(_demeaned_panel(calls, rx))
     moments = _monthly_moments(panel)
     if moments is None:
         rows = [(channel, 0, None) for channel in CHANNELS]
     else:
-        explained = moments.sums.T @ _month_effects(panel, moments, max_direct_months)
+        explained = moments.sums.T @ _month_effects(panel, moments)
         effects = _coefficients(moments.cross_products - explained, moments.flagged)
         rows = zip(CHANNELS, moments.flagged.tolist(), effects, strict=True)
     schema = schema_of(channel=STRING, flagged_months=BIGINT, effect_trx=DOUBLE)
@@ -93,7 +92,7 @@ def _monthly_moments(panel: DataFrame) -> _Moments | None:
     return _Moments(months, row_counts, totals, flagged.sum(axis=0), cross_products)
 
 
-def _month_effects(panel: DataFrame, moments: _Moments, max_direct_months: int) -> np.ndarray:
+def _month_effects(panel: DataFrame, moments: _Moments) -> np.ndarray:
     """Per month and variable, the effect in a fit on prescribers and months alone."""
     patterns = (
         panel.groupBy("hcp_id")
@@ -101,9 +100,6 @@ def _month_effects(panel: DataFrame, moments: _Moments, max_direct_months: int)
         .groupBy("months")
         .count()
     )
-    if len(moments.months) <= max_direct_months:
-        equations = _apply_month_equations(patterns, moments.months, np.eye(len(moments.months)))
-        return _pseudo_inverse(equations, moments.row_counts) @ moments.sums
     apply = partial(_apply_month_equations, materialise(patterns), moments.months)
     scales = np.diag(moments.cross_products)
     return _conjugate_gradients(apply, moments.sums, moments.row_counts, scales)

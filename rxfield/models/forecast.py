@@ -4,6 +4,7 @@ Monthly volumes are noisy and months go missing, so the model blends the last th
 prescriber's typical month. It is fitted for absolute error, which is what a quota misses by.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -13,59 +14,67 @@ from pyspark.sql import functions as F
 
 from rxfield.models import linear
 from rxfield.models.features import typical_of, with_history
-from rxfield.plans.calendar import months_up_to
 from rxfield.sources.scratch import materialise
 
 _LOOKBACK_MONTHS = 6
-_TRAINING_MONTHS = 3
-_REWEIGHTINGS = 2
+# The fit has converged when a reweighting lowers the absolute error by less than this share.
+_MIN_GAIN = 1e-3
 # Keeps an example that was hit by chance from outweighing all others.
 _LEAST_RELATIVE_ERROR = 0.02
 
 # m1 is the volume of the month before the forecast one, m2 that of the month before m1, and so on.
 # Every feature is a volume, so the same blend serves a small practice and a pooled account.
-_FEATURES = """array(
-    m1,
-    if(m1 > 0, if(m2 > 0, m2, typical), 0),
-    if(m1 > 0, if(m3 > 0, m3, typical), 0),
-    if(m1 > 0, typical, 0),
-    if(m1 > 0, greatest(0.6D * typical - greatest(m1, m2), 0), 0),  -- fading out
-    if(m1 > 0 AND was_called, typical, 0),
-    if(m1 > 0, 0, m2)  -- a skipped month, or the end
-)"""
-
-
-def volume_history(hcps: DataFrame, calls: DataFrame, rx: DataFrame, month: date) -> DataFrame:
-    """What training and forecasting for ``month`` need. Its own volume serves only to compare."""
-    months = months_up_to(month, _TRAINING_MONTHS + _LOOKBACK_MONTHS + 1)
+_FEATURES = (
+    "m1",
+    "if(m1 > 0, if(m2 > 0, m2, typical), 0)",
+    "if(m1 > 0, if(m3 > 0, m3, typical), 0)",
+    "if(m1 > 0, typical, 0)",
+    "if(m1 > 0, greatest(0.6D * typical - greatest(m1, m2), 0), 0)",  # fading out
+    "if(m1 > 0 AND was_called, typical, 0)",
+    "if(m1 > 0, 0, m2)",  # a skipped month, or the end
+)
+
+
+def volume_history(
+    hcps: DataFrame, calls: DataFrame, rx: DataFrame, months: Sequence[date]
+) -> DataFrame:
+    """What it takes to forecast the last of ``months`` from all the others.
+
+    The volume of that last month serves only to compare.
+    """
+    if len(months) <= _LOOKBACK_MONTHS:
+        raise ValueError(f"a forecast needs {_LOOKBACK_MONTHS} months before it")
     history = with_history(hcps.select("hcp_id"), calls, rx, months, all_calls="count(*)")
     return materialise(history)
 
 
 def train(history: DataFrame) -> linear.Model | None:
-    """Learn from the months before the last of ``history``; None if their volumes are all alike.
+    """Learn from every window before the last month of ``history``; None if all end alike.
 
     Weighting each example by the inverse of its last error turns least squares into least
     absolute deviations.
     """
-    examples = materialise(_examples(history, range(_TRAINING_MONTHS)).where("m1 > 0 OR m2 > 0"))
+    examples = materialise(_windows(history).where("NOT is_last AND (m1 > 0 OR m2 > 0)"))
     if not linear.varies(examples, "actual_trx"):
         return None
     regression = GeneralizedLinearRegression(
         labelCol="actual_trx", weightCol="weight", fitIntercept=False, regParam=1e-6
     )
-    error = F.col("typical")
-    for _ in range(1 + _REWEIGHTINGS):
+    error, loss = F.col("typical"), math.inf
+    while True:
         model = linear.fit(examples.withColumn("weight", 1 / (1 + error)), _FEATURES, regression)
         missed_by = F.abs(F.col("actual_trx") - linear.score(model, _FEATURES))
+        earlier, loss = loss, examples.agg(F.sum(missed_by)).first()[0]
+        if loss >= (1 - _MIN_GAIN) * earlier:
+            return model
         error = missed_by + _LEAST_RELATIVE_ERROR * F.col("typical")
-    return model
 
 
 def predict(model: linear.Model | None, history: DataFrame) -> DataFrame:
     """Forecast the last month of ``history``. Without a model, the month before is repeated."""
     forecast = linear.score(model, _FEATURES) if model else F.col("m1")
-    return _examples(history, [_TRAINING_MONTHS]).select(
+    last_windows = _windows(history).where("is_last")
+    return last_windows.select(
         "hcp_id",
         "previous_trx",
         "actual_trx",
@@ -73,11 +82,13 @@ def predict(model: linear.Model | None, history: DataFrame) -> DataFrame:
     )
 
 
-def _examples(history: DataFrame, offsets: Sequence[int]) -> DataFrame:
-    """One row per prescriber and lookback window, the windows starting at the given offsets."""
+def _windows(history: DataFrame) -> DataFrame:
+    """One row per prescriber and month that has a whole lookback window before it."""
     target = f"start + {_LOOKBACK_MONTHS}"
-    return history.withColumn("start", F.explode(F.lit(list(offsets)))).selectExpr(
+    starts = F.expr(f"explode(sequence(0, size(trx) - 1 - {_LOOKBACK_MONTHS}))")
+    return history.withColumn("start", starts).selectExpr(
         "hcp_id",
+        f"{target} = size(trx) - 1 AS is_last",
         f"coalesce(trx[{target}], 0) AS actual_trx",
         f"coalesce(trx[{target} - 1], 0) AS previous_trx",
         *(f"greatest(trx[{target} - {back}], 0) AS m{back}" for back in (1, 2, 3)),

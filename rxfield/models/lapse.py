@@ -13,16 +13,16 @@ from rxfield.sources.scratch import materialise
 
 # m1 is the volume of the last month before the quarter, m2 that of the month before m1, and so on.
 # Prescribers tend to fade before they stop, so recent months are set against the earlier level.
-_FEATURES = """array(
-    if(m1 > 0, 0, 1),
-    if(m2 > 0, 0, 1),
-    if(m1 > 0 OR m2 > 0, 0, 1),
-    if(m1 > 0, least(m1 / greatest(usual, 1), 1), 1),
-    if(m2 > 0, least(m2 / greatest(usual, 1), 1), 1),
-    if(m3 > 0, least(m3 / greatest(usual, 1), 1), 1),
-    1 / (1 + greatest(usual, m1, m2, m3)),
-    1 / (1 + recent_calls)
-)"""
+_FEATURES = (
+    "if(m1 > 0, 0, 1)",
+    "if(m2 > 0, 0, 1)",
+    "if(m1 > 0 OR m2 > 0, 0, 1)",
+    "if(m1 > 0, least(m1 / greatest(usual, 1), 1), 1)",
+    "if(m2 > 0, least(m2 / greatest(usual, 1), 1), 1)",
+    "if(m3 > 0, least(m3 / greatest(usual, 1), 1), 1)",
+    "1 / (1 + greatest(usual, m1, m2, m3))",
+    "1 / (1 + recent_calls)",
+)
 
 
 def active_hcps(

@@ -1,4 +1,6 @@
-"""Fitting linear models with MLlib on ``features`` that are written as a SQL array."""
+"""Fitting linear models with MLlib on ``features`` that are SQL expressions."""
+
+from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -8,26 +10,34 @@ from pyspark.sql import functions as F
 Model = GeneralizedLinearRegressionModel
 
 
-def fit(examples: DataFrame, features: str, regression: GeneralizedLinearRegression) -> Model:
+def fit(
+    examples: DataFrame, features: Sequence[str], regression: GeneralizedLinearRegression
+) -> Model:
     """Fit ``regression`` on the given features of the examples."""
-    values = F.expr(features).cast("array<double>")
-    # Declaring the vector's size spares MLlib a job to find it.
+    return regression.fit(examples.select("*", feature_vector(features)))
+
+
+def feature_vector(features: Sequence[str]) -> Column:
+    """The features as an MLlib vector. Declaring its size spares MLlib a job to find it."""
     size = {"ml_attr": {"num_attrs": len(features)}}
-    vector = array_to_vector(values).alias("features", metadata=size)
-    return regression.fit(examples.select("*", vector))
+    return array_to_vector(F.expr(_array(features))).alias("features", metadata=size)
 
 
-def score(model: Model, features: str) -> Column:
+def score(model: Model, features: Sequence[str]) -> Column:
     """The model's linear predictor as a plain expression.
 
     The last digits of a coefficient depend on the order in which tasks finished. Rounding them
     away makes the predictions the same on every run.
     """
     weights = ", ".join(f"{weight:.6f}D" for weight in model.coefficients)
-    terms = f"zip_with({features}, array({weights}), (feature, weight) -> feature * weight)"
+    terms = f"zip_with({_array(features)}, array({weights}), (value, weight) -> value * weight)"
     return F.expr(f"aggregate({terms}, {model.intercept:.6f}D, (total, term) -> total + term)")
 
 
 def varies(examples: DataFrame, label: str) -> bool:
     """Whether the examples show at least two values of ``label``, so there is something to fit."""
     return bool(examples.agg(F.min(label) < F.max(label)).first()[0])
+
+
+def _array(features: Sequence[str]) -> str:
+    return f"array({', '.join(f'double({feature})' for feature in features)})"

@@ -21,15 +21,20 @@ _RECENT_MONTHS = 3
 
 
 def recommend_channels(
-    hcps: DataFrame, calls: DataFrame, rx: DataFrame, year: int = PLAN_YEAR
+    hcps: DataFrame,
+    calls: DataFrame,
+    rx: DataFrame,
+    year: int = PLAN_YEAR,
+    model: MixModel | None = None,
 ) -> DataFrame:
     """Per prescriber: the best channel, and the TRx that a call through each is expected to add.
 
-    The expectation covers the month of the call and all that is carried over to later ones.
+    The expectation covers the month of the call and all that is carried over to later ones. The
+    channel is null where no call is expected to add anything. Without a ``model``, one is fitted.
     """
     described = hcps.select("hcp_id", "assigned_rep_id", "specialty")
     history = channel_mix.year_history(described, calls, rx, year)
-    model = channel_mix.fit(history)
+    model = model or channel_mix.fit(history)
     adjusted = salted_lookup(
         history, _specialty_adjustments(history, model), ["specialty"], spread_by="hcp_id"
     )
@@ -41,10 +46,11 @@ def recommend_channels(
     )
     best = F.greatest(*(curve.name for curve in model.curves))
     choice = F.coalesce(*(F.when(F.col(c.name) == best, c.channel) for c in model.curves))
+    gain = F.round(best * F.col("recent_trx"), 4)
     return valued.select(
         *described.columns,
-        choice.alias("recommended_channel"),
-        F.round(best * F.col("recent_trx"), 4).alias("expected_extra_trx"),
+        F.when(gain > 0, choice).alias("recommended_channel"),
+        gain.alias("expected_extra_trx"),
         *(F.expr(f"round({c.name} * recent_trx, 4) AS {c.name}_extra_trx") for c in model.curves),
     )
 

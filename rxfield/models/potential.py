@@ -1,30 +1,56 @@
 """Predicting a prescriber's potential score from their specialty, calls and prescriptions."""
 
+from dataclasses import dataclass
+
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxfield.functions.numbers import nan_to_null
 from rxfield.measures import CHANNEL_CALLS
 from rxfield.models import linear
 from rxfield.models.features import is_held_out, with_activity
+from rxfield.operators.joins import salted_lookup
 from rxfield.schemas import MAX_SCORE, MIN_SCORE
 from rxfield.sources.scratch import materialise
+from rxfield.sources.tables import write_table
 
-# Specialties are free text, so they are hashed into a fixed number of indicators.
-_SPECIALTY_BUCKETS = 64
 _CALLS = " + ".join(CHANNEL_CALLS)
 _TRX_PER_ROW = "greatest(total_trx, 0) / greatest(positive_rows, 1)"
+# A specialty is described by how far its training means of these lie from the overall ones.
+_SPECIALTY_MEANS = {"specialty_score": "label", "specialty_volume": f"log1p({_TRX_PER_ROW})"}
+# A specialty with this many training prescribers keeps half of those distances.
+_SMOOTHING = 10
 # Volume per row tells practice size apart from the number of products and months. The ratios level
 # off at 1, so a pooled account cannot pull the fit its way.
-_FEATURES = f"""array(
-    log_trx,
-    if(total_trx > 0, 0, 1),
-    log1p({_TRX_PER_ROW}),
-    1 - 30 / (30 + {_TRX_PER_ROW}),
-    1 - 2 / (2 + {_CALLS}),
-    1 - 10 / (10 + {_CALLS})
-) || transform(sequence(0, {_SPECIALTY_BUCKETS - 1}), n -> double(specialty_bucket = n))"""
+_FEATURES = (
+    "log_trx",
+    "if(total_trx > 0, 0, 1)",
+    f"log1p({_TRX_PER_ROW})",
+    f"1 - 30 / (30 + {_TRX_PER_ROW})",
+    f"1 - 2 / (2 + {_CALLS})",
+    f"1 - 10 / (10 + {_CALLS})",
+    *(f"coalesce({name}, 0)" for name in _SPECIALTY_MEANS),
+)
+
+
+@dataclass(frozen=True)
+class PotentialModel:
+    """A regression, and the table that describes each specialty of the training prescribers."""
+
+    regression: linear.Model
+    specialties: DataFrame
+
+    def save(self, path: str) -> None:
+        """Write both parts to a folder, replacing an earlier model."""
+        self.regression.write().overwrite().save(f"{path}/regression")
+        write_table(self.specialties, path, "specialties")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PotentialModel":
+        """Read what :meth:`save` wrote."""
+        regression = linear.Model.load(f"{path}/regression")
+        return cls(regression, spark.read.parquet(f"{path}/specialties"))
 
 
 def describe_hcps(hcps: DataFrame, calls: DataFrame, rx: DataFrame) -> DataFrame:
@@ -33,26 +59,44 @@ def describe_hcps(hcps: DataFrame, calls: DataFrame, rx: DataFrame) -> DataFrame
     split = F.when(score.isNull(), "missing").when(is_held_out(), "test").otherwise("train")
     labelled = hcps.select(
         "hcp_id",
-        F.pmod(F.xxhash64("specialty"), F.lit(_SPECIALTY_BUCKETS)).alias("specialty_bucket"),
+        "specialty",
         _within_range(score).alias("label"),
         split.alias("data_split"),
     )
     return materialise(with_activity(labelled, calls, rx))
 
 
-def train(described: DataFrame) -> linear.Model | None:
+def train(described: DataFrame) -> PotentialModel | None:
     """A ridge regression on the 'train' split; None if that is empty."""
     examples = described.where("data_split = 'train'")
     if examples.isEmpty():
         return None
-    return linear.fit(examples, _FEATURES, GeneralizedLinearRegression(regParam=0.1))
+    specialties = materialise(_describe_specialties(examples))
+    examples = salted_lookup(examples, specialties, ["specialty"], spread_by="hcp_id")
+    regression = linear.fit(examples, _FEATURES, GeneralizedLinearRegression(regParam=0.1))
+    return PotentialModel(regression, specialties)
+
 
+def predict(model: PotentialModel | None, described: DataFrame) -> DataFrame:
+    """Every prescriber's ``predicted_score``, within the declared range; null without a model.
 
-def predict(model: linear.Model | None, described: DataFrame) -> DataFrame:
-    """Every prescriber's ``predicted_score``, within the declared range; null without a model."""
-    score = _within_range(linear.score(model, _FEATURES)) if model else F.lit(None).cast("double")
+    A specialty that training did not see counts as an average one.
+    """
+    score = F.lit(None).cast("double")
+    if model:
+        described = salted_lookup(described, model.specialties, ["specialty"], spread_by="hcp_id")
+        score = _within_range(linear.score(model.regression, _FEATURES))
     return described.select("hcp_id", "data_split", "total_trx", score.alias("predicted_score"))
 
 
+def _describe_specialties(examples: DataFrame) -> DataFrame:
+    overall = examples.selectExpr(*(f"avg({value})" for value in _SPECIALTY_MEANS.values())).first()
+    distances = (
+        f"round(sum({value} - {mean:.9f}D) / (count(*) + {_SMOOTHING}), 6) AS {name}"
+        for (name, value), mean in zip(_SPECIALTY_MEANS.items(), overall, strict=True)
+    )
+    return examples.groupBy("specialty").agg(*map(F.expr, distances))
+
+
 def _within_range(score: Column) -> Column:
     return F.least(F.greatest(score, F.lit(MIN_SCORE)), F.lit(MAX_SCORE))

@@ -3,8 +3,6 @@
 Jobs that save a model use a new folder in the cluster's shared space unless given ``target_dir``.
 """
 
-from datetime import date
-
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +12,11 @@ from rxfield.models import channel_mix, clusters, forecast, lapse, potential
 from rxfield.models.fixed_effects import fit_channel_effects
 from rxfield.models.next_best_channel import recommend_channels
 from rxfield.models.specialty_response import fit_specialty_response
-from rxfield.plans.calendar import PLAN_YEAR
+from rxfield.plans.calendar import PLAN_YEAR, months_of
 from rxfield.schemas import HCPS
 from rxfield.sources.deliveries import Deliveries
 from rxfield.sources.scratch import new_folder
-from rxfield.sources.tables import write_table
+from rxfield.sources.tables import is_written, write_table
 
 
 def channel_effect_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +53,8 @@ def potential_score_model(
     unfilled = first_lines(Deliveries(spark, data_dir).read(HCPS.source), HCPS)
     described = potential.describe_hcps(unfilled, tables.calls, tables.rx)
     model = potential.train(described)
-    _save(spark, model, target_dir, "potential_model")
+    if model:
+        model.save(_model_path(spark, target_dir, "potential_model"))
     return potential.predict(model, described)
 
 
@@ -63,8 +62,8 @@ def trx_forecast(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, year: int = PLAN_YEAR
 ) -> DataFrame:
     """Each prescriber's forecast for the plan year's last month, beside what really happened."""
-    tables = CleanTables(spark, data_dir)
-    history = forecast.volume_history(tables.hcps, tables.calls, tables.rx, date(year, 12, 1))
+    tables = CleanTables(spark, data_dir, months_of(year))
+    history = forecast.volume_history(tables.hcps, tables.calls, tables.rx, months_of(year))
     model = forecast.train(history)
     _save(spark, model, target_dir, "forecast_model")
     return forecast.predict(model, history)
@@ -81,18 +80,32 @@ def lapse_risk_model(
     return lapse.predict(model, active)
 
 
-def channel_mix_model(spark: SparkSession, data_dir: str, year: int = PLAN_YEAR) -> DataFrame:
+def channel_mix_model(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, year: int = PLAN_YEAR
+) -> DataFrame:
     """Volume split into a baseline and channel contributions, with carry-over and saturation."""
     tables = CleanTables(spark, data_dir)
-    return channel_mix.split_volume(tables.hcps, tables.calls, tables.rx, year)
+    path = _model_path(spark, target_dir, f"mix_model_{year}")
+    return channel_mix.split_volume(tables.hcps, tables.calls, tables.rx, year, save_to=path)
 
 
-def next_best_channel(spark: SparkSession, data_dir: str, year: int = PLAN_YEAR) -> DataFrame:
-    """For each prescriber, the channel whose next call should add the most prescriptions."""
-    tables = CleanTables(spark, data_dir)
-    return recommend_channels(tables.hcps, tables.calls, tables.rx, year)
+def next_best_channel(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, year: int = PLAN_YEAR
+) -> DataFrame:
+    """For each prescriber, the channel whose next call should add the most prescriptions.
+
+    The year's mix model is taken from ``target_dir`` if ``channel_mix_model`` has saved it there.
+    """
+    tables = CleanTables(spark, data_dir, months_of(year))
+    path = _model_path(spark, target_dir, f"mix_model_{year}")
+    model = channel_mix.MixModel.load(spark, path) if is_written(spark, path) else None
+    return recommend_channels(tables.hcps, tables.calls, tables.rx, year, model)
+
+
+def _model_path(spark: SparkSession, target_dir: str | None, name: str) -> str:
+    return f"{target_dir or new_folder(spark, 'models')}/{name}"
 
 
 def _save(spark: SparkSession, model: MLWritable | None, target_dir: str | None, name: str) -> None:
     if model is not None:
-        model.write().overwrite().save(f"{target_dir or new_folder(spark, 'models')}/{name}")
+        model.write().overwrite().save(_model_path(spark, target_dir, name))

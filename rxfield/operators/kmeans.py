@@ -1,41 +1,48 @@
 """K-means whose result depends on the rows alone, not on how they are partitioned.
 
 MLlib draws its one start per partition, so it changes with the cluster and may end in a poor local
-optimum. Here many starts are tried on a small weighted sample chosen by hash (a lightweight
-coreset; Bachem, Lucic and Krause, 2018), and the best is then refined on all rows.
+optimum. Here many k-means++ starts are drawn from all rows by hash. They run side by side, one
+pass over all rows per step, and the tightest result wins.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SAMPLE_SIZE = 2_000
-_STARTS = 20
-_MAX_STEPS = 100
-# Refinement ends when a step lowers the summed squared distance by less than this share.
+from rxfield.operators.matrix_sums import sum_matrices
+
+# A start has converged when a step lowers its summed squared distance by less than this share.
 _MIN_GAIN = 5e-4
 
 
-def fit_centres(points: DataFrame, features: Sequence[str], key: str, clusters: int) -> np.ndarray:
-    """Cluster centres, one per row in ascending order, for standardised ``features``."""
-    centres = _starting_centres(points, features, key, clusters)
-    for _ in range(_MAX_STEPS):
-        summaries = (
-            points.groupBy(nearest_centre(features, centres))
-            .agg(F.count("*"), sum(map(F.var_pop, features)), *map(F.avg, features))
-            .collect()
-        )
-        cost = gain = 0.0
-        for cluster, size, variance, *mean in summaries:
-            cost += size * variance
-            gain += size * np.sum((centres[cluster] - mean) ** 2)
-            # Rounding hides the order in which tasks happened to be summed.
-            centres[cluster] = np.round(mean, 9)
-        if gain <= _MIN_GAIN * cost + 1e-9:
-            break
-    return centres[np.lexsort(centres.T[::-1])]
+def fit_centres(
+    points: DataFrame,
+    features: Sequence[str],
+    key: str,
+    clusters: int,
+    starts: int = 48,
+    max_steps: int = 300,
+) -> np.ndarray:
+    """Cluster centres, one per row in ascending order. Raises if ``max_steps`` are too few."""
+    centres = _draw_centres(points, features, key, clusters, starts)
+    costs, running = np.zeros(starts), np.arange(starts)
+    for _ in range(max_steps):
+        before = centres[running]
+        shape = len(running), clusters, len(features) + 2
+        sums = sum_matrices(points.select(*features), partial(_cluster_sums, before), shape)
+        sizes, costs[running] = sums[..., :1], sums[..., 1].sum(axis=1)
+        # Rounding hides the order in which tasks happened to be summed.
+        centres[running] = np.where(sizes, sums[..., 2:] / np.maximum(sizes, 1), before).round(9)
+        gains = (sizes * (centres[running] - before) ** 2).sum(axis=(1, 2))
+        running = running[gains > _MIN_GAIN * costs[running] + 1e-9]
+        if not len(running):
+            best = centres[np.argmax(costs <= costs.min() * (1 + 1e-9))]
+            return best[np.lexsort(best.T[::-1])]
+    raise ArithmeticError(f"k-means did not converge in {max_steps} steps")
 
 
 def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
@@ -49,50 +56,32 @@ def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _starting_centres(
-    points: DataFrame, features: Sequence[str], key: str, clusters: int
+def _draw_centres(
+    points: DataFrame, features: Sequence[str], key: str, clusters: int, starts: int
 ) -> np.ndarray:
-    # Far-out rows are likelier to be drawn and weigh less in return, so no outlier is overlooked.
-    importance = " + ".join([str(len(features)), *(f"{name} * {name}" for name in features)])
-    sample = (
-        points.withColumn("_importance", F.expr(importance))
-        .withColumn("_draw", F.abs(F.xxhash64(key) / 2.0**63) / F.col("_importance"))
-        .orderBy("_draw", key)
-        .limit(_SAMPLE_SIZE)
-        .select("_draw", "_importance", *features)
-        .collect()
-    )
-    if not sample:
-        return np.zeros((clusters, len(features)))
-    table = np.array(sample)
-    cutoff = table[-1, 0] if len(sample) == _SAMPLE_SIZE else np.inf
-    weights = 1 / np.minimum(1, cutoff * table[:, 1])
-    random = np.random.default_rng(0)
-    tries = [_fit_sample(table[:, 2:], weights, clusters, random) for _ in range(_STARTS)]
-    return min(tries, key=lambda outcome: outcome[0])[1]
-
-
-def _fit_sample(
-    points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one weighted k-means++ run."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None, :] - centres) ** 2).sum(axis=2)
-
-    centres, odds = points[:0], weights
-    for _ in range(clusters):
-        odds = odds if odds.any() else weights
-        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-        odds = weights * distances(centres).min(axis=1)
-
-    cost = np.inf
-    for _ in range(_MAX_STEPS):
-        squared = distances(centres)
-        previous, cost = cost, weights @ squared.min(axis=1)
-        if cost >= previous * (1 - _MIN_GAIN):
-            break
-        nearest = squared.argmin(axis=1)
-        for cluster in np.unique(nearest):
-            centres[cluster] = np.average(points, axis=0, weights=weights * (nearest == cluster))
-    return cost, centres
+    """Per start, draw each centre with odds in proportion to its squared distance from the others.
+
+    That is the row whose distance is largest after division by an exponential number from its key.
+    """
+    centres = np.zeros((starts, clusters, len(features)))
+    point = F.array(*features).cast("array<double>").alias("point")
+    rows = points.select(key, point, F.explode(F.lit(list(range(starts)))).alias("start"))
+    squared = "aggregate(zip_with(point, centre, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d)"
+    for cluster in range(clusters):
+        drawn = f"from_json('{centres[:, :cluster].tolist()}', 'array<array<array<double>>>')"
+        distance = f"coalesce(array_min(transform({drawn}[start], centre -> {squared})), 1)"
+        uniform = f"(shiftrightunsigned(xxhash64({key}, start, {cluster}), 12) + 0.5D) / {2**52}"
+        winner = F.max_by("point", F.expr(f"struct({distance} / -ln({uniform}), {key})"))
+        for start, centre in rows.groupBy("start").agg(winner).collect():
+            centres[start, cluster] = centre
+    return centres
+
+
+def _cluster_sums(centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    """Per start and cluster: the number of rows, their squared distances and their features."""
+    points = np.column_stack([column.to_numpy() for column in batch.columns])
+    lengths = (centres**2).sum(axis=2, keepdims=True) + (points**2).sum(axis=1)
+    distances = np.maximum(lengths - 2 * centres @ points.T, 0)
+    is_member = distances.argmin(axis=1)[:, None] == np.arange(centres.shape[1])[:, None]
+    sizes, costs = is_member.sum(axis=2), (is_member * distances).sum(axis=2)
+    return np.dstack([sizes, costs, is_member @ points])

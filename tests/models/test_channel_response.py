@@ -5,11 +5,11 @@ from datetime import date
 import numpy as np
 import pytest
 
-from rxfield.models import queries
-from rxfield.models.channel_mix import split_volume
+from rxfield.models import channel_mix, queries
+from rxfield.models.channel_mix import ResponseCurve, split_volume
 from rxfield.models.next_best_channel import recommend_channels
 from rxfield.schemas import CALLS, CHANNELS, HCPS, RX
-from tests.support import defined_frame, frame, to_pandas
+from tests.support import assert_same_table, defined_frame, frame, to_pandas
 
 # Per channel: what a repeated call is worth, and the share of an effect that lasts another month.
 SHAPES = {"in-person": (0.4, 0.6), "virtual": (0.8, 0.2), "email": (0.0, 0.0)}
@@ -60,6 +60,18 @@ def test_the_mix_accounts_for_all_volume(spark, data_dir):
     assert (parts.contribution_trx[: len(CHANNELS)] >= 0).all()
 
 
+def test_a_curve_at_the_end_of_the_grid_is_flagged():
+    assert ResponseCurve("email", 0.1, 0.2, 0.9).is_at_grid_edge
+    assert not ResponseCurve("email", 0.1, 0.8, 0.8).is_at_grid_edge
+
+
+def test_recommendations_reuse_a_saved_mix_model(spark, odd, tmp_path, monkeypatch):
+    expected = queries.next_best_channel(spark, odd)
+    queries.channel_mix_model(spark, odd, str(tmp_path))
+    monkeypatch.delattr(channel_mix, "fit")
+    assert_same_table(queries.next_best_channel(spark, odd, str(tmp_path)), expected)
+
+
 def test_each_specialty_is_sent_to_the_channel_it_responds_to(spark):
     lifts = {"Oncology": {"in-person": 0.1}, "Neurology": {"virtual": 0.1}}
     tables, _ = planted_market(spark, lifts)
@@ -76,5 +88,6 @@ def test_every_prescriber_gets_their_most_valuable_channel(spark, data_dir):
     assert sorted(row.hcp_id for row in advice) == sorted(listed)
     for row in advice:
         values = {channel: row[f"{name}_extra_trx"] for channel, name in CHANNELS.items()}
-        assert row.expected_extra_trx == values[row.recommended_channel] == max(values.values())
+        assert row.expected_extra_trx == max(values.values())
+        assert (row.expected_extra_trx or None) == values.get(row.recommended_channel)
         assert min(values.values()) >= 0

@@ -1,8 +1,10 @@
 """The clusters are nearly as tight as the best of many exhaustive runs, and repeatable."""
 
 import numpy as np
+import pytest
 
 from rxfield.models.queries import hcp_behaviour_clusters
+from rxfield.operators.kmeans import fit_centres
 from rxfield.schemas import CHANNELS
 from tests.support import assert_same_table, defined_frame, settings, to_pandas, write_deliveries
 
@@ -44,6 +46,12 @@ def test_clusters_do_not_depend_on_partitioning(spark, typical):
         assert_same_table(hcp_behaviour_clusters(spark, typical), expected)
 
 
+def test_a_fit_that_has_not_converged_is_an_error(spark):
+    points = spark.range(500).selectExpr("id", "sin(id) AS x")
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_centres(points, ["x"], "id", clusters=2, max_steps=1)
+
+
 def test_identical_prescribers_without_scores_form_one_cluster(spark, tmp_path):
     hcps = [(n, n, None, None, None, None) for n in range(3)]
     members = hcp_behaviour_clusters(spark, write_deliveries(tmp_path, hcps_export=hcps))

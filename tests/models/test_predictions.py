@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rxfield.etl.cleaning import first_lines
 from rxfield.etl.load import CleanTables
 from rxfield.models import forecast, lapse, potential, queries
-from rxfield.models.linear import Model
+from rxfield.models.linear import Model, feature_vector
+from rxfield.plans.calendar import months_of
 from rxfield.schemas import HCPS
 from rxfield.sources.deliveries import Deliveries
 from tests.support import (
@@ -66,7 +67,18 @@ def test_a_market_without_variation_is_predicted_as_it_is(spark, tmp_path, name,
     assert getattr(queries, name)(spark, folder).first()[-1] == prediction
 
 
+def test_a_feature_vector_declares_its_true_size(spark):
+    (field,) = spark.range(1).select(feature_vector(["id", "log1p(id)"])).schema
+    assert field.metadata["ml_attr"]["num_attrs"] == 2
+
+
 class TestPotential:
+    def test_no_two_specialties_are_taken_for_one(self, spark, tmp_path):
+        hcps = [(n, n, f"specialty {n % 99}", None, 1.0 + n % 99, None) for n in range(4_950)]
+        folder = write_deliveries(tmp_path, hcps_export=hcps)
+        scored = by_hcp(queries.potential_score_model(spark, folder))
+        assert list(scored.predicted_score) == pytest.approx(list(1 + scored.index % 99), abs=0.5)
+
     def test_every_prescriber_gets_a_score_in_range(self, spark, data_dir):
         scored = by_hcp(queries.potential_score_model(spark, data_dir))
         given = defined_frame("first_hcp_lines", data_dir).set_index("hcp_id").sort_index()
@@ -92,12 +104,17 @@ class TestPotential:
             "potential_score", F.expr("if(hcp_id % 5 = 0, 3, potential_score)")
         )
         described = potential.describe_hcps(altered, tables.calls, tables.rx)
-        saved = Model.load(f"{tmp_path}/potential_model")
+        saved = potential.PotentialModel.load(spark, f"{tmp_path}/potential_model")
         retrained = potential.train(described)
         assert_same_table(*(potential.predict(model, described) for model in (saved, retrained)))
 
 
 class TestForecast:
+    def test_the_first_months_of_the_year_are_learnt_from(self, spark):
+        trx = "array(id, id, id, id, id, id, id, 0, 0, 0, 0, 0) AS trx"
+        history = spark.range(50).selectExpr("id hcp_id", trx, "array_repeat(0, 12) all_calls")
+        assert forecast.train(history) is not None
+
     def test_every_prescriber_gets_a_forecast_beside_the_real_volumes(self, spark, data_dir):
         result = by_hcp(queries.trx_forecast(spark, data_dir))
         assert result.previous_trx.to_dict() == volume_in(data_dir, [11]).to_dict()
@@ -114,7 +131,7 @@ class TestForecast:
         tables, december = CleanTables(spark, typical), date(2025, 12, 1)
         calls = tables.calls.where(F.col("call_date") < december)
         rx = tables.rx.where(F.col("month") < december)
-        history = forecast.volume_history(tables.hcps, calls, rx, december)
+        history = forecast.volume_history(tables.hcps, calls, rx, months_of(2025))
         saved = Model.load(f"{tmp_path}/forecast_model")
         for model in (saved, forecast.train(history)):
             assert_same_table(forecast.predict(model, history).drop("actual_trx"), expected)

@@ -6,7 +6,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from rxfield.etl.load import CleanTables
 from rxfield.models import queries
 from rxfield.models.fixed_effects import fit_channel_effects
 from rxfield.schemas import CALLS, CHANNELS, RX
@@ -31,12 +30,6 @@ def test_channel_effects_equal_a_fit_with_dummies(spark, odd):
     assert queries.channel_effect_two_way(spark, odd).collect() == effects_from_dummies(odd)
 
 
-def test_iterating_over_many_months_gives_the_same_effects(spark, odd):
-    tables = CleanTables(spark, odd)
-    iterated = fit_channel_effects(tables.calls, tables.rx, max_direct_months=0)
-    assert iterated.collect() == effects_from_dummies(odd)
-
-
 def test_no_effect_is_determined_without_data(spark, empty):
     effects = queries.channel_effect_two_way(spark, empty).collect()
     assert effects == [(channel, 0, None) for channel in CHANNELS]
