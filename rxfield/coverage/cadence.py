@@ -50,15 +50,23 @@ def cadence_response(
     """Mean volume by potential decile and calls received: the evidence for or against the plan.
 
     ``trx_per_extra_call`` is the step up from the decile's next lower call count. Where it levels
-    off, more calls no longer go with more volume. It shows an association, not a cause.
+    off, more calls no longer go with more volume. It shows an association, not a cause. Small
+    cells make it noisy, so its ``standard_error`` is given; that is null beside a cell of one.
     """
     fewer_calls = Window.partitionBy("decile").orderBy("call_count")
     steps = [F.col(name) - F.lag(name).over(fewer_calls) for name in ("mean_trx", "call_count")]
+    variance = F.col("variance") + F.lag("variance").over(fewer_calls)
     return (
         with_total_trx(with_call_count(call_targets(hcps, plan), calls), rx)
         .groupBy("decile", "ideal_calls", "call_count")
-        .agg(F.count("*").alias("hcp_count"), F.avg("total_trx").alias("mean_trx"))
+        .agg(
+            F.count("*").alias("hcp_count"),
+            F.avg("total_trx").alias("mean_trx"),
+            (F.var_samp("total_trx") / F.count("*")).alias("variance"),
+        )
         .withColumn("trx_per_extra_call", F.try_divide(*steps))
+        .withColumn("standard_error", F.sqrt(variance) / steps[1])
+        .drop("variance")
     )
 
 
