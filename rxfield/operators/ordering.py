@@ -147,7 +147,8 @@ def _join_by_slice(sliced: DataFrame, pieces: DataFrame) -> DataFrame:
 
 def _task_per_slice(rows: DataFrame) -> DataFrame:
     """Give each written slice its own task again; hashing would put several into some tasks."""
-    return rows.repartitionById(max(len(rows.inputFiles()), 1), _SLICE)
+    most_slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(most_slices, _SLICE)
 
 
 def _earlier_pieces() -> WindowSpec:
