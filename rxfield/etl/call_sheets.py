@@ -1,12 +1,14 @@
-"""Hand-typed call sheets: their dates, and their overlap with the call log."""
+"""Hand-typed call sheets: their dates, their overlap with the call log, and a load of both."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxfield.functions.dates import hand_typed_date, is_ambiguous_date
-from rxfield.operators.dedup import with_first_place
+from rxfield.etl.cleaning import UNKNOWN_CHANNEL
+from rxfield.functions.dates import export_date, hand_typed_date, is_ambiguous_date
+from rxfield.operators.dedup import keep_first, with_first_place
 from rxfield.operators.joins import union_all
 from rxfield.schemas import CALLS, LINE_NO
+from rxfield.sources.tables import PERIOD, PartitionedTable, period_of
 
 
 def standardise_dates(raw_calls: DataFrame) -> DataFrame:
@@ -20,13 +22,45 @@ def standardise_dates(raw_calls: DataFrame) -> DataFrame:
 
 def combine_sources(**sources: DataFrame) -> DataFrame:
     """Append raw call tables, given in order of precedence, and mark repeats of an earlier id."""
-    rows = union_all(
-        raw.withColumns(
-            {"source_name": F.lit(name), "_order": F.struct(F.lit(rank).alias("rank"), LINE_NO)}
-        )
-        for rank, (name, raw) in enumerate(sources.items())
-    )
+    rows = _appended(sources).withColumn("_order", F.struct("_rank", LINE_NO))
     is_repeat = F.expr("call_id IS NOT NULL AND _order > _first AS is_repeat")
     return with_first_place(rows, "call_id", "_order", "_first").select(
         "source_name", *CALLS.raw_schema.names, is_repeat
     )
+
+
+def clean_sources(**sources: DataFrame) -> DataFrame:
+    """One row per call of raw call tables, given in order of precedence, in any date spelling.
+
+    The first row of an id wins whole, and is dropped if no spelling fits its date. ``is_recovered``
+    marks the calls that the strict load would lose, and ``is_ambiguous`` those whose day and month
+    could be the other way around.
+    """
+    return (
+        keep_first(_appended(sources), ["call_id"], ["_rank", LINE_NO])
+        .withColumns(
+            {
+                "call_date": hand_typed_date("call_date"),
+                "is_recovered": export_date("call_date").isNull(),
+                "is_ambiguous": is_ambiguous_date("call_date"),
+            }
+        )
+        .where("call_date IS NOT NULL")
+        .fillna({"channel": UNKNOWN_CHANNEL})
+        .select(*CALLS.fields.names, "source_name", "is_recovered", "is_ambiguous")
+    )
+
+
+def load_calls(call_log: DataFrame, sheets: DataFrame, table_dir: str) -> DataFrame:
+    """Replace the table that the analyses read calls from with the log and the sheets; return it."""
+    calls = clean_sources(export=call_log, manual=sheets)
+    table = PartitionedTable(calls.sparkSession, f"{table_dir}/{CALLS.name}", calls.schema)
+    table.replace(calls.select("*", period_of("call_date")))
+    return table.read().drop(PERIOD)
+
+
+def _appended(sources: dict[str, DataFrame]) -> DataFrame:
+    return union_all(
+        raw.withColumns({"source_name": F.lit(name), "_rank": F.lit(rank)})
+        for rank, (name, raw) in enumerate(sources.items())
+    )

@@ -40,15 +40,28 @@ def typed_rx(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"month": export_date("month"), **volumes})
 
 
+def filled_reps(reps: DataFrame) -> DataFrame:
+    """Whole quotas for a list with one row per rep; a missing one takes the list's median."""
+    return _fill_with_median(reps, "quarterly_quota")
+
+
+def filled_hcps(hcps: DataFrame) -> DataFrame:
+    """A specialty and a whole score for a list with one row per prescriber, as for quotas."""
+    return _fill_with_median(hcps, "potential_score").fillna({"specialty": UNKNOWN_SPECIALTY})
+
+
+# The rules for values alone, which keep every row and any further columns.
+VALUE_RULES = {"reps": filled_reps, "hcps": filled_hcps, "calls": typed_calls, "rx": typed_rx}
+
+
 def clean_reps(raw: DataFrame) -> DataFrame:
     """One row per rep; a missing quota takes the median of the kept ones."""
-    return _fill_with_median(first_lines(raw, REPS), "quarterly_quota")
+    return filled_reps(first_lines(raw, REPS))
 
 
 def clean_hcps(raw: DataFrame) -> DataFrame:
     """One row per prescriber; a missing score takes the median of the kept ones."""
-    scored = _fill_with_median(first_lines(raw, HCPS), "potential_score")
-    return scored.fillna({"specialty": UNKNOWN_SPECIALTY})
+    return filled_hcps(first_lines(raw, HCPS))
 
 
 def clean_calls(raw: DataFrame) -> DataFrame:

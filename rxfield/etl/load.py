@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rxfield.concurrency import run_together
 from rxfield.etl.cleaning import CLEANERS
+from rxfield.etl.master_data import HcpMaster
 from rxfield.functions.dates import hand_typed_date
 from rxfield.operators.joins import union_all
 from rxfield.schemas import CALLS, EXPORTS, HCPS, REPS, RX, STRING, Export, schema_of
@@ -18,7 +19,7 @@ from rxfield.sources.scratch import materialise, temporary_steps
 from rxfield.sources.tables import PartitionedTable, is_written, period_of, write_table
 
 # The column of each table whose sum serves as a control total.
-_CONTROL_COLUMNS = {"reps": "quarterly_quota", "hcps": "potential_score", "rx": "trx"}
+CONTROL_COLUMNS = {"reps": "quarterly_quota", "hcps": "potential_score", "rx": "trx"}
 # The column that says where a row of a dated table came from, and its value after a full load.
 _PROVENANCE = {CALLS: ("source_name", "export"), RX: ("origin", "kept")}
 
@@ -29,6 +30,11 @@ def dated_table(spark: SparkSession, folder: str, export: Export) -> Partitioned
     return PartitionedTable(spark, f"{folder}/{export.name}", fields)
 
 
+def clean_export(spark: SparkSession, folder: str, export: Export) -> DataFrame:
+    """One raw export of a folder, cleaned, whatever tables have been loaded beside it."""
+    return CLEANERS[export.name](Deliveries(spark, folder).read(export.source))
+
+
 @dataclass(frozen=True)
 class CleanTables:
     """The four clean tables of a folder.
@@ -65,7 +71,7 @@ class CleanTables:
     def read(self, export: Export) -> DataFrame:
         """The clean table of one export."""
         if not self._is_loaded(export):
-            return self._cleaned(export)
+            return clean_export(self.spark, self.folder, export)
         if not export.date_column:
             return self.spark.read.schema(export.clean_schema).parquet(self._path(export))
         periods = self.months and [100 * month.year + month.month for month in self.months]
@@ -86,13 +92,10 @@ class CleanTables:
         if dated_table(self.spark, self.folder, RX).read().where("origin <> 'kept'").isEmpty():
             return self.rx
         try:
-            return self._cleaned(RX)
+            return clean_export(self.spark, self.folder, RX)
         except DeliveryError as error:
             raise DeliveryError(f"{error}, and its table rx is already corrected") from error
 
-    def _cleaned(self, export: Export) -> DataFrame:
-        return CLEANERS[export.name](Deliveries(self.spark, self.folder).read(export.source))
-
     def _is_loaded(self, export: Export) -> bool:
         return is_written(self.spark, self._path(export))
 
@@ -121,21 +124,23 @@ def full_load(
         if lenient_dates and export.date_column:
             day = hand_typed_date(export.date_column)
             raw = raw.withColumn(export.date_column, day.cast("string"))
-        _replace(CLEANERS[export.name](raw), target_dir, export, cluster)
+        replace_table(CLEANERS[export.name](raw), target_dir, export, cluster)
 
     with temporary_steps():
         exports = Deliveries(spark, export_dir, f"{target_dir}/quarantine").read_exports()
         run_together(spark, [partial(load, export, exports[export.name]) for export in EXPORTS])
+        HcpMaster(spark, target_dir).reload(exports["hcps"])
     return CleanTables(spark, target_dir)
 
 
 def ensure_loaded(spark: SparkSession, export_dir: str, target_dir: str, export: Export) -> None:
     """Clean and load one export, unless ``target_dir`` holds its table already."""
     if not is_written(spark, f"{target_dir}/{export.name}"):
-        _replace(CleanTables(spark, export_dir).read(export), target_dir, export)
+        replace_table(CleanTables(spark, export_dir).read(export), target_dir, export)
 
 
-def _replace(clean: DataFrame, folder: str, export: Export, cluster: bool = False) -> None:
+def replace_table(clean: DataFrame, folder: str, export: Export, cluster: bool = False) -> None:
+    """Make clean rows the whole table of an export, partitioned by month if they are dated."""
     if export.date_column:
         rows = clean.select("*", period_of(export.date_column))
         column, value = _PROVENANCE[export]
@@ -152,7 +157,7 @@ def load_summary(tables: CleanTables) -> DataFrame:
 
 def _summarise(rows: DataFrame, export: Export) -> DataFrame:
     day = export.date_column or F.lit(None).cast("date")
-    measure = _CONTROL_COLUMNS.get(export.name, F.lit(None).cast("bigint"))
+    measure = CONTROL_COLUMNS.get(export.name, F.lit(None).cast("bigint"))
     return rows.agg(
         F.lit(export.name).alias("table_name"),
         F.count("*").alias("row_count"),

@@ -34,6 +34,11 @@ class HcpMaster:
         unedited = first_lines(raw_hcps, HCPS).withColumn("last_changed_at", F.lit(None))
         self._list.replace(_with_bucket(unedited))
 
+    def reload(self, raw_hcps: DataFrame) -> None:
+        """Start again if a list is kept here, so that it never outlives the export it came from."""
+        if self.is_loaded():
+            self.load(raw_hcps)
+
     def is_loaded(self) -> bool:
         """Whether a full export has been loaded."""
         return self._list.is_loaded()

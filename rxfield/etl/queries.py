@@ -5,7 +5,7 @@ Jobs that write tables use a new folder in the cluster's shared space unless giv
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxfield.etl import call_sheets, cleaning, increments, load, master_data, raw_lines
+from rxfield.etl import call_sheets, cleaning, csv_load, increments, load, master_data, raw_lines
 from rxfield.etl.load import CleanTables
 from rxfield.schemas import CALLS, RX
 from rxfield.sources import csv_files
@@ -58,6 +58,14 @@ def extract_csv_exports(
     return raw_lines.extract_exports(lines, target_dir or new_folder(spark, "extract"))
 
 
+def csv_load_with_quarantine(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Load the four tables from raw CSV text, and tell what became of every line."""
+    target_dir = target_dir or new_folder(spark, "tables")
+    return csv_load.load_lines(Deliveries(spark, data_dir), target_dir)
+
+
 def export_calls_csv(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
@@ -80,6 +88,14 @@ def combine_call_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def call_sheets_load(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Load the call log and the hand-typed sheets as one call table, reading all date spellings."""
+    raw, target_dir = Deliveries(spark, data_dir), target_dir or new_folder(spark, "tables")
+    return call_sheets.load_calls(raw.read("calls_export"), raw.read("calls_manual"), target_dir)
+
+
 def calls_incremental_load(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:

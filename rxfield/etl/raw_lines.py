@@ -1,5 +1,6 @@
 """Extraction of exports that arrive as unparsed lines of text, some of them malformed."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,21 +16,27 @@ from rxfield.sources.tables import write_table
 QUARANTINE = "quarantine/export_lines"
 
 
-def parse_lines(lines: DataFrame, export: Export) -> DataFrame:
-    """The data lines of one export with their typed fields, and a ``reason`` if malformed."""
-    header = ",".join(export.fields.names)
+def parse_lines(
+    lines: DataFrame, export: Export, header: Sequence[str] = (), tolerant: bool = False
+) -> DataFrame:
+    """The data lines of one export with their typed fields, and a ``reason`` if malformed.
+
+    ``header`` names a line's fields, by default as declared. A ``tolerant`` reading pads a short
+    line with nulls, and takes a quote inside an unquoted field for ordinary text.
+    """
+    header = list(header) or export.fields.names
+    is_data = ~F.col("line_text").isin("", ",".join(header))
+    places = {name: header.index(name) for name in export.fields.names}
     texts = (
-        lines.where((F.col("file_name") == export.name) & ~F.col("line_text").isin("", header))
-        .withColumn("_fields", split_fields(F.col("line_text")))
-        .withColumns(
-            {f"_{name}": unquote(F.get("_fields", i)) for i, name in enumerate(export.fields.names)}
-        )
+        lines.where((F.col("file_name") == export.name) & is_data)
+        .withColumn("_fields", split_fields(F.col("line_text"), stray_quotes=tolerant))
+        .withColumns({f"_{name}": unquote(F.get("_fields", i)) for name, i in places.items()})
     )
     typed = texts.withColumns(
         {f.name: typed_value(F.col(f"_{f.name}"), f.dataType) for f in export.fields}
     )
     reason = F.when(F.isnull("_fields"), "broken_quoting").when(
-        F.size("_fields") != len(export.fields), "wrong_field_count"
+        ~F.size("_fields").between(1 if tolerant else len(header), len(header)), "wrong_field_count"
     )
     for field in export.fields:
         if field.dataType != STRING:

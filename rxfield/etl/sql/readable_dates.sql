@@ -3,6 +3,7 @@ SELECT text, try_strptime(text, ['%Y-%m-%d', '%m/%d/%Y'])::DATE AS day
 FROM (
     SELECT call_date AS text FROM calls_export
     UNION SELECT call_date FROM calls_feed
+    UNION SELECT call_date FROM calls_manual
     UNION SELECT month FROM rx_export
     UNION SELECT month FROM rx_corrections
 )

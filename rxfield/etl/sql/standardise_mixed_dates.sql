@@ -1,24 +1,4 @@
--- Each hand-typed date in the first spelling that gives a real date.
-WITH spellings(preference, pattern, year_at, month_at, day_at) AS (
-    VALUES (1, '(\d{4})-(\d\d?)-(\d\d?)(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?', 1, 2, 3),
-           (2, '(\d{4})/(\d\d?)/(\d\d?)', 1, 2, 3),
-           (3, '(\d{4})(\d\d)(\d\d)', 1, 2, 3),
-           (4, '(\d\d?)/(\d\d?)/(\d{4})', 3, 1, 2),
-           (5, '(\d\d?)/(\d\d?)/(\d{4})', 3, 2, 1),
-           (6, '(\d\d?) ([A-Za-z]{3}) (\d{4})', 3, 2, 1),
-           (7, '([A-Za-z]{3}) (\d\d?), (\d{4})', 3, 1, 2)
-), readings AS (
-    SELECT line_no, preference,
-           split(regexp_replace(trim(call_date, ' '), pattern, '\1 \2 \3'), ' ') AS parts,
-           try_strptime(
-               concat_ws(' ', parts[year_at], parts[month_at], parts[day_at]),
-               ['%Y %m %d', '%Y %b %d']
-           )::DATE AS day
-    FROM calls_manual
-    JOIN spellings ON regexp_full_match(trim(call_date, ' '), pattern)
-)
-SELECT line_no, arg_min(day, preference)::VARCHAR AS iso_date,
-       count(DISTINCT day) > 1 AS is_ambiguous
+-- Each hand-typed date in ISO form, and whether it can be read in two ways.
+SELECT line_no, day::VARCHAR AS iso_date, coalesce(is_ambiguous, false) AS is_ambiguous
 FROM calls_manual
-LEFT JOIN (SELECT * FROM readings WHERE day >= DATE '0001-01-01') USING (line_no)
-GROUP BY line_no
+LEFT JOIN hand_typed_dates USING (call_date)

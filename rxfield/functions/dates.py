@@ -45,8 +45,12 @@ def date_problem(column: str) -> Column:
 
 
 def hand_typed_date(column: str) -> Column:
-    """The date in the first known spelling that gives a real one; month first beats day first."""
-    return F.coalesce(*(_read_as(column, *spelling) for spelling in _SPELLINGS))
+    """The date in the first known spelling that gives a real one; month first beats day first.
+
+    The exports' own two spellings are tried first, as they are the commonest and cheapest to read.
+    """
+    readings = (_read_as(column, *spelling) for spelling in _SPELLINGS)
+    return F.coalesce(export_date(column), *readings)
 
 
 def is_ambiguous_date(column: str) -> Column:

@@ -40,6 +40,12 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT).csv(path).columns
 
 
+def read_records(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
+    """The ``file``, ``line_no`` and unparsed ``line_text`` of each record, line breaks included."""
+    records = _records(_numbered_lines(spark, path, header))
+    return records.where(~F.col("line_text").isin("", ",".join(header)))
+
+
 def read_numbered_csv(
     spark: SparkSession, path: str, schema: StructType, quarantine: str | None = None
 ) -> DataFrame:
@@ -52,11 +58,7 @@ def read_numbered_csv(
     is written to the table ``quarantine``, with the reason. Without one, it fails the read.
     """
     header = read_header(spark, path)
-    records = (
-        _records(_numbered_lines(spark, path, header))
-        .withColumn("_fields", _fields(F.col("line_text")))
-        .where((F.col("line_text") != "") & ~F.col("line_text").startswith(",".join(header)))
-    )
+    records = read_records(spark, path, header).withColumn("_fields", _fields(F.col("line_text")))
     fields = [field for field in schema if field.name != LINE_NO]
     texts = {f.name: csv_text.unquote(F.get("_fields", header.index(f.name))) for f in fields}
     values = {field.name: _typed(texts[field.name], field) for field in fields}

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxfield.concurrency import run_together
 from rxfield.schemas import DELIVERIES, EXPORTS, LINE_NO, Export
@@ -36,6 +37,19 @@ class Deliveries:
         reads = [partial(self._read, export.source, path) for export, path in paths.items()]
         return {export.name: rows for export, rows in zip(paths, run_together(self.spark, reads))}
 
+    def read_lines(self, export: Export) -> tuple[DataFrame, list[str]]:
+        """An export's unparsed lines and its header, from its CSV files or else ``export_lines``."""
+        path = self._path(export.source, "csv")
+        if not files.exists(self.spark, path):
+            try:
+                return self.read("export_lines"), export.fields.names
+            except DeliveryError as error:
+                raise DeliveryError(f"{error}, and there is no {export.source}.csv") from error
+        header = csv_files.read_header(self.spark, path)
+        _require_columns(path, export.fields.names, header)
+        records = csv_files.read_records(self.spark, path, header)
+        return records.select(LINE_NO, F.lit(export.name).alias("file_name"), "line_text"), header
+
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet files of a delivery as a stream, including those that arrive later."""
         path = self._path(name, "parquet")
