@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rxfield.etl.load import CleanTables
-from rxfield.reporting import report
+from rxfield.reporting import refresh, report
+from rxfield.sources.deliveries import Deliveries
 from rxfield.sources.scratch import new_folder
 
 
@@ -14,3 +15,11 @@ def analysis_report(spark: SparkSession, data_dir: str, target_dir: str | None =
     """
     target_dir = target_dir or new_folder(spark, "report")
     return report.summarise(report.publish_analyses(CleanTables(spark, data_dir), target_dir))
+
+
+def analysis_refresh(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None
+) -> DataFrame:
+    """Apply later deliveries, publish the analyses again and show each figure before and after."""
+    target_dir = target_dir or new_folder(spark, "tables")
+    return refresh.refresh_analyses(Deliveries(spark, data_dir), target_dir)

@@ -25,16 +25,20 @@ CHART_COLUMNS = {
 }
 
 
-def publish_analyses(tables: CleanTables, output_dir: str) -> dict[str, DataFrame]:
-    """Replace ``results/<name>`` and ``charts/<name>`` for each analysis; return the results."""
-    clean = tables.stored()
-    analyses = {
+def core_analyses(clean: Mapping[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
+    """Each analysis of the four clean tables, not yet started, so that all can run side by side."""
+    return {
         "segmentation": partial(segment_hcps, clean["hcps"], clean["rx"]),
         "call_gap": partial(call_plan_gap, clean["hcps"], clean["calls"]),
         "incentive": partial(incentive_compensation, clean["reps"], clean["hcps"], clean["rx"]),
         "channel_lift": partial(channel_lift, clean["calls"], clean["rx"]),
     }
 
+
+def publish_analyses(tables: CleanTables, output_dir: str) -> dict[str, DataFrame]:
+    """Replace ``results/<name>`` and ``charts/<name>`` for each analysis; return the results."""
+    analyses = core_analyses(tables.stored())
+
     def publish(name: str, analysis: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
         result = write_table(analysis(), output_dir, f"results/{name}")
         write_table(result.select(*CHART_COLUMNS[name]), output_dir, f"charts/{name}")
