@@ -52,7 +52,7 @@ def clean_sources(**sources: DataFrame) -> DataFrame:
 
 
 def load_calls(call_log: DataFrame, sheets: DataFrame, table_dir: str) -> DataFrame:
-    """Replace the table that the analyses read calls from with the log and the sheets; return it."""
+    """Replace the analyses' call table with the log and the sheets, and return it."""
     calls = clean_sources(export=call_log, manual=sheets)
     table = PartitionedTable(calls.sparkSession, f"{table_dir}/{CALLS.name}", calls.schema)
     table.replace(calls.select("*", period_of("call_date")))

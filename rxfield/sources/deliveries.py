@@ -38,7 +38,7 @@ class Deliveries:
         return {export.name: rows for export, rows in zip(paths, run_together(self.spark, reads))}
 
     def read_lines(self, export: Export) -> tuple[DataFrame, list[str]]:
-        """An export's unparsed lines and its header, from its CSV files or else ``export_lines``."""
+        """An export's unparsed lines and header, from its CSV files or else ``export_lines``."""
         path = self._path(export.source, "csv")
         if not files.exists(self.spark, path):
             try:

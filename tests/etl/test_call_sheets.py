@@ -35,5 +35,6 @@ def test_the_log_comes_first_and_the_table_is_replaced(spark, odd, tmp_path):
 
 
 def test_logged_calls_that_needed_no_recovery_are_those_of_the_strict_load(spark, filled_dir):
-    strict = call_sheets_load(spark, filled_dir).where("source_name = 'export' AND NOT is_recovered")
+    calls = call_sheets_load(spark, filled_dir)
+    strict = calls.where("source_name = 'export' AND NOT is_recovered")
     assert_same_table(strict.select(CALLS.fields.names), defined("clean_calls", filled_dir))
