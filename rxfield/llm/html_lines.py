@@ -4,6 +4,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import accumulate
 
 # Elements by their part in a page.
 _LAYOUT = frozenset("article body center div main section td".split())
@@ -11,6 +12,9 @@ _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _UNSEEN = frozenset("audio button canvas object select svg template video".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SIBLINGS_CLOSE = frozenset("dd dt li td th tr".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS.union("blockquote figcaption p pre".split())
+_RUNNING_TEXT = _PARAGRAPHS.union("dd dt li".split())
 _BLOCKS = _LAYOUT.union(
     _FURNITURE,
     _SIBLINGS_CLOSE,
@@ -43,10 +47,11 @@ _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IG
 
 @dataclass
 class Line:
-    """A block's text. Its ``weight`` is its length, or 0 if it cannot belong to the article."""
+    """A block's text. Its ``weight`` is its length, or 0 if it is no sign of an article."""
 
     text: str = ""
     weight: int = 0
+    is_headline: bool = False
 
 
 @dataclass
@@ -61,6 +66,7 @@ class _Element:
 @dataclass
 class _Block:
     text: str
+    tag: str
     is_links: bool
     is_headline: bool
 
@@ -68,30 +74,75 @@ class _Block:
 def page_lines(page: str, gap: int) -> list[Line]:
     """The page's blocks, with character references decoded and white space made single.
 
-    ``gap`` blank lines surround each box of several blocks. Furniture weighs nothing, and neither
-    do lists of links. If the page marks an article, nothing outside it has weight, and the boxes
-    and furniture inside it leave no blank lines.
+    ``gap`` blank lines surround each box of several blocks, unless text runs on across its edge.
+    Furniture and lists of links are blank, and a paragraph of mostly links weighs nothing. If the
+    page marks an article, all outside it is blank, and the boxes and furniture inside it leave no
+    blank lines.
     """
     blocks, elements = _Stripper().strip(page)
     is_furniture = _covered(len(blocks), _furniture(blocks, elements))
     in_article = _marked_article(elements, is_furniture)
-    boxes = [box for box in elements if box.tag in _LAYOUT and box.stop - box.start > 1]
-    edges = {edge for box in boxes for edge in (box.start, box.stop)}
     articles = [box for box in elements if box.tag == "article" and not is_furniture[box.start]]
     article_starts = {article.start for article in articles}
 
-    lines, has_article = [], any(in_article)
+    own_lines, has_article = [], any(in_article)
     for place, block in enumerate(blocks):
-        if place in (article_starts if in_article[place] else edges):
+        if in_article[place] and (block.is_headline or not is_furniture[place]):
+            own_lines.append(Line(block.text, len(block.text)))
+        elif has_article or is_furniture[place]:
+            own_lines.append(Line())
+        elif block.is_links:
+            own_lines.append(Line(block.text if block.tag in _PARAGRAPHS else ""))
+        else:
+            own_lines.append(Line(block.text, len(block.text)))
+    if (headline := _headline(blocks, own_lines)) >= 0:
+        own_lines[headline].is_headline = True
+
+    lines, breaks = [], _breaks(blocks, elements, own_lines, headline)
+    for place, line in enumerate(own_lines):
+        if place in (article_starts if in_article[place] else breaks):
             lines += [Line()] * gap
-        if not in_article[place]:
-            is_blank = has_article or is_furniture[place] or block.is_links
-            lines.append(Line(block.text, 0 if is_blank else len(block.text)))
-        elif not is_furniture[place] or block.is_headline:
-            lines.append(Line(block.text, len(block.text)))
+        if line.text or not in_article[place]:
+            lines.append(line)
     return lines
 
 
+def _headline(blocks: list[_Block], lines: list[Line]) -> int:
+    """The place of the highest heading that leads to the longest line, or of an ``h1``; else -1."""
+    longest = max(range(len(lines)), key=lambda place: lines[place].weight, default=0)
+    headings = []
+    for place, (block, line) in enumerate(zip(blocks, lines)):
+        leads = place <= longest
+        if line.weight and (block.is_headline or (leads and block.tag in _HEADINGS)):
+            rank = "h1" if block.is_headline else block.tag
+            headings.append((rank, not leads, abs(longest - place), place))
+    return min(headings)[-1] if headings else -1
+
+
+def _breaks(
+    blocks: list[_Block], elements: list[_Element], lines: list[Line], headline: int
+) -> set[int]:
+    """The edges of boxes, except those after a heading or between two blocks of running text.
+
+    A box with the headline and most of the text is complete in itself, and keeps both its edges.
+    """
+    before = [0, *accumulate(line.weight for line in lines)]
+
+    def runs_on(edge: int) -> bool:
+        if not (0 < edge < len(lines) and lines[edge - 1].weight and lines[edge].weight):
+            return False
+        above, below = blocks[edge - 1].tag, blocks[edge].tag
+        return above in _HEADINGS or {above, below} <= _RUNNING_TEXT
+
+    def is_complete(box: _Element) -> bool:
+        holds_most = before[box.stop] - before[box.start] > before[-1] / 2
+        return holds_most and box.start <= headline < box.stop
+
+    boxes = [box for box in elements if box.tag in _LAYOUT and box.stop - box.start > 1]
+    edges = ((box, edge) for box in boxes for edge in (box.start, box.stop))
+    return {edge for box, edge in edges if is_complete(box) or not runs_on(edge)}
+
+
 def _furniture(blocks: list[_Block], elements: list[_Element]) -> list[_Element]:
     """Whatever it is called, what holds the headline and most of the text wraps the page."""
     headline = next((place for place, block in enumerate(blocks) if block.is_headline), -1)
@@ -130,6 +181,7 @@ class _Stripper:
         self._blocks: list[_Block] = []
         self._closed: list[_Element] = []
         self._open: list[_Element] = []
+        self._block_tags = [""]
         self._depths: Counter[str] = Counter()
         self._unseen = 0
         self._parts: list[str] = []
@@ -172,6 +224,7 @@ class _Stripper:
         self._open.append(_Element(tag, is_furniture, is_unseen, len(self._blocks)))
         self._depths[tag] += 1
         self._unseen += is_unseen
+        self._block_tags.append(tag if tag in _BLOCKS else self._block_tags[-1])
 
     def _end(self, tag: str) -> None:
         """Close an element and those left open inside it. An inline end tag closes no block."""
@@ -185,6 +238,7 @@ class _Stripper:
 
     def _close_innermost(self) -> None:
         element = self._open.pop()
+        self._block_tags.pop()
         self._depths[element.tag] -= 1
         self._unseen -= element.is_unseen
         element.stop = len(self._blocks)
@@ -193,8 +247,8 @@ class _Stripper:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            is_headline = self._depths["h1"] > 0
-            self._blocks.append(_Block(text, self._link_chars > len(text) / 2, is_headline))
+            is_links, is_headline = self._link_chars > len(text) / 2, self._depths["h1"] > 0
+            self._blocks.append(_Block(text, self._block_tags[-1], is_links, is_headline))
         self._parts, self._link_chars = [], 0
 
 

@@ -1,8 +1,8 @@
 """The main text of web pages, by line-block distribution.
 
 Stripping the markup leaves one line per block of text, and blank lines where the page's layout or
-its furniture stood. Text lengths are summed over a sliding window of lines. The article is where
-that sum surges, and it lasts until the sum dives to zero.
+its furniture stood. Text lengths are summed over a sliding window of lines. The article starts
+where that sum first surges, and it lasts until the sum dives to zero after its last surge.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,48 +15,62 @@ from pyspark.sql import functions as F
 from rxfield.llm.batches import Batches, slices, to_numpy
 from rxfield.llm.html_lines import page_lines
 
+# About one sentence: more than labels, dates and short notices put into a window.
+_PROSE_CHARS = 80
+
 
 def extract_main_text(
     pages: DataFrame,
     keys: Sequence[str] = ("page_id", "url"),
     window: int = 3,
     surge: float = 0.5,
+    prose_chars: int = _PROSE_CHARS,
 ) -> DataFrame:
     """Each page's ``keys`` and the main ``text`` of its whole ``html``; no shuffle.
 
     A null or empty page, or one with nothing but furniture, has an empty text. Broken markup is
     read as far as it goes. Null and repeated keys are passed on.
     """
-    if window < 1 or not 0 < surge <= 1:
-        raise ValueError("window must be positive, and surge above 0 and at most 1")
+    if min(window, prose_chars) < 1 or not 0 < surge <= 1:
+        raise ValueError("window and prose_chars must be positive, and surge above 0 and at most 1")
 
     def extract(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = [main_text(page or "", window, surge) for page in to_numpy(batch["text"])]
+            sources = to_numpy(batch["text"])
+            texts = [main_text(page or "", window, surge, prose_chars) for page in sources]
             yield pa.record_batch({"page": batch["page"], "text": pa.array(texts, pa.string())})
 
     markup = pages.select(F.struct(*keys).alias("page"), F.col("html").cast("string").alias("text"))
     return markup.mapInArrow(extract, markup.schema).select("page.*", "text")
 
 
-def main_text(page: str, window: int = 3, surge: float = 0.5) -> str:
-    """The blocks of one page's article, in page order and joined by single spaces."""
+def main_text(
+    page: str, window: int = 3, surge: float = 0.5, prose_chars: int = _PROSE_CHARS
+) -> str:
+    """The blocks of one page's article, in page order and joined by single spaces.
+
+    All but furniture stays from the first surge to the last dive. The headline counts as a surge.
+    """
     lines = page_lines(page, gap=window)
-    stretches = dense_stretches([line.weight for line in lines], window, surge)
-    return " ".join(
-        line.text for start, stop in stretches for line in lines[start:stop] if line.weight
-    )
+    weights = [max(line.weight, prose_chars * line.is_headline) for line in lines]
+    stretches = dense_stretches(weights, window, surge, prose_chars)
+    dense = [place for start, stop in stretches for place in range(start, stop) if weights[place]]
+    article = lines[dense[0] : dense[-1] + 1] if dense else []
+    return " ".join(line.text for line in article if line.text)
 
 
-def dense_stretches(lengths: Sequence[int], window: int, surge: float) -> Iterator[tuple[int, int]]:
+def dense_stretches(
+    lengths: Sequence[float], window: int, surge: float, prose_chars: int = _PROSE_CHARS
+) -> Iterator[tuple[int, int]]:
     """The first line and the end of each stretch of lines that holds a surge.
 
-    A surge is a window whose sum reaches the share ``surge`` of the page's highest. Its stretch
-    starts where the sums began to rise, so that headlines stay, and ends at the next empty window.
+    A surge is a window whose sum reaches ``prose_chars`` or, on a page so sparse that this is less,
+    the share ``surge`` of the page's highest. Its stretch starts where the sums began to rise, so
+    that headings stay, and ends at the next empty window.
     """
     totals = [0] * window + list(accumulate(lengths))
     sums = [now - before for now, before in zip(totals[window:], totals)]
-    threshold = surge * max(sums, default=0)
+    threshold = min(prose_chars, surge * max(sums, default=0))
     for has_text, run in groupby(range(len(sums)), key=lambda line: sums[line] > 0):
         lines = list(run)
         if has_text and any(sums[line] >= threshold for line in lines):

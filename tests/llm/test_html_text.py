@@ -36,6 +36,25 @@ def test_only_the_article_stays(page):
     assert main_text(page) == f"Title {BODY} Short."
 
 
+def box(*paragraphs: str) -> str:
+    return f"<div>{''.join(f'<p>{text}</p>' for text in paragraphs)}</div>"
+
+
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+@pytest.mark.parametrize("lengths", [(600, 250), (50_000, 250), (250, 20, 600), (20, 600, 20)])
+def test_an_untagged_article_keeps_its_headline_and_unequal_sections(heading, lengths):
+    sections = [letter * length for letter, length in zip("abc", lengths)]
+    boxes = "".join(box(text, text) for text in sections)
+    page = f"<div>{LINKS}</div><{heading}>Title</{heading}>{boxes}<div>All rights reserved</div>"
+    assert main_text(page) == " ".join(["Title", *(f"{text} {text}" for text in sections)])
+
+
+def test_all_but_furniture_stays_between_the_headline_and_the_last_dive():
+    advert = '<div class="ad"><p>Buy<p>this<p>now</div>'
+    parts = ["<h1>Title</h1>", box(BODY * 9), box("See <a>the whole report</a>."), box(BODY)]
+    assert main_text(advert.join(parts)) == f"Title {BODY * 9} See the whole report. {BODY}"
+
+
 def test_references_are_decoded_once_and_white_space_is_made_single():
     assert main_text("<p> 1 < 2 &amp;lt;\n\t&lt;b&gt; &#x1F600;&nbsp; </p>") == "1 < 2 &lt; <b> 😀"
 
