@@ -51,6 +51,7 @@ class Line:
 
     text: str = ""
     weight: int = 0
+    is_marked: bool = False
     is_headline: bool = False
 
 
@@ -75,34 +76,35 @@ def page_lines(page: str, gap: int) -> list[Line]:
     """The page's blocks, with character references decoded and white space made single.
 
     ``gap`` blank lines surround each box of several blocks, unless text runs on across its edge.
-    Furniture and lists of links are blank, and a paragraph of mostly links weighs nothing. If the
-    page marks an article, all outside it is blank, and the boxes and furniture inside it leave no
-    blank lines.
+    Furniture and lists of links are blank, and a paragraph of mostly links weighs nothing. Inside
+    an article that the page marks, links count as text, and boxes and furniture leave no blank
+    lines. Text outside it keeps its weight.
     """
     blocks, elements = _Stripper().strip(page)
     is_furniture = _covered(len(blocks), _furniture(blocks, elements))
-    in_article = _marked_article(elements, is_furniture)
+    in_article, in_main = (_inside(tag, elements, is_furniture) for tag in ("article", "main"))
+    is_marked = in_article if any(in_article) else in_main
     articles = [box for box in elements if box.tag == "article" and not is_furniture[box.start]]
     article_starts = {article.start for article in articles}
 
-    own_lines, has_article = [], any(in_article)
+    own_lines = []
     for place, block in enumerate(blocks):
-        if in_article[place] and (block.is_headline or not is_furniture[place]):
-            own_lines.append(Line(block.text, len(block.text)))
-        elif has_article or is_furniture[place]:
+        is_title = block.is_headline and (in_article[place] or in_main[place])
+        if is_furniture[place] and not is_title:
             own_lines.append(Line())
-        elif block.is_links:
+        elif block.is_links and not is_marked[place]:
             own_lines.append(Line(block.text if block.tag in _PARAGRAPHS else ""))
         else:
-            own_lines.append(Line(block.text, len(block.text)))
+            own_lines.append(Line(block.text, len(block.text), is_marked[place]))
     if (headline := _headline(blocks, own_lines)) >= 0:
         own_lines[headline].is_headline = True
 
     lines, breaks = [], _breaks(blocks, elements, own_lines, headline)
     for place, line in enumerate(own_lines):
-        if place in (article_starts if in_article[place] else breaks):
+        crosses_mark = place > 0 and is_marked[place - 1] != is_marked[place]
+        if crosses_mark or place in (article_starts if is_marked[place] else breaks):
             lines += [Line()] * gap
-        if line.text or not in_article[place]:
+        if line.text or not is_marked[place]:
             lines.append(line)
     return lines
 
@@ -112,7 +114,7 @@ def _headline(blocks: list[_Block], lines: list[Line]) -> int:
     longest = max(range(len(lines)), key=lambda place: lines[place].weight, default=0)
     headings = []
     for place, (block, line) in enumerate(zip(blocks, lines)):
-        leads = place <= longest
+        leads = place <= longest and line.is_marked == lines[longest].is_marked
         if line.weight and (block.is_headline or (leads and block.tag in _HEADINGS)):
             rank = "h1" if block.is_headline else block.tag
             headings.append((rank, not leads, abs(longest - place), place))
@@ -157,12 +159,9 @@ def _furniture(blocks: list[_Block], elements: list[_Element]) -> list[_Element]
     return [element for element in elements if element.is_furniture and not wraps_page(element)]
 
 
-def _marked_article(elements: list[_Element], is_furniture: list[bool]) -> list[bool]:
-    """Which blocks lie in an ``article`` with text of its own or, failing that, in ``main``."""
-    for tag in ("article", "main"):
-        marked = [e for e in elements if e.tag == tag and not all(is_furniture[e.start : e.stop])]
-        if marked:
-            break
+def _inside(tag: str, elements: list[_Element], is_furniture: list[bool]) -> list[bool]:
+    """Which blocks lie in a ``tag`` element that has text of its own."""
+    marked = [e for e in elements if e.tag == tag and not all(is_furniture[e.start : e.stop])]
     return _covered(len(is_furniture), marked)
 
 

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxfield.llm.batches import Batches, slices, to_numpy
-from rxfield.llm.html_lines import page_lines
+from rxfield.llm.html_lines import Line, page_lines
 
 # About one sentence: more than labels, dates and short notices put into a window.
 _PROSE_CHARS = 80
+# What a character counts for in a likely teaser, or in a likely note beside a marked article.
+_SIDE_WEIGHT = 0.25
 
 
 def extract_main_text(
@@ -52,7 +54,8 @@ def main_text(
     All but furniture stays from the first surge to the last dive. The headline counts as a surge.
     """
     lines = page_lines(page, gap=window)
-    weights = [max(line.weight, prose_chars * line.is_headline) for line in lines]
+    hinted = zip(lines, _hinted_weights(lines, window))
+    weights = [max(weight, prose_chars * line.is_headline) for line, weight in hinted]
     stretches = dense_stretches(weights, window, surge, prose_chars)
     dense = [place for start, stop in stretches for place in range(start, stop) if weights[place]]
     article = lines[dense[0] : dense[-1] + 1] if dense else []
@@ -68,10 +71,31 @@ def dense_stretches(
     the share ``surge`` of the page's highest. Its stretch starts where the sums began to rise, so
     that headings stay, and ends at the next empty window.
     """
-    totals = [0] * window + list(accumulate(lengths))
-    sums = [now - before for now, before in zip(totals[window:], totals)]
+    sums = _window_sums(lengths, window)
     threshold = min(prose_chars, surge * max(sums, default=0))
     for has_text, run in groupby(range(len(sums)), key=lambda line: sums[line] > 0):
         lines = list(run)
         if has_text and any(sums[line] >= threshold for line in lines):
             yield lines[0], lines[-1] + 1
+
+
+def _hinted_weights(lines: Sequence[Line], window: int) -> list[float]:
+    """The lines' weights, with the edge of an ``article`` or ``main`` element taken as a hint.
+
+    Either side of that edge counts for less if it lacks the headline and has both less text and
+    lower window sums than the other. It can still surge.
+    """
+    weights = [line.weight for line in lines]
+    inside = [line.weight * line.is_marked for line in lines]
+    outside = [line.weight * (not line.is_marked) for line in lines]
+    lesser, greater = sorted((inside, outside), key=sum)
+    if not any(lesser) or any(weight and line.is_headline for weight, line in zip(lesser, lines)):
+        return weights
+    if max(_window_sums(lesser, window)) >= max(_window_sums(greater, window)):
+        return weights
+    return [full + _SIDE_WEIGHT * side for full, side in zip(greater, lesser)]
+
+
+def _window_sums(lengths: Sequence[float], window: int) -> list[float]:
+    totals = [0] * window + list(accumulate(lengths))
+    return [now - before for now, before in zip(totals[window:], totals)]

@@ -55,6 +55,35 @@ def test_all_but_furniture_stays_between_the_headline_and_the_last_dive():
     assert main_text(advert.join(parts)) == f"Title {BODY * 9} See the whole report. {BODY}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{story}</div>{teaser}",
+        "{teaser}<div>{story}</div>",
+        "<main>{story}</main>{teaser}",
+        "<main>{story}{teaser}</main>",
+    ],
+)
+def test_a_long_story_wins_over_a_short_article_teaser(layout):
+    story = f"<h2>Title</h2><p>{BODY}</p><p>{BODY}</p>"
+    teaser = f"<article><h2>Next</h2><p>{'Another story begins. ' * 6}</p></article>"
+    assert main_text(layout.format(story=story, teaser=teaser)) == f"Title {BODY} {BODY}"
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_window_sums_decide_about_text_beside_a_marked_article(tag):
+    marked = f"<{tag}><h1>Title</h1><p>{BODY * 9}</p></{tag}>"
+    note = "A short note. " * 7 + "End."
+    assert main_text(marked + box(BODY, BODY)) == f"Title {BODY * 9} {BODY} {BODY}"
+    assert main_text(marked + box(note)) == f"Title {BODY * 9}"
+    assert main_text(marked + box(note), prose_chars=20) == f"Title {BODY * 9} {note}"
+
+
+def test_a_short_article_with_the_headline_stays_beside_denser_text():
+    page = f"<article><h1>Title</h1><p>Short.</p></article>{box(BODY, BODY)}"
+    assert main_text(page) == f"Title Short. {BODY} {BODY}"
+
+
 def test_references_are_decoded_once_and_white_space_is_made_single():
     assert main_text("<p> 1 < 2 &amp;lt;\n\t&lt;b&gt; &#x1F600;&nbsp; </p>") == "1 < 2 &lt; <b> 😀"
 
