@@ -4,6 +4,8 @@ Every round works on whole regions, whatever their size. A rep above an even sha
 surplus, starting with the prescribers who relieve most for the relationship that they cost. The
 offers and the other reps' shortfalls are each laid end to end and matched by place. A match becomes
 a move if it brings the two territories closer by more than that relationship is worth.
+
+Progress is judged rep by rep: a region goes on as long as one rep above tolerance finds relief.
 """
 
 from pyspark.sql import DataFrame
@@ -23,8 +25,6 @@ _MEASURES = {
 _EVEN = 10**9
 # The least gap between two territories, as a share of an even one, that is worth a move.
 _LEAST_GAP = 0.02
-# A region has settled once a round removes less than this share of its squared imbalance.
-_LEAST_PROGRESS = 0.1
 # What a move costs grows with the rep's own calls; a second move breaks no further relationship.
 _COST = "if(rep_id = old_rep_id, 1 + log1p(own_calls), 0.1D)"
 
@@ -42,19 +42,18 @@ def rebalance(
         listed = _accounts(hcps, calls)
         everyone = keep(salted_lookup(listed, staff, ["rep_id"], spread_by="hcp_id"))
         accounts = materialise(_with_loads(everyone.dropna(subset="region"), staff))
-        is_overloaded = F.expr("greatest(excess.potential, excess.workload)") > tolerance * _EVEN
-        teams = _with_excess(staff, accounts).withColumn("is_overloaded", is_overloaded)
+        fresh = staff.selectExpr("*", "false AS is_above", "bigint(NULL) AS lowest", "0 AS idle")
+        teams = _unsettled(_with_excess(fresh, accounts), tolerance)
+        teams = teams.withColumn("is_overloaded", F.col("is_above"))
         while True:
             teams = materialise(teams)
-            offers = materialise(_offers(accounts, teams))
+            offers = materialise(_offers(accounts, teams, tolerance))
             if offers.isEmpty():
                 break
             moved = accounts.join(_moves(offers, teams), "hcp_id", "left")
             moved = moved.withColumn("rep_id", F.coalesce("taker", "rep_id"))
             accounts = materialise(moved.drop("taker"))
-            earlier = teams.selectExpr("rep_id", "region", "is_overloaded", "imbalance AS earlier")
-            teams = _with_excess(earlier, accounts)
-            teams = teams.where(f"imbalance < {1 - _LEAST_PROGRESS}D * earlier")
+            teams = _unsettled(_with_excess(teams.drop("excess"), accounts), tolerance)
         moves = keep(accounts.where("rep_id <> old_rep_id").selectExpr("hcp_id", "rep_id AS taker"))
     return everyone.join(moves, "hcp_id", "left").selectExpr(
         "hcp_id",
@@ -99,25 +98,50 @@ def _with_loads(accounts: DataFrame, staff: DataFrame) -> DataFrame:
 
 
 def _with_excess(staff: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add each rep's ``excess`` over an even territory, and the region's squared ``imbalance``."""
+    """Add each rep's ``excess`` over an even territory."""
     loads = accounts.groupBy("rep_id").agg(*(F.sum(name).alias(name) for name in _MEASURES))
     excess = F.struct(*((F.col(name) - _EVEN).alias(name) for name in _MEASURES))
-    teams = with_totals(staff, loads, "rep_id").withColumn("excess", excess).drop(*_MEASURES)
-    imbalance = F.sum(F.expr(_dot("excess.", "excess.")).cast("decimal(38, 0)"))
-    return with_group_aggregates(teams, ["region"], {"imbalance": imbalance}, spread_by="rep_id")
+    return with_totals(staff, loads, "rep_id").withColumn("excess", excess).drop(*_MEASURES)
+
+
+def _unsettled(teams: DataFrame, tolerance: float) -> DataFrame:
+    """The regions in which a rep above tolerance has just found relief, or has a measure to try.
+
+    Relief is a new ``lowest`` surplus, a whole number, so moves that go in circles come to an end.
+    ``idle`` counts the attempts since. After every other one, a rep above tolerance in both
+    measures ``is_stuck``.
+    """
+    excesses = [F.col("excess")[name] for name in _MEASURES]
+    surplus = sum(F.greatest(excess, F.lit(0)) for excess in excesses)
+    is_above = F.greatest(*excesses) > tolerance * _EVEN
+    lowest = F.least("lowest", F.when(F.col("is_above") | is_above, surplus))
+    idle = F.when(lowest.eqNullSafe(F.col("lowest")), F.col("idle") + 1).otherwise(0)
+    is_stuck = (idle % 2 == 1) & (F.least(*excesses) > tolerance * _EVEN)
+    teams = teams.withColumns(
+        {"is_above": is_above, "lowest": lowest, "idle": idle, "is_stuck": is_stuck}
+    )
+    goes_on = {"goes_on": F.expr("bool_or(idle = 0 OR (idle = 1 AND is_stuck))")}
+    teams = with_group_aggregates(teams, ["region"], goes_on, spread_by="rep_id")
+    return teams.where("goes_on").drop("goes_on")
 
 
-def _offers(accounts: DataFrame, teams: DataFrame) -> DataFrame:
-    """The prescribers who make up each rep's surplus, in the measure in which it is larger."""
+def _offers(accounts: DataFrame, teams: DataFrame, tolerance: float) -> DataFrame:
+    """The prescribers who make up each rep's surplus, in the measure in which it is larger.
+
+    A rep above tolerance in both starts with workload, as called prescribers take potential along,
+    and looks to potential alone when stuck.
+    """
+    workload_first = f"excess.workload > least(excess.potential, {tolerance * _EVEN}D)"
     donors = teams.selectExpr(
         "rep_id",
         "region",
         "is_overloaded",
+        "is_stuck",
         "excess",
-        "excess.workload > excess.potential AS by_workload",
-        "greatest(excess.potential, excess.workload) AS surplus",
-    ).where(F.col("surplus") > _LEAST_GAP * _EVEN)
-    relief = f"{_dot('', 'excess.')} - {_dot('', '')} / 2"
+        f"({workload_first}) <> is_stuck AS by_workload",
+    ).withColumn("surplus", F.expr("if(by_workload, excess.workload, excess.potential)"))
+    donors = donors.where(F.col("surplus") > _LEAST_GAP * _EVEN)
+    relief = f"if(is_stuck, double(amount) * surplus, {_dot('', 'excess.')}) - {_dot('', '')} / 2"
     candidates = (
         salted_lookup(accounts, donors, ["rep_id"], spread_by="hcp_id")
         .selectExpr("*", "if(by_workload, workload, potential) AS amount", f"{_COST} AS cost")

@@ -83,6 +83,39 @@ def test_a_desk_with_a_third_of_a_large_region_is_shared_out(spark, rep_count):
     assert plan.is_moved.mean() < 0.36
 
 
+def first_rep_after_rebalancing(spark, rep_count: int, panel: list[int]):
+    """The first rep's shares of an even load, given the calls to each prescriber of their panel.
+
+    The others have 20 prescribers each, and lie within 9% of 1,000 points and of 100 calls.
+    """
+    reps = spark.range(rep_count).selectExpr("id AS rep_id", "'East' AS region")
+    others = spark.range(20, 20 * rep_count).selectExpr(
+        "id AS hcp_id",
+        "45.5D + pmod(hash(id div 20), 19) / 2 AS potential_score",
+        "id div 20 AS assigned_rep_id",
+        "(91 + pmod(hash(-(id div 20)), 19) + id % 20) div 20 AS visits",
+    )
+    own = [(-n, 50.0, 0, visits) for n, visits in enumerate(panel)]
+    hcps = others.union(frame(spark, own, others.schema.toDDL()))
+    calls = hcps.selectExpr(
+        "hcp_id", "assigned_rep_id AS rep_id", "explode(array_repeat(0, int(visits)))"
+    )
+    plan = to_pandas(rebalance(reps, hcps, calls))
+    loads = plan.groupby("new_rep_id")[["potential_score", "call_count"]].sum()
+    return loads.loc[0] / loads.mean()
+
+
+@pytest.mark.parametrize("rep_count", [30, 3_000])
+def test_a_rep_overloaded_in_both_measures_is_levelled_in_a_region_of_any_size(spark, rep_count):
+    shares = first_rep_after_rebalancing(spark, rep_count, [9, 10] * 10 + [0] * 20)
+    assert (shares <= 1.1).all()
+
+
+def test_a_surplus_that_cannot_move_does_not_hold_back_the_other(spark):
+    shares = first_rep_after_rebalancing(spark, 30, [95] * 2 + [0] * 34)
+    assert shares.potential_score <= 1.1
+
+
 def test_everyone_is_listed_and_nobody_leaves_their_region(spark, data_dir):
     region_of = {rep.rep_id: rep.region for rep in defined_rows("clean_reps", data_dir)}
     owners = {hcp.hcp_id: hcp.assigned_rep_id for hcp in defined_rows("clean_hcps", data_dir)}
