@@ -70,6 +70,7 @@ def pack_documents(
     capacity: int = 4096,
     open_bins: int = 1024,
     lane_documents: int = 10_000,
+    lane_bytes: int = 4 * 2**20,
 ) -> DataFrame:
     """Encode each ``text``, append ``end_id`` and place the ids in sequences of ``capacity``.
 
@@ -77,12 +78,13 @@ def pack_documents(
     per piece ``doc_id``, ``piece``, ``start`` in its document, ``length``, ``ids`` (little-endian
     unsigned 32-bit), ``sequence_id`` and ``offset``.
 
-    Each lane ends with a few part-filled sequences, so there is one per ``lane_documents`` and at
-    most one per shuffle partition. The same input files give the same packing. A null or empty text
-    is the end id alone; rows with a null or repeated id are packed like any other.
+    Each lane ends with a few part-filled sequences, so there is one per ``lane_bytes`` of text or
+    per ``lane_documents``, whichever gives more, and at most one per shuffle partition. The same
+    input files and number of lanes give the same packing. A null or empty text is the end id alone;
+    rows with a null or repeated id are packed like any other.
     """
-    if min(capacity, open_bins, lane_documents) < 1:
-        raise ValueError("capacity, open_bins and lane_documents must be positive")
+    if min(capacity, open_bins, lane_documents, lane_bytes) < 1:
+        raise ValueError("capacity, open_bins, lane_documents and lane_bytes must be positive")
     encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def pack_lane(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -91,10 +93,11 @@ def pack_documents(
             yield _place_pieces(batch, encoder(), bins, capacity)
 
     most_lanes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = min(max(-(-docs.count() // lane_documents), 1), most_lanes)
+    texts = docs.select(doc_id(), whole_text())
+    n_rows, n_bytes = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
+    lanes = min(max(-(-n_rows // lane_documents), -(-n_bytes // lane_bytes), 1), most_lanes)
     return (
-        docs.select(doc_id(), whole_text())
-        .repartition(lanes)
+        texts.repartition(lanes)
         .sortWithinPartitions(F.xxhash64("doc_id", "text"))
         .withColumn("lane", F.spark_partition_id())
         .mapInArrow(pack_lane, _PIECE)

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rxfield.llm.packing import OpenBins, assemble_sequences, pack_documents
 from rxfield.llm.queries import packed_sequences
@@ -46,6 +47,15 @@ def test_pieces_hold_every_id_and_fill_sequences_without_gaps(odd_docs, no_docs)
     assert pack_documents(no_docs, tokenizer, 1).isEmpty()
 
 
+def test_few_long_documents_are_spread_over_several_tasks(spark):
+    docs = spark.range(12, numPartitions=1).selectExpr("id doc_id", "repeat('word ', 200000) text")
+    packed = pack_documents(docs, vocabulary_file(WORD_BPE), 1)
+    per_task = dict(packed.groupBy(F.spark_partition_id()).sum("length").collect())
+
+    n_ids = len(library_ids(WORD_BPE, "word " * 200_000, 1))
+    assert list(per_task.values()) == [4 * n_ids] * 3
+
+
 def test_typical_documents_fill_their_sequences(spark, typical):
     pieces = to_pandas(packed_sequences(spark, typical))
     assert pieces.length.sum() / (4096 * pieces.sequence_id.nunique()) > 0.97
