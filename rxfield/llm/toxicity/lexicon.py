@@ -29,7 +29,6 @@ LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@":
 GRADES = ((14, 100), (14, 20), (8, 30))
 
 _STEM_LENGTHS = range(4, 10)
-_MAX_STEMS = 50_000
 # One text counts for at most this many uses of a stem, so that repeated lines prove nothing.
 _USES_PER_TEXT = 4
 
@@ -88,7 +87,10 @@ def plain_words(words: pa.Array) -> pa.Array:
 
 
 def count_stems(examples: DataFrame) -> StemCounts:
-    """Count stems in rows of ``text``, ``toxic`` and ``fold``; keep the most telling ones."""
+    """Count stems in rows of ``text``, ``toxic`` and ``fold``.
+
+    Stems are graded in the cluster. All are kept that reach a grade, in all folds or without one.
+    """
     cells = examples.select("text", F.expr("int(2 * fold + toxic) AS cell"))
     words = np.zeros(2 * FOLDS)
     for cell, n_words in cells.groupBy("cell").agg(F.sum(word_count(F.col("text")))).collect():
@@ -98,18 +100,24 @@ def count_stems(examples: DataFrame) -> StemCounts:
         sums = ", ".join(f"sum(if(cell = {cell}, {name}, 0))" for cell in range(2 * FOLDS))
         return f"array({sums}) AS {name}"
 
-    toxic_share = words[1::2].sum() / max(words.sum(), 1)
-    excess = f"(sum(cell % 2 * uses) - {toxic_share}D * sum(uses)) / sqrt(sum(uses)) AS excess"
+    def keep_graded(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = _stem_counts(pa.table(batch), words)
+            graded = [counts.lexicon(without_fold=fold).stems for fold in (None, *range(FOLDS))]
+            yield batch.filter(pc.is_in(batch["stem"], pa.concat_arrays(graded)))
+
     counted = (
         cells.sortWithinPartitions("cell")
         .mapInArrow(_count_in_texts, "stem string, cell long, texts long, uses long")
         .groupBy("stem")
-        .agg(*map(F.expr, (excess, per_cell("texts"), per_cell("uses"), "sum(cell % 2 * texts) n")))
-        .where("n >= 2 AND excess > 0")
-        .orderBy(F.desc("excess"), "stem")
-        .limit(_MAX_STEMS)
-        .toArrow()
+        .agg(*map(F.expr, (per_cell("texts"), per_cell("uses"), "sum(cell % 2 * texts) n")))
+        .where("n >= 2")
     )
+    graded = counted.mapInArrow(keep_graded, counted.schema).toArrow()
+    return _stem_counts(graded.sort_by("stem"), words)
+
+
+def _stem_counts(counted: pa.Table, words: np.ndarray) -> StemCounts:
     texts = pc.list_flatten(counted["texts"]).to_numpy().reshape(-1, FOLDS, 2)
     uses = pc.list_flatten(counted["uses"]).to_numpy().reshape(-1, FOLDS, 2)
     return StemCounts(counted["stem"].combine_chunks(), texts, uses, words.reshape(FOLDS, 2))

@@ -1,5 +1,8 @@
 """The model finds held-out toxic documents, and its parts do what they claim."""
 
+from itertools import islice, product
+from string import ascii_lowercase
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -9,7 +12,7 @@ from rxfield.llm.queries import toxicity_scores
 from rxfield.llm.toxicity.boosting import fit_isotonic, fit_trees
 from rxfield.llm.toxicity.classifier import drop_toxic, train
 from rxfield.llm.toxicity.features import FEATURE_NAMES, text_features
-from rxfield.llm.toxicity.lexicon import GRADES, Lexicon
+from rxfield.llm.toxicity.lexicon import GRADES, Lexicon, count_stems
 from tests.llm.corpus import DOCUMENT, prose
 from tests.support import frame, to_pandas
 
@@ -38,6 +41,21 @@ def test_a_learnt_stem_catches_new_and_disguised_forms(spark, odd_docs):
     assert drop_toxic(odd_docs, model).collect() == odd_docs.collect()
 
 
+def test_every_stem_that_reaches_a_grade_is_learnt_and_no_other_is_collected(spark):
+    # Made-up insults of nine letters, each with six stems of its own.
+    heads = islice(product(ascii_lowercase, repeat=4), 9_000)
+    insults = ["".join(head) + "grumb" for head in heads]
+    toxic, clean = " ".join(insults * 4 + ["weak"] * 4), "good " * 72_000 + "weak"
+    rows = [(text, label, fold) for label, text in enumerate([clean, toxic]) for fold in range(5)]
+    examples = frame(spark, rows, "text STRING, toxic INT, fold INT")
+
+    counts = count_stems(examples)
+
+    assert counts.lexicon().grade(pa.array(insults)).any(axis=0).all()
+    assert len(counts.stems) == 6 * len(insults)
+    assert len(count_stems(examples.limit(0)).stems) == 0
+
+
 def test_features_of_a_made_up_insult():
     lexicon = Lexicon(pa.array([], pa.string()), np.zeros((len(GRADES), 0), bool))
     insult, empty = text_features(pa.array(["You are an 1d10t, STUPID!!", ""]), lexicon)
