@@ -28,13 +28,15 @@ class Rule:
     """A Java pattern whose leftmost, non-overlapping matches are secrets of one ``kind``.
 
     The secret is ``group``, which must reach the end of the match. A match whose secret is shorter
-    than ``min_length`` is dropped. The pattern must not match the empty text.
+    than ``min_length`` is dropped. The span is that of the secret, or with ``whole_match`` that of
+    the match, which for an assignment includes the name. The pattern must not match the empty text.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
@@ -49,6 +51,7 @@ BASE_RULES = (
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=6,
+        whole_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
@@ -123,21 +126,26 @@ def _unseen_pairs(addressed: DataFrame, scans: DataFrame, rules: Sequence[Rule])
 def _findings_if_unseen(rule: Rule) -> Column:
     """Spark reports no places of matches, so they are added up from matches and gaps."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
+
+    def lengths(group: int) -> Column:
+        return F.transform(F.regexp_extract_all(text, pattern, group), lambda part: F.length(part))
+
     steps = F.zip_with(
-        F.split(text, rule.pattern),
-        F.regexp_extract_all(text, pattern, 0),
-        lambda gap, match: F.length(gap) + F.length(match),
+        F.split(text, rule.pattern), lengths(0), lambda gap, length: F.length(gap) + length
     )
     matches = F.zip_with(
-        F.regexp_extract_all(text, pattern, rule.group),
+        lengths(0 if rule.whole_match else rule.group),
         running_sums(steps),
-        lambda secret, end: F.struct(
+        lambda length, end: F.struct(
             F.lit(rule.version).alias("rule_version"),
-            (end - F.length(secret)).alias("start"),
+            (end - length).alias("start"),
             end.alias("end"),
         ),
     )
-    secrets = F.filter(matches, lambda match: match["end"] - match["start"] >= rule.min_length)
+    long_enough = F.zip_with(
+        matches, lengths(rule.group), lambda match, length: F.when(length >= rule.min_length, match)
+    )
+    secrets = F.array_compact(long_enough)
     is_due = F.array_contains("rule_versions", rule.version)
     return F.when(is_due & text.rlike(rule.pattern), secrets)
 

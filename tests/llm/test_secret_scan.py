@@ -3,10 +3,12 @@
 Every credential in this file is made up for the test.
 """
 
+import hashlib
 import re
 from collections import Counter
 from random import Random
 
+from rxfield.llm.queries import secret_findings
 from rxfield.llm.secret_scan import BASE_RULES, RULES, Rule, read_ledger, scan_versions
 from tests.llm.corpus import odd_rows
 from tests.support import frame
@@ -19,7 +21,7 @@ def searched(text: str) -> list[tuple]:
     """The base spans, found by matching loosely and dropping what is too short."""
     searches = (ASSIGNMENT, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in zip(("assign", "access", "hex"), searches)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -39,6 +41,17 @@ def test_spans_equal_a_plain_search(spark, tmp_path):
     assert [list(map(tuple, row.spans)) for row in sorted(found)] == list(map(searched, texts))
 
 
+def test_an_assignment_spans_its_name_but_is_judged_by_its_value(spark, tmp_path):
+    text = f'😀 password=short token = "{"0a" * 12}" AKIA{"X" * 16}'
+    docs = frame(spark, [(1, text)], "doc_id BIGINT, text STRING")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    (found,) = secret_findings(spark, str(tmp_path)).collect()
+
+    spans = "assign:17:50,hex:26:50,access:52:72"
+    assert found == (1, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, tmp_path):
     ledger, leak = f"{tmp_path}/ledger", "db://app:made-up@host"
     history = [("a", 1, leak), ("copy of a", 1, leak), ("a", 2, "pin 1234")]
