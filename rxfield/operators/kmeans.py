@@ -5,7 +5,7 @@ optimum. Here many k-means++ starts are drawn from all rows by hash. They run si
 pass over all rows per step, and the tightest result wins.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -62,21 +62,43 @@ def _draw_centres(
     """Per start, draw each centre with odds in proportion to its squared distance from the others.
 
     That is the row whose distance is largest after division by an exponential number from its key.
+    Only the winners of each batch are shuffled.
     """
     centres = np.zeros((starts, clusters, len(features)))
     point = F.array(*features).cast("array<double>").alias("point")
-    rows = points.select(key, point, F.explode(F.lit(list(range(starts)))).alias("start"))
-    squared = "aggregate(zip_with(point, centre, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d)"
+    key_type = points.schema[key].dataType.simpleString()
+    schema = f"key {key_type}, point ARRAY<DOUBLE>, start BIGINT, odds DOUBLE"
+    uniform = "(shiftrightunsigned(xxhash64({}, {}, {}), 12) + 0.5D) / " + str(2**52)
     for cluster in range(clusters):
-        drawn = f"from_json('{centres[:, :cluster].tolist()}', 'array<array<array<double>>>')"
-        distance = f"coalesce(array_min(transform({drawn}[start], centre -> {squared})), 1)"
-        uniform = f"(shiftrightunsigned(xxhash64({key}, start, {cluster}), 12) + 0.5D) / {2**52}"
-        winner = F.max_by("point", F.expr(f"struct({distance} / -ln({uniform}), {key})"))
-        for start, centre in rows.groupBy("start").agg(winner).collect():
+        draws = ", ".join(f"-ln({uniform.format(key, start, cluster)})" for start in range(starts))
+        rows = points.select(F.col(key).alias("key"), point, F.expr(f"array({draws}) AS draws"))
+        winners = rows.mapInArrow(partial(_batch_winners, centres[:, :cluster]), schema)
+        winner = F.max_by("point", F.struct("odds", "key"))
+        for start, centre in winners.groupBy("start").agg(winner).collect():
             centres[start, cluster] = centre
     return centres
 
 
+def _batch_winners(
+    drawn: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per batch and start, the row with the highest odds; on a tie, that with the highest key."""
+    for batch in filter(len, batches):
+        rows = batch.sort_by([("key", "descending")])
+        points, draws = (
+            rows[name].flatten().to_numpy().reshape(len(rows), -1).T.copy()
+            for name in ("point", "draws")
+        )
+        distances = np.ones_like(draws)
+        if drawn.size:
+            for start, centres in enumerate(drawn):
+                distances[start] = ((points - centres[..., None]) ** 2).sum(axis=1).min(axis=0)
+        odds = distances / draws
+        best = rows.take(odds.argmax(axis=1))
+        columns = best["key"], best["point"], np.arange(len(drawn)), odds.max(axis=1)
+        yield pa.record_batch(list(columns), names=["key", "point", "start", "odds"])
+
+
 def _cluster_sums(centres: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     """Per start and cluster: the number of rows, their squared distances and their features."""
     points = np.column_stack([column.to_numpy() for column in batch.columns])

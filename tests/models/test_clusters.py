@@ -6,7 +6,14 @@ import pytest
 from rxfield.models.queries import hcp_behaviour_clusters
 from rxfield.operators.kmeans import fit_centres
 from rxfield.schemas import CHANNELS
-from tests.support import assert_same_table, defined_frame, settings, to_pandas, write_deliveries
+from tests.support import (
+    assert_same_table,
+    defined_frame,
+    executed_plan,
+    settings,
+    to_pandas,
+    write_deliveries,
+)
 
 
 def distances_to_means(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -46,6 +53,19 @@ def test_clusters_do_not_depend_on_partitioning(spark, typical):
         assert_same_table(hcp_behaviour_clusters(spark, typical), expected)
 
 
+def test_starts_are_drawn_without_copying_the_rows_for_each(spark, monkeypatch):
+    points = spark.range(300).selectExpr("nullif(id, 0) AS id", "double(id % 3) AS x")
+    plans, collect = [], type(points).collect
+
+    def record_and_collect(rows):
+        plans.append(executed_plan(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(type(points), "collect", record_and_collect)
+    assert fit_centres(points, ["x"], "id", clusters=3).tolist() == [[0], [1], [2]]
+    assert plans and not any("Generate" in plan for plan in plans)
+
+
 def test_a_fit_that_has_not_converged_is_an_error(spark):
     points = spark.range(500).selectExpr("id", "sin(id) AS x")
     with pytest.raises(ArithmeticError, match="did not converge"):
