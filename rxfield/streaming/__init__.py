@@ -1,6 +1,6 @@
 """Plain Parquet tables that stay current as calls and prescriptions stream in.
 
 A row may arrive months late and still be the rightful first copy of its id, so no watermark is set.
-Spark's state store, on RocksDB, keeps the first copy of each id. A micro-batch rewrites only the
+A Parquet log, sorted by id, keeps the first copy of each id. A micro-batch rewrites only the
 months in which first copies changed, and then publishes the job's result table.
 """

@@ -24,13 +24,13 @@ from rxfield.plans.call_plan import STANDARD_CALL_PLAN, CallPlan
 from rxfield.plans.pay_plan import attainment
 from rxfield.schemas import BIGINT, DATE, LINE_NO, STRING, schema_of
 from rxfield.sources.tables import PERIOD, period_of
-from rxfield.streaming.job import StreamJob, new_first_copies, store_first_copies
+from rxfield.streaming.job import CopyRule, FirstCopyJob, store_first_copies
 
 _CALL = schema_of(call_id=BIGINT, hcp_id=BIGINT, call_date=DATE, channel=STRING)
 _RX = schema_of(rx_id=BIGINT, hcp_id=BIGINT, month=DATE, trx=BIGINT)
 
 
-class _RollUpJob(StreamJob):
+class _RollUpJob(FirstCopyJob):
     """A job whose result spans all months."""
 
     @abstractmethod
@@ -56,6 +56,7 @@ class CallPlanProgress(_RollUpJob):
     """
 
     result_name = "progress"
+    copy_rule = CopyRule(["call_id"], [LINE_NO], "call_date")
 
     def __init__(
         self, spark: SparkSession, folder: str, hcps: DataFrame, plan: CallPlan = STANDARD_CALL_PLAN
@@ -69,7 +70,7 @@ class CallPlanProgress(_RollUpJob):
         self._hcp_months = self._table("hcp_months", schema_of(hcp_id=BIGINT, days=days))
 
     def _updates(self, stream: DataFrame) -> DataFrame:
-        return new_first_copies(_call_lines(stream), ["call_id"], [LINE_NO], "call_date")
+        return _call_lines(stream)
 
     def _update_summaries(self, updates: DataFrame) -> None:
         periods = store_first_copies(self._calls, updates, "call_id")
@@ -103,6 +104,7 @@ class RepAttainment(_RollUpJob):
     """
 
     result_name = "attainment"
+    copy_rule = CopyRule(["rx_id"], [LINE_NO], "month")
 
     def __init__(self, spark: SparkSession, folder: str, reps: DataFrame, hcps: DataFrame):
         super().__init__(spark, folder)
@@ -114,7 +116,7 @@ class RepAttainment(_RollUpJob):
         self._rep_months = self._table("rep_months", rep_month)
 
     def _updates(self, stream: DataFrame) -> DataFrame:
-        return new_first_copies(_rx_lines(stream), ["rx_id"], [LINE_NO], "month")
+        return _rx_lines(stream)
 
     def _update_summaries(self, updates: DataFrame) -> None:
         periods = store_first_copies(self._rx, updates, "rx_id")
@@ -138,6 +140,7 @@ class MonthlyChannelLift(_RollUpJob):
     """
 
     result_name = "monthly_lift"
+    copy_rule = CopyRule(["rx_id", "call_id", "is_call"], [LINE_NO], "coalesce(call_date, month)")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -153,8 +156,7 @@ class MonthlyChannelLift(_RollUpJob):
         return union_all(rows.withColumn("is_call", F.lit(flag)) for flag, rows in streams.items())
 
     def _updates(self, stream: DataFrame) -> DataFrame:
-        day = F.coalesce("call_date", "month")
-        return new_first_copies(stream, ["is_call", "call_id", "rx_id"], [LINE_NO], day)
+        return stream
 
     def _update_summaries(self, updates: DataFrame) -> None:
         calls, rx = updates.where("is_call"), updates.where("NOT is_call")

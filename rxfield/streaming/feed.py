@@ -10,13 +10,14 @@ from rxfield.functions.dates import export_date
 from rxfield.operators.joins import union_all
 from rxfield.schemas import BIGINT, CALLS, DATE, STRING, TIMESTAMP, schema_of
 from rxfield.sources.tables import PERIOD, empty_table
-from rxfield.streaming.job import StreamJob, new_first_copies, store_first_copies
+from rxfield.streaming.job import CopyRule, FirstCopyJob, StreamJob, store_first_copies
 
 
-class CleanCalls(StreamJob):
+class CleanCalls(FirstCopyJob):
     """The clean call table: the earliest message of each call, if its date can be read."""
 
     result_name = "calls"
+    copy_rule = CopyRule(["call_id"], FEED_ORDER, "call_date")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -24,7 +25,7 @@ class CleanCalls(StreamJob):
         self._calls = self._table(self.result_name, fields)
 
     def _updates(self, stream: DataFrame) -> DataFrame:
-        return new_first_copies(typed_calls(stream), ["call_id"], FEED_ORDER, "call_date")
+        return typed_calls(stream)
 
     def _apply(self, updates: DataFrame) -> None:
         store_first_copies(self._calls, updates, "call_id")
@@ -71,7 +72,7 @@ class FeedQuality(StreamJob):
         self._publish(empty_table(self._spark, updates))
 
 
-class WeeklyCallActivity(StreamJob):
+class WeeklyCallActivity(FirstCopyJob):
     """Calls and prescribers reached per week, region and channel.
 
     A week lies in the period of its Monday. The prescribers' regions are fixed from ``hcps`` when
@@ -79,6 +80,7 @@ class WeeklyCallActivity(StreamJob):
     """
 
     result_name = "weekly_activity"
+    copy_rule = CopyRule(["call_id"], FEED_ORDER, "week_start")
 
     def __init__(self, spark: SparkSession, folder: str, hcps: DataFrame):
         super().__init__(spark, folder)
@@ -92,8 +94,7 @@ class WeeklyCallActivity(StreamJob):
 
     def _updates(self, stream: DataFrame) -> DataFrame:
         calls = typed_calls(stream).withColumn("week_start", F.trunc("call_date", "week"))
-        calls = calls.select(*self._calls.fields.names, *FEED_ORDER)
-        return new_first_copies(calls, ["call_id"], FEED_ORDER, "week_start")
+        return calls.select(*self._calls.fields.names, *FEED_ORDER)
 
     def _apply(self, updates: DataFrame) -> None:
         periods = store_first_copies(self._calls, updates, "call_id")

@@ -2,12 +2,15 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rxfield.operators.dedup import keep_first
+from rxfield.operators.joins import null_safe_join
 from rxfield.sources.scratch import materialise, temporary_steps
 from rxfield.sources.tables import PERIOD, PartitionedTable, is_written, period_of, write_table
 
@@ -68,7 +71,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def _updates(self, stream: DataFrame) -> DataFrame:
-        """The stateful part of the job."""
+        """The part of the job that runs as a stream."""
 
     @abstractmethod
     def _apply(self, updates: DataFrame) -> None:
@@ -78,10 +81,13 @@ class StreamJob(ABC):
     def _publish_unstarted(self, updates: StructType) -> None:
         """Write the result as it is before any input."""
 
-    def _run_batch(self, updates: DataFrame, _: int) -> None:
+    def _run_batch(self, updates: DataFrame, batch_id: int) -> None:
         with temporary_steps():
-            # A stream's own session runs without adaptive execution, so go on in the caller's.
-            self._apply(materialise(updates, self._spark))
+            self._apply(self._write_down(updates, batch_id))
+
+    def _write_down(self, updates: DataFrame, batch_id: int) -> DataFrame:
+        """A stream's own session runs without adaptive execution, so go on in the caller's."""
+        return materialise(updates, self._spark)
 
     def _publish(self, result: DataFrame) -> None:
         """Compute the result first, so that readers miss the table only while it is copied."""
@@ -98,26 +104,65 @@ class StreamJob(ABC):
         return write_table(rows(), self._folder, name)
 
 
+class CopyRule(NamedTuple):
+    """Of rows with equal ``keys``, the lowest in ``order`` counts. ``day`` is SQL for its date."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    day: str
+
+
+class FirstCopyJob(StreamJob):
+    """A job whose updates are the rows that have just become the first copy of their id.
+
+    Each micro-batch logs its new first copies in a folder of its own, and consults only the folders
+    of earlier ones. A replayed batch therefore finds the same updates again.
+    """
+
+    copy_rule: CopyRule
+
+    def _write_down(self, updates: DataFrame, batch_id: int) -> DataFrame:
+        log = f"{self._folder}/first_copies"
+        earlier = [f"{log}/{number}" for number in range(batch_id)]
+        copies = new_first_copies(self._spark, updates, earlier, self.copy_rule)
+        write_table(copies, log, str(batch_id))
+        return self._spark.read.schema(copies.schema).parquet(f"{log}/{batch_id}")
+
+
 def new_first_copies(
-    stream: DataFrame, keys: Sequence[str], order: Sequence[str], day: Column | str
+    spark: SparkSession, batch: DataFrame, earlier: Sequence[str], rule: CopyRule
 ) -> DataFrame:
-    """Per micro-batch, the rows that have just become the lowest in ``order`` for their keys.
+    """The rows of a micro-batch that precede all copies in it and in the ``earlier`` folders.
 
-    Each has the ``PERIOD`` of its ``day``, and as ``periods`` those of all copies so far: the only
-    places where the row that it displaces can be stored.
+    Each has the ``PERIOD`` of its day, and as ``periods`` also that of the row it displaces.
     """
-    rest = [name for name in stream.columns if name not in (*keys, *order)]
-    batch_time = F.current_timestamp().alias("batch_time")
+    keys, order, day = rule
+    rest = [name for name in batch.columns if name not in (*keys, *order)]
+    copies = keep_first(batch, keys, [*order, *rest]).withColumn(PERIOD, period_of(F.expr(day)))
+    if not earlier:
+        return copies.withColumn("periods", F.array(PERIOD))
+    copies = materialise(copies, spark)
+    logged = _in_key_ranges(spark.read.schema(copies.schema).parquet(*earlier), copies, keys)
+    rivals = null_safe_join(logged, copies.select(*keys), keys, "left_semi")
+    holders = keep_first(rivals, keys, order).select(
+        *keys, F.struct(*order).alias("_held_at"), F.col(PERIOD).alias("_held_in")
+    )
     return (
-        stream.withColumn("copy", F.struct(*order, batch_time, *rest))
-        .groupBy(*keys)
-        .agg(F.min("copy").alias("first"), F.collect_set(period_of(day)).alias("periods"))
-        .where(F.col("first.batch_time") == F.current_timestamp())
-        .select(*keys, "first.*", "periods")
-        .withColumn(PERIOD, period_of(day))
+        null_safe_join(copies, holders, keys, "left")
+        .where(F.isnull("_held_at") | (F.struct(*order) < F.col("_held_at")))
+        .select(*copies.columns, F.array(PERIOD, "_held_in").alias("periods"))
+        .sortWithinPartitions(*keys)
     )
 
 
+def _in_key_ranges(logged: DataFrame, copies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Logged files are sorted by key, so Parquet's statistics skip ids outside a batch's range."""
+    ranges = copies.agg(*(F.struct(F.min(key), F.max(key)) for key in keys)).first()
+    for key, (lowest, highest) in zip(keys, ranges, strict=True):
+        logged = logged.where(F.isnull(key) | F.col(key).between(lowest, highest))
+    return logged
+
+
 def store_first_copies(table: PartitionedTable, copies: DataFrame, key: str) -> list[int]:
     """Apply :func:`new_first_copies` to a table and return the periods rewritten.
 

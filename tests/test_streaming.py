@@ -13,6 +13,7 @@ from rxfield.schemas import DELIVERIES
 from rxfield.sources.deliveries import Deliveries, DeliveryError
 from rxfield.sources.tables import PERIOD
 from rxfield.streaming import queries
+from rxfield.streaming.exports import MonthlyChannelLift
 from rxfield.streaming.feed import FeedQuality
 from tests.odd_rows import odd_deliveries
 from tests.support import arrow_table, assert_same_table, defined, sorted_rows
@@ -118,6 +119,22 @@ def test_a_late_prescription_corrects_the_following_change(spark, inbox):
     assert total_changes() == [4]
 
 
+def test_only_new_first_copies_are_logged_and_no_state_is_kept_per_row(spark, inbox):
+    job, raw = MonthlyChannelLift(spark, inbox.target), Deliveries(spark, inbox.folder)
+
+    def logged(batch: int, *lines: tuple) -> list[tuple]:
+        inbox.receive(rx_export=[(n, rx_id, 5, "A", day, 1.0, 0.0) for n, rx_id, day in lines])
+        run = job.start(job.interleave(*map(raw.read_stream, ("calls_export", "rx_export"))))
+        run.awaitTermination()
+        assert not run.lastProgress.stateOperators
+        log = spark.read.parquet(f"{inbox.target}/first_copies/{batch}")
+        return sorted(map(tuple, log.select("line_no", "periods").collect()))
+
+    first = logged(0, (5, 1, "2025-01-01"), (6, None, "2025-01-01"), (7, 1, "2025-03-01"))
+    assert first == [(5, [202501]), (6, [202501])]
+    assert logged(1, (8, 1, "2025-04-01"), (2, None, "2025-02-01")) == [(2, [202502, 202501])]
+
+
 def test_a_running_job_picks_up_new_files(spark, inbox):
     job, feed = FeedQuality(spark, inbox.target), odd_deliveries(seed=3)["calls_feed"]
     stream = Deliveries(spark, inbox.folder).read_stream("calls_feed", files_per_batch=1)
