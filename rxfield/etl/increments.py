@@ -12,6 +12,7 @@ from rxfield.etl.load import dated_table
 from rxfield.functions.dates import date_problem
 from rxfield.operators.dedup import keep_first, keep_last
 from rxfield.operators.joins import null_safe_join
+from rxfield.operators.key_filter import may_be_among
 from rxfield.schemas import CALLS, LINE_NO, RX, Export
 from rxfield.sources import files
 from rxfield.sources.scratch import materialise, temporary_steps
@@ -48,7 +49,8 @@ def apply_rx_corrections(corrections: DataFrame, table_dir: str) -> DataFrame:
     """
     table = _open(corrections.sparkSession, table_dir, RX)
     _quarantine_unusable(corrections, RX, f"{table_dir}/quarantine/rx_corrections")
-    stored = _in_id_range(table.read(), corrections, "rx_id")
+    ids = corrections.select(F.col("rx_id").cast("bigint"))
+    stored = _in_id_range(table.read(), ids, "rx_id").where(may_be_among(ids, "rx_id"))
     origin = F.expr("if(old IS NULL OR old.origin = 'inserted', 'inserted', 'updated')")
     with temporary_steps():
         changed = materialise(

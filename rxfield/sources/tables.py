@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxfield.operators.joins import null_safe_join, union_all
+from rxfield.operators.key_filter import may_be_among
 from rxfield.schemas import BOOLEAN, INT, schema_of
 from rxfield.sources import files
 
@@ -96,17 +97,23 @@ class PartitionedTable:
         if not self.is_loaded():
             self.replace(rows)
         elif partitions:
-            marks = self.spark.tvf.explode(F.lit(list(partitions))).toDF(self.column)
-            staged = union_all([rows.to(self._schema).withColumn("_is_row", F.lit(True)), marks])
-            staged.hint("rebalance", self.column).write.parquet(self._stage, mode="overwrite")
-            self.recover()
+            self._rewrite(partitions, rows, empty_table(self.spark, self._schema))
 
     def upsert(
         self, rows: DataFrame, key: str, keys: DataFrame, partitions: Collection[int]
     ) -> None:
-        """In these partitions, put ``rows`` in the place of all whose ``key`` is among ``keys``."""
-        kept = null_safe_join(self.read(partitions), keys.select(key), [key], "left_anti")
-        self.overwrite(partitions, kept.unionByName(rows.to(self._schema)))
+        """In these partitions, put ``rows`` in the place of all whose ``key`` is among ``keys``.
+
+        Stored rows that are certain to stay are copied without a shuffle.
+        """
+        if not self.is_loaded():
+            self.replace(rows)
+        elif partitions:
+            keys = keys.to(StructType([self.fields[key]]))
+            stored, may_go = self.read(partitions), may_be_among(keys, key)
+            kept = null_safe_join(stored.where(may_go), keys, [key], "left_anti")
+            arriving = kept.unionByName(rows.to(self._schema))
+            self._rewrite(partitions, arriving, stored.where(~may_go))
 
     def recover(self) -> None:
         """Publish what is staged, if anything. A job calls this before it plans a write."""
@@ -137,6 +144,16 @@ class PartitionedTable:
     def _stage(self) -> str:
         return f"{self.path}/_staged/rows"
 
+    def _rewrite(self, partitions: Collection[int], rows: DataFrame, in_place: DataFrame) -> None:
+        """Stage and publish both frames. Rows ``in_place`` are grouped by partition already."""
+        marks = self.spark.tvf.explode(F.lit(list(partitions))).toDF(self.column)
+        rows, in_place = (
+            part.to(self._schema).withColumn("_is_row", F.lit(True)) for part in (rows, in_place)
+        )
+        staged = union_all([union_all([rows, marks]).hint("rebalance", self.column), in_place])
+        staged.write.parquet(self._stage, mode="overwrite")
+        self.recover()
+
     def _write(self, rows: DataFrame, mode: str, cluster_by: Collection[str] = ()) -> None:
         # Unlike a repartition, a rebalance splits a large partition or key over several files.
         layout = self.column, *cluster_by

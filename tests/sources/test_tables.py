@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rxfield.schemas import BIGINT, schema_of
-from rxfield.sources import files
+from rxfield.sources import files, tables
 from rxfield.sources.scratch import SHARED_FOLDER_SETTING, materialise, temporary_steps
 from rxfield.sources.tables import PartitionedTable
 from tests.support import frame, settings, sorted_rows
@@ -39,6 +39,23 @@ def test_an_upsert_moves_rows_empties_partitions_and_leaves_the_others_alone(spa
     assert spark.read.parquet(f"{table.path}/_staged/rows").isEmpty()
 
 
+def test_an_upsert_joins_few_of_the_rows_that_stay(spark, table, monkeypatch):
+    stored = spark.range(20_000).selectExpr("nullif(id, 0) AS key", "0L AS value", "1 AS period")
+    changes = stored.where("key IS NULL OR key % 100 = 0").withColumn("value", F.lit(1))
+    table.replace(stored)
+    joined, join = [], tables.null_safe_join
+
+    def count_and_join(left, *arguments):
+        joined.append(left.count())
+        return join(left, *arguments)
+
+    monkeypatch.setattr(tables, "null_safe_join", count_and_join)
+    table.upsert(changes, "key", changes.selectExpr("int(key) AS key"), [1])
+
+    assert plain_rows(table) == [(n or None, int(n % 100 == 0), 1) for n in range(20_000)]
+    assert 200 <= sum(joined) < 1_000
+
+
 def test_a_write_that_stops_while_staging_changes_nothing(table):
     failing = table.read([1]).withColumn("value", F.raise_error("stopped").cast("bigint"))
     with pytest.raises(PySparkException, match="stopped"):
