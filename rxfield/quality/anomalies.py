@@ -1,24 +1,41 @@
 """Prescription rows that pass cleaning but would inflate totals and payouts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxfield.functions.dates import month_start
-from rxfield.operators.joins import salted_lookup
+from rxfield.operators.joins import salt_count, salted_lookup
 from rxfield.operators.medians import values_with_group_median
+from rxfield.sources.files import input_bytes
+
+# As Parquet, this is some 700,000 prescription rows.
+_BYTES_PER_TASK = 2**23
 
 
 def grain_conflicts(rx: DataFrame) -> DataFrame:
-    """Prescriber, product and month combinations that were booked under more than one id."""
+    """Prescriber, product and month combinations that were booked under more than one id.
+
+    Nearly every row is a group of its own, so summing ahead of a shuffle would only fill memory.
+    The rows are dealt to as many tasks as their size calls for instead, a large group by salts.
+    """
+    cores = rx.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, input_bytes(rx) // _BYTES_PER_TASK)
+    grain = ["hcp_id", "product", "month"]
+    salt = F.pmod(F.xxhash64("rx_id"), salt_count(rx))
     return (
         rx.where("product IS NOT NULL")
-        .groupBy("hcp_id", "product", month_start("month").alias("month"))
+        .withColumns({"month": month_start("month"), "salt": salt})
+        .repartition(tasks, *grain, "trx", "salt")
+        .groupBy(*grain, "trx", "salt")
+        .count()
+        .repartition(tasks, *grain)
+        .withColumn("row_count", F.sum("count").over(Window.partitionBy(*grain)))
+        .where("row_count > 1")
+        .groupBy(*grain, "row_count")
         .agg(
-            F.count("*").alias("row_count"),
-            F.sum("trx").alias("total_trx"),
+            F.sum(F.col("trx") * F.col("count")).alias("total_trx"),
             F.count_distinct("trx").alias("distinct_trx"),
         )
-        .where("row_count > 1")
     )
 
 

@@ -1,7 +1,9 @@
 """The few file operations that Spark's readers lack, on any file system that Spark can reach."""
 
+from urllib.parse import unquote
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -18,6 +20,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all files that a frame is computed from."""
+    places = (locate(rows.sparkSession, unquote(uri)) for uri in rows.inputFiles())
+    return sum(file_system.getFileStatus(location).getLen() for file_system, location in places)
+
+
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as that expects it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
