@@ -6,11 +6,16 @@ offers and the other reps' shortfalls are each laid end to end and matched by pl
 a move if it brings the two territories closer by more than that relationship is worth.
 
 Progress is judged rep by rep: a region goes on as long as one rep above tolerance finds relief.
+Late rounds concern few reps, so loads and offers are carried over, and only those that a round has
+changed are worked out again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxfield.concurrency import run_together
 from rxfield.measures import with_totals
 from rxfield.operators.joins import salted_lookup, union_all, with_group_aggregates
 from rxfield.operators.ordering import interval_lookup, with_position
@@ -42,18 +47,27 @@ def rebalance(
         listed = _accounts(hcps, calls)
         everyone = keep(salted_lookup(listed, staff, ["rep_id"], spread_by="hcp_id"))
         accounts = materialise(_with_loads(everyone.dropna(subset="region"), staff))
-        fresh = staff.selectExpr("*", "false AS is_above", "bigint(NULL) AS lowest", "0 AS idle")
+        fresh = staff.selectExpr(
+            "*",
+            "false AS is_above",
+            "bigint(NULL) AS lowest",
+            "0 AS idle",
+            "false AS is_stuck",
+            "true AS has_changed",
+        )
         teams = _unsettled(_with_excess(fresh, accounts), tolerance)
         teams = teams.withColumn("is_overloaded", F.col("is_above"))
-        while True:
-            teams = materialise(teams)
-            offers = materialise(_offers(accounts, teams, tolerance))
-            if offers.isEmpty():
-                break
-            moved = accounts.join(_moves(offers, teams), "hcp_id", "left")
-            moved = moved.withColumn("rep_id", F.coalesce("taker", "rep_id"))
-            accounts = materialise(moved.drop("taker"))
-            teams = _unsettled(_with_excess(teams.drop("excess"), accounts), tolerance)
+        offers = materialise(_offers(accounts, teams, tolerance))
+        while not offers.isEmpty():
+            agreed = materialise(_moves(offers, teams))
+            steps = [
+                partial(materialise, _accounts_after(agreed, accounts)),
+                partial(_unsettled, _teams_after(agreed, teams), tolerance),
+            ]
+            accounts, teams = run_together(reps.sparkSession, steps)
+            standing = offers.join(teams.where("NOT has_changed"), "rep_id", "left_semi")
+            renewed = _offers(accounts, teams.where("has_changed"), tolerance)
+            offers = materialise(standing.unionByName(renewed).hint("rebalance"))
         moves = keep(accounts.where("rep_id <> old_rep_id").selectExpr("hcp_id", "rep_id AS taker"))
     return everyone.join(moves, "hcp_id", "left").selectExpr(
         "hcp_id",
@@ -104,12 +118,34 @@ def _with_excess(staff: DataFrame, accounts: DataFrame) -> DataFrame:
     return with_totals(staff, loads, "rep_id").withColumn("excess", excess).drop(*_MEASURES)
 
 
+def _accounts_after(moves: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The accounts, with each moved one in the hands of its taker."""
+    moved = accounts.join(moves.select("hcp_id", "taker"), "hcp_id", "left")
+    return moved.withColumn("rep_id", F.coalesce("taker", "rep_id")).drop("taker")
+
+
+def _teams_after(moves: DataFrame, teams: DataFrame) -> DataFrame:
+    """Shift each rep's ``excess`` by what they gave and took; such a rep ``has_changed``."""
+    sides = "inline(array(struct(rep_id AS rep, -1 AS sign), struct(taker AS rep, 1 AS sign)))"
+    shifts = (
+        moves.selectExpr(sides, *_MEASURES)
+        .groupBy(F.col("rep").alias("rep_id"))
+        .agg(F.struct(*(F.expr(f"sum(sign * {m}) AS {m}") for m in _MEASURES)).alias("shift"))
+    )
+    excess = F.struct(*(F.expr(f"excess.{m} + coalesce(shift.{m}, 0) AS {m}") for m in _MEASURES))
+    return (
+        teams.join(shifts, "rep_id", "left")
+        .withColumns({"excess": excess, "has_changed": F.isnotnull("shift")})
+        .drop("shift")
+    )
+
+
 def _unsettled(teams: DataFrame, tolerance: float) -> DataFrame:
     """The regions in which a rep above tolerance has just found relief, or has a measure to try.
 
     Relief is a new ``lowest`` surplus, a whole number, so moves that go in circles come to an end.
     ``idle`` counts the attempts since. After every other one, a rep above tolerance in both
-    measures ``is_stuck``.
+    measures ``is_stuck``. A rep who gets stuck or free ``has_changed`` too.
     """
     excesses = [F.col("excess")[name] for name in _MEASURES]
     surplus = sum(F.greatest(excess, F.lit(0)) for excess in excesses)
@@ -117,12 +153,11 @@ def _unsettled(teams: DataFrame, tolerance: float) -> DataFrame:
     lowest = F.least("lowest", F.when(F.col("is_above") | is_above, surplus))
     idle = F.when(lowest.eqNullSafe(F.col("lowest")), F.col("idle") + 1).otherwise(0)
     is_stuck = (idle % 2 == 1) & (F.least(*excesses) > tolerance * _EVEN)
-    teams = teams.withColumns(
-        {"is_above": is_above, "lowest": lowest, "idle": idle, "is_stuck": is_stuck}
-    )
-    goes_on = {"goes_on": F.expr("bool_or(idle = 0 OR (idle = 1 AND is_stuck))")}
-    teams = with_group_aggregates(teams, ["region"], goes_on, spread_by="rep_id")
-    return teams.where("goes_on").drop("goes_on")
+    has_changed = F.col("has_changed") | (is_stuck != F.col("is_stuck"))
+    progress = {"is_above": is_above, "lowest": lowest, "idle": idle, "is_stuck": is_stuck}
+    teams = materialise(teams.withColumns({**progress, "has_changed": has_changed}))
+    regions = teams.where("idle = 0 OR (idle = 1 AND is_stuck)").select("region").distinct()
+    return teams.join(materialise(regions), "region", "left_semi")
 
 
 def _offers(accounts: DataFrame, teams: DataFrame, tolerance: float) -> DataFrame:
@@ -140,22 +175,23 @@ def _offers(accounts: DataFrame, teams: DataFrame, tolerance: float) -> DataFram
         "excess",
         f"({workload_first}) <> is_stuck AS by_workload",
     ).withColumn("surplus", F.expr("if(by_workload, excess.workload, excess.potential)"))
-    donors = donors.where(F.col("surplus") > _LEAST_GAP * _EVEN)
+    # Written down, a few donors are known to be few, and the accounts need no shuffle to meet them.
+    donors = materialise(donors.where(F.col("surplus") > _LEAST_GAP * _EVEN))
     relief = f"if(is_stuck, double(amount) * surplus, {_dot('', 'excess.')}) - {_dot('', '')} / 2"
     candidates = (
-        salted_lookup(accounts, donors, ["rep_id"], spread_by="hcp_id")
+        accounts.join(donors, "rep_id")
         .selectExpr("*", "if(by_workload, workload, potential) AS amount", f"{_COST} AS cost")
         .withColumn("merit", F.expr(f"({relief}) / cost"))
         .where("(is_overloaded OR rep_id <> old_rep_id) AND amount > 0 AND merit > 0")
     )
     ranked = with_position(candidates, [F.desc("merit"), "hcp_id"], ["rep_id"], weight="amount")
     return ranked.where("running_weight - amount / 2 < surplus").select(
-        "hcp_id", "region", "by_workload", "amount", "cost", "excess", *_MEASURES
+        "hcp_id", "rep_id", "region", "by_workload", "amount", "cost", "excess", *_MEASURES
     )
 
 
 def _moves(offers: DataFrame, teams: DataFrame) -> DataFrame:
-    """The offered prescribers who should move, each with the ``taker``.
+    """The offered prescribers who should move, each with their measures, rep and ``taker``.
 
     Both sides are ordered by how purely they are about the one measure, so that a rep who lacks
     only potential gets prescribers with few calls, and the other way round.
@@ -175,11 +211,14 @@ def _moves(offers: DataFrame, teams: DataFrame) -> DataFrame:
     placed = with_position(sides, order, [*market, "is_offer"], weight="amount").withColumn(
         "place", F.expr("(running_weight - if(is_offer, amount / 2, amount)) / group_weight")
     )
+    placed = materialise(placed.select(*offers.columns, "taker", "is_offer", "place"))
     points = placed.where("is_offer").select(*offers.columns, "place")
     matched = interval_lookup(points, placed.where("NOT is_offer"), "place", "taker", market)
     gain = f"{_dot('', 'excess.')} - {_dot('', 'taker.excess.')} - {_dot('', '')}"
     worthwhile = matched.where(f"{gain} > {_LEAST_GAP * _EVEN}D * (potential + workload) * cost")
-    return worthwhile.selectExpr("hcp_id", "taker.rep_id AS taker")
+    return worthwhile.dropna(subset="hcp_id").selectExpr(
+        "hcp_id", "rep_id", "taker.rep_id AS taker", *_MEASURES
+    )
 
 
 def _dot(left: str, right: str) -> str:

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from rxfield.schemas import CALLS, HCPS, REPS
+from rxfield.territories import rebalancing
 from rxfield.territories.queries import territory_rebalancing
 from rxfield.territories.rebalancing import rebalance
 from tests.support import assert_same_table, defined_rows, frame, settings, to_pandas
@@ -116,6 +117,27 @@ def test_a_surplus_that_cannot_move_does_not_hold_back_the_other(spark):
     assert shares.potential_score <= 1.1
 
 
+def test_a_panel_that_no_move_touches_is_ranked_only_once(spark, monkeypatch):
+    # The last rep is overloaded too, but no one gains from taking a prescriber that large.
+    panels = [[10] * 14, [10] * 6, [10] * 9, [10] * 9, [10] * 9, [10] * 9, [70, 70]]
+    owned = [(score, rep) for rep, panel in enumerate(panels) for score in panel]
+    rows = [(n, "", "East", *account) for n, account in enumerate(owned)]
+    reps = spark.range(len(panels)).selectExpr("id AS rep_id", "'East' AS region")
+    ranked, rank = [], rebalancing.with_position
+
+    def record_and_rank(accounts, order, within, weight):
+        if within == ["rep_id"]:
+            ranked.extend({row.rep_id for row in accounts.collect()})
+        return rank(accounts, order, within, weight)
+
+    monkeypatch.setattr(rebalancing, "with_position", record_and_rank)
+    hcps, calls = frame(spark, rows, HCPS.clean_schema), frame(spark, [], CALLS.clean_schema)
+    moved = rebalance(reps, hcps, calls).where("is_moved").collect()
+
+    assert {row.old_rep_id for row in moved} == {0}
+    assert ranked.count(6) == 1
+
+
 def test_everyone_is_listed_and_nobody_leaves_their_region(spark, data_dir):
     region_of = {rep.rep_id: rep.region for rep in defined_rows("clean_reps", data_dir)}
     owners = {hcp.hcp_id: hcp.assigned_rep_id for hcp in defined_rows("clean_hcps", data_dir)}
