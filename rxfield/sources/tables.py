@@ -13,6 +13,7 @@ from rxfield.operators.joins import null_safe_join, union_all
 from rxfield.operators.key_filter import may_be_among
 from rxfield.schemas import BOOLEAN, INT, schema_of
 from rxfield.sources import files
+from rxfield.sources.writers import partitioned_writer
 
 # The partition column of dated tables: the calendar month, as a number such as 202503.
 PERIOD = "period"
@@ -124,7 +125,7 @@ class PartitionedTable:
         sizes = dict(staged.groupBy(self.column).agg(F.count("_is_row")).collect())
         if not sizes:
             return
-        writer = staged.where("_is_row").drop("_is_row").write.partitionBy(self.column)
+        writer = partitioned_writer(staged.where("_is_row").drop("_is_row"), self.column)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         for partition, size in sizes.items():
             if not size:
@@ -157,8 +158,10 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, mode: str, cluster_by: Collection[str] = ()) -> None:
         # Unlike a repartition, a rebalance splits a large partition or key over several files.
         layout = self.column, *cluster_by
-        arranged = rows.to(self._schema).hint("rebalance", *layout).sortWithinPartitions(*layout)
-        arranged.write.parquet(self.path, mode=mode, partitionBy=self.column)
+        arranged = rows.to(self._schema).hint("rebalance", *layout)
+        if cluster_by:
+            arranged = arranged.sortWithinPartitions(*layout)
+        partitioned_writer(arranged, self.column).parquet(self.path, mode=mode)
 
     def _write_empty(self, partition: int) -> None:
         """A file without rows empties a partition, and still tells readers the schema."""

@@ -3,6 +3,7 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from rxfield.schemas import BIGINT, schema_of
 from rxfield.sources import files, tables
 from rxfield.sources.scratch import SHARED_FOLDER_SETTING, materialise, temporary_steps
 from rxfield.sources.tables import PartitionedTable
-from tests.support import frame, settings, sorted_rows
+from tests.support import frame, settings, sorted_rows, stages_run
 
 ROW = "key BIGINT, value BIGINT, period INT"
 LOADED = [(None, 0, 1), (1, 10, 1), (2, 20, 2), (3, 30, 3)]
@@ -56,6 +57,37 @@ def test_an_upsert_joins_few_of_the_rows_that_stay(spark, table, monkeypatch):
     assert 200 <= sum(joined) < 1_000
 
 
+def test_tasks_that_write_partitions_hold_no_rows_for_sorting(spark, table):
+    rows = spark.range(3_000).selectExpr("id AS key", "id AS value", "int(id % 3) AS period")
+
+    with stages_run(spark) as stages:
+        table.replace(rows)
+        table.overwrite([0, 1], table.read([0, 1]).withColumn("value", F.lit(0)))
+
+    assert {stage.peakExecutionMemory() for stage in stages if stage.outputRecords()} == {0}
+    assert plain_rows(table) == [(n, n if n % 3 == 2 else 0, n % 3) for n in range(3_000)]
+
+
+def test_a_write_keeps_nulls_and_copies_over_more_partitions_than_it_keeps_open(spark, table):
+    rows = frame(spark, 2 * [(None, None, None), *((n or None, n, n) for n in range(80))], ROW)
+    before = spark.conf.getAll
+
+    table.replace(rows)
+    table.overwrite(range(80), table.read(range(80)))
+
+    assert plain_rows(table) == sorted_rows(rows)
+    assert spark.conf.getAll == before
+
+
+def test_a_clustered_write_is_sorted_and_follows_the_callers_settings(spark, table, as_if_large):
+    rows = spark.range(2_000).selectExpr("id AS key", "id % 97 AS value", "1 AS period")
+
+    table.replace(rows, cluster_by=["value"])
+
+    written = [pq.read_table(f)["value"].to_pylist() for f in Path(table.path).glob("*/*.parquet")]
+    assert len(written) > 1 and all(values == sorted(values) for values in written)
+
+
 def test_a_write_that_stops_while_staging_changes_nothing(table):
     failing = table.read([1]).withColumn("value", F.raise_error("stopped").cast("bigint"))
     with pytest.raises(PySparkException, match="stopped"):
