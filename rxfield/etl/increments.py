@@ -17,6 +17,7 @@ from rxfield.schemas import CALLS, LINE_NO, RX, Export
 from rxfield.sources import files
 from rxfield.sources.scratch import materialise, temporary_steps
 from rxfield.sources.tables import PERIOD, PartitionedTable, period_of
+from rxfield.task_sizes import small_tasks
 
 # Of several messages about one call, the earliest counts.
 FEED_ORDER = ("received_at", "msg_id")
@@ -52,7 +53,7 @@ def apply_rx_corrections(corrections: DataFrame, table_dir: str) -> DataFrame:
     ids = corrections.select(F.col("rx_id").cast("bigint"))
     stored = _in_id_range(table.read(), ids, "rx_id").where(may_be_among(ids, "rx_id"))
     origin = F.expr("if(old IS NULL OR old.origin = 'inserted', 'inserted', 'updated')")
-    with temporary_steps():
+    with temporary_steps(), small_tasks(corrections):
         changed = materialise(
             latest_corrections(corrections)
             .join(stored.select("rx_id", F.struct("*").alias("old")), "rx_id", "left")

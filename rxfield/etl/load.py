@@ -17,6 +17,7 @@ from rxfield.schemas import CALLS, EXPORTS, HCPS, REPS, RX, STRING, Export, sche
 from rxfield.sources.deliveries import Deliveries, DeliveryError
 from rxfield.sources.scratch import materialise, temporary_steps
 from rxfield.sources.tables import PartitionedTable, is_written, period_of, write_table
+from rxfield.task_sizes import CLEANING_BYTES, small_tasks
 
 # The column of each table whose sum serves as a control total.
 CONTROL_COLUMNS = {"reps": "quarterly_quota", "hcps": "potential_score", "rx": "trx"}
@@ -136,7 +137,9 @@ def full_load(
 def ensure_loaded(spark: SparkSession, export_dir: str, target_dir: str, export: Export) -> None:
     """Clean and load one export, unless ``target_dir`` holds its table already."""
     if not is_written(spark, f"{target_dir}/{export.name}"):
-        replace_table(CleanTables(spark, export_dir).read(export), target_dir, export)
+        clean = CleanTables(spark, export_dir).read(export)
+        with small_tasks(clean, split_bytes=CLEANING_BYTES):
+            replace_table(clean, target_dir, export)
 
 
 def replace_table(clean: DataFrame, folder: str, export: Export, cluster: bool = False) -> None:

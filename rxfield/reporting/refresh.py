@@ -1,6 +1,6 @@
 """Bringing the loaded tables and the published analyses up to date with later deliveries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from rxfield.schemas import EXPORTS, HCPS, Export
 from rxfield.sources.deliveries import Deliveries
 from rxfield.sources.scratch import materialise, temporary_steps
 from rxfield.sources.tables import is_written, write_table
+from rxfield.task_sizes import CLEANING_BYTES, small_tasks
 
 COMPARISON = "before_and_after"
 
@@ -36,25 +37,32 @@ def refresh_analyses(deliveries: Deliveries, table_dir: str) -> DataFrame:
     its state lacks the row. Every step can be repeated, so after a stop, run it again.
     """
     spark = deliveries.spark
+    feed, corrections = deliveries.read("calls_feed"), deliveries.read("rx_corrections")
+    raw_hcps, changes = map(deliveries.read, ("hcps_export", "hcp_changes"))
     updates = [
-        partial(increments.add_new_calls, deliveries.read("calls_feed"), table_dir),
-        partial(increments.apply_rx_corrections, deliveries.read("rx_corrections"), table_dir),
-        partial(_merge_hcps, *map(deliveries.read, ("hcps_export", "hcp_changes")), table_dir),
+        partial(increments.add_new_calls, feed, table_dir),
+        partial(increments.apply_rx_corrections, corrections, table_dir),
+        partial(_merge_hcps, raw_hcps, changes, table_dir),
     ]
+
+    def clean(export: Export) -> DataFrame:
+        return load.clean_export(spark, deliveries.folder, export)
+
     with temporary_steps():
-        before = _analyse_exports(deliveries, table_dir)
-        run_together(spark, updates)
-        after = publish_analyses(load.CleanTables(spark, table_dir), table_dir)
-        figures = union_all(_compare(before[name], after[name], *FIGURES[name]) for name in FIGURES)
-        return write_table(figures, table_dir, COMPARISON)
+        exports = run_together(spark, [partial(clean, export) for export in EXPORTS])
+        with small_tasks(*exports, feed, corrections, changes):
+            before = _analyse_exports(exports, table_dir)
+            run_together(spark, updates)
+            after = publish_analyses(load.CleanTables(spark, table_dir), table_dir)
+            figures = (_compare(before[name], after[name], *FIGURES[name]) for name in FIGURES)
+            return write_table(union_all(figures), table_dir, COMPARISON)
 
 
-def _analyse_exports(deliveries: Deliveries, table_dir: str) -> dict[str, DataFrame]:
+def _analyse_exports(exports: Sequence[DataFrame], table_dir: str) -> dict[str, DataFrame]:
     """The analyses of the exports alone, written down before any table changes under them."""
-    spark = deliveries.spark
+    spark = exports[0].sparkSession
 
-    def clean(export: Export) -> tuple[str, DataFrame]:
-        rows = load.clean_export(spark, deliveries.folder, export)
+    def store(export: Export, rows: DataFrame) -> tuple[str, DataFrame]:
         if is_written(spark, f"{table_dir}/{export.name}"):
             return export.name, materialise(rows)
         load.replace_table(rows, table_dir, export)
@@ -64,7 +72,9 @@ def _analyse_exports(deliveries: Deliveries, table_dir: str) -> dict[str, DataFr
         label, metrics = FIGURES[name]
         return name, materialise(analysis().select(label, *metrics))
 
-    tables = dict(run_together(spark, [partial(clean, export) for export in EXPORTS]))
+    with small_tasks(*exports, split_bytes=CLEANING_BYTES):
+        stores = [partial(store, *item) for item in zip(EXPORTS, exports, strict=True)]
+        tables = dict(run_together(spark, stores))
     analyses = [partial(analyse, *item) for item in core_analyses(tables).items()]
     return dict(run_together(spark, analyses))
 
