rx_spike_rows: look up only the rows that are spikes

Symptom: Flagging 1,009 rows of 0.08 GB wrote 486 MB of shuffle and read 783 MB.
Evidence: The cleaning shuffle of 149 MB was read three times, and 3.5 million candidate rows went through the shuffles of the salted lookup.
Fix: Write the positive rows down once, find the spike volumes from them, and semi-join on those ahead of the lookup. No broadcast is forced.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 831 -> 620 s, shuffle 4.85 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.86 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4208 -> 2503 s, shuffle 29.35 -> 12.58 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 12.22 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 701 -> 644 s, shuffle 4.48 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.82 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxfield.functions.dates import month_start
-from rxfield.operators.joins import salt_count, salted_lookup
+from rxfield.operators.joins import null_safe_join, salt_count, salted_lookup
 from rxfield.operators.medians import values_with_group_median
 from rxfield.sources.files import input_bytes
+from rxfield.sources.scratch import materialise, temporary_steps
 
 # As Parquet, this is some 700,000 prescription rows.
 _BYTES_PER_TASK = 2**23
@@ -44,15 +45,19 @@ def spike_rows(rx: DataFrame, factor: float = 5, min_history: int = 6) -> DataFr
 
     Pairs with fewer than ``min_history`` positive rows have no usual volume and are not checked.
     """
-    positive = rx.where("product IS NOT NULL AND trx > 0")
-    spikes = (
-        values_with_group_median(positive, ["hcp_id", "product"], "trx")
-        .where((F.col("group_size") >= min_history) & (F.col("trx") > factor * F.col("median")))
-        .withColumnRenamed("median", "usual_trx")
-    )
-    # A median of positive whole numbers is at least 1, so smaller rows need not be shuffled.
-    candidates = positive.where(F.col("trx") > factor)
-    judged = salted_lookup(candidates, spikes, ["hcp_id", "product", "trx"], spread_by="rx_id")
-    return judged.where("usual_trx IS NOT NULL").select(
-        "rx_id", "hcp_id", "product", "month", "trx", "usual_trx"
-    )
+    columns, volume = ["rx_id", "hcp_id", "product", "month", "trx"], ["hcp_id", "product", "trx"]
+    is_spike = (F.col("group_size") >= min_history) & (F.col("trx") > factor * F.col("median"))
+    with temporary_steps() as keep:
+        positive = materialise(rx.where("product IS NOT NULL AND trx > 0").select(columns))
+        spikes = keep(
+            values_with_group_median(positive, ["hcp_id", "product"], "trx")
+            .where(is_spike)
+            .select(*volume, F.col("median").alias("usual_trx"))
+            .hint("rebalance")
+        )
+        # A median of positive whole numbers is at least 1, so smaller rows need not be shuffled.
+        candidates = positive.where(F.col("trx") > factor)
+        # The lookup takes three shuffles, so it gets only the rows that match. Written down, the
+        # spikes have a true size, and Spark broadcasts them here only if that is small.
+        flagged = keep(null_safe_join(candidates, spikes.select(volume), volume, "left_semi"))
+    return salted_lookup(flagged, spikes, volume, spread_by="rx_id").select(*columns, "usual_trx")

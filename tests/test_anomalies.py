@@ -1,10 +1,13 @@
-"""Double bookings are found by tasks whose size does not grow with the table."""
+"""Double bookings and spikes are found by small tasks, and with few shuffles."""
 
 from datetime import date
 
+import pytest
+
 from rxfield.quality import anomalies
+from rxfield.schemas import RX
 from rxfield.sources.files import input_bytes
-from tests.support import sorted_rows
+from tests.support import frame, sorted_rows, stages_run
 
 
 def test_a_larger_table_is_searched_by_more_tasks(spark, tmp_path, monkeypatch):
@@ -25,3 +28,39 @@ def test_a_larger_table_is_searched_by_more_tasks(spark, tmp_path, monkeypatch):
     assert input_bytes(rx) == size
     assert conflicts.rdd.getNumPartitions() >= tasks
     assert sorted_rows(conflicts) == [(0, "A", date(2025, 1, 1), 3_000, 3_000, 3)]
+
+
+def test_rows_that_are_no_spikes_stay_out_of_the_lookup(spark, as_if_large):
+    rx = spark.range(20_000).selectExpr(
+        "id AS rx_id",
+        "id div 10 AS hcp_id",
+        "'A' AS product",
+        "DATE '2025-01-01' AS month",
+        "if(id = 19, 500, 10 + id % 10) AS trx",
+    )
+
+    with stages_run(spark) as stages:
+        spikes = sorted_rows(anomalies.spike_rows(rx))
+
+    assert spikes == [(19, 1, "A", date(2025, 1, 1), 500, 14.5)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3.1 * 20_000
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_spikes_keep_null_keys_and_repeated_rows(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    volumes = {
+        (None, "A"): [1, 2, 2, 3, 13, 13],
+        (1, ""): [2, 2, 2, 2, 10, 11, 0, -90, None],
+        (1, None): [1, 1, 1, 1, 1, 99],
+        (2, "A"): [1, 1, 1, 1, 99, 0, None],
+    }
+    rows = [(None, *pair, None, trx, 0) for pair, values in volumes.items() for trx in values]
+
+    assert sorted_rows(anomalies.spike_rows(frame(spark, rows, RX.clean_schema))) == [
+        (None, None, "A", None, 13, 2.5),
+        (None, None, "A", None, 13, 2.5),
+        (None, 1, "", None, 11, 2.0),
+    ]
+    assert anomalies.spike_rows(frame(spark, [], RX.clean_schema)).isEmpty()
