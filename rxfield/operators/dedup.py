rx_spike_rows: take group medians in one shuffle

Symptom: The medians per prescriber and product moved nearly every row twice.
Evidence: On 0.08 GB, counting rows per value shuffled 66 MB only to turn 4.8 million rows into 3.2 million, which the window then shuffled again, 54 MB.
Fix: Count per value only in groups large enough to fill a task, and send the others straight to the window. Medians stay exact and cover all rows.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 831 -> 620 s, shuffle 4.85 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.86 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4208 -> 2503 s, shuffle 29.35 -> 12.58 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 12.22 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 701 -> 644 s, shuffle 4.48 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 1.82 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -36,14 +36,14 @@ def with_first_place(rows: DataFrame, key: str, order: str, name: str) -> DataFr
     Without a limit, a window would send all rows of a key to one task. So only ordinary keys use
     one, while hot keys and the null key take the slower way through a salted join.
     """
-    is_hot = F.expr(f"coalesce({key} IN ({', '.join(_hot_keys(rows, key))}), true)")
+    is_hot = F.expr(f"coalesce({key} IN ({', '.join(hot_keys(rows, key))}), true)")
     first = F.min(order)
     ordinary = rows.where(~is_hot).withColumn(name, first.over(Window.partitionBy(key)))
     hot = with_group_aggregates(rows.where(is_hot), [key], {name: first}, spread_by=order)
     return ordinary.unionByName(hot)
 
 
-def _hot_keys(rows: DataFrame, key: str) -> list[str]:
+def hot_keys(rows: DataFrame, key: str) -> list[str]:
     """As SQL literals, a bounded list that includes the keys frequent enough to fill a task."""
     support = max(1 / salt_count(rows), _LOWEST_SUPPORT)
     frequent = rows.sample(_SAMPLED_SHARE, seed=0).stat.freqItems([key], support).first()[0]

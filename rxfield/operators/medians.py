@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxfield.functions.numbers import nan_to_null
+from rxfield.operators.dedup import hot_keys
 
 # A quantile sketch misses the wanted rank by at most one part in this many.
 SKETCH_ACCURACY = 10_000
@@ -33,16 +34,24 @@ def approximate_median(rows: DataFrame, column: str) -> Column:
 def values_with_group_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """One row per group and distinct value, with the group's exact ``median`` and ``group_size``.
 
-    Rows are counted per value first, so a huge group of whole numbers becomes a short histogram.
+    A huge group is counted per value first, which makes a short histogram of whole numbers. For
+    other groups that would cost a shuffle and save little, so they go straight to the window.
+    ``rows`` is read more than once.
     """
-    group = Window.partitionBy(*keys)
+    values = rows.select(*keys, column, F.xxhash64(*keys).alias("_group"))
+    is_hot = F.expr(f"_group IN ({', '.join(hot_keys(values, '_group'))})")
+    ordinary = values.where(~is_hot).select(*keys, column, F.lit(1).alias("count"))
+    counted = ordinary.unionByName(values.where(is_hot).groupBy(*keys, column).count())
+
+    ordered = Window.partitionBy(*keys).orderBy(column)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {"_up_to": F.sum("count").over(so_far), "group_size": F.sum("count").over(group)}
     up_to, size = F.col("_up_to"), F.col("group_size")
     is_middle = (2 * up_to >= size) & (2 * (up_to - F.col("count")) <= size)
     median = F.avg(F.when(is_middle, F.col(column))).over(group)
     return (
-        rows.groupBy(*keys, column)
-        .count()
-        .withColumn("_up_to", F.sum("count").over(group.orderBy(column)))
-        .withColumn("group_size", F.sum("count").over(group))
+        counted.withColumns(sums)
         .select(*keys, column, "group_size", median.alias("median"))
+        .distinct()
     )

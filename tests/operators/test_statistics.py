@@ -10,7 +10,7 @@ import pytest
 from rxfield.operators.least_squares import least_squares
 from rxfield.operators.matrix_sums import sum_matrices
 from rxfield.operators.medians import exact_median, values_with_group_median
-from tests.support import frame
+from tests.support import frame, stages_run
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -51,6 +51,21 @@ def test_group_medians(spark):
     }
 
 
+def test_group_medians_shuffle_small_groups_once_and_huge_ones_as_counts(spark):
+    rows = spark.range(30_000).selectExpr(
+        "CASE WHEN id < 10000 THEN id div 10 WHEN id < 20000 THEN -1 END AS g",
+        "nullif(id % 10, 0) AS x",
+    )
+
+    with stages_run(spark) as stages:
+        found = values_with_group_median(rows, ["g"], "x").collect()
+
+    sizes = {None: 10_000, -1: 10_000} | dict.fromkeys(range(1_000), 10)
+    expected = {(g, x or None, size, 4.5) for g, size in sizes.items() for x in range(10)}
+    assert len(found) == len(expected) and set(found) == expected
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 12_000
+
+
 def test_least_squares_is_null_where_the_fit_is_not_unique(spark):
     points = [(0.1, 1.0), (0.7, 0.0), (0.3, 5.0), (2.0, 3.0)]
     rows = [

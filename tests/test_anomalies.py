@@ -43,7 +43,8 @@ def test_rows_that_are_no_spikes_stay_out_of_the_lookup(spark, as_if_large):
         spikes = sorted_rows(anomalies.spike_rows(rx))
 
     assert spikes == [(19, 1, "A", date(2025, 1, 1), 500, 14.5)]
-    assert sum(stage.shuffleWriteRecords() for stage in stages) < 3.1 * 20_000
+    # With nothing broadcast, a row moves once for its median and once for the semi-join.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2.1 * 20_000
 
 
 @pytest.mark.parametrize("large", [False, True])
